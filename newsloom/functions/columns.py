@@ -22,6 +22,12 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
+def nine_decimals(number: Column | str) -> Column:
+    """A sort key under which numbers that agree to nine decimals tie. Cheaper than ``round``."""
+    number = F.col(number) if isinstance(number, str) else number
+    return F.rint(number * 1e9)
+
+
 def or_default(value: Column | str, default: str) -> Column:
     """The value, or a stock text in place of null."""
     return F.coalesce(value, F.lit(default))

@@ -76,9 +76,8 @@ def normalised(value: Column) -> Column:
     )
 
     def unwrap(kind: Column) -> Column:
-        text = (
-            F.when(kind.isin("oid", "string"), identifier(value))
-            .when(kind == "date", date_text(value))
+        text = F.when(kind.isin("oid", "string"), identifier(value)).when(
+            kind == "date", date_text(value)
         )
         number = (
             F.when(kind == "int", _parse(_inside(value, INT), _INTEGER, "double"))

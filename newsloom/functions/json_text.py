@@ -11,6 +11,7 @@ JSON text. ``typed_fields`` maps each key to a *value*, a struct of that ``text`
 """
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,8 +30,8 @@ def utf8_text(data: Column) -> Column:
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one standard JSON value of any type."""
     seal = F.xxhash64(text).cast("string")
-    both = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")),
-                       "array<string>", _STANDARD)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    both = F.from_json(sealed, "array<string>", _STANDARD)
     return F.slice(both, 2, 2).eqNullSafe(F.array(seal))
 
 
@@ -44,6 +45,12 @@ def typed_fields(text: Column) -> Column:
     return _with_types(_parse_whole(text, _OBJECT), text)
 
 
+@cache
+def typed_fields_of(column: str) -> Column:
+    """``typed_fields`` of the named column. The expression is large, so it is built only once."""
+    return typed_fields(F.col(column))
+
+
 def members(value: Column) -> Column:
     """The keys of a value that is an object, with their values; null for other types."""
     texts = F.from_json(value["text"], _OBJECT)

@@ -1,10 +1,11 @@
-"""The table that holds the current version of each delivered article."""
+"""Tables kept beside the archive: the current version of each article, and its buckets."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions import json_text
 from newsloom.functions.ids import digest
+from newsloom.operators.copies import first_in_each_bucket
 from newsloom.operators.ranking import last_per_key
 from newsloom.storage.keyed_table import KeyedTable
 from newsloom.storage.set_aside import accepted, rejected, set_aside_folder
@@ -46,6 +47,11 @@ def current_articles(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def write_bucket_table(articles: DataFrame, table: str) -> None:
+    """Write the table in which arriving articles look up the archived stories like them."""
+    first_in_each_bucket(articles).write.parquet(table)
+
+
 def _version_table(path: str) -> KeyedTable:
     """One row per article and version, so that no row has to list all versions seen so far."""
 

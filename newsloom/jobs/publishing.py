@@ -5,13 +5,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.operators import messages as decoding
 from newsloom.operators import responses as answers
 from newsloom.operators.messages import ARTICLES, MessageFormat
 from newsloom.operators.stages import cached
+from newsloom.sources.landed import LandingFolder
 from newsloom.sources.topics import Topic, to_messages
 from newsloom.storage.scratch import write_table
 from newsloom.storage.set_aside import accepted, rejected, set_aside_folder
@@ -49,6 +50,35 @@ class IngestReport:
     first_two: list[Row]
 
 
+def ingest_topic_searches(
+    spark: SparkSession,
+    responses: str,
+    requests: DataFrame,
+    target: Topic,
+    set_aside: str,
+    load_id: str,
+) -> IngestReport:
+    """Publish the articles in the landed answers to topic searches as seven-field records."""
+    landed = LandingFolder(responses, "search_responses").read(spark)
+    wanted = answers.answers_to(landed, requests, "topic")
+    return publish_search_results(wanted, TOPIC_SEARCHES, [target], set_aside, load_id)
+
+
+def fan_out_weekly_searches(
+    spark: SparkSession,
+    responses: str,
+    requests: DataFrame,
+    sampling: Topic,
+    hashing: Topic,
+    set_aside: str,
+    load_id: str,
+) -> IngestReport:
+    """Publish the complete records in the landed answers to weekly searches to two topics."""
+    landed = LandingFolder(responses, "search_responses").read(spark)
+    wanted = answers.answers_to(landed, requests, "weekly")
+    return publish_search_results(wanted, WEEKLY_SEARCHES, [sampling, hashing], set_aside, load_id)
+
+
 def publish_search_results(
     responses: DataFrame, rules: SearchIngest, topics: Sequence[Topic], set_aside: str, label: str
 ) -> IngestReport:
@@ -72,9 +102,9 @@ def publish_search_results(
     return report
 
 
-def replay_archive(articles: DataFrame, topic: Topic, label: str) -> None:
+def replay_archive(articles: DataFrame, target: Topic, load_id: str) -> None:
     """Publish every archived record as a seven-field message with a ``record_id`` header."""
-    topic.publish(to_messages(articles, ARTICLES.encode(), headers=["record_id"]), label)
+    target.publish(to_messages(articles, ARTICLES.encode(), headers=["record_id"]), load_id)
 
 
 def quarantine_messages(

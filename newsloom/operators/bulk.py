@@ -8,7 +8,9 @@ from newsloom.functions.dates import iso_date
 from newsloom.functions.text import reduce_whitespace
 from newsloom.operators.documents import REDUCE_WHITESPACE, DocumentKind
 from newsloom.operators.ranking import last_per_key
+from newsloom.operators.skew import with_group_totals
 from newsloom.operators.stages import with_computed
+from newsloom.storage.scratch import materialize
 from newsloom.storage.set_aside import accepted
 
 BOOK_SCHEMA = (
@@ -30,8 +32,8 @@ def checked_pairs(lines: DataFrame) -> DataFrame:
     )
     pairs = with_computed(
         pairs,
-        request=json_text.typed_fields(F.col("action")),
-        fields=json_text.typed_fields(F.col("payload")),
+        request=json_text.typed_fields_of("action"),
+        fields=json_text.typed_fields_of("payload"),
     )
     pairs = with_computed(pairs, target=json_text.members(F.col("request")["index"])).withColumns(
         {
@@ -88,6 +90,21 @@ def last_applied(versions: DataFrame) -> DataFrame:
     return last_per_key(versions, ["index_name", "doc_id"], F.struct("batch_id", "line_no"))
 
 
+def request_outcomes(pairs: DataFrame) -> DataFrame:
+    """Per request, how many of its pairs created a document, replaced one, or failed."""
+    target, turn = ["index_name", "doc_id"], F.struct("batch_id", "line_no")
+    pairs = materialize(pairs.select("batch_id", "line_no", *target, "reason"), "bulk-pairs")
+    applied = with_group_totals(accepted(pairs), target, turn, first=(F.min, turn))
+    outcomes = applied.select("batch_id", (turn == F.col("first")).alias("is_new")).unionByName(
+        pairs.where(F.col("reason").isNotNull()).select("batch_id"), allowMissingColumns=True
+    )
+    return outcomes.groupBy("batch_id").agg(
+        F.count_if("is_new").alias("created"),
+        F.count_if(~F.col("is_new")).alias("updated"),
+        F.count_if(F.col("is_new").isNull()).alias("failed"),
+    )
+
+
 def payloads(documents: DataFrame, kind: DocumentKind) -> DataFrame:
     """Shaped documents as ``index_name``, ``doc_id`` and a JSON ``payload``."""
     columns = documents.drop("doc_id", "export_id").columns

@@ -1,11 +1,19 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014)."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.skew import with_group_totals
 from newsloom.storage.scratch import materialize
 
+# A task joins up this many Arrow batches of links at a time, which bounds its memory.
+_BATCHES_AT_ONCE = 200
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the lowest node of its component, for every node but the roots.
@@ -18,12 +26,37 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col(first) != F.col(second)).select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
     )
-    edges = materialize(edges.distinct(), "links")
+    edges = materialize(_shortened(edges.distinct()), "links")
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "links")
+        edges = materialize(_shortened(_small_star(_large_star(edges))), "links")
     return edges
 
 
+def lowest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0 and two rows of link ends: the lowest node that each can reach."""
+    lowest = np.arange(nodes)
+    while ends.size:
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+        ends = lowest[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return lowest
+
+
+def _shortened(edges: DataFrame) -> DataFrame:
+    """Each task turns the chains among its own edges into stars, which saves whole passes."""
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while taken := list(islice(batches, _BATCHES_AT_ONCE)):
+            pairs = np.stack([ends.to_numpy() for ends in pa.Table.from_batches(taken).columns])
+            ids, numbers = np.unique(pairs, return_inverse=True)
+            roots = ids[lowest_connected(numbers.reshape(pairs.shape), len(ids))]
+            yield pa.record_batch([ids[roots != ids], roots[roots != ids]], ["node", "root"])
+
+    return edges.mapInArrow(to_stars, edges.schema).distinct()
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("node", "other"))
 

@@ -194,6 +194,37 @@ def syndication_links(articles: DataFrame, fewest_words: int = 20) -> DataFrame:
     )
 
 
+def reprint_audit(articles: DataFrame, group: str) -> DataFrame:
+    """Per group, how well the ``reprint`` flag marks the records whose signature came before.
+
+    ``precision`` is the share of flagged records that are repeats, ``recall`` the share of repeats
+    that are flagged. Records without words are left out.
+    """
+    signed = with_signature(with_words(articles, at_least=1)).select(
+        minhash.signature_key(F.col("signature")).alias("story"), "record_id", group, "reprint"
+    )
+    records = with_group_totals(
+        materialize(signed, "signatures"), ["story"], "record_id", first=(F.min, F.col("record_id"))
+    )
+    is_repeat = F.col("record_id") > F.col("first")
+    flagged, repeats = F.count_if("reprint"), F.count_if(is_repeat)
+    both = F.count_if(F.col("reprint") & is_repeat)
+    return records.groupBy(group).agg(
+        F.count("*").alias("records"),
+        flagged.alias("flagged"),
+        repeats.alias("repeats"),
+        F.try_divide(both, flagged).alias("precision"),
+        F.try_divide(both, repeats).alias("recall"),
+    )
+
+
+def first_in_each_bucket(articles: DataFrame, banding: Banding = HALVES) -> DataFrame:
+    """A lookup table of the archive: for each ``band`` and ``bucket``, its lowest ``record_id``."""
+    signed = with_signature(with_words(articles, at_least=1), banding.hashes)
+    members = band_members(signed.withColumnRenamed("record_id", "text_id"), banding)
+    return members.groupBy("band", "bucket").agg(F.min("text_id").alias("record_id"))
+
+
 def related_texts(articles: DataFrame, group: str = "category", size: int = 10) -> DataFrame:
     """For the newest record with words of each group, the most similar other texts, exactly.
 

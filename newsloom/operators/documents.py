@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ class DocumentKind:
 
     def check(self, exports: DataFrame) -> DataFrame:
         """Add ``fields``, ``doc_id`` and, for a line that cannot be indexed, a ``reason``."""
-        parsed = with_computed(exports, fields=json_text.typed_fields(F.col("doc")))
+        parsed = with_computed(exports, fields=json_text.typed_fields_of("doc"))
         reason = F.when(F.col("fields").isNull(), "unreadable").when(
             F.col("doc_id").isNull(), "missing_id"
         )
@@ -62,10 +63,12 @@ def _field(key: str) -> Column:
     return F.col("fields")[key]
 
 
+@cache
 def _own_id() -> Column:
     return extended_json.identifier(_field("_id"))
 
 
+@cache
 def _article_id() -> Column:
     return F.coalesce(extended_json.identifier(_field("articleID")), _field("articleID")["text"])
 
@@ -88,6 +91,7 @@ def _film_payload() -> dict[str, Column]:
     }
 
 
+@cache
 def _news_payload() -> dict[str, Column]:
     copied = ("source", "title", "content", "sentiment_feedback")
     return {
@@ -113,6 +117,7 @@ NEWS = DocumentKind(
     f"sentiment double, {_FLAG_SCHEMA}",
 )
 UNCHANGED = DocumentKind("demo", _own_id, lambda: {"doc": F.col("doc")}, "doc string")
+KINDS = {"news": NEWS, "films": FILMS, "unchanged": UNCHANGED}
 
 
 def news_with_prose(exports: DataFrame) -> DataFrame:
@@ -128,7 +133,7 @@ def news_with_prose(exports: DataFrame) -> DataFrame:
 def normalised_fields(exports: DataFrame) -> DataFrame:
     """One row per top-level key of each readable document, with its value unwrapped."""
     kept = [name for name in exports.columns if name != "doc"]
-    fields = F.explode(json_text.typed_fields(F.col("doc"))).alias("field_name", "value")
+    fields = F.explode(json_text.typed_fields_of("doc")).alias("field_name", "value")
     values = exports.select(*kept, fields)
     plain = with_computed(values, plain=extended_json.normalised(F.col("value")))
     return plain.select(*kept, "field_name", "plain.*")

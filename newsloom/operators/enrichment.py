@@ -24,7 +24,7 @@ def enrich(documents: DataFrame, model: PipelineModel) -> DataFrame:
     binary content: 'none', 'not_requested', 'extracted', or 'unreadable' unless it is UTF-8 text.
     ``inferred_class`` is the model's verdict on the body, null unless inference is asked for.
     """
-    parsed = with_computed(documents, fields=json_text.typed_fields(F.col("payload")))
+    parsed = with_computed(documents, fields=json_text.typed_fields_of("payload"))
     fields = F.col("fields")
     encoded = json_text.text_if(fields[ATTACHMENT], "string")
     decoded = json_text.utf8_text(F.try_to_binary(encoded, F.lit("base64")))

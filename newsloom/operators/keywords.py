@@ -1,30 +1,58 @@
-"""The terms that set each text apart from all others."""
+"""The terms that set each text apart from all others, and those that a day brings into the news."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.functions.arrays import value_counts
+from newsloom.functions.columns import nine_decimals
 from newsloom.functions.text import terms
-from newsloom.operators.ranking import top_per_small_group
+from newsloom.operators.ranking import top_per_group, top_per_small_group
 from newsloom.operators.skew import lookup_join
 from newsloom.storage.scratch import materialize
 
 
 def top_terms(rows: DataFrame, row_id: str, text: str, size: int) -> DataFrame:
-    """Each row's terms of highest TF-IDF ``weight``, with their ``term_count`` and ``place``."""
-    # Every row also has one null term, whose count is the number of rows.
-    present = F.array_append(F.array_distinct(terms(text)), F.lit(None))
-    having = rows.select(F.explode(present).alias("term")).groupBy("term").count()
-    having = materialize(having, "vocabulary")
-    total = having.where(F.col("term").isNull()).agg(F.max("count")).scalar()
-    rarity = having.select("term", F.log((total + 1) / (F.col("count") + 1)).alias("idf"))
-
-    uses = (
-        rows.select(row_id, F.explode(terms(text)).alias("term"))
-        .groupBy(row_id, "term")
-        .agg(F.count("*").cast("int").alias("term_count"))
-    )
+    """Each row's terms of highest TF-IDF ``weight``, with their ``term_count`` and ``place``.
+
+    Terms are counted inside their row. While the vocabulary fits a broadcast, nothing but the
+    vocabulary and each row's best terms is shuffled.
+    """
+    counted = materialize(rows.select(row_id, value_counts(terms(text)).alias("uses")), "terms")
+    uses = counted.select(row_id, F.inline("uses").alias("term", "term_count"))
+    idf = F.log((counted.count() + 1) / (F.count("*") + 1))
+    rarity = materialize(uses.groupBy("term").agg(idf.alias("idf")), "vocabulary")
     weighted = lookup_join(uses, rarity, ["term"], row_id).withColumn(
         "weight", F.col("term_count") * F.col("idf")
     )
-    best = top_per_small_group(weighted, [row_id], [F.round("weight", 9).desc(), "term"], size)
+    best = top_per_small_group(weighted, [row_id], [nine_decimals("weight").desc(), "term"], size)
     return best.select(row_id, "place", "term", "term_count", "weight")
+
+
+def trending_terms(
+    rows: DataFrame, day: str, text: str, size: int = 10, days: int = 7, fewest: int = 3
+) -> DataFrame:
+    """Each day's terms that occur in far more rows than the ``days`` days before would suggest.
+
+    ``expected`` carries a term's earlier share of the rows, smoothed by one, over to the day.
+    ``surprise`` is the excess in Poisson standard deviations. A day without a past has no trends.
+    """
+
+    def with_past(daily: DataFrame, count: str, *keys: str) -> DataFrame:
+        past = Window.partitionBy(*keys).orderBy(F.unix_date(day)).rangeBetween(-days, -1)
+        return daily.withColumn(f"past_{count}", F.coalesce(F.sum(count).over(past), F.lit(0)))
+
+    # Both windows see one row per day.
+    totals = with_past(rows.groupBy(day).agg(F.count("*").alias("total")), "total")
+    uses = rows.select(day, F.explode(F.array_distinct(terms(text))).alias("term"))
+    daily = uses.groupBy(day, "term").agg(F.count("*").alias("records"))
+    counts = with_past(daily, "records", "term")
+    expected = F.col("total") * (F.col("past_records") + 1) / (F.col("past_total") + 1)
+    rising = (
+        counts.where(F.col("records") >= fewest)
+        .join(totals.where(F.col("past_total") > 0), day)
+        .withColumn("expected", expected)
+        .withColumn("surprise", (F.col("records") - F.col("expected")) / F.sqrt("expected"))
+        .where(F.col("surprise") > 0)
+    )
+    best = top_per_group(rising, [day], [nine_decimals("surprise").desc(), "term"], size)
+    return best.select(day, "place", "term", "records", "expected", "surprise")

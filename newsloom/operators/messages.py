@@ -2,11 +2,14 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions import json_text
+from newsloom.functions.dates import seconds_between
+from newsloom.operators.history import id_block, with_earlier
 from newsloom.operators.skew import broadcast_if_small
 from newsloom.operators.stages import with_computed
 from newsloom.storage.scratch import materialize
@@ -81,13 +84,20 @@ def value_text() -> Column:
     return json_text.utf8_text(F.col("msg_value"))
 
 
+@cache
+def value_fields(typed: bool = False) -> Column:
+    """The keys of a message's value with their texts, or with their types too."""
+    return (json_text.typed_fields if typed else json_text.fields)(value_text())
+
+
 def with_fields(messages: DataFrame) -> DataFrame:
     """Add ``fields``, the keys and texts of the value; null unless it is a UTF-8 JSON object."""
     if "fields" in messages.columns:
         return messages
-    return with_computed(messages, fields=json_text.fields(value_text()))
+    return with_computed(messages, fields=value_fields())
 
 
+@cache
 def unreadable_reason() -> Column:
     """Why a message has no ``fields``; null if it has them."""
     text = value_text()
@@ -100,6 +110,13 @@ def unreadable_reason() -> Column:
     return F.when(F.col("fields").isNull(), diagnosis)
 
 
+def with_fields_or_fail(messages: DataFrame) -> DataFrame:
+    """As ``with_fields``, but an unreadable message stops the job with its id and the reason."""
+    complaint = F.format_string("message %d is unreadable: %s", "message_id", unreadable_reason())
+    checked = F.coalesce("fields", F.raise_error(complaint))
+    return with_computed(with_fields(messages), fields=checked)
+
+
 def with_verdict(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     """Add ``verdict``: 'ok', or the first thing that is wrong with the message."""
     incomplete = F.size(
@@ -135,7 +152,7 @@ def unified_records(messages: DataFrame, message_format: MessageFormat) -> DataF
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """Per ``topic``, how many readable messages use each top-level key with each JSON type."""
-    typed = with_computed(messages, fields=json_text.typed_fields(value_text()))
+    typed = with_computed(messages, fields=value_fields(typed=True))
     uses = F.transform(
         F.map_entries("fields"),
         lambda entry: F.struct(
@@ -163,3 +180,27 @@ def field_profile(messages: DataFrame) -> DataFrame:
             "first_message_id",
         )
     )
+
+
+def partition_health(messages: DataFrame, tolerance_seconds: int) -> DataFrame:
+    """Per ``topic`` and partition: its share of the messages, and how far out of order they come.
+
+    A message's lateness is how far it lies behind the latest ``sent_at`` before it in the
+    partition. ``late`` counts those that a watermark of the given tolerance could lose.
+    """
+    partition = ["topic", "partition_no"]
+    ordered = with_earlier(
+        messages.select(*partition, "message_id", "sent_at"),
+        partition,
+        ["message_id"],
+        id_block("message_id"),
+        latest=(F.max, F.col("sent_at")),
+    )
+    lateness = F.greatest(seconds_between(F.col("sent_at"), F.col("latest")), F.lit(0))
+    figures = ordered.groupBy(*partition).agg(
+        F.count("*").alias("messages"),
+        F.count_if(lateness > tolerance_seconds).alias("late"),
+        F.max(lateness).cast("double").alias("worst_lateness_seconds"),
+    )
+    in_topic = F.sum("messages").over(Window.partitionBy("topic"))
+    return figures.withColumn("share", F.col("messages") / in_topic)

@@ -1,11 +1,12 @@
 """Finding which of many phrases occur in each text, without pairing every text with each."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.columns import constant
 from newsloom.operators.skew import lookup_join
 from newsloom.operators.stages import with_computed
 
@@ -15,24 +16,25 @@ _OPENING_LENGTH = 8
 class PhraseFinder:
     """Substring search for the values of a ``phrase`` column.
 
-    Up to ``inline_limit`` phrases become a constant in the plan, and the texts are not shuffled.
-    With more, a text is joined to the phrases whose opening characters it has, and only those are
+    Up to ``inline_limit`` phrases travel with the tasks, which read each text once however many
+    phrases there are (Aho and Corasick, 1975); ``contains`` would read it once per phrase. With
+    more, a text is joined to the phrases whose opening characters it has, and only those are
     searched for; on a stream that has to happen batch by batch.
     """
 
-    def __init__(self, phrases: DataFrame, inline_limit: int = 2_000) -> None:
+    def __init__(self, phrases: DataFrame, inline_limit: int = 100_000) -> None:
         self._phrases = phrases.select("phrase").distinct()
         listed = [row["phrase"] for row in self._phrases.take(inline_limit + 1)]
-        self._inline = sorted(listed) if len(listed) <= inline_limit else None
+        self._inline = listed if len(listed) <= inline_limit else None
 
     def search(self, rows: DataFrame, row_id: str, **texts: Column) -> DataFrame:
         """Add, under each name, the ascending list of phrases in that text. Null has none."""
+        if self._inline is not None:
+            found = {name: _scan(text, self._inline) for name, text in texts.items()}
+            return with_computed(rows, **found)
         rows = with_computed(rows, **texts)
-        if self._inline is None:
-            rows = rows.join(self._candidates(rows, row_id, list(texts)), row_id, "left")
-            candidates = F.coalesce("_candidates", F.array().cast("array<string>"))
-        else:
-            candidates = constant(self._inline, "array<string>")
+        rows = rows.join(self._candidates(rows, row_id, list(texts)), row_id, "left")
+        candidates = F.coalesce("_candidates", F.array().cast("array<string>"))
         found = {name: F.filter(candidates, _occurs_in(name)) for name in texts}
         return with_computed(rows, **found).drop("_candidates")
 
@@ -54,5 +56,25 @@ class PhraseFinder:
         )
 
 
+def _scan(text: Column, phrases: Sequence[str]) -> Column:
+    in_every_text = {""}.intersection(phrases)
+
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton = ahocorasick.Automaton()
+        for phrase in filter(None, phrases):
+            automaton.add_word(phrase, phrase)
+        automaton.make_automaton()
+
+        def phrases_in(value: str) -> list[str]:
+            matches = automaton.iter(value) if len(automaton) else ()
+            return sorted(in_every_text.union(phrase for _, phrase in matches))
+
+        for batch in batches:
+            found = [[] if value is None else phrases_in(value) for value in batch.to_pylist()]
+            yield pa.array(found, pa.list_(pa.string()))
+
+    return F.arrow_udf(scan, "array<string>")(text)
+
+
 def _occurs_in(text: str):
     return lambda phrase: F.contains(F.col(text), phrase)

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.functions.dates import period_number
+from newsloom.functions.dates import period_number, seconds_between
 from newsloom.operators.history import with_earlier
-from newsloom.operators.responses import with_entry_list
+from newsloom.operators.responses import entries, with_entry_list
 from newsloom.storage.scratch import materialize
 
 FETCH_DEADLINE_SECONDS = 600
@@ -41,13 +41,38 @@ def headline_lifetimes(polls: DataFrame) -> DataFrame:
     )
 
 
+def country_spread(polls: DataFrame) -> DataFrame:
+    """Per country that showed headlines first and country that followed: how many, how much later.
+
+    Of polls at the same moment, the one with the lower id is first.
+    """
+    arrivals = (
+        entries(polls)
+        .groupBy(F.col("entry")["url"].alias("url"), F.upper("country").alias("follower"))
+        .agg(F.min(F.struct("polled_at", "poll_id")).alias("arrival"))
+        .where(F.col("url").isNotNull())
+    )
+    # The window sees one row per country.
+    first = F.min(F.struct("arrival", "follower")).over(Window.partitionBy("url"))
+    delay = seconds_between(F.col("first.arrival.polled_at"), F.col("arrival.polled_at"))
+    return (
+        arrivals.withColumn("first", first)
+        .where(F.col("follower") != F.col("first.follower"))
+        .groupBy(F.col("first.follower").alias("origin"), "follower")
+        .agg(
+            F.count("*").alias("headlines"),
+            (F.sum(delay).cast("double") / F.count("*")).alias("mean_delay_seconds"),
+        )
+    )
+
+
 def deadline_period(moment: Column, deadline_seconds: int) -> Column:
     """Time cut into periods as long as the deadline: a match lies in the same or the next one."""
     return period_number(moment, deadline_seconds)
 
 
 def timely_fetches(
-    entries: DataFrame, fetches: DataFrame, deadline_seconds: int = FETCH_DEADLINE_SECONDS
+    polled: DataFrame, fetches: DataFrame, deadline_seconds: int = FETCH_DEADLINE_SECONDS
 ) -> DataFrame:
     """For each polled entry, how many fetches of its url met the deadline, and the first of them.
 
@@ -58,7 +83,7 @@ def timely_fetches(
     """
     opens, is_fetch, closes = 0, 1, 2
     deadline = F.col("polled_at") + F.expr(f"INTERVAL '{deadline_seconds}' SECOND")
-    markers = entries.select(
+    markers = polled.select(
         "poll_id",
         "entry_no",
         "url",

@@ -5,6 +5,7 @@ map from keys to texts.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,8 +37,7 @@ def with_entry_list(responses: DataFrame, any_status: bool = False) -> DataFrame
 
     It is null if the body has no such array or, unless ``any_status``, if the request failed.
     """
-    body = F.col("body") if any_status else F.when(succeeded(), F.col("body"))
-    return with_computed(responses, entries=json_text.object_list(body, "articles"))
+    return with_computed(responses, entries=_entry_list(any_status))
 
 
 def entry_count() -> Column:
@@ -45,6 +45,7 @@ def entry_count() -> Column:
     return F.coalesce(F.array_size(F.array_compact("entries")), F.lit(0))
 
 
+@cache
 def failure_reason(any_status: bool = False) -> Column:
     """Why a response with ``entries`` brought no elements; null if it brought some."""
     of_body = F.when(F.size("entries") == 0, "empty").when(
@@ -105,6 +106,7 @@ def checked_entries(
     )
 
 
+@cache
 def source_field(key: str, default: str | None = NOT_AVAILABLE) -> Column:
     """A key of the ``source`` object of an entry: the default if absent, null if it is null."""
     return let(
@@ -140,3 +142,9 @@ def failure_report(responses: DataFrame, groups: Sequence[str], moment: str) ->
     return outcomes.select(
         *groups, "reason", "responses", share.alias("share"), "first_at", "last_at"
     ).where(F.col("reason").isNotNull())
+
+
+@cache
+def _entry_list(any_status: bool) -> Column:
+    body = F.col("body") if any_status else F.when(succeeded(), F.col("body"))
+    return json_text.object_list(body, "articles")

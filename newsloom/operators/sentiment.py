@@ -54,6 +54,7 @@ class Lexicon:
         self._words = polarity_words.select("word", units.alias("units"))
         listed = self._words.withColumn("hash", F.hash("word")).take(inline_limit + 1)
         self._slots: list[dict[str, int]] | None = None
+        self._tallies: dict[str, Column] = {}
         if len(listed) <= inline_limit:
             # Spark searches a map entry by entry, so the words are dealt out to many tiny maps.
             self._slots = [{} for _ in range(len(listed) // 2 + 1)]
@@ -67,7 +68,9 @@ class Lexicon:
         if self._slots is None:
             tallied = self._tally_by_join(rows, text)
         else:
-            tallied = with_computed(rows, _tally=self._tally(text))
+            if text not in self._tallies:
+                self._tallies[text] = self._tally(text)
+            tallied = with_computed(rows, _tally=self._tallies[text])
         count = F.coalesce("_tally.matched", F.lit(0)).cast("int")
         mean = F.when(count > 0, F.col("_tally.units") / (count * float(_UNITS))).otherwise(0.0)
         added = {score: mean, matched: count} if matched else {score: mean}

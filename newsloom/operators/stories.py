@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.ids import random_below
 from newsloom.functions.minhash import Banding
 from newsloom.operators import copies
-from newsloom.operators.components import connected_components
+from newsloom.operators.components import connected_components, lowest_connected
 from newsloom.operators.pairs import pair_ids
 from newsloom.operators.ranking import first_per_key, top_per_group
 from newsloom.operators.skew import lookup_join, with_group_totals
@@ -140,14 +140,7 @@ def _spanning_links(texts: pa.Table, threshold: float) -> pa.Table:
     shared = _shared_words(words, left, right)
     rows, columns = np.nonzero(shared / (sizes[left, None] + sizes[right] - shared) >= threshold)
 
-    first = np.arange(len(sizes))
-    ends = np.stack([left[rows], right[columns]])
-    while ends.size:
-        np.minimum.at(first, ends.max(axis=0), ends.min(axis=0))
-        while (first[first] != first).any():
-            first = first[first]
-        ends = first[ends]
-        ends = ends[:, ends[0] != ends[1]]
+    first = lowest_connected(np.stack([left[rows], right[columns]]), len(sizes))
     ids, linked = texts["text_id"].to_numpy(), first != np.arange(len(sizes))
     return pa.table({"text_a": ids[first[linked]], "text_b": ids[linked]})
 

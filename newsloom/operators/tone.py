@@ -5,13 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.functions.arrays import value_counts
 from newsloom.functions.ids import DEFAULT_SEED, digest
 from newsloom.functions.text import NO_OUTLET
-from newsloom.operators.history import id_block
+from newsloom.operators.history import id_block, with_earlier
 from newsloom.operators.ranking import first_per_key, top_per_group
 from newsloom.operators.sampling import sample_per_group
-from newsloom.operators.sentiment import BY_SIGN, NEUTRAL, STRICT, Lexicon, class_counts
-from newsloom.operators.sentiment import sentiment_class
+from newsloom.operators.sentiment import (
+    BY_SIGN,
+    NEUTRAL,
+    STRICT,
+    Lexicon,
+    class_counts,
+    sentiment_class,
+)
+from newsloom.storage.scratch import materialize
 
 OUTLET_STATE_SCHEMA = (
     "outlet string, messages bigint, score_sum double, flips bigint, first_sign int, "
@@ -59,24 +67,36 @@ def extremes(scored: DataFrame, day: str, size: int = 5) -> DataFrame:
     return best.select(day, "direction", "place", *shown)
 
 
+def revisions(scored: DataFrame) -> DataFrame:
+    """The records whose title or content differs from their article's record before."""
+    parts = ("title", "content")
+    version = F.struct("record_id", *[digest(part).alias(part) for part in parts], "sentiment")
+    versions = materialize(
+        scored.select("article_id", "record_id", version.alias("now")), "versions"
+    )
+    compared = with_earlier(
+        versions, ["article_id"], ["record_id"], id_block("record_id"), before=(F.max, F.col("now"))
+    )
+    now, before = F.col("now"), F.col("before")
+    changes = compared.where(before.isNotNull()).select(
+        "record_id",
+        "article_id",
+        before["record_id"].alias("previous_record_id"),
+        *[(~now[part].eqNullSafe(before[part])).alias(f"{part}_changed") for part in parts],
+        (now["sentiment"] - before["sentiment"]).alias("sentiment_shift"),
+    )
+    return changes.where(F.col("title_changed") | F.col("content_changed"))
+
+
 def weightiest_words(
     articles: DataFrame, polarity_words: DataFrame, group: str, size: int = 10
 ) -> DataFrame:
     """The words of unscored articles that push each group's tone up and down the most."""
-    # In a sorted list, a word that differs from the one before it is the record's first use of it.
-    listed = articles.select(
-        group, F.sort_array(Lexicon(polarity_words).candidate_words("content")).alias("words")
-    )
-    uses = F.transform(
-        "words",
-        lambda word, i: F.struct(
-            word.alias("word"), (~word.eqNullSafe(F.get("words", i - 1))).alias("is_first")
-        ),
-    )
+    uses = value_counts(Lexicon(polarity_words).candidate_words("content"))
     weighted = (
-        listed.select(group, F.inline(uses))
+        articles.select(group, F.inline(uses).alias("word", "uses"))
         .groupBy(group, "word")
-        .agg(F.count("*").alias("occurrences"), F.count_if("is_first").alias("records"))
+        .agg(F.sum("uses").alias("occurrences"), F.count("*").alias("records"))
         .join(polarity_words.where(F.col("polarity") != 0), "word")
         .withColumn("weight", F.col("occurrences") * F.col("polarity"))
         .withColumn("direction", sentiment_class("weight", BY_SIGN))

@@ -1,11 +1,12 @@
-"""The article archive: arrival times, current versions and distinct counts."""
+"""The article archive: arrival times, versions, distinct counts and trends."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import seconds_between, utc_moment
 from newsloom.jobs import archive
-from newsloom.operators import summaries
+from newsloom.operators import keywords, summaries, tone
+from newsloom.plans.inputs import article_texts, lexicon, with_report_columns
 from newsloom.sources.tables import read_table
 from newsloom.storage.scratch import output_folder, scratch_folder, write_table
 from newsloom.streaming.replay import WAVES, wave_number
@@ -36,3 +37,15 @@ def approx_distinct_articles(
     daily = summaries.daily_source_summaries(read_table(spark, data_dir, "articles"))
     stored = write_table(daily, f"{output_folder(spark, output, 'sketches')}/daily")
     return summaries.merge_source_summaries(stored)
+
+
+def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that changed an article's title or content, and how its tone moved."""
+    identified = article_texts(spark, data_dir).where(F.col("article_id").isNotNull())
+    return tone.revisions(lexicon(spark, data_dir).score(identified, "content"))
+
+
+def trending_title_terms(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    """The title terms that each day brought into the news, compared with the week before."""
+    articles = with_report_columns(article_texts(spark, data_dir))
+    return keywords.trending_terms(articles, "ingest_day", "title", size)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from newsloom.functions import minhash
 from newsloom.functions.minhash import HASHES, Banding
+from newsloom.jobs import archive
 from newsloom.operators import copies, stories
-from newsloom.plans.inputs import article_texts, replay_topic
+from newsloom.plans.inputs import article_texts, replay_topic, with_report_columns
 from newsloom.storage.scratch import output_folder, scratch_folder, write_table
 from newsloom.streaming import alerts, hashing
 
@@ -49,6 +50,15 @@ def stream_repeat_story_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.repeat_alerts(output).read(spark)
 
 
+def stream_archive_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article messages that share a MinHash band with the archive, and the record they meet."""
+    output = scratch_folder(spark, "matches")
+    archive.write_bucket_table(article_texts(spark, data_dir), f"{output}/buckets")
+    arguments = {"buckets": spark.read.parquet(f"{output}/buckets"), "output": output}
+    replay_topic(alerts.match_archive, spark, data_dir, "article_messages", **arguments)
+    return alerts.archive_matches(output).read(spark)
+
+
 def signature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signatures that several records share."""
     return copies.signature_groups(article_texts(spark, data_dir))
@@ -76,6 +86,11 @@ def syndication_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.syndication_links(article_texts(spark, data_dir))
 
 
+def reprint_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's reprint flag, by which searches exclude copies, can be trusted."""
+    return copies.reprint_audit(with_report_columns(article_texts(spark, data_dir)), "source")
+
+
 def related_articles(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """The texts most like the newest article of each category."""
     return copies.related_texts(article_texts(spark, data_dir), "category", size)

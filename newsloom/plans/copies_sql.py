@@ -26,6 +26,30 @@ STREAM_REPEAT_STORY_ALERTS = f"""
     QUALIFY message_id > first_message_id
 """
 
+_HALVES = "unnest([0, 1]) AS band, unnest([signature[1:5], signature[6:10]]) AS bucket"
+
+STREAM_ARCHIVE_MATCHES = f"""
+    WITH arrived AS (
+        SELECT message_id, {signature("words")} AS signature
+        FROM (SELECT message_id, {word_set("value ->> 'content'")} AS words
+              FROM {messages("article_messages")})
+        WHERE len(words) > 0)
+    SELECT message_id, min(record_id) AS record_id, count(DISTINCT band)::INT AS known_bands
+    FROM (SELECT message_id, {_HALVES} FROM arrived)
+    JOIN (SELECT record_id, {_HALVES} FROM {_SIGNED}) USING (band, bucket)
+    GROUP BY message_id
+"""
+
+REPRINT_FLAG_AUDIT = f"""
+    SELECT coalesce(source_domain, 'N/A') AS source, count(*) AS records,
+           count(*) FILTER (reprint) AS flagged, count(*) FILTER (is_repeat) AS repeats,
+           avg(is_repeat::INT) FILTER (reprint) AS precision,
+           avg((reprint IS TRUE)::INT) FILTER (is_repeat) AS recall
+    FROM (SELECT *, row_number() OVER (PARTITION BY signature ORDER BY record_id) > 1 AS is_repeat
+          FROM {_SIGNED})
+    GROUP BY ALL
+"""
+
 SIGNATURE_GROUPS = f"""
     SELECT min(record_id) AS first_record_id, first(title ORDER BY record_id) AS title,
            count(*) AS records, count(DISTINCT content) AS contents,
@@ -49,9 +73,7 @@ BANDING_COST_PROFILE = f"""
 """
 
 BAND_CANDIDATE_PAIRS = f"""
-    WITH members AS (
-        SELECT *, unnest([0, 1]) AS band, unnest([signature[1:5], signature[6:10]]) AS bucket
-        FROM {_TEXTS})
+    WITH members AS (SELECT *, {_HALVES} FROM {_TEXTS})
     SELECT DISTINCT a.text_id AS text_a, b.text_id AS text_b,
            len(list_filter(range(1, 11), lambda i: a.signature[i] = b.signature[i]))::INT
                AS agreeing_hashes,
@@ -100,5 +122,6 @@ STORY_CLUSTERS = f"""
     SELECT record_id, coalesce(lowest, text_id) AS story_id,
            count(*) OVER (PARTITION BY story_id) AS story_size
     FROM named
-    LEFT JOIN (SELECT one AS text_id, min(other) AS lowest FROM reached GROUP BY one) USING (text_id)
+    LEFT JOIN (SELECT one AS text_id, min(other) AS lowest FROM reached GROUP BY one)
+        USING (text_id)
 """

@@ -58,6 +58,11 @@ def headline_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return poll_history.headline_lifetimes(read_texts(spark, data_dir, "headline_polls"))
 
 
+def headline_country_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which countries' top stories reach which others, and how fast."""
+    return poll_history.country_spread(read_texts(spark, data_dir, "headline_polls"))
+
+
 def page_article_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every fetched page, or the stock text that says why there is none."""
     return pages.page_texts(read_texts(spark, data_dir, "page_fetches"))

@@ -45,6 +45,18 @@ HEADLINE_LIFETIMES = f"""
     GROUP BY ALL
 """
 
+HEADLINE_COUNTRY_SPREAD = f"""
+    WITH shown AS (
+        SELECT entry ->> 'url' AS url, upper(country) AS follower, polled_at,
+               first(follower) OVER headline AS origin, first(polled_at) OVER headline AS began
+        FROM {_ENTRIES} WHERE url IS NOT NULL
+        WINDOW headline AS (PARTITION BY url ORDER BY polled_at, poll_id))
+    SELECT origin, follower, count(*) AS headlines, avg(micros) / 1e6 AS mean_delay_seconds
+    FROM (SELECT url, origin, follower, min(epoch_us(polled_at) - epoch_us(began)) AS micros
+          FROM shown WHERE follower <> origin GROUP BY ALL)
+    GROUP BY ALL
+"""
+
 SCRAPE_OUTCOMES_BY_HOST = r"""
     WITH fetched AS (
         SELECT url, lower(regexp_extract(url, '://([^/?#]*)', 1)) AS host,

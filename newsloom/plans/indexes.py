@@ -7,7 +7,7 @@ from newsloom.functions import json_text
 from newsloom.functions.text import terms
 from newsloom.functions.urls import parameter
 from newsloom.jobs import indexing
-from newsloom.operators import documents, search
+from newsloom.operators import bulk, documents, search
 from newsloom.operators.documents import FILMS, NEWS, UNCHANGED, DocumentKind
 from newsloom.operators.requests import request_phrases
 from newsloom.operators.stages import with_computed
@@ -51,6 +51,11 @@ def book_index_search(
     return indexing.search_index(spark, _load_books(spark, data_dir, None), index_name, term)
 
 
+def bulk_request_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each bulk request did: documents created, documents replaced and failures."""
+    return bulk.request_outcomes(bulk.checked_pairs(read_table(spark, data_dir, "bulk_lines")))
+
+
 def news_bulk_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the news index as bulk request files, and show what each written line holds."""
     folder = f"{output_folder(spark, output, 'bulk')}/requests"
@@ -127,8 +132,7 @@ def _load_index(
     spark: SparkSession, data_dir: str, table: str, kind: DocumentKind, output: str | None
 ) -> DataFrame:
     output = output_folder(spark, output, "index")
-    exports = landed(spark, data_dir, table).read(spark)
-    indexing.load_exports(exports, kind, output, f"{output}/set_aside", "backfill")
+    indexing.load_index(spark, landed(spark, data_dir, table).path, kind, output, "backfill")
     return _index_contents(spark, output, kind).drop("export_id", "writes")
 
 

@@ -64,17 +64,32 @@ NEWS_INDEX_LOAD = f"""
     FROM {INDEXED_NEWS}
 """
 
-_APPLIED_PAIRS = f"""(
+_USABLE_PAIRS = f"""(
     WITH lines AS (
         SELECT batch_id, line_no, {json_object("line_text")} AS line
         FROM (SELECT DISTINCT * FROM bulk_lines))
-    SELECT {json_string("a.line", "$.index._index")} AS index_name,
+    SELECT a.batch_id, a.line_no, {json_string("a.line", "$.index._index")} AS index_name,
            {json_string("a.line", "$.index._id")} AS doc_id, p.line AS payload
     FROM lines a JOIN lines p ON p.batch_id = a.batch_id AND p.line_no = a.line_no + 1
     WHERE a.line_no % 2 <> 0
-      AND index_name IS NOT NULL AND doc_id IS NOT NULL AND payload IS NOT NULL
+      AND index_name IS NOT NULL AND doc_id IS NOT NULL AND payload IS NOT NULL)"""
+
+_APPLIED_PAIRS = f"""(
+    SELECT * FROM {_USABLE_PAIRS}
     QUALIFY row_number() OVER (PARTITION BY index_name, doc_id
-                               ORDER BY a.batch_id DESC, a.line_no DESC) = 1)"""
+                               ORDER BY batch_id DESC, line_no DESC) = 1)"""
+
+BULK_REQUEST_REPORT = f"""
+    WITH writes AS (
+        SELECT batch_id, line_no,
+               row_number() OVER (PARTITION BY index_name, doc_id ORDER BY batch_id, line_no) AS nth
+        FROM {_USABLE_PAIRS})
+    SELECT batch_id, count(*) FILTER (nth = 1) AS created, count(*) FILTER (nth > 1) AS updated,
+           count(*) FILTER (nth IS NULL) AS failed
+    FROM (SELECT DISTINCT batch_id, line_no - 1 + line_no % 2 AS line_no FROM bulk_lines)
+    LEFT JOIN writes USING (batch_id, line_no)
+    GROUP BY batch_id
+"""
 
 BOOK_BULK_INDEX_LOAD = f"""
     SELECT index_name, doc_id, {_tidied("name")}, {_tidied("author")},

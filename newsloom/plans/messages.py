@@ -11,8 +11,8 @@ from newsloom.sources.tables import read_table, read_texts
 from newsloom.sources.topics import FolderTopic, header
 from newsloom.storage.scratch import output_folder, scratch_folder, write_table
 from newsloom.streaming import alerts, consumers
-from newsloom.streaming.replay import finish, topic_feed, wave_number
-from newsloom.streaming.runner import DRAIN
+from newsloom.streaming.replay import topic_feed, wave_number
+from newsloom.streaming.runner import DRAIN, finish
 
 
 def message_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -27,11 +27,14 @@ def message_quarantine(spark: SparkSession, data_dir: str, output: str | None =
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that the senders of each topic really use."""
-    articles, headlines = (
-        rows.withColumn("topic", F.lit(message_format.topic))
-        for rows, message_format in _both_topics(spark, data_dir)
-    )
-    return messages.field_profile(articles.union(headlines))
+    return messages.field_profile(_all_messages(spark, data_dir))
+
+
+def topic_partition_health(
+    spark: SparkSession, data_dir: str, tolerance_seconds: int = 600
+) -> DataFrame:
+    """How evenly each topic fills its partitions, and how late their messages come."""
+    return messages.partition_health(_all_messages(spark, data_dir), tolerance_seconds)
 
 
 def unified_article_records(
@@ -127,3 +130,11 @@ def _both_topics(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, Me
         (read_texts(spark, data_dir, "article_messages"), ARTICLES),
         (read_texts(spark, data_dir, "headline_messages"), HEADLINES),
     ]
+
+
+def _all_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    articles, headlines = (
+        rows.withColumn("topic", F.lit(message_format.topic))
+        for rows, message_format in _both_topics(spark, data_dir)
+    )
+    return articles.union(headlines)

@@ -34,6 +34,16 @@ MESSAGE_FIELD_PROFILE = f"""
     GROUP BY ALL
 """
 
+TOPIC_PARTITION_HEALTH = f"""
+    SELECT topic, partition_no, count(*) AS messages, count(*) FILTER (micros > 600e6) AS late,
+           max(micros) / 1e6 AS worst_lateness_seconds, count(*) / max(in_topic) AS share
+    FROM (SELECT *, count(*) OVER (PARTITION BY topic) AS in_topic,
+                 epoch_us(max(sent_at) OVER (PARTITION BY topic, partition_no ORDER BY message_id))
+                     - epoch_us(sent_at) AS micros
+          FROM {_BOTH_TOPICS})
+    GROUP BY ALL
+"""
+
 UNIFIED_ARTICLE_RECORDS = f"""
     SELECT 'articles' AS topic, message_id, value ->> 'articleID' AS article_id,
            NULL::VARCHAR AS outlet_id, value ->> 'sourceDomain' AS source_domain,

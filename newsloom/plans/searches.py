@@ -17,15 +17,17 @@ from newsloom.streaming.chain import Chain, search_to_index
 
 def topic_search_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the articles that topic searches found as seven-field records, and list them."""
-    output, rules = output_folder(spark, output, "ingest"), publishing.TOPIC_SEARCHES
-    answers = responses.answers_to(
-        landed(spark, data_dir, "search_responses").read(spark),
-        read_table(spark, data_dir, "search_requests"),
-        "topic",
-    )
+    output = output_folder(spark, output, "ingest")
     topic = FolderTopic(f"{output}/articles")
-    publishing.publish_search_results(answers, rules, [topic], f"{output}/set_aside", "backfill")
-    return _published(spark, topic, rules)
+    publishing.ingest_topic_searches(
+        spark,
+        responses=landed(spark, data_dir, "search_responses").path,
+        requests=read_table(spark, data_dir, "search_requests"),
+        target=topic,
+        set_aside=f"{output}/set_aside",
+        load_id="backfill",
+    )
+    return _published(spark, topic, publishing.TOPIC_SEARCHES)
 
 
 def weekly_search_fanout(
@@ -33,14 +35,15 @@ def weekly_search_fanout(
 ) -> DataFrame:
     """Publish the complete records of the weekly searches to two topics, and list both."""
     output, rules = output_folder(spark, output, "ingest"), publishing.WEEKLY_SEARCHES
-    answers = responses.answers_to(
-        read_texts(spark, data_dir, "search_responses"),
-        read_table(spark, data_dir, "search_requests"),
-        "weekly",
-    )
     topics = {name: FolderTopic(f"{output}/{name}") for name in ("sampling", "hashing")}
-    targets = list(topics.values())
-    publishing.publish_search_results(answers, rules, targets, f"{output}/set_aside", "backfill")
+    publishing.fan_out_weekly_searches(
+        spark,
+        responses=landed(spark, data_dir, "search_responses").path,
+        requests=read_table(spark, data_dir, "search_requests"),
+        set_aside=f"{output}/set_aside",
+        load_id="backfill",
+        **topics,
+    )
     listings = (
         _published(spark, topic, rules).select(F.lit(name).alias("topic"), "*")
         for name, topic in topics.items()

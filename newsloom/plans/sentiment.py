@@ -1,5 +1,6 @@
 """The tone of articles and headlines: scores, live views and reports."""
 
+import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +11,7 @@ from newsloom.operators.documents import with_report_groups
 from newsloom.operators.messages import with_fields
 from newsloom.operators.ranking import last_per_key
 from newsloom.operators.scorers import rule_based_model
-from newsloom.operators.sentiment import BY_SIGN, STRICT, Scorer, score_with_model, sentiment_class
+from newsloom.operators.sentiment import BY_SIGN, STRICT, score_with_model, sentiment_class
 from newsloom.plans.inputs import (
     article_texts,
     indexed_news,
@@ -35,10 +36,16 @@ def article_sentiment_backfill(
 
 
 def external_model_polarity(
-    spark: SparkSession, data_dir: str, load_model: Callable[[], Scorer] | None = None
+    spark: SparkSession, data_dir: str, model: str | None = None
 ) -> DataFrame:
-    """Score the archive with the caller's model, by default one that heeds negations."""
-    load_model = load_model or rule_based_model(read_table(spark, data_dir, "polarity_words"))
+    """Score the archive with the caller's model, by default one that heeds negations.
+
+    ``model`` names the function that loads it, as ``package.module:function``.
+    """
+    if model:
+        load_model = pkgutil.resolve_name(model)
+    else:
+        load_model = rule_based_model(read_table(spark, data_dir, "polarity_words"))
     scored = score_with_model(article_texts(spark, data_dir), "content", load_model)
     return _with_both_classes(scored).select("record_id", "sentiment", "sign_class", "strict_class")
 

@@ -1,29 +1,41 @@
-"""The Spark session of the command line. Library functions work with any session."""
+"""A Spark session with the settings that suit these jobs. The library works with any session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 
-# Applied only where neither spark-submit nor spark-defaults.conf has set the key. RocksDB keeps
-# streaming state, such as every url seen so far, on disk instead of on the executors' heaps.
+# Fixed when the session starts. Without it, PySpark records the call site of every column
+# operation, which doubles the time it takes to build a plan.
+STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+# Applied only where the key has not been set. RocksDB keeps streaming state, such as every url seen
+# so far, on disk instead of on the executors' heaps.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, the default manager starts several processes for each checkpoint file.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def get_session(
     name: str = "newsloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the running one."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | dict(settings or {}))
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    for key, value in DEFAULT_SETTINGS.items():
+    is_local = spark.sparkContext.master.startswith("local")
+    for key, value in (DEFAULT_SETTINGS | (LOCAL_SETTINGS if is_local else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -50,3 +50,19 @@ class ConnectorCollection:
 
 
 Collection = FolderCollection | ConnectorCollection
+
+
+def open_collection(location: str, options: Mapping[str, str]) -> Collection:
+    """The collection ``database.name``: files below the option ``path``, or else a connector's.
+
+    The option ``format`` names the file format or the connector.
+    """
+    database, _, name = location.partition(".")
+    if not database or not name:
+        raise ValueError(f"expected database.name, not {location!r}")
+    if "path" in options:
+        return FolderCollection(options["path"], database, name, options.get("format", "json"))
+    if "format" not in options:
+        raise ValueError("a collection needs the option 'path' or 'format'")
+    others = {key: value for key, value in options.items() if key != "format"}
+    return ConnectorCollection(options["format"], database, name, others)

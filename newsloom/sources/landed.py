@@ -8,12 +8,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.sources.tables import SCHEMAS
+from newsloom.sources.tables import EXPORTS, SCHEMAS
 from newsloom.storage import files
 from newsloom.storage.batch_folder import JSON_WRITE_OPTIONS
 
 # A line that is itself broken has no id to report it under, so it stops the job.
 _READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
+_SCHEMAS = {**SCHEMAS, "exports": EXPORTS}
 
 
 @dataclass(frozen=True)
@@ -24,12 +25,12 @@ class LandingFolder:
     table: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(SCHEMAS[self.table]).options(**_READ_OPTIONS).json(self.path)
+        return spark.read.schema(_SCHEMAS[self.table]).options(**_READ_OPTIONS).json(self.path)
 
     def stream(self, spark: SparkSession, **options: str) -> DataFrame:
         """Files as they land. Options such as ``maxBytesPerTrigger`` go to the file source."""
         files.make_folder(spark, self.path)
-        reader = spark.readStream.schema(SCHEMAS[self.table]).options(**_READ_OPTIONS, **options)
+        reader = spark.readStream.schema(_SCHEMAS[self.table]).options(**_READ_OPTIONS, **options)
         return reader.json(self.path)
 
     def land(self, rows: DataFrame) -> "LandingFolder":

@@ -7,7 +7,7 @@ from newsloom.operators.stages import spread
 _MESSAGES = (
     "message_id bigint, partition_no int, sent_at timestamp_ntz, msg_key binary, msg_value binary"
 )
-_EXPORTS = "export_id bigint, exported_at timestamp_ntz, doc string"
+EXPORTS = "export_id bigint, exported_at timestamp_ntz, doc string"
 
 # The first column of each table identifies a row and gives its order of arrival.
 SCHEMAS = {
@@ -30,8 +30,8 @@ SCHEMAS = {
     ),
     "article_messages": _MESSAGES,
     "headline_messages": _MESSAGES,
-    "news_docs": _EXPORTS,
-    "film_docs": _EXPORTS,
+    "news_docs": EXPORTS,
+    "film_docs": EXPORTS,
     "bulk_lines": "batch_id bigint, line_no int, line_text string",
     "outlets": "source_domain string, outlet_name string, country string, source_group string",
     "polarity_words": "word string, polarity decimal(3,2)",

@@ -1,4 +1,4 @@
-"""Jobs that single out messages: first sightings, repeated stories and saved phrases."""
+"""Jobs that single out messages: first sightings, known stories and saved phrases."""
 
 from collections.abc import Callable
 
@@ -13,7 +13,7 @@ from newsloom.operators.messages import ARTICLES, HEADLINES
 from newsloom.operators.phrases import PhraseFinder
 from newsloom.operators.requests import request_phrases
 from newsloom.operators.sentiment import Lexicon
-from newsloom.operators.skew import lookup_join
+from newsloom.operators.skew import broadcast_if_small, lookup_join
 from newsloom.operators.stages import cached
 from newsloom.sources.topics import Topic, to_messages
 from newsloom.storage.batch_folder import BatchFolder
@@ -27,6 +27,10 @@ def repeat_alerts(output: str) -> BatchFolder:
     )
 
 
+def archive_matches(output: str) -> BatchFolder:
+    return BatchFolder(f"{output}/matches", "message_id bigint, record_id bigint, known_bands int")
+
+
 def phrase_alerts(output: str) -> BatchFolder:
     return BatchFolder(
         f"{output}/alerts",
@@ -84,6 +88,41 @@ def flag_repeated_stories(
     return _remember_firsts(keyed, ["text"], handle, checkpoint, poll_seconds)
 
 
+def match_archive(
+    spark: SparkSession,
+    source: Topic,
+    buckets: DataFrame,
+    output: str,
+    checkpoint: str,
+    poll_seconds: int | None = CONTINUOUSLY,
+) -> StreamingQuery:
+    """Point each arriving article to the first archived record that shares a MinHash band with it.
+
+    ``buckets`` is the stored table of ``copies.first_in_each_bucket``. While a batch is small, that
+    table is only scanned, not shuffled.
+    """
+    bucket = ["band", "bucket"]
+
+    def handle(batch: Batch) -> None:
+        with cached(batch.rows) as members:
+            wanted = broadcast_if_small(members.select(*bucket).distinct())
+            with cached(buckets.join(wanted, bucket, "left_semi")) as known:
+                matches = (
+                    lookup_join(members, known, bucket, "text_id")
+                    .groupBy(F.col("text_id").alias("message_id"))
+                    .agg(
+                        F.min("record_id").alias("record_id"),
+                        F.count("*").cast("int").alias("known_bands"),
+                    )
+                )
+                archive_matches(output).append(matches, batch.label)
+
+    articles = ARTICLES.decode(source.subscribe(spark, checkpoint), "content")
+    signed = copies.with_signature(copies.with_words(articles, at_least=1))
+    members = copies.band_members(signed.withColumnRenamed("message_id", "text_id"), copies.HALVES)
+    return for_each_batch(members, handle, checkpoint, poll_seconds)
+
+
 def alert_on_phrases(
     spark: SparkSession,
     source: Topic,

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from newsloom.functions import json_text
 from newsloom.functions.minhash import HASHES, Banding
 from newsloom.operators import copies, term_vectors
-from newsloom.operators.messages import HEADLINES, unreadable_reason, value_text
+from newsloom.operators.messages import HEADLINES, unreadable_reason, value_fields
 from newsloom.operators.stages import cached, with_computed
 from newsloom.sources.topics import Start, Topic
 from newsloom.storage.batch_folder import BatchFolder
@@ -40,7 +40,7 @@ def bucket_articles(
         F.when(fields["title"].isNull(), "missing_title").when(content.isNull(), "missing_content"),
     )
     messages = source.subscribe(spark, checkpoint)
-    typed = with_computed(messages, fields=json_text.typed_fields(value_text()))
+    typed = with_computed(messages, fields=value_fields(typed=True))
     checked = typed.withColumn("reason", reason).select(
         "message_id",
         fields["title"]["text"].alias("title"),

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newsloom.jobs.indexing import as_writes, document_index, load_exports
+from newsloom.jobs.indexing import as_writes, document_index, export_folder, load_exports
 from newsloom.operators import live_counts
 from newsloom.operators.documents import NEWS, DocumentKind, with_report_groups
 from newsloom.operators.skew import broadcast_if_small
 from newsloom.operators.stages import cached
-from newsloom.sources.landed import LandingFolder
 from newsloom.storage.batch_folder import BatchFolder
 from newsloom.storage.keyed_table import KeyedTable
 from newsloom.streaming.runner import Batch, for_each_batch
@@ -30,6 +29,7 @@ def sync_index(
     kind: DocumentKind,
     output: str,
     checkpoint: str,
+    plain_dumps: bool = False,
     poll_seconds: int | None = POLL_SECONDS,
 ) -> StreamingQuery:
     """Upsert exported documents into their index as the export files land."""
@@ -37,7 +37,7 @@ def sync_index(
     def handle(batch: Batch) -> None:
         load_exports(batch.rows, kind, output, f"{output}/set_aside", batch.label)
 
-    lines = LandingFolder(exports, "news_docs").stream(spark)
+    lines = export_folder(exports, plain_dumps).stream(spark)
     return for_each_batch(lines, handle, checkpoint, poll_seconds)
 
 
@@ -46,6 +46,7 @@ def count_indexed_news(
     exports: str,
     output: str,
     checkpoint: str,
+    plain_dumps: bool = False,
     poll_seconds: int | None = POLL_SECONDS,
 ) -> StreamingQuery:
     """Keep the news index, and its counts by source and class, current as exports land.
@@ -61,7 +62,7 @@ def count_indexed_news(
                 _adjust_counts(counts, index, incoming.select(*_COUNTED), batch.label)
             index.upsert(incoming, batch.label)
 
-    lines = NEWS.check(LandingFolder(exports, "news_docs").stream(spark))
+    lines = NEWS.check(export_folder(exports, plain_dumps).stream(spark))
     return for_each_batch(as_writes(NEWS.versions(lines)), handle, checkpoint, poll_seconds)
 
 

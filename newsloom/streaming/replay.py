@@ -18,6 +18,7 @@ from newsloom.sources.topics import FolderTopic
 from newsloom.storage import files
 from newsloom.storage.batch_folder import JSON_WRITE_OPTIONS
 from newsloom.storage.scratch import scratch_folder
+from newsloom.streaming.runner import finish
 
 WAVES = 3
 
@@ -84,15 +85,3 @@ def replay(start: Callable[[], StreamingQuery | Sequence[StreamingQuery]], *feed
         for feed in feeds:
             feed.deliver(wave)
         finish(start())
-
-
-def finish(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """Wait for draining queries. If one fails, the others are stopped and its error is raised."""
-    queries = [started] if isinstance(started, StreamingQuery) else started
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            if query.isActive:
-                query.stop()

@@ -1,7 +1,7 @@
 """Starting streaming queries with saved progress."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,18 @@ def start(writer: DataStreamWriter, checkpoint: str, poll_seconds: int | None) -
     return writer.option("checkpointLocation", checkpoint).start()
 
 
+def finish(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait for queries to end. If one fails, the others are stopped and its error is raised."""
+    queries = [started] if isinstance(started, StreamingQuery) else started
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+
+
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[Batch], object],
