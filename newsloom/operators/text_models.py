@@ -84,7 +84,7 @@ def predict(model: PipelineModel, rows: DataFrame, text: Column | str) -> DataFr
 
 
 def recall_per_class(predictions: DataFrame, label: str) -> DataFrame:
-    """The share of held-out examples predicted rightly, per class and, with a null class, in all."""
+    """The share of held-out examples predicted rightly, per class and (null class) in all."""
     examples = predictions.where(F.col("held_out") & F.col(label).isNotNull())
     graded = examples.withColumn("right", (F.col("predicted") == F.col(label)).cast("int"))
     return graded.rollup(label).agg(F.count("*").alias("examples"), F.avg("right").alias("recall"))

@@ -120,7 +120,7 @@ def sentiment_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_sentiment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of scores in each category, to judge where class thresholds should lie."""
+    """The spread of scores in each category, to show where class thresholds should lie."""
     return tone.quantiles(_scored_articles(spark, data_dir), "category")
 
 

@@ -38,7 +38,8 @@ SENTIMENT_BY_SOURCE = f"""
 SENTIMENT_DAILY_TREND = f"""
     SELECT DISTINCT category, ingest_day,
            count(*) OVER today AS records, avg(sentiment) OVER today AS mean_sentiment,
-           count(*) OVER seven_days AS week_records, avg(sentiment) OVER seven_days AS week_sentiment
+           count(*) OVER seven_days AS week_records,
+           avg(sentiment) OVER seven_days AS week_sentiment
     FROM {_SCORED_ARTICLES}
     WINDOW today AS (PARTITION BY category, ingest_day),
            seven_days AS (PARTITION BY category ORDER BY ingest_day

@@ -1,7 +1,7 @@
 """Folders in which fetchers and exporters drop their results as JSON lines.
 
 Each line is one row of a raw table. The answer or document itself stays a text inside the line,
-so that a cut-off one still arrives with its id and can be reported.
+so that a cut-off one still arrives with its id and can be reported. Times are UTC, without a zone.
 """
 
 from dataclasses import dataclass
@@ -30,7 +30,7 @@ class LandingFolder:
     def stream(self, spark: SparkSession, **options: str) -> DataFrame:
         """Files as they land. Options such as ``maxBytesPerTrigger`` go to the file source."""
         files.make_folder(spark, self.path)
-        reader = spark.readStream.schema(_SCHEMAS[self.table]).options(**_READ_OPTIONS, **options)
+        reader = spark.readStream.schema(_SCHEMAS[self.table]).options(**_READ_OPTIONS | options)
         return reader.json(self.path)
 
     def land(self, rows: DataFrame) -> "LandingFolder":

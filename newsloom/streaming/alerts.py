@@ -173,10 +173,9 @@ def _remember_firsts(
     firsts = keyed.withColumn("first", arrival).groupBy("key").agg(F.min("first").alias("first"))
 
     def split(batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            is_state = F.col("first").isNotNull()
-            messages, states = rows.where(~is_state).drop("first"), rows.where(is_state)
-            handle(messages, states.select("key", "first"), batch.label)
+        is_state = F.col("first").isNotNull()
+        messages, states = batch.rows.where(~is_state).drop("first"), batch.rows.where(is_state)
+        handle(messages, states.select("key", "first"), batch.label)
 
     both = keyed.unionByName(firsts, allowMissingColumns=True)
     return for_each_batch(both, split, checkpoint, poll_seconds, output_mode="update")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
+from newsloom.operators.stages import cached
 from newsloom.storage.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -58,12 +59,22 @@ def for_each_batch(
     poll_seconds: int | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a query that hands each micro-batch to ``handle``, again if that fails midway."""
+    """Start a query that hands each micro-batch to ``handle``, again if that fails midway.
+
+    A batch of an aggregation is first computed in full. That is what saves its state, and a
+    ``handle`` that finds a replayed batch already stored would not read a row of it.
+    """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         # The id lives in the checkpoint, so a query with a new checkpoint gets new labels.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(rows, number, f"{query_id}.{number}"))
+        batch = Batch(rows, number, f"{query_id}.{number}")
+        if output_mode == "append":
+            handle(batch)
+            return
+        with cached(rows):
+            rows.write.format("noop").mode("overwrite").save()
+            handle(batch)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     return start(writer, checkpoint, poll_seconds)

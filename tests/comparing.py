@@ -1,11 +1,11 @@
 """Comparing results row by row, whatever their order."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from newsloom.sources.tables import SCHEMAS
 
@@ -17,13 +17,21 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def column_of(
+    spark: SparkSession, values: list, function: Callable[[Column], Column], data_type="string"
+) -> list:
+    """What a column expression makes of each value."""
+    rows = spark.createDataFrame([(value,) for value in values], f"value {data_type}")
+    return rows.select(function(rows["value"])).toArrow().column(0).to_pylist()
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return [tuple(row.values()) for row in table.to_pylist()]
+    return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
