@@ -64,10 +64,15 @@ JOBS: dict[str, Callable] = {
     "match-archive": alerts.match_archive,
     "alert-on-phrases": alerts.alert_on_phrases,
     "load-index": indexing.load_index,
+    "index-collection": indexing.index_collection,
     "sync-index": index_sync.sync_index,
+    "forward-index": index_sync.forward_index,
     "count-indexed-news": index_sync.count_indexed_news,
     "load-bulk-files": indexing.load_bulk_files,
+    "export-bulk-files": indexing.export_bulk_requests,
     "search-index": indexing.search_index,
+    "write-postings": indexing.write_news_postings,
+    "search-postings": indexing.search_postings,
     "search-to-index": chain.search_to_index,
 }
 

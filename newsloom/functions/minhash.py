@@ -1,12 +1,18 @@
 """SHA-256 MinHash signatures and their bands.
 
-Hash ``i`` of a set of words is the smallest SHA-256 of ``<word>_<i>``. Two sets agree in a hash
-with probability equal to their Jaccard similarity (Broder, 1997). The values depend on nothing but
-the words, so signatures stored by any job, at any time, can be compared.
+Hash ``i`` of a text is the smallest SHA-256 of ``<word>_<i>`` over its words. Two texts agree in a
+hash with probability equal to the Jaccard similarity of their word sets (Broder, 1997). The values
+depend on nothing but the words, so signatures stored by any job, at any time, can be compared.
+
+Built-in expressions would hash a word again for every text that has it. Here a task hashes each
+word once and takes the minima of a whole Arrow batch at a time.
 """
 
 import hashlib
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +20,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newsloom.functions.ids import digest
+from newsloom.functions.word_sets import different_words
 
 HASHES = 10
 
+# How many hashes of recently seen words a task remembers, at 32 bytes each.
+_REMEMBERED_HASHES = 2**21
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -38,19 +48,18 @@ class Banding:
         return [range(band * self.size, (band + 1) * self.size) for band in range(self.bands)]
 
 
-def signature(words: Column, hashes: int = HASHES) -> Column:
-    """The hashes of an array of words, 32 big-endian bytes each; null without words.
+def signature(text: Column | str, hashes: int = HASHES) -> Column:
+    """A struct of the text's number of ``distinct_words`` and its ``signature``.
 
-    Built-in expressions would hash a word again for every text that has it. Here each word is
-    hashed once per Arrow batch, about a tenth of the work on news text.
+    The signature lists the hashes as 32 big-endian bytes each, and is null without words.
     """
     if hashes < 1:
         raise ValueError("a signature needs at least one hash")
 
-    def sign(word_lists: pa.Array) -> pa.Array:
-        return _sign_batch(word_lists, hashes)
+    def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _sign_batches(batches, hashes)
 
-    return F.arrow_udf(sign, "array<binary>")(words)
+    return F.arrow_udf(sign, "distinct_words int, signature array<binary>")(text)
 
 
 def as_hex(signed: Column) -> Column:
@@ -60,7 +69,7 @@ def as_hex(signed: Column) -> Column:
 
 def band_keys(signed: Column, banding: Banding) -> Column:
     """One compact join key per band, equal exactly where all hashes of the band agree."""
-    return F.array(*[digest(F.concat(*[signed[i] for i in band])) for band in banding.places()])
+    return F.array(*[_key([signed[i] for i in band]) for band in banding.places()])
 
 
 def signature_key(signed: Column) -> Column:
@@ -68,7 +77,7 @@ def signature_key(signed: Column) -> Column:
     return band_keys(signed, Banding(1))[0]
 
 
-def bucket_hashes(signed: Column, banding: Banding) -> Column:
+def bucket_hashes(text: Column | str, banding: Banding) -> Column:
     """The published name of each band's bucket: the hex SHA-256 of ``[h0, h1, ...]`` in decimal.
 
     Without words every hash is written ``inf``. Spark has no number type of 256 bits, so the
@@ -81,54 +90,73 @@ def bucket_hashes(signed: Column, banding: Banding) -> Column:
         bands = (", ".join(digits[i] if digits else "inf" for i in band) for band in places)
         return [hashlib.sha256(f"[{band}]".encode()).hexdigest() for band in bands]
 
-    def name_buckets(signatures: pa.Array) -> pa.Array:
-        return pa.array(map(names_of, signatures.to_pylist()), pa.list_(pa.string()))
+    def name_buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for signed in _sign_batches(batches, banding.hashes):
+            signatures = signed.field("signature").to_pylist()
+            yield pa.array(map(names_of, signatures), pa.list_(pa.string()))
 
-    return F.arrow_udf(name_buckets, "array<string>")(signed)
+    return F.arrow_udf(name_buckets, "array<string>")(text)
 
 
-def quick_band_keys(words: Column, banding: Banding, seed: int) -> Column:
+def quick_band_keys(text: Column | str, banding: Banding, seed: int) -> Column:
     """One 64-bit key per band, from fast hashes that are good for finding candidates only.
 
     Each word is hashed once; every hash function is then a random odd multiple of that number.
-    ``words`` must not be empty.
+    The text must have words.
     """
     multipliers = np.random.default_rng(seed).integers(2**63, size=banding.hashes) | 1
 
-    def key_bands(number_lists: pa.Array) -> pa.Array:
-        numbers = number_lists.flatten().to_numpy()
-        lengths = number_lists.value_lengths().to_numpy()
-        starts = np.cumsum(lengths) - lengths
-        keys = np.zeros((len(starts), banding.bands), dtype=np.int64)
+    def key_bands(texts: pa.Array) -> pa.Array:
+        lists = different_words(texts)
+        hashed = np.fromiter(map(zlib.crc32, _vocabulary(lists)), np.int64)
+        numbers, starts = hashed[lists.values.indices], lists.offsets.to_numpy()[:-1]
+        keys = np.zeros((len(texts), banding.bands), dtype=np.int64)
         for band, places in enumerate(banding.places()):
             for i in places:
                 keys[:, band] ^= np.minimum.reduceat(numbers * multipliers[i], starts)
         offsets = np.arange(0, keys.size + 1, banding.bands, dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, keys.ravel())
 
-    return F.arrow_udf(key_bands, "array<bigint>")(F.transform(words, lambda w: F.xxhash64(w)))
+    return F.arrow_udf(key_bands, "array<bigint>")(text)
+
+
+def _key(hashes: list[Column]) -> Column:
+    return hashes[0] if len(hashes) == 1 else digest(F.concat(*hashes))
+
+
+def _vocabulary(lists: pa.ListArray) -> list[bytes]:
+    return lists.values.dictionary.cast(pa.binary()).to_pylist()
+
+
+def _sign_batches(batches: Iterator[pa.Array], hashes: int) -> Iterator[pa.StructArray]:
+    suffixes = [f"_{i}".encode() for i in range(hashes)]
+
+    @lru_cache(_REMEMBERED_HASHES // hashes)
+    def hashes_of(word: bytes) -> bytes:
+        return b"".join([hashlib.sha256(word + suffix).digest() for suffix in suffixes])
 
+    for texts in batches:
+        lists = different_words(texts)
+        hashed = np.frombuffer(b"".join(map(hashes_of, _vocabulary(lists))), "S32")
+        signatures = _smallest(lists, hashed.reshape(-1, hashes))
+        columns = {"distinct_words": lists.value_lengths(), "signature": signatures}
+        yield pa.record_batch(columns).to_struct_array()
 
-def _sign_batch(word_lists: pa.Array, hashes: int) -> pa.Array:
-    lengths = word_lists.value_lengths().fill_null(0).to_numpy()
-    has_words = lengths > 0
-    if not has_words.any():
-        return pa.nulls(len(word_lists), pa.list_(pa.binary()))
-    starts = (np.cumsum(lengths) - lengths)[has_words]
-    encoded = word_lists.flatten().cast(pa.large_binary()).dictionary_encode()
-    vocabulary, word_numbers = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
 
-    smallest = np.empty((len(starts), hashes), dtype="S32")
-    ranks = np.empty(len(vocabulary), dtype=np.int32)
-    for i in range(hashes):
-        suffix = f"_{i}".encode()
-        hashed = b"".join([hashlib.sha256(word + suffix).digest() for word in vocabulary])
-        values = np.frombuffer(hashed, dtype="S32")
-        ascending = np.argsort(values)
-        ranks[ascending] = np.arange(len(vocabulary))
-        smallest[:, i] = values[ascending[np.minimum.reduceat(ranks[word_numbers], starts)]]
+def _smallest(lists: pa.ListArray, hashed: np.ndarray) -> pa.ListArray:
+    """For each list of words, the smallest value in each column of its words' rows."""
+    has_words = lists.value_lengths().to_numpy() > 0
+    starts, words = lists.offsets.to_numpy()[:-1][has_words], lists.values.indices.to_numpy()
+    smallest = np.empty((len(starts), hashed.shape[1]), hashed.dtype)
+    ranks = np.empty(len(hashed), np.int32)
+    for i, values in enumerate(np.ascontiguousarray(hashed.T)):
+        # Sorting by the first eight bytes as a number leaves the exact sort next to nothing to do.
+        nearly = np.argsort(values.view(">u8")[::4].astype(np.uint64))
+        ascending = nearly[np.argsort(values[nearly], kind="stable")]
+        ranks[ascending] = np.arange(len(values))
+        smallest[:, i] = values[ascending[np.minimum.reduceat(ranks.take(words), starts)]]
 
     buffers = [None, pa.py_buffer(smallest.tobytes())]
     flat = pa.Array.from_buffers(pa.binary(32), smallest.size, buffers).cast(pa.binary())
-    offsets = np.concatenate([[0], np.cumsum(has_words * hashes)]).astype(np.int32)
+    offsets = np.concatenate([[0], np.cumsum(has_words) * hashed.shape[1]]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, flat, mask=pa.array(~has_words))

@@ -10,15 +10,6 @@ NO_OUTLET = "None"
 UNSCORED = "Unscored"
 
 
-def word_set(text: Column | str) -> Column:
-    """The different pieces between Unicode white space, case and punctuation kept.
-
-    This is the unit of copy detection. Null has no words.
-    """
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\P{IsWhite_Space}+"), 0)
-    return F.array_distinct(pieces)
-
-
 def terms(text: Column | str) -> Column:
     """The runs of Unicode letters or digits, lower-cased, in order.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newsloom.functions import extended_json, json_text
 from newsloom.functions.dates import iso_date
 from newsloom.functions.text import reduce_whitespace
-from newsloom.operators.documents import REDUCE_WHITESPACE, DocumentKind
+from newsloom.operators.documents import PAYLOAD_KEYS, REDUCE_WHITESPACE, DocumentKind
 from newsloom.operators.ranking import last_per_key
 from newsloom.operators.skew import with_group_totals
 from newsloom.operators.stages import with_computed
@@ -108,7 +108,7 @@ def request_outcomes(pairs: DataFrame) -> DataFrame:
 def payloads(documents: DataFrame, kind: DocumentKind) -> DataFrame:
     """Shaped documents as ``index_name``, ``doc_id`` and a JSON ``payload``."""
     columns = documents.drop("doc_id", "export_id").columns
-    keys = {"articleID" if name == "article_id" else name: name for name in columns}
+    keys = {PAYLOAD_KEYS.get(name, name): name for name in columns}
     return documents.select(
         F.lit(kind.index_name).alias("index_name"),
         "doc_id",

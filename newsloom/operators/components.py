@@ -45,7 +45,11 @@ def lowest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
 
 
 def _shortened(edges: DataFrame) -> DataFrame:
-    """Each task turns the chains among its own edges into stars, which saves whole passes."""
+    """Each task turns the chains among its own edges into stars, which saves whole passes.
+
+    The edges are sorted first, so that a task which is run again yields the very same stars. Parts
+    of two different sets of stars would not connect the same nodes.
+    """
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while taken := list(islice(batches, _BATCHES_AT_ONCE)):
@@ -54,7 +58,7 @@ def _shortened(edges: DataFrame) -> DataFrame:
             roots = ids[lowest_connected(numbers.reshape(pairs.shape), len(ids))]
             yield pa.record_batch([ids[roots != ids], roots[roots != ids]], ["node", "root"])
 
-    return edges.mapInArrow(to_stars, edges.schema).distinct()
+    return edges.sortWithinPartitions("root", "node").mapInArrow(to_stars, edges.schema).distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

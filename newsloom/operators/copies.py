@@ -7,70 +7,80 @@ articles compare texts, so a story that was copied a billion times counts as one
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions import minhash
 from newsloom.functions.dates import seconds_between
 from newsloom.functions.ids import DEFAULT_SEED, digest
 from newsloom.functions.minhash import HASHES, Banding
-from newsloom.functions.text import NOT_AVAILABLE, word_set
-from newsloom.operators.pairs import bucket_pairs, pair_ids, with_both_texts
+from newsloom.functions.text import NOT_AVAILABLE
+from newsloom.functions.word_sets import word_list, word_set
+from newsloom.operators import pairs
+from newsloom.operators.boilerplate import BUCKET, jaccard, take_apart
 from newsloom.operators.ranking import first_per_key, top_per_group
 from newsloom.operators.skew import broadcast_if_small, lookup_join, with_group_totals
-from newsloom.operators.stages import spread, with_computed
+from newsloom.operators.stages import spread, with_computed, with_computed_fields
 from newsloom.storage.scratch import materialize
 
 NEAR_DUPLICATE = 0.8
 HALVES = Banding(2)
 
 
-def with_words(articles: DataFrame, at_least: int = 0) -> DataFrame:
-    """Add the ``words`` of the content, keeping the records that have enough different ones."""
-    return with_computed(articles, words=word_set("content")).where(F.size("words") >= at_least)
+def with_words(articles: DataFrame) -> DataFrame:
+    """Add the content's set of ``words``, its ``distinct_words`` and its key, ``word_set``."""
+    worded = with_computed_fields(articles, word_set("content"))
+    return worded.withColumn("word_set", digest("words"))
 
 
-def with_signature(worded: DataFrame, hashes: int = HASHES) -> DataFrame:
-    """Add the MinHash ``signature`` of ``words``."""
-    return with_computed(worded, signature=minhash.signature(F.col("words"), hashes))
-
-
-def word_set_key() -> Column:
-    """A compact value that is equal exactly where ``words`` hold the same set."""
-    return digest(F.array_join(F.sort_array("words"), " "))
+def with_signature(articles: DataFrame, hashes: int = HASHES, fewest_words: int = 1) -> DataFrame:
+    """The records with enough ``distinct_words``, each with its content's MinHash ``signature``."""
+    signed = with_computed_fields(articles, minhash.signature("content", hashes))
+    return signed.where(F.col("distinct_words") >= fewest_words)
 
 
 def distinct_texts(articles: DataFrame) -> DataFrame:
-    """One row per different non-empty word set: ``word_set``, ``text_id`` and ``words``."""
-    copies = with_words(articles, at_least=1).select(
-        word_set_key().alias("word_set"), F.col("record_id").alias("text_id"), "words"
-    )
+    """One row per non-empty ``word_set``, with ``text_id``, ``words`` and ``distinct_words``."""
+    copies = with_words(articles.select(F.col("record_id").alias("text_id"), "content"))
+    copies = copies.where(F.col("distinct_words") > 0).drop("content")
     return first_per_key(copies, ["word_set"], "text_id")
 
 
-def with_jaccard(pairs: DataFrame) -> DataFrame:
-    """Add ``jaccard``: the words that ``a`` and ``b`` share, over the words in either."""
-    counted = with_computed(pairs, _shared=F.size(F.array_intersect("a.words", "b.words")))
-    either = F.size("a.words") + F.size("b.words") - F.col("_shared")
-    return counted.withColumn("jaccard", F.col("_shared") / either).drop("_shared")
+def signed_texts(texts: DataFrame, hashes: int = HASHES) -> DataFrame:
+    """Add the MinHash ``signature`` of each text's ``words``; null without any."""
+    return with_computed(texts, signature=minhash.signature("words", hashes)["signature"])
+
+
+def with_jaccard(met: DataFrame) -> DataFrame:
+    """Add ``jaccard``: the words that the texts ``a`` and ``b`` share, over the words in either."""
+    common = F.array_intersect(word_list("a.words"), word_list("b.words"))
+    similarity = jaccard(F.col("_shared"), F.col("a.distinct_words"), F.col("b.distinct_words"))
+    counted = with_computed(met, _shared=F.size(common))
+    return counted.withColumn("jaccard", similarity).drop("_shared")
+
+
+def similar_pairs(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The candidate pairs, ``text_a`` and ``text_b``, whose ``jaccard`` reaches the threshold."""
+    wordings = texts.select("text_id", "words", "distinct_words")
+    compared = with_jaccard(pairs.with_both_texts(candidates, wordings))
+    return compared.where(F.col("jaccard") >= threshold).select("text_a", "text_b", "jaccard")
 
 
 def band_members(signed: DataFrame, banding: Banding) -> DataFrame:
     """One row per text and ``band``, with the key of its ``bucket`` there."""
     keys = minhash.band_keys(F.col("signature"), banding)
-    return signed.select("text_id", F.posexplode(keys).alias("band", "bucket"))
+    return signed.select("text_id", F.posexplode(keys).alias(*BUCKET))
 
 
 def band_buckets(rows: DataFrame, banding: Banding) -> DataFrame:
     """One row per input row and ``band``, with the published ``bucket_hash`` of its content."""
-    names = minhash.bucket_hashes(minhash.signature(word_set("content"), banding.hashes), banding)
-    named = with_computed(rows, _names=names)
+    named = with_computed(rows, _names=minhash.bucket_hashes("content", banding))
     return named.select(*rows.columns, F.posexplode("_names").alias("band", "bucket_hash"))
 
 
 def signature_groups(articles: DataFrame) -> DataFrame:
     """The groups of two or more records that agree in all hashes, however large they are."""
-    signed = with_signature(with_words(articles, at_least=1)).select(
+    signed = with_signature(articles).select(
         minhash.signature_key(F.col("signature")).alias("group"),
         digest("content").alias("text"),
         "source_domain",
@@ -98,7 +108,7 @@ def banding_costs(articles: DataFrame, band_counts: Sequence[int] = (1, 2, 3, 5,
         F.array(*[minhash.band_keys(F.col("signature"), banding) for banding in bandings]),
     )
     sizes = (
-        with_signature(distinct_texts(articles))
+        signed_texts(distinct_texts(articles))
         .select(F.explode(keys).alias("bands", "keys"))
         .select("bands", F.posexplode("keys").alias("band", "bucket"))
         .groupBy("bands", "band", "bucket")
@@ -121,13 +131,13 @@ def banding_costs(articles: DataFrame, band_counts: Sequence[int] = (1, 2, 3, 5,
 
 def candidate_pairs(articles: DataFrame, banding: Banding = HALVES) -> DataFrame:
     """Every pair of texts that share a band, with its agreeing hashes and true similarity."""
-    signed = with_signature(distinct_texts(articles), banding.hashes)
+    signed = signed_texts(distinct_texts(articles), banding.hashes)
     texts = materialize(signed.drop("word_set"), "texts")
-    met = bucket_pairs(band_members(texts, banding), ["band", "bucket"], "text_id")
-    pairs = with_both_texts(met.select(*pair_ids()).distinct(), texts)
+    met = pairs.bucket_pairs(band_members(texts, banding), BUCKET, "text_id")
+    compared = with_jaccard(pairs.with_both_texts(pairs.different_pairs(met), texts))
     agreements = F.zip_with("a.signature", "b.signature", lambda a, b: a == b)
     agreeing = F.size(F.array_remove(agreements, False)).alias("agreeing_hashes")
-    return with_jaccard(pairs).select("text_a", "text_b", agreeing, "jaccard")
+    return compared.select("text_a", "text_b", agreeing, "jaccard")
 
 
 def banding_for_recall(texts: int, threshold: float, recall: float) -> Banding:
@@ -148,29 +158,37 @@ def near_duplicates(
     threshold: float = NEAR_DUPLICATE,
     recall: float = 0.99,
     seed: int = DEFAULT_SEED,
+    tile_size: int = pairs.TILE_SIZE,
 ) -> DataFrame:
     """Pairs of texts whose exact Jaccard similarity reaches the threshold, found by MinHash bands.
 
-    These hashes are never published, so a fast 64-bit function takes the place of SHA-256.
+    These hashes are never published, so a fast function takes the place of SHA-256. A crowded
+    bucket is only expanded into its pairs if its members share rare words too, as real copies do.
     """
     texts = materialize(distinct_texts(articles).drop("word_set"), "texts")
     banding = banding_for_recall(texts.count(), threshold, recall)
-    keys = minhash.quick_band_keys(F.col("words"), banding, seed)
-    keyed = spread(texts).select("text_id", F.size("words").alias("size"), keys.alias("keys"))
-    members = materialize(keyed, "bands").select(
-        "text_id", "size", F.posexplode("keys").alias("band", "bucket")
-    )
-    close_in_size = F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= threshold
-    met = bucket_pairs(members, ["band", "bucket"], "text_id").where(close_in_size)
-    pairs = with_jaccard(with_both_texts(met.select(*pair_ids()).distinct(), texts))
-    return pairs.where(F.col("jaccard") >= threshold).select("text_a", "text_b", "jaccard")
+    keys = minhash.quick_band_keys("words", banding, seed).alias("keys")
+    members = materialize(spread(texts).select("text_id", "distinct_words", keys), "bands")
+    members = members.select("text_id", "distinct_words", F.posexplode("keys").alias(*BUCKET))
+    crowded = pairs.crowded_buckets(members, BUCKET, tile_size)
+
+    def close_in_size(placed: DataFrame) -> DataFrame:
+        met = pairs.tiled_pairs(placed, BUCKET, "text_id", crowded)
+        sizes = ["a.distinct_words", "b.distinct_words"]
+        return pairs.different_pairs(met.where(F.least(*sizes) / F.greatest(*sizes) >= threshold))
+
+    if crowded is None:
+        return similar_pairs(close_in_size(members), texts, threshold)
+    budgets = crowded.select(*BUCKET, (F.col("size") ** 2 / 2).alias("budget"))
+    candidates, others = take_apart(members, budgets, texts, threshold)
+    return similar_pairs(candidates.union(close_in_size(others)).distinct(), texts, threshold)
 
 
 def syndication_links(articles: DataFrame, fewest_words: int = 20) -> DataFrame:
     """Per outlet that ran stories first and outlet that followed: how often, and how much later."""
     attributed = articles.where(F.col("source_domain") != NOT_AVAILABLE)
     first_runs = (
-        with_signature(with_words(attributed, fewest_words))
+        with_signature(attributed, fewest_words=fewest_words)
         .groupBy(
             minhash.signature_key(F.col("signature")).alias("story"),
             F.lower("source_domain").alias("follower"),
@@ -200,7 +218,7 @@ def reprint_audit(articles: DataFrame, group: str) -> DataFrame:
     ``precision`` is the share of flagged records that are repeats, ``recall`` the share of repeats
     that are flagged. Records without words are left out.
     """
-    signed = with_signature(with_words(articles, at_least=1)).select(
+    signed = with_signature(articles).select(
         minhash.signature_key(F.col("signature")).alias("story"), "record_id", group, "reprint"
     )
     records = with_group_totals(
@@ -220,9 +238,9 @@ def reprint_audit(articles: DataFrame, group: str) -> DataFrame:
 
 def first_in_each_bucket(articles: DataFrame, banding: Banding = HALVES) -> DataFrame:
     """A lookup table of the archive: for each ``band`` and ``bucket``, its lowest ``record_id``."""
-    signed = with_signature(with_words(articles, at_least=1), banding.hashes)
+    signed = with_signature(articles, banding.hashes)
     members = band_members(signed.withColumnRenamed("record_id", "text_id"), banding)
-    return members.groupBy("band", "bucket").agg(F.min("text_id").alias("record_id"))
+    return members.groupBy(*BUCKET).agg(F.min("text_id").alias("record_id"))
 
 
 def related_texts(articles: DataFrame, group: str = "category", size: int = 10) -> DataFrame:
@@ -234,22 +252,20 @@ def related_texts(articles: DataFrame, group: str = "category", size: int = 10)
     newest = articles.where(F.col(group).isNotNull() & has_words).groupBy(group)
     probe_ids = materialize(newest.agg(F.max("record_id").alias("record_id")), "probe-ids")
     probes = with_words(articles.join(broadcast_if_small(probe_ids), [group, "record_id"]))
+    each_word = F.explode(word_list("words")).alias("word")
     probe_words = probes.select(
         group,
         F.col("record_id").alias("probe_id"),
-        F.size("words").alias("probe_size"),
-        F.explode("words").alias("word"),
-    )
-    text_words = distinct_texts(articles).select(
-        "word_set", "text_id", F.size("words").alias("size"), "words"
+        F.col("distinct_words").alias("probe_size"),
+        each_word,
     )
-    text_words = text_words.withColumn("word", F.explode("words")).drop("words")
+    text_words = distinct_texts(articles).select("word_set", "text_id", "distinct_words", each_word)
     overlaps = (
         lookup_join(text_words, materialize(probe_words, "probes"), ["word"], "text_id")
-        .groupBy("word_set", "text_id", "size", group, "probe_id", "probe_size")
+        .groupBy("word_set", "text_id", "distinct_words", group, "probe_id", "probe_size")
         .agg(F.count("*").alias("shared"))
     )
-    either = F.col("size") + F.col("probe_size") - F.col("shared")
+    either = F.col("distinct_words") + F.col("probe_size") - F.col("shared")
     others = overlaps.where(F.col("shared") < either).select(
         group, "probe_id", "text_id", (F.col("shared") / either).alias("jaccard")
     )

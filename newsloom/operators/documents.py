@@ -25,6 +25,9 @@ FLAGS = EXTRACT_BINARY, REDUCE_WHITESPACE, RUN_INFERENCE = (
 )
 _FLAG_SCHEMA = ", ".join(f"{flag} boolean" for flag in FLAGS)
 
+# The payload keys that differ from their column's name.
+PAYLOAD_KEYS = {"article_id": "articleID"}
+
 
 @dataclass(frozen=True)
 class DocumentKind:

@@ -10,32 +10,55 @@ from newsloom.operators.skew import lookup_join
 from newsloom.operators.stages import task_count
 from newsloom.storage.scratch import materialize
 
+TILE_SIZE = 512
+
 
 def bucket_pairs(
-    members: DataFrame, bucket: Sequence[str], member_id: str, tile_size: int = 512
+    members: DataFrame, bucket: Sequence[str], member_id: str, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """One row per bucket and two of its members, as structs ``a`` and ``b`` with ``a`` the lower.
+    """One row per bucket and two of its members, named ``a`` and ``b`` with ``a`` the lower.
 
     No bucket is skipped or cut short. One above ``tile_size`` is split into tiles, and each pair
     of tiles is joined under a key of its own, so its work is spread over the cluster. Callers
     collapse exact copies first. The members are read several times.
     """
-    bucket = list(bucket)
-    sizes = members.groupBy(*bucket).agg(F.ceil(F.count("*") / tile_size).alias("_tiles"))
-    crowded = sizes.where(F.col("_tiles") > 1)
-    member = F.struct(*[name for name in members.columns if name not in bucket])
-    ascending = F.col(f"a.{member_id}") < F.col(f"b.{member_id}")
-    if crowded.isEmpty():
-        sides = [members.select(*bucket, member.alias(side)) for side in "ab"]
-        return _join(*sides, bucket).where(ascending)
-
-    tiled = lookup_join(members, materialize(crowded, "crowded"), bucket, member_id, "left")
-    tiles = F.coalesce("_tiles", F.lit(1)).cast("int")
-    own, every = random_below(tiles, member_id), F.explode(F.sequence(F.lit(0), tiles - 1))
-    lower = tiled.select(*bucket, member.alias("a"), own.alias("_row"), every.alias("_column"))
-    upper = tiled.select(*bucket, member.alias("b"), every.alias("_row"), own.alias("_column"))
-    joined = _join(lower, upper, [*bucket, "_row", "_column"])
-    return joined.where(ascending).drop("_row", "_column")
+    crowded = crowded_buckets(members, bucket, tile_size)
+    return tiled_pairs(members, bucket, member_id, crowded)
+
+
+def crowded_buckets(members: DataFrame, bucket: Sequence[str], tile_size: int) -> DataFrame | None:
+    """The buckets too large for one tile, with their ``size`` and ``tiles``; None without any."""
+    sizes = members.groupBy(*bucket).agg(F.count("*").alias("size"))
+    crowded = sizes.where(F.col("size") > tile_size)
+    tiles = F.ceil(F.col("size") / tile_size).cast("int")
+    return None if crowded.isEmpty() else materialize(crowded.withColumn("tiles", tiles), "crowded")
+
+
+def tiled_pairs(
+    members: DataFrame, bucket: Sequence[str], member_id: str, crowded: DataFrame | None
+) -> DataFrame:
+    """As ``bucket_pairs``, for a caller that already has the ``crowded_buckets``."""
+    # Adaptive execution would size the tasks by the join's small input, not by its large output.
+    tasks = task_count(members.sparkSession)
+    if crowded is None:
+        keys = list(bucket)
+        lower = upper = members.repartition(tasks, *keys)
+    else:
+        keys = [*bucket, "_row", "_column"]
+        tiled = lookup_join(members, crowded.drop("size"), bucket, member_id, "left")
+        tiles = F.coalesce("tiles", F.lit(1))
+        own, every = random_below(tiles, member_id), F.explode(F.sequence(F.lit(0), tiles - 1))
+        lower = tiled.select(*members.columns, own.alias("_row"), every.alias("_column"))
+        upper = tiled.select(*members.columns, every.alias("_row"), own.alias("_column"))
+        lower, upper = lower.repartition(tasks, *keys), upper.repartition(tasks, *keys)
+    met = lower.alias("a").join(upper.alias("b").hint("merge"), keys)
+    return met.where(F.col(f"a.{member_id}") < F.col(f"b.{member_id}"))
+
+
+def different_pairs(met: DataFrame) -> DataFrame:
+    """Each pair of texts that met as ``a`` and ``b`` once, as ``text_a`` below ``text_b``."""
+    both = ["a.text_id", "b.text_id"]
+    return met.select(F.least(*both).alias("text_a"), F.greatest(*both).alias("text_b")).distinct()
 
 
 def with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -47,16 +70,5 @@ def with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     details = F.struct(*[name for name in texts.columns if name != "text_id"])
     for side in "ab":
         named = texts.select(F.col("text_id").alias(f"text_{side}"), details.alias(side))
-        pairs = pairs.join(named, f"text_{side}")
+        pairs = pairs.join(named.hint("merge"), f"text_{side}")
     return pairs
-
-
-def pair_ids() -> list[Column]:
-    """``text_a`` and ``text_b`` from the members that ``bucket_pairs`` returns."""
-    return [F.col(f"{side}.text_id").alias(f"text_{side}") for side in "ab"]
-
-
-def _join(lower: DataFrame, upper: DataFrame, keys: list[str]) -> DataFrame:
-    # Adaptive execution would size the tasks by the join's small input, not by its large output.
-    tasks = task_count(lower.sparkSession)
-    return lower.repartition(tasks, *keys).join(upper.repartition(tasks, *keys).hint("merge"), keys)

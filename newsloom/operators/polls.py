@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.dates import period_number, seconds_between
 from newsloom.operators.history import with_earlier
 from newsloom.operators.responses import entries, with_entry_list
+from newsloom.operators.skew import Aggregate
 from newsloom.storage.scratch import materialize
 
 FETCH_DEADLINE_SECONDS = 600
@@ -14,19 +15,13 @@ FETCH_DEADLINE_SECONDS = 600
 def headline_lifetimes(polls: DataFrame) -> DataFrame:
     """Per country and url: in how many good polls it stood, when, how high and in how many spells.
 
-    A spell starts in a poll whose predecessor lacked the url. Polls are put in order hour by hour,
-    so no country's whole history is sorted in one task.
+    A spell starts in a poll whose predecessor lacked the url.
     """
     good = with_entry_list(polls).where(F.col("entries").isNotNull())
     urls = F.transform("entries", lambda entry: entry["url"])
     listed = materialize(good.select("country", "polled_at", "poll_id", urls.alias("urls")), "urls")
-    compared = with_earlier(
-        listed,
-        ["country"],
-        ["polled_at", "poll_id"],
-        period_number(F.col("polled_at"), 3600),
-        previous=(F.max, F.struct("polled_at", "poll_id", "urls")),
-    )
+    shown = F.struct("polled_at", "poll_id", "urls")
+    compared = _with_earlier_polls(listed, previous=(F.max, shown))
     url = F.col("url")
     return (
         compared.withColumn("url", F.explode(F.array_distinct(F.array_compact("urls"))))
@@ -66,6 +61,29 @@ def country_spread(polls: DataFrame) -> DataFrame:
     )
 
 
+def outages(polls: DataFrame) -> DataFrame:
+    """Each run of a country's failed polls: when it began, its length, and when polling recovered.
+
+    The failed polls of a run, and the good one that ends it, all look back on the same good poll.
+    ``recovered_at`` is null while the run lasts.
+    """
+    turn, is_good = F.struct("polled_at", "poll_id"), F.col("is_good")
+    judged = with_entry_list(polls).select(
+        F.upper("country").alias("country"),
+        "polled_at",
+        "poll_id",
+        F.col("entries").isNotNull().alias("is_good"),
+    )
+    placed = _with_earlier_polls(materialize(judged, "polls"), since=(F.max, F.when(is_good, turn)))
+    runs = placed.groupBy("country", "since").agg(
+        F.min(turn)["poll_id"].alias("first_poll_id"),
+        F.min("polled_at").alias("started_at"),
+        F.count_if(~is_good).alias("failed_polls"),
+        F.max(F.when(is_good, F.col("polled_at"))).alias("recovered_at"),
+    )
+    return runs.where(F.col("failed_polls") > 0).drop("since")
+
+
 def deadline_period(moment: Column, deadline_seconds: int) -> Column:
     """Time cut into periods as long as the deadline: a match lies in the same or the next one."""
     return period_number(moment, deadline_seconds)
@@ -114,3 +132,9 @@ def timely_fetches(
         )
         .drop("first")
     )
+
+
+def _with_earlier_polls(polls: DataFrame, **summaries: tuple[Aggregate, Column]) -> DataFrame:
+    """Polls are put in order hour by hour, so no country's whole history is sorted in one task."""
+    hour = period_number(F.col("polled_at"), 3600)
+    return with_earlier(polls, ["country"], ["polled_at", "poll_id"], hour, **summaries)

@@ -1,12 +1,13 @@
 """Saved searches: their conditions, the archived articles that meet them, and their yield."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import iso_date
 from newsloom.functions.text import quoted_phrases
 from newsloom.functions.urls import parameter
 from newsloom.operators import responses as answers
+from newsloom.operators.history import id_block, with_earlier
 from newsloom.operators.pairs import bucket_pairs
 from newsloom.operators.phrases import PhraseFinder
 from newsloom.operators.skew import lookup_join
@@ -34,6 +35,12 @@ def request_conditions(requests: DataFrame) -> DataFrame:
     )
 
 
+def with_first_request(requests: DataFrame) -> DataFrame:
+    """Add ``first_request_id``: the lowest id with the same URL, which shows what is sent twice."""
+    firsts = requests.groupBy("request_url").agg(F.min("request_id").alias("first_request_id"))
+    return lookup_join(requests, firsts, ["request_url"], "request_id")
+
+
 def request_phrases(requests: DataFrame) -> DataFrame:
     """One row per request and different lower-cased phrase quoted anywhere in its URL."""
     phrases = F.transform(quoted_phrases("request_url"), lambda phrase: F.lower(phrase))
@@ -91,14 +98,14 @@ def running_totals(requests: DataFrame, responses: DataFrame) -> DataFrame:
             F.sum(answers.entry_count()).alias("articles"),
         )
     )
-    # The window sees one row per saved search, not the responses.
-    so_far = Window.partitionBy("job_name").orderBy("request_id")
-    return (
-        requests.select("request_id", "job_name")
-        .join(counts, "request_id", "left")
-        .fillna(0, ["responses", "failed", "articles"])
-        .withColumn("running_total", F.sum("articles").over(so_far))
+    yields = requests.select("request_id", "job_name").join(counts, "request_id", "left")
+    yields = materialize(yields.fillna(0, ["responses", "failed", "articles"]), "yields")
+    articles = F.col("articles")
+    summed = with_earlier(
+        yields, ["job_name"], ["request_id"], id_block("request_id"), before=(F.sum, articles)
     )
+    running_total = F.coalesce(F.col("before") + articles, articles)
+    return summed.select(*yields.columns, running_total.alias("running_total"))
 
 
 def overlaps(responses: DataFrame) -> DataFrame:
@@ -158,13 +165,13 @@ def _meets_conditions(record: Column) -> Column:
     # A record with several of a request's phrases matches once, under the first of them.
     first_phrase = F.get(_anchors("q", F.array_intersect("any_of", record["found"])), 0)
     return (
-        ((F.size("any_of") == 0) | (F.col("anchor") == first_phrase))
-        & (F.size(F.array_except("all_of", record["found"])) == 0)
-        & if_asked("from_date", record["day"] >= F.col("from_date"))
+        if_asked("from_date", record["day"] >= F.col("from_date"))
         & if_asked("to_date", record["day"] <= F.col("to_date"))
         & if_asked("lang", record["lang"] == F.col("lang"))
         & if_asked("category", record["category"] == F.col("category"))
         & if_asked("topic", F.array_contains(record["topics"], F.col("topic")))
         & if_asked("source_group", record["source_group"] == F.col("source_group"))
         & (F.col("show_reprints") | ~record["reprint"].eqNullSafe(True))
+        & ((F.size("any_of") == 0) | (F.col("anchor") == first_phrase))
+        & (F.size(F.array_except("all_of", record["found"])) == 0)
     )

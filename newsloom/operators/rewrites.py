@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.columns import constant
 from newsloom.functions.ids import DEFAULT_SEED
-from newsloom.operators.pairs import bucket_pairs, pair_ids, with_both_texts
+from newsloom.operators.pairs import bucket_pairs, different_pairs, with_both_texts
 from newsloom.operators.stages import spread, with_computed
 from newsloom.operators.term_vectors import SLOTS, norm, slot_values, used_slots
 from newsloom.storage.scratch import materialize
@@ -22,6 +22,9 @@ from newsloom.storage.scratch import materialize
 _SKETCH_WORDS = 4
 _SKETCH_BITS = 64 * _SKETCH_WORDS
 
+# Vectors are projected this many at a time, which bounds the matrices.
+_ROWS_AT_ONCE = 512
+
 
 @dataclass(frozen=True)
 class Hyperplanes:
@@ -49,14 +52,17 @@ class Hyperplanes:
     def hashes(self, slots: Column, values: Column, seed: int) -> Column:
         """The words of the sketch, followed by one key per table."""
         widths = [64] * _SKETCH_WORDS + [self.bits] * self.tables
+        starts = np.cumsum(widths) - widths
+        bits = 1 << np.concatenate([np.arange(width) for width in widths])
 
         def project(slot_lists: pa.Array, value_lists: pa.Array) -> pa.Array:
             planes = np.random.default_rng(seed).standard_normal((SLOTS, sum(widths)), np.float32)
             dense = np.zeros((len(slot_lists), SLOTS), dtype=np.float32)
             dense[slot_lists.value_parent_indices(), slot_lists.flatten()] = value_lists.flatten()
-            keys = np.empty((len(dense), len(widths)), dtype=np.int64)
-            for i, group in enumerate(np.split(planes, np.cumsum(widths)[:-1], axis=1)):
-                keys[:, i] = (dense @ group > 0) @ (1 << np.arange(group.shape[1]))
+            blocks = np.array_split(dense, math.ceil(len(dense) / _ROWS_AT_ONCE))
+            keys = np.concatenate(
+                [np.add.reduceat((block @ planes > 0) * bits, starts, axis=1) for block in blocks]
+            )
             offsets = np.arange(0, keys.size + 1, len(widths), dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, keys.ravel())
 
@@ -77,9 +83,9 @@ def close_pairs(
         *[F.col("hashes")[word].alias(name) for word, name in enumerate(sketch)],
         F.posexplode(F.slice("hashes", _SKETCH_WORDS + 1, planes.tables)).alias("table", "bucket"),
     )
-    differing = sum(F.bit_count(F.col("a")[name].bitwiseXOR(F.col("b")[name])) for name in sketch)
+    differing = sum(F.expr(f"bit_count(a.{name} ^ b.{name})") for name in sketch)
     met = bucket_pairs(members, ["table", "bucket"], "text_id")
-    likely = met.where(differing <= planes.most_differing_bits).select(*pair_ids()).distinct()
+    likely = different_pairs(met.where(differing <= planes.most_differing_bits))
 
     gaps = F.map_zip_with(
         F.map_from_arrays("a.slots", "a.values"),

@@ -29,6 +29,11 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
+def with_computed_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """As ``with_computed``, with one new column for each field of a struct."""
+    return rows.withColumn("_struct", struct).select(*rows.columns, F.inline(F.array("_struct")))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that feed several outputs; a lost executor's share is computed again."""

@@ -6,8 +6,10 @@ to hold it together, so a bucket with a great many near copies is never expanded
 1. Each text is compared with a few *leaders* of its buckets. In a bucket no larger than that, all
    members lead, and nothing is left to do.
 2. In a larger bucket, those links usually connect nearly everyone. Members of its largest story
-   need no more comparing with each other. Only the remaining *strays* are compared with the whole
-   bucket, tile by tile, and each tile returns no more links than it has texts.
+   need no more comparing with each other; only the remaining *strays* do.
+3. A bucket with very many strays is held together by boilerplate, and is taken apart by its rare
+   words. In any other, the strays are compared with the whole bucket, tile by tile, and each tile
+   returns no more links than it has texts.
 
 The result is exactly what all links would give.
 """
@@ -19,19 +21,21 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.ids import random_below
 from newsloom.functions.minhash import Banding
+from newsloom.functions.word_sets import different_words
 from newsloom.operators import copies
+from newsloom.operators.boilerplate import BUCKET, take_apart
 from newsloom.operators.components import connected_components, lowest_connected
-from newsloom.operators.pairs import pair_ids
 from newsloom.operators.ranking import first_per_key, top_per_group
 from newsloom.operators.skew import lookup_join, with_group_totals
 from newsloom.operators.stages import task_count
 from newsloom.storage.scratch import materialize
 
-_BUCKET = ["band", "bucket"]
-
 # A tile's texts are compared on this many words at a time, which bounds the matrices.
 _WORDS_AT_ONCE = 4096
 
+# About how many comparisons inside a tile cost as much as one row of a join.
+_COMPARISONS_PER_ROW = 10
+
 
 def story_clusters(
     articles: DataFrame,
@@ -42,14 +46,11 @@ def story_clusters(
 ) -> DataFrame:
     """Each record with ``story_id``, the lowest record of its story, and ``story_size``."""
     # A record without words is a story of its own, so it gets a key of its own.
-    key = F.when(F.size("words") > 0, copies.word_set_key())
-    own_key = F.col("record_id").cast("string").cast("binary")
-    records = copies.with_words(articles).select(
-        "record_id", F.coalesce(key, own_key).alias("word_set"), "words"
-    )
-    records = materialize(records, "word-sets")
+    own_key = F.when(F.col("distinct_words") == 0, F.col("record_id").cast("string").cast("binary"))
+    records = copies.with_words(articles.select("record_id", "content")).drop("content")
+    records = materialize(records.withColumn("word_set", F.coalesce(own_key, "word_set")), "words")
     texts = first_per_key(records, ["word_set"], "record_id", records=F.count("*"))
-    texts = copies.with_signature(texts.withColumnRenamed("record_id", "text_id"), banding.hashes)
+    texts = copies.signed_texts(texts.withColumnRenamed("record_id", "text_id"), banding.hashes)
     texts = materialize(texts, "texts")
 
     roots = _story_roots(texts, threshold, banding, leaders, tile_size)
@@ -60,7 +61,7 @@ def story_clusters(
         story_size=(F.sum, F.col("records")),
     )
     stories = materialize(stories.select("word_set", "story_id", "story_size"), "stories")
-    placed = lookup_join(records.drop("words"), stories, ["word_set"], "record_id")
+    placed = lookup_join(records, stories, ["word_set"], "record_id")
     return placed.select("record_id", "story_id", "story_size")
 
 
@@ -68,16 +69,21 @@ def _story_roots(
     texts: DataFrame, threshold: float, banding: Banding, leaders: int, tile_size: int
 ) -> DataFrame:
     members = copies.band_members(texts.where(F.col("signature").isNotNull()), banding)
-    members = with_group_totals(members, _BUCKET, "text_id", size=(F.sum, F.lit(1)))
-    members = members.where(F.col("size") > 1).join(texts.select("text_id", "words"), "text_id")
-    members = materialize(members, "shared-buckets")
+    members = with_group_totals(members, BUCKET, "text_id", size=(F.sum, F.lit(1)))
+    wordings = texts.select("text_id", "words", "distinct_words")
+    members = materialize(members.where(F.col("size") > 1).join(wordings, "text_id"), "members")
 
     roots = connected_components(_leader_links(members, threshold, leaders))
     crowded = members.where(F.col("size") > leaders)
     if crowded.isEmpty():
         return roots
-    more = _stray_links(_with_story(crowded, roots), threshold, tile_size)
-    return connected_components(roots.union(more))
+    unsettled, links = _with_strays(_with_story(crowded, roots)), roots
+    budget = F.col("strays") / _COMPARISONS_PER_ROW * F.col("size")
+    budgets = unsettled.where(F.col("strays") > tile_size).select(*BUCKET, budget.alias("budget"))
+    if not budgets.isEmpty():
+        candidates, unsettled = take_apart(unsettled, budgets.distinct(), wordings, threshold)
+        links = links.union(copies.similar_pairs(candidates, wordings, threshold).drop("jaccard"))
+    return connected_components(links.union(_stray_links(unsettled, threshold, tile_size)))
 
 
 def _with_story(texts: DataFrame, roots: DataFrame) -> DataFrame:
@@ -86,33 +92,39 @@ def _with_story(texts: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _leader_links(members: DataFrame, threshold: float, leaders: int) -> DataFrame:
-    text = F.struct(F.xxhash64("text_id").alias("ticket"), "text_id", "words")
+    text = F.struct(F.xxhash64("text_id").alias("ticket"), "text_id", "words", "distinct_words")
     chosen = top_per_group(
-        members.select(*_BUCKET, text.alias("a")), _BUCKET, ["a.ticket", "a.text_id"], leaders
+        members.select(*BUCKET, text.alias("a")), BUCKET, ["a.ticket", "a.text_id"], leaders
+    )
+    followers = members.select(*BUCKET, text.alias("b"))
+    met = lookup_join(followers, materialize(chosen.drop("place"), "leaders"), BUCKET, "b.text_id")
+    compared = copies.with_jaccard(met.where(F.col("a") < F.col("b")))
+    return compared.where(F.col("jaccard") >= threshold).select(
+        F.col("a.text_id").alias("text_a"), F.col("b.text_id").alias("text_b")
     )
-    followers = members.select(*_BUCKET, text.alias("b"))
-    met = lookup_join(followers, chosen.drop("place"), _BUCKET, "b.text_id")
-    compared = copies.with_jaccard(met.where(F.col("a.ticket") <= F.col("b.ticket")))
-    return compared.where(F.col("jaccard") >= threshold).select(*pair_ids())
 
 
-def _stray_links(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """Enough links to connect each stray with whatever it is linked to in its bucket."""
-    story_sizes = members.groupBy(*_BUCKET, "story_id").count()
-    largest = story_sizes.groupBy(*_BUCKET).agg(F.max(F.struct("count", "story_id")).alias("main"))
-    placed = lookup_join(members, materialize(largest, "main-stories"), _BUCKET, "text_id")
-    placed = placed.where(F.col("main.count") < F.col("size"))
+def _with_strays(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several stories, with the ``main`` one and its strays."""
+    story_sizes = members.groupBy(*BUCKET, "story_id").count()
+    largest = story_sizes.groupBy(*BUCKET).agg(F.max(F.struct("count", "story_id")).alias("main"))
+    placed = lookup_join(members, materialize(largest, "main-stories"), BUCKET, "text_id")
+    placed = placed.withColumn("strays", F.col("size") - F.col("main.count"))
+    return materialize(placed.where(F.col("strays") > 0), "unsettled")
+
 
+def _stray_links(placed: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Enough links to connect each stray with whatever it is linked to in its bucket."""
     # Strays fill the first tiles of a bucket, and the members of its largest story the rest.
     is_stray = F.col("story_id") != F.col("main.story_id")
-    stray_tiles = F.ceil((F.col("size") - F.col("main.count")) / tile_size).cast("int")
+    stray_tiles = F.ceil(F.col("strays") / tile_size).cast("int")
     main_tiles = F.ceil(F.col("main.count") / tile_size).cast("int")
     tile = F.when(is_stray, random_below(stray_tiles, "text_id")).otherwise(
         stray_tiles + random_below(main_tiles, "text_id")
     )
     met_tiles = F.when(is_stray, stray_tiles + main_tiles).otherwise(stray_tiles)
     visits = placed.withColumn("tile", tile).select(
-        *_BUCKET, "text_id", "words", "tile", F.explode(_below(met_tiles)).alias("other")
+        *BUCKET, "text_id", "words", "tile", F.explode(_below(met_tiles)).alias("other")
     )
     visits = visits.withColumns(
         {"row": F.least("tile", "other"), "column": F.greatest("tile", "other")}
@@ -121,8 +133,8 @@ def _stray_links(members: DataFrame, threshold: float, tile_size: int) -> DataFr
     def compare(texts: pa.Table) -> pa.Table:
         return _spanning_links(texts, threshold)
 
-    keys = [*_BUCKET, "row", "column"]
-    tile_pairs = visits.repartition(task_count(members.sparkSession), *keys).groupBy(*keys)
+    keys = [*BUCKET, "row", "column"]
+    tile_pairs = visits.repartition(task_count(placed.sparkSession), *keys).groupBy(*keys)
     return tile_pairs.applyInArrow(compare, "text_a bigint, text_b bigint")
 
 
@@ -135,7 +147,7 @@ def _spanning_links(texts: pa.Table, threshold: float) -> pa.Table:
     tiles = texts["tile"].to_numpy()
     left = np.flatnonzero(tiles == texts["row"][0].as_py())
     right = np.flatnonzero(tiles == texts["column"][0].as_py())
-    words = texts["words"].combine_chunks()
+    words = different_words(texts["words"].combine_chunks())
     sizes = words.value_lengths().to_numpy()
     shared = _shared_words(words, left, right)
     rows, columns = np.nonzero(shared / (sizes[left, None] + sizes[right] - shared) >= threshold)
@@ -145,10 +157,10 @@ def _spanning_links(texts: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"text_a": ids[first[linked]], "text_b": ids[linked]})
 
 
-def _shared_words(words: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _shared_words(words: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many words each left text shares with each right one, as a product of 0/1 matrices."""
     owners = words.value_parent_indices().to_numpy()
-    numbers = words.flatten().dictionary_encode().indices.to_numpy()
+    numbers = words.values.indices.to_numpy()
     repeated = np.bincount(numbers) > 1
     kept = repeated[numbers]
     owners, numbers = owners[kept], (np.cumsum(repeated) - 1)[numbers[kept]]

@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.columns import constant
-from newsloom.functions.ids import DEFAULT_SEED, digest
+from newsloom.functions.ids import DEFAULT_SEED
 from newsloom.functions.text import NO_CONTENT
-from newsloom.operators.ranking import first_per_key
 from newsloom.operators.stages import with_computed
 from newsloom.storage.scratch import materialize
 
@@ -105,12 +104,10 @@ def unit_vectors(articles: DataFrame) -> DataFrame:
 
     The vectors have length 1; contents whose weights are all zero are left out.
     """
-    contents = articles.where(F.col("content").isNotNull())
+    copies = articles.where(F.col("content").isNotNull())
+    contents = copies.groupBy("content").agg(F.min("record_id").alias("text_id"))
     tokens = RegexTokenizer(inputCol="content", outputCol="tokens").transform(contents)
-    copies = _hashing(SLOTS).transform(tokens).select(
-        F.col("record_id").alias("text_id"), digest("content").alias("text"), "counts"
-    )
-    texts = materialize(first_per_key(copies, ["text"], "text_id").drop("text"), "term-counts")
+    texts = materialize(_hashing(SLOTS).transform(tokens).select("text_id", "counts"), "counts")
     weighted = TermWeights.fit(texts).transformer().transform(texts)
     scaled = Normalizer(inputCol="weights", outputCol="vector").transform(weighted)
     scaled = with_computed(scaled.select("text_id", "vector"), vector=F.col("vector"))

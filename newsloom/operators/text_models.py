@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.columns import constant
 from newsloom.functions.text import terms
+from newsloom.operators.stages import cached
 
 FEATURES = 2**15
 
@@ -61,20 +62,21 @@ def fit_scorer(
 ) -> PipelineModel:
     """Ridge regression whose penalty fades as examples grow. Without examples it predicts 0."""
     scored = training.where(F.col(score).isNotNull())
-    examples = scored.count()
-    if not examples:
+    count = scored.count()
+    if not count:
         return _always("0", "double")
     features = _feature_stages()
     ridge = LinearRegression(
         featuresCol="_features",
         labelCol=score,
         predictionCol="predicted",
-        regParam=0.3 / examples,
+        regParam=0.3 / count,
         standardization=False,
         maxIter=iterations,
     )
     prepared = PipelineModel(features).transform(scored.select(terms(text).alias("_terms"), score))
-    return PipelineModel([*features, ridge.fit(prepared)])
+    with cached(prepared.select("_features", score)) as examples:
+        return PipelineModel([*features, ridge.fit(examples)])
 
 
 def predict(model: PipelineModel, rows: DataFrame, text: Column | str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.arrays import value_counts
+from newsloom.functions.columns import nine_decimals
 from newsloom.functions.ids import DEFAULT_SEED, digest
 from newsloom.functions.text import NO_OUTLET
 from newsloom.operators.history import id_block, with_earlier
@@ -53,6 +54,32 @@ def daily_trend(scored: DataFrame, group: str, day: str, days: int = 7) -> DataF
     )
 
 
+def daily_shifts(scored: DataFrame, group: str, day: str, days: int = 7) -> DataFrame:
+    """How far each group's daily mean lies from that of the ``days`` days before.
+
+    ``z_score`` is the difference in standard errors; beyond 3 either way it is rarely chance. A day
+    without a past gives no row.
+    """
+    score = F.col("sentiment")
+    daily = scored.groupBy(group, day).agg(
+        F.count("*").alias("n"), F.sum(score).alias("total"), F.sum(score * score).alias("squares")
+    )
+    past = Window.partitionBy(group).orderBy(F.unix_date(day)).rangeBetween(-days, -1)
+    n, total, squares = (F.col(name) for name in ("n", "total", "squares"))
+    past_n, past_total, past_squares = (F.sum(value).over(past) for value in (n, total, squares))
+    variance = (squares + past_squares) / (n + past_n) - ((total + past_total) / (n + past_n)) ** 2
+    z_score = (total / n - past_total / past_n) / F.sqrt(variance / n + variance / past_n)
+    return daily.select(
+        group,
+        day,
+        n.alias("records"),
+        (total / n).alias("mean_sentiment"),
+        past_n.alias("past_records"),
+        (past_total / past_n).alias("past_sentiment"),
+        F.when(nine_decimals(variance) > 0, z_score).otherwise(0.0).alias("z_score"),
+    ).where(F.col("past_records").isNotNull())
+
+
 def extremes(scored: DataFrame, day: str, size: int = 5) -> DataFrame:
     """Each day's most positive and most negative contents; more matched words break ties."""
     strong = scored.withColumn("direction", sentiment_class("sentiment", STRICT)).where(

@@ -14,12 +14,9 @@ from newsloom.streaming import alerts, hashing
 
 def minhash_signatures(spark: SparkSession, data_dir: str, hashes: int = HASHES) -> DataFrame:
     """The SHA-256 MinHash signature of every record."""
-    signed = copies.with_signature(copies.with_words(article_texts(spark, data_dir)), hashes)
-    return signed.select(
-        "record_id",
-        F.size("words").alias("distinct_words"),
-        minhash.as_hex(F.col("signature")).alias("signature"),
-    )
+    signed = copies.with_signature(article_texts(spark, data_dir), hashes, fewest_words=0)
+    in_hex = minhash.as_hex(F.col("signature")).alias("signature")
+    return signed.select("record_id", "distinct_words", in_hex)
 
 
 def minhash_band_buckets(

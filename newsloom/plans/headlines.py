@@ -63,6 +63,11 @@ def headline_country_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return poll_history.country_spread(read_texts(spark, data_dir, "headline_polls"))
 
 
+def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a country's polls failed, and headlines may have been missed."""
+    return poll_history.outages(read_texts(spark, data_dir, "headline_polls"))
+
+
 def page_article_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every fetched page, or the stock text that says why there is none."""
     return pages.page_texts(read_texts(spark, data_dir, "page_fetches"))

@@ -3,6 +3,7 @@
 from newsloom.plans.inputs_sql import entries, json_object
 
 _ENTRIES = entries("headline_polls")
+_IS_GOOD = f"http_status = 200 AND json_type({json_object('body')}, '$.articles') = 'ARRAY'"
 
 HEADLINE_POLL_LISTING = f"""
     SELECT poll_id, entry_no, upper(country) AS country, polled_at, entry ->> 'title' AS headline,
@@ -33,8 +34,7 @@ STREAM_POLL_FETCH_JOIN = f"""
 HEADLINE_LIFETIMES = f"""
     WITH good AS (
         SELECT poll_id, row_number() OVER (PARTITION BY country ORDER BY polled_at, poll_id) AS turn
-        FROM headline_polls
-        WHERE http_status = 200 AND json_type({json_object("body")}, '$.articles') = 'ARRAY'),
+        FROM headline_polls WHERE {_IS_GOOD}),
     shown AS (
         SELECT country, entry ->> 'url' AS url, turn, polled_at, min(entry_no) AS place
         FROM {_ENTRIES} JOIN good USING (poll_id) WHERE url IS NOT NULL GROUP BY ALL)
@@ -45,6 +45,19 @@ HEADLINE_LIFETIMES = f"""
     GROUP BY ALL
 """
 
+POLL_OUTAGES = f"""
+    WITH judged AS (
+        SELECT upper(country) AS country, polled_at, poll_id, ({_IS_GOOD}) IS TRUE AS good
+        FROM headline_polls),
+    placed AS (
+        SELECT *, count(*) FILTER (good) OVER turns AS run, lead(polled_at) OVER turns AS next_at
+        FROM judged WINDOW turns AS (PARTITION BY country ORDER BY polled_at, poll_id))
+    SELECT country, first(poll_id ORDER BY polled_at, poll_id) AS first_poll_id,
+           min(polled_at) AS started_at, count(*) AS failed_polls,
+           last(next_at ORDER BY polled_at, poll_id) AS recovered_at
+    FROM placed WHERE NOT good GROUP BY country, run
+"""
+
 HEADLINE_COUNTRY_SPREAD = f"""
     WITH shown AS (
         SELECT entry ->> 'url' AS url, upper(country) AS follower, polled_at,

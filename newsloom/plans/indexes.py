@@ -113,6 +113,12 @@ def news_inverted_index(spark: SparkSession, data_dir: str, output: str | None =
     return indexing.write_postings(news, f"{output_folder(spark, output, 'search')}/postings")
 
 
+def news_phrase_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the postings, then find in them alone where each saved phrase occurs."""
+    phrases = request_phrases(read_table(spark, data_dir, "search_requests"))
+    return search.find_phrases(news_inverted_index(spark, data_dir), phrases)
+
+
 def news_ranked_search(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """The best indexed documents for each saved search, by BM25."""
     wanted = F.array_except(terms(parameter("request_url", "q")), F.array(F.lit("or")))

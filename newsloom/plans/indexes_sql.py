@@ -201,6 +201,21 @@ NEWS_RANKED_SEARCH = f"""
     FROM scores QUALIFY place <= 10
 """
 
+NEWS_PHRASE_LOOKUP = f"""
+    WITH phrases AS (SELECT DISTINCT phrase, {terms("phrase")} AS wanted FROM {REQUEST_PHRASES}),
+    fields AS (
+        SELECT doc_id, unnest(['title', 'content']) AS field_name,
+               unnest([{terms("title")}, {terms("content")}]) AS terms
+        FROM {INDEXED_NEWS}),
+    places AS (
+        SELECT *, unnest(terms) AS term, generate_subscripts(terms, 1) AS place FROM fields)
+    SELECT phrase, doc_id, field_name, count(*) AS occurrences,
+           min(place - 1)::INT AS first_position
+    FROM places JOIN phrases ON term = wanted[1]
+    WHERE terms[place : place + len(wanted) - 1] = wanted
+    GROUP BY ALL
+"""
+
 NEWS_SEARCH_FACETS = f"""
     WITH phrases AS (
         SELECT DISTINCT phrase, ' ' || array_to_string({terms("phrase")}, ' ') || ' ' AS run

@@ -73,7 +73,7 @@ def scored(rows: str, text: str, score: str = "sentiment") -> str:
         FROM unscored LEFT JOIN tallies USING (scored_text))"""
 
 
-def sentiment_class(margin: float) -> str:
+def sentiment_class(margin: float | str) -> str:
     return (
         f"CASE WHEN sentiment > {margin} THEN 'Positive' "
         f"WHEN sentiment < -{margin} THEN 'Negative' ELSE 'Neutral' END"

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.jobs import publishing
@@ -62,8 +62,7 @@ def search_to_index_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_url_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed conditions of each saved search, and the first request with the same URL."""
     conditions = requests.request_conditions(read_table(spark, data_dir, "search_requests"))
-    first = F.min("request_id").over(Window.partitionBy("request_url"))
-    return conditions.withColumn("first_request_id", first).drop("job_name", "request_url")
+    return requests.with_first_request(conditions).drop("job_name", "request_url")
 
 
 def request_article_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsloom.operators import responses, tone
-from newsloom.operators.documents import with_report_groups
+from newsloom.functions.text import UNSCORED
+from newsloom.operators import calibration, responses, tone
 from newsloom.operators.messages import with_fields
 from newsloom.operators.ranking import last_per_key
 from newsloom.operators.scorers import rule_based_model
@@ -66,6 +66,11 @@ def sentiment_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return tone.daily_trend(_scored_articles(spark, data_dir), "category", "ingest_day")
 
 
+def sentiment_daily_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far, in standard errors, each category's daily tone lies from that of the week before."""
+    return tone.daily_shifts(_scored_articles(spark, data_dir), "category", "ingest_day")
+
+
 def sentiment_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tone of the different articles that each saved search brought in."""
     entries = responses.entries(read_texts(spark, data_dir, "search_responses"))
@@ -86,17 +91,27 @@ def sentiment_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the word-list classes, under both rules, agree with those stored in the news index."""
-    news = indexed_news(spark, data_dir, "source", "sentiment_feedback", "content")
-    scored = lexicon(spark, data_dir).score(with_report_groups(news), "content")
     counts = (
-        _with_both_classes(scored)
-        .groupBy(F.col("sentiment_feedback").alias("stored_class"), "sign_class", "strict_class")
+        _with_both_classes(_judged_news(spark, data_dir))
+        .fillna({"stored_class": UNSCORED})
+        .groupBy("stored_class", "sign_class", "strict_class")
         .agg(F.count("*").alias("docs"))
     )
     in_stored_class = F.sum("docs").over(Window.partitionBy("stored_class"))
     return counts.withColumn("share", F.col("docs") / in_stored_class)
 
 
+def class_margin_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which margin makes the word list's classes agree best with those stored in the news index."""
+    return calibration.margin_agreement(_judged_news(spark, data_dir))
+
+
+def lexicon_suggestions(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
+    """The words that the word list should gain to come closer to the scores in the news index."""
+    polarity_words = read_table(spark, data_dir, "polarity_words")
+    return calibration.missing_words(_judged_news(spark, data_dir), polarity_words, size)
+
+
 def title_content_tone_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose title leans one way while their content leans the other."""
     words, title, content = lexicon(spark, data_dir), F.col("title_score"), F.col("content_score")
@@ -188,6 +203,13 @@ def _scored_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexicon(spark, data_dir).score(articles, "content", matched="matched_words")
 
 
+def _judged_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indexed news, with the word list's score beside the outside scorer's judgement."""
+    stored = {"sentiment": "stored_score", "sentiment_feedback": "stored_class"}
+    news = indexed_news(spark, data_dir, "content", *stored).withColumnsRenamed(stored)
+    return lexicon(spark, data_dir).score(news, "content")
+
+
 def _with_both_classes(scored: DataFrame) -> DataFrame:
     rules = {"sign_class": BY_SIGN, "strict_class": STRICT}
     return scored.withColumns({name: sentiment_class("sentiment", m) for name, m in rules.items()})

@@ -46,6 +46,26 @@ SENTIMENT_DAILY_TREND = f"""
                           RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
 """
 
+SENTIMENT_DAILY_SHIFTS = f"""
+    SELECT * EXCLUDE (variance),
+           CASE WHEN round(variance, 9) > 0
+                THEN (mean_sentiment - past_sentiment)
+                     / sqrt(variance / records + variance / past_records)
+                ELSE 0 END AS z_score
+    FROM (
+        SELECT DISTINCT ON (category, ingest_day) category, ingest_day,
+               count(*) OVER today AS records, avg(sentiment) OVER today AS mean_sentiment,
+               count(*) OVER past AS past_records, avg(sentiment) OVER past AS past_sentiment,
+               var_pop(sentiment) OVER together AS variance
+        FROM {_SCORED_ARTICLES}
+        WINDOW today AS (PARTITION BY category, ingest_day),
+               past AS (PARTITION BY category ORDER BY ingest_day
+                        RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING),
+               together AS (PARTITION BY category ORDER BY ingest_day
+                            RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND CURRENT ROW))
+    WHERE past_records > 0
+"""
+
 _REQUEST_ARTICLES = f"""(
     SELECT request_id, entry ->> 'articleId' AS article_id, entry ->> 'content' AS content
     FROM {entries("search_responses")} WHERE article_id IS NOT NULL
@@ -70,13 +90,44 @@ SENTIMENT_BY_COUNTRY = f"""
     FROM {scored(_DAILY_HEADLINES, "title")} GROUP BY ALL
 """
 
-_LABELLED_NEWS = f"(SELECT content, sentiment_feedback FROM {INDEXED_NEWS})"
+_JUDGED_NEWS = scored(
+    f"(SELECT content, sentiment_feedback, sentiment AS stored_score FROM {INDEXED_NEWS})",
+    "content",
+)
 
 CLASS_RULE_AGREEMENT = f"""
     SELECT *, docs / sum(docs) OVER (PARTITION BY stored_class) AS share
     FROM (SELECT coalesce(sentiment_feedback, 'Unscored') AS stored_class, {_BOTH_CLASSES},
                  count(*) AS docs
-          FROM {scored(_LABELLED_NEWS, "content")} GROUP BY ALL)
+          FROM {_JUDGED_NEWS} GROUP BY ALL)
+"""
+
+CLASS_MARGIN_CALIBRATION = f"""
+    SELECT margin, sum(size)::BIGINT AS docs, sum(agreeing) / sum(size) AS accuracy,
+           avg(agreeing / size) AS mean_recall
+    FROM (SELECT margin, sentiment_feedback, count(*) AS size,
+                 count(*) FILTER (sentiment_feedback = {sentiment_class("margin")}) AS agreeing
+          FROM (SELECT *, unnest(range(20)) / 20 AS margin FROM {_JUDGED_NEWS})
+          WHERE sentiment_feedback IN ('Positive', 'Negative', 'Neutral') GROUP BY ALL)
+    GROUP BY ALL
+"""
+
+LEXICON_SUGGESTIONS = f"""
+    WITH gaps AS (
+        SELECT content, stored_score - sentiment - avg(stored_score - sentiment) OVER () AS gap
+        FROM {_JUDGED_NEWS} WHERE abs(stored_score) <= 1),
+    words AS (
+        SELECT word, count(*) AS docs, avg(gap) AS mean_gap,
+               round(avg(gap) * sqrt(count(*)), 9) AS evidence
+        FROM (SELECT unnest(list_distinct(regexp_extract_all(lower(content), '[a-z]+'))) AS word,
+                     gap
+              FROM gaps)
+        ANTI JOIN polarity_words USING (word) GROUP BY ALL)
+    SELECT if(evidence > 0, 'Positive', 'Negative') AS direction,
+           row_number() OVER (PARTITION BY evidence > 0 ORDER BY abs(evidence) DESC, word)::INT
+               AS place,
+           word, docs, mean_gap
+    FROM words WHERE evidence != 0 QUALIFY place <= 50
 """
 
 TITLE_CONTENT_TONE_GAP = f"""

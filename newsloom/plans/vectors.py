@@ -10,7 +10,7 @@ from newsloom.operators.neighbours import nearest_neighbours
 from newsloom.operators.term_vectors import TermWeights, norm, slot_values, used_slots
 from newsloom.plans.inputs import article_texts, replay_topic
 from newsloom.sources.tables import read_texts
-from newsloom.storage.scratch import output_folder, scratch_folder, write_table
+from newsloom.storage.scratch import materialize, output_folder, scratch_folder, write_table
 from newsloom.streaming import hashing
 
 
@@ -39,7 +39,7 @@ def term_idf(spark: SparkSession, data_dir: str, output: str | None = None) -> D
 
 def tfidf_vector_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export each record's TF-IDF vector in full, as a plain list, and show its used slots."""
-    counted = _term_counts(spark, data_dir)
+    counted = materialize(_term_counts(spark, data_dir).select("record_id", "counts"), "counts")
     vectors = TermWeights.fit(counted).transformer().transform(counted).select(
         "record_id",
         used_slots("weights").alias("slots"),

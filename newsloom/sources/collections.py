@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from newsloom.storage.batch_folder import BatchFolder
 
@@ -20,11 +21,18 @@ class FolderCollection:
     def insert(self, documents: DataFrame, label: str) -> None:
         self.folder(documents.schema).append(documents, label)
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """All documents, with the given schema or else the one that they turn out to have."""
+        if schema is None:
+            return spark.read.load(self._path, self.format, recursiveFileLookup=True)
         return self.folder(schema).read(spark)
 
-    def folder(self, schema) -> BatchFolder:
-        return BatchFolder(f"{self.root}/{self.database}/{self.name}", schema, self.format)
+    def folder(self, schema: StructType | str) -> BatchFolder:
+        return BatchFolder(self._path, schema, self.format)
+
+    @property
+    def _path(self) -> str:
+        return f"{self.root}/{self.database}/{self.name}"
 
 
 @dataclass(frozen=True)
@@ -42,8 +50,9 @@ class ConnectorCollection:
     def insert(self, documents: DataFrame, label: str) -> None:
         documents.write.format(self.format).mode("append").options(**self._address()).save()
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        return spark.read.format(self.format).schema(schema).options(**self._address()).load()
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """All documents, with the given schema or else the one that the connector finds."""
+        return spark.read.options(**self._address()).load(format=self.format, schema=schema)
 
     def _address(self) -> dict[str, str]:
         return {"database": self.database, "collection": self.name, **self.options}

@@ -30,6 +30,12 @@ class DumpFolder:
         return _as_exports(reader.text(self.path, recursiveFileLookup=True))
 
 
+def scan_as_exports(documents: DataFrame, scan_no: int) -> DataFrame:
+    """One full scan of a collection as export lines, whose ids are above those of earlier scans."""
+    lines = documents.select(F.to_json(F.struct("*")).alias("doc"))
+    return lines.select(_ordered_id(F.lit(scan_no), F.col("doc")).alias("export_id"), "doc")
+
+
 def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
     """One bulk request per file, as a table of lines. Each file has to fit in memory."""
     requests = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
@@ -57,6 +63,10 @@ def _as_exports(lines: DataFrame) -> DataFrame:
 
 
 def _arrival_id(tie_breaker: Column) -> Column:
-    """Higher in a later file. Within a millisecond the order is arbitrary but repeatable."""
-    millis = F.unix_millis("_metadata.file_modification_time")
-    return F.shiftleft(millis, _TIE_BITS) + F.pmod(F.xxhash64(tie_breaker), F.lit(2**_TIE_BITS))
+    return _ordered_id(F.unix_millis("_metadata.file_modification_time"), tie_breaker)
+
+
+def _ordered_id(turn: Column, tie_breaker: Column) -> Column:
+    """Higher in a later turn. Within a turn the order is arbitrary but repeatable."""
+    tie = F.pmod(F.xxhash64(tie_breaker), F.lit(2**_TIE_BITS))
+    return F.shiftleft(turn.cast("long"), _TIE_BITS) + tie

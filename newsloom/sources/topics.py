@@ -72,9 +72,10 @@ class FolderTopic:
             return messages
         saved = BatchFolder(f"{checkpoint}/start", "last_skipped string")
         end = max(self._log.batches(spark), default="")
-        position = saved.append(spark.range(1).select(F.lit(end).alias("last_skipped")), "first")
+        position = spark.range(1, numPartitions=1).select(F.lit(end).alias("last_skipped"))
+        saved.append(position, "first")
         batch_name = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
-        return messages.where(batch_name > position.first()["last_skipped"])
+        return messages.where(batch_name > saved.read(spark).first()["last_skipped"])
 
     def publish(self, messages: DataFrame, label: str) -> None:
         """Append the messages, with ids above all earlier ones, unless the label was sent before.

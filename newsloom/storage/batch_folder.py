@@ -37,8 +37,8 @@ class BatchFolder:
     def has(self, spark: SparkSession, label: str) -> bool:
         return any(label_of(name) == label for name in self.batches(spark))
 
-    def append(self, rows: DataFrame, label: str) -> DataFrame:
-        """Store the rows unless the label is already there; return what is stored under it."""
+    def append(self, rows: DataFrame, label: str) -> str:
+        """Store the rows unless the label is already there; return the name of its batch."""
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a label takes letters, digits, '_', '.' and '-', not {label!r}")
         spark = rows.sparkSession
@@ -49,7 +49,7 @@ class BatchFolder:
             pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
             self._writer(rows).format(self.format).options(**JSON_WRITE_OPTIONS).save(pending)
             files.reveal(spark, pending, f"{self.path}/{name}")
-        return self.read(spark, [name])
+        return name
 
     def read(self, spark: SparkSession, names: Sequence[str] | None = None) -> DataFrame:
         """The rows of the named batches, by default of all that are stored now."""

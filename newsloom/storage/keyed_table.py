@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from newsloom.operators.skew import broadcast_if_small
 from newsloom.storage.batch_folder import BatchFolder, label_of, sequence_of
@@ -15,55 +16,87 @@ class KeyedTable:
 
     ``merge`` reduces rows to one per key and must give the same answer however they are grouped
     into calls, as "highest version wins" or a sum does. An upsert appends its merged rows under
-    ``changes``; a read merges them with the newest snapshot. Every ``compact_after`` upserts a new
-    snapshot is written, so a read meets at most that many rows per key.
+    ``changes``, and a read merges what is stored.
+
+    Every ``compact_after`` upserts are merged into a snapshot, as many snapshots into a larger one,
+    and so on. So both the number of times a row is rewritten and the number of parts that a read
+    meets grow only with the logarithm of the table's age.
     """
 
     path: str
-    schema: str
+    schema: StructType | str
     merge: Callable[[DataFrame], DataFrame]
-    compact_after: int = 64
+    compact_after: int = 32
     folder_per: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.compact_after < 2:
+            raise ValueError("a snapshot is made from at least two parts")
+
+    @property
+    def changes(self) -> BatchFolder:
+        """The rows of every upsert, in order."""
+        return BatchFolder(f"{self.path}/changes", self.schema, folder_per=self.folder_per)
+
     def has(self, spark: SparkSession, label: str) -> bool:
-        return self._changes.has(spark, label)
+        return self.changes.has(spark, label)
 
-    def upsert(self, rows: DataFrame, label: str) -> DataFrame:
-        """Merge the rows in, unless this label was applied before; return them, one per key."""
+    def upsert(self, rows: DataFrame, label: str) -> None:
+        """Merge the rows in, unless this label was applied before."""
         spark = rows.sparkSession
-        applied = self._changes.append(self.merge(rows), label)
-        _, changes = self._live_batches(spark)
-        if len(changes) >= self.compact_after:
-            self._snapshots.append(self.read(spark), str(sequence_of(changes[-1])))
-        return applied
+        end, span = sequence_of(self.changes.append(self.merge(rows), label)) + 1, 1
+        while end % (span * self.compact_after) == 0:
+            span *= self.compact_after
+        if span > 1:
+            parts = self._live_parts(spark, end - span, end)
+            self._snapshots.append(self.merge(self._rows(spark, *parts)), f"{end - span}.{end}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
-        return self.merge(self.versions(spark))
+        return self._current(spark, lambda versions: versions)
 
     def lookup(self, keys: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
         """The current rows of the given keys, optionally with only the columns ``merge`` needs.
 
         While the keys are few, the table is only scanned, not shuffled.
         """
-        versions = self.versions(keys.sparkSession).select(*columns)
-        return self.merge(versions.join(broadcast_if_small(keys), keys.columns, "left_semi"))
+        wanted = broadcast_if_small(keys)
+        return self._current(
+            keys.sparkSession,
+            lambda versions: versions.select(*columns).join(wanted, keys.columns, "left_semi"),
+        )
 
     def versions(self, spark: SparkSession) -> DataFrame:
-        """The stored rows before merging: at most one per key from each live batch."""
-        snapshot, changes = self._live_batches(spark)
-        versions = self._changes.read(spark, changes)
-        return versions.unionByName(self._snapshots.read(spark, snapshot)) if snapshot else versions
-
-    @property
-    def _changes(self) -> BatchFolder:
-        return BatchFolder(f"{self.path}/changes", self.schema, folder_per=self.folder_per)
+        """The stored rows before merging: at most one per key from each part."""
+        return self._rows(spark, *self._live_parts(spark))
 
     @property
     def _snapshots(self) -> BatchFolder:
+        """Each is labelled ``<start>.<end>``, the range of upserts that it stands for."""
         return BatchFolder(f"{self.path}/snapshots", self.schema, folder_per=self.folder_per)
 
-    def _live_batches(self, spark: SparkSession) -> tuple[list[str], list[str]]:
-        snapshot = self._snapshots.batches(spark)[-1:]
-        covered = int(label_of(snapshot[0])) if snapshot else -1
-        return snapshot, [n for n in self._changes.batches(spark) if sequence_of(n) > covered]
+    def _current(self, spark: SparkSession, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        snapshots, changes = self._live_parts(spark)
+        versions = narrow(self._rows(spark, snapshots, changes))
+        # A single part was merged when it was written.
+        return versions if len(snapshots) + len(changes) == 1 else self.merge(versions)
+
+    def _rows(self, spark: SparkSession, snapshots: list[str], changes: list[str]) -> DataFrame:
+        rows = self.changes.read(spark, changes)
+        return rows.unionByName(self._snapshots.read(spark, snapshots)) if snapshots else rows
+
+    def _live_parts(
+        self, spark: SparkSession, start: int = 0, end: int | None = None
+    ) -> tuple[list[str], list[str]]:
+        """The fewest snapshots and changes that hold a range of upserts, by default all."""
+        changes = self.changes.batches(spark)[:end]
+        longest = {}
+        for name in self._snapshots.batches(spark):
+            first, after = map(int, label_of(name).split("."))
+            if after <= len(changes):
+                longest[first] = max(longest.get(first, ()), (after, name))
+        snapshots = []
+        while start in longest:
+            start, name = longest[start]
+            snapshots.append(name)
+        return snapshots, changes[start:]

@@ -68,7 +68,7 @@ def flag_repeated_stories(
 ) -> StreamingQuery:
     """Flag each article whose MinHash signature came before, pointing to the first that had it."""
     articles = ARTICLES.decode(source.subscribe(spark, checkpoint), "title", "content")
-    keyed = copies.with_signature(copies.with_words(articles, at_least=1)).select(
+    keyed = copies.with_signature(articles).select(
         minhash.signature_key(F.col("signature")).alias("key"),
         "message_id",
         "title",
@@ -118,7 +118,7 @@ def match_archive(
                 archive_matches(output).append(matches, batch.label)
 
     articles = ARTICLES.decode(source.subscribe(spark, checkpoint), "content")
-    signed = copies.with_signature(copies.with_words(articles, at_least=1))
+    signed = copies.with_signature(articles)
     members = copies.band_members(signed.withColumnRenamed("message_id", "text_id"), copies.HALVES)
     return for_each_batch(members, handle, checkpoint, poll_seconds)
 

@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.jobs.indexing import as_writes, document_index, export_folder, load_exports
 from newsloom.operators import live_counts
-from newsloom.operators.documents import NEWS, DocumentKind, with_report_groups
+from newsloom.operators.documents import NEWS, PAYLOAD_KEYS, DocumentKind, with_report_groups
 from newsloom.operators.skew import broadcast_if_small
 from newsloom.operators.stages import cached
+from newsloom.sources.collections import Collection
 from newsloom.storage.batch_folder import BatchFolder
 from newsloom.storage.keyed_table import KeyedTable
 from newsloom.streaming.runner import Batch, for_each_batch
@@ -41,6 +42,28 @@ def sync_index(
     return for_each_batch(lines, handle, checkpoint, poll_seconds)
 
 
+def forward_index(
+    spark: SparkSession,
+    indexes: str,
+    kind: DocumentKind,
+    target: Collection,
+    checkpoint: str,
+    poll_seconds: int | None = POLL_SECONDS,
+) -> StreamingQuery:
+    """Send every changed document of a stored index on to a search service, under its ``_id``.
+
+    The current version is sent, not the change, so an old export that lands late undoes nothing.
+    """
+    index = document_index(indexes, kind)
+
+    def handle(batch: Batch) -> None:
+        current = index.lookup(batch.rows.distinct()).drop("export_id", "writes")
+        target.insert(current.withColumnsRenamed({"doc_id": "_id", **PAYLOAD_KEYS}), batch.label)
+
+    changed = index.changes.stream(spark).select("doc_id")
+    return for_each_batch(changed, handle, checkpoint, poll_seconds)
+
+
 def count_indexed_news(
     spark: SparkSession,
     exports: str,

@@ -15,7 +15,6 @@ from newsloom.operators import responses
 from newsloom.operators.messages import ARTICLES, HEADLINES
 from newsloom.operators.polls import FETCH_DEADLINE_SECONDS, deadline_period, timely_fetches
 from newsloom.operators.ranking import last_per_key
-from newsloom.operators.skew import broadcast_if_small
 from newsloom.operators.stages import cached
 from newsloom.sources.landed import LandingFolder
 from newsloom.sources.topics import Topic, to_messages
@@ -218,11 +217,12 @@ def match_fetches(
         .withColumn("period", deadline_period(F.col("at"), deadline_seconds))
         .withColumn("is_fetch", F.col("fetch_id").isNotNull())
     )
-    event_log = BatchFolder(f"{output}/events", events.schema)
+    event_log = KeyedTable(f"{output}/events", events.schema, lambda rows: rows.distinct())
 
     def handle(batch: Batch) -> None:
-        arrived = event_log.append(batch.rows, batch.label)
-        nearby = _events_near(arrived, event_log.read(batch.spark))
+        event_log.upsert(batch.rows, batch.label)
+        arrived = event_log.changes.read_newest(batch.spark)
+        nearby = _events_near(arrived, event_log.versions(batch.spark))
         entries = nearby.where(~F.col("is_fetch")).withColumnRenamed("at", "polled_at")
         attempts = nearby.where("is_fetch").withColumnRenamed("at", "fetched_at").distinct()
         matches = timely_fetches(entries, attempts, deadline_seconds)
@@ -264,9 +264,9 @@ def _report_delivery(checked: DataFrame, batch: Batch, reports: BatchFolder) ->
     before = reports.read_newest(batch.spark).agg(F.coalesce(F.max("total"), F.lit(0))).scalar()
     counts = checked.agg(delivered.alias("delivered"), F.count("reason").alias("failed"))
     added = {"batch_no": F.lit(batch.number).cast("long"), "total": before + F.col("delivered")}
-    report = reports.append(counts.withColumns(added), batch.label)
+    reports.append(counts.withColumns(added), batch.label)
     if log.isEnabledFor(logging.INFO):
-        log.info("delivery report: %s", report.first())
+        log.info("delivery report: %s", reports.read_newest(batch.spark).first())
 
 
 def _events_near(arrived: DataFrame, logged: DataFrame) -> DataFrame:
@@ -277,7 +277,7 @@ def _events_near(arrived: DataFrame, logged: DataFrame) -> DataFrame:
         F.struct(F.lit(is_fetch).alias("is_fetch"), (F.col("period") + step).alias("period"))
         for is_fetch, step in reach
     ]
-    wanted = arrived.select("url", F.inline(F.array(*cells))).distinct()
+    wanted = arrived.select("url", F.inline(F.array(*cells)))
     # The range lets the scan skip the files of earlier batches by their statistics.
     recent = logged.where(F.col("period").between(F.lit(first) - 1, F.lit(last) + 1))
-    return recent.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+    return recent.join(wanted.distinct().hint("shuffle_hash"), wanted.columns, "left_semi")

@@ -62,7 +62,7 @@ def score_batch_samples(
 
     Messages are drawn before they are decoded, so all further work is on the sample alone.
     """
-    hash_functions = term_vectors.minhash_model(spark, seed=seed)
+    hash_functions, samples = term_vectors.minhash_model(spark, seed=seed), batch_samples(output)
 
     def handle(batch: Batch) -> None:
         population = batch.rows.count()
@@ -70,7 +70,7 @@ def score_batch_samples(
         hashed = term_vectors.with_minhashes(scored_articles(drawn, lexicon), hash_functions)
         about = {"batch_no": batch.number, "batch_rows": population}
         sample = hashed.withColumns({name: F.lit(n).cast("long") for name, n in about.items()})
-        stored = batch_samples(output).append(sample, batch.label)
+        stored = samples.read(batch.spark, [samples.append(sample, batch.label)])
         target.publish(to_messages(stored, SCORED.encode(), headers=["message_id"]), batch.label)
 
     messages = source.subscribe(spark, checkpoint).select("message_id", "msg_value")
@@ -97,7 +97,7 @@ def keep_uniform_sample(
             drawn = sampling.uniform_sample(accepted(checked), size, "message_id", seed)
             both = before.union(ARTICLES.decode(drawn).select(*before.columns))
             merged = sampling.merge_samples(both, size, "message_id", seed)
-            _report(reservoirs.append(merged, batch.label), batch, "title")
+            _store_and_report(merged, reservoirs, batch, "title")
 
     checked = with_fields(source.subscribe(spark, checkpoint)).select(
         "message_id",
@@ -127,13 +127,14 @@ def keep_recent_sample(
         )
         newcomers = HEADLINES.decode(survivors).select(*before.columns)
         after = sampling.replace_slots(before, newcomers, arrived)
-        _report(reservoirs.append(after, batch.label), batch, "headline")
+        _store_and_report(after, reservoirs, batch, "headline")
 
     messages = source.subscribe(spark, checkpoint).select("message_id", "msg_value")
     return for_each_batch(messages, handle, checkpoint, poll_seconds)
 
 
-def _report(reservoir: DataFrame, batch: Batch, shown: str) -> None:
+def _store_and_report(sample: DataFrame, reservoirs: BatchFolder, batch: Batch, shown: str) -> None:
+    reservoirs.append(sample, batch.label)
     if log.isEnabledFor(logging.INFO):
-        rows = reservoir.select("message_id", shown).collect()
+        rows = reservoirs.read_newest(batch.spark).select("message_id", shown).collect()
         log.info("sample after batch %d: %s", batch.number, dict(rows))

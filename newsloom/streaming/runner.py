@@ -109,10 +109,15 @@ def to_console(
 ) -> StreamingQuery:
     """Start a query that prints each batch with its values in full.
 
-    Printed rows pass through one process, so a batch beyond ``rows_shown`` is cut, with a note.
+    A batch beyond ``rows_shown`` is cut, with a note, and only the printed rows leave the cluster.
+    Spark's own console sink would first fetch the whole batch.
     """
-    writer = stream.writeStream.format("console").options(truncate=False, numRows=rows_shown)
-    return start(writer, checkpoint, poll_seconds)
+
+    def show(batch: Batch) -> None:
+        print(f"Batch {batch.number}")
+        batch.rows.show(rows_shown, truncate=False)
+
+    return for_each_batch(stream, show, checkpoint, poll_seconds)
 
 
 class ProgressLog(StreamingQueryListener):

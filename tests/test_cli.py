@@ -45,6 +45,20 @@ def test_a_query_takes_its_parameters_as_options(folders, tmp_path):
     assert pq.read_table(tmp_path / "s").num_rows == 7
 
 
+def test_a_phrase_is_found_in_the_postings_of_a_loaded_index(spark, tmp_path):
+    (tmp_path / "dumps").mkdir()
+    documents = [{"articleID": "1", "title": "No snow, snow: SNOW!"}, {"articleID": "2"}]
+    (tmp_path / "dumps" / "news.json").write_text("\n".join(map(json.dumps, documents)))
+    indexes, postings = f"{tmp_path}/indexes", f"{tmp_path}/postings"
+    dumps = f"--exports {tmp_path}/dumps --plain-dumps"
+    run(f"load-index {dumps} --kind news --output {indexes} --load-id a")
+    run(f"write-postings --indexes {indexes} --output {postings}")
+    run(f"search-postings --postings {postings} --phrase snow-snow --save {tmp_path}/found")
+    assert pq.read_table(tmp_path / "found").to_pylist() == [
+        {"doc_id": "1", "field_name": "title", "occurrences": 2, "first_position": 1}
+    ]
+
+
 def test_jobs_hand_on_to_each_other_through_locations(folders, tmp_path):
     tables, topic = folders["odd"], f"{tmp_path}/topic"
     run(f"replay-archive --articles {tables}/articles.parquet --target {topic} --load-id a")

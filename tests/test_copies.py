@@ -4,8 +4,10 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from newsloom.operators import copies, stories
+from newsloom.operators import boilerplate, copies, stories
+from newsloom.storage.scratch import materialize
 from tests import brute_force, odd_rows
 from tests.comparing import assert_same_rows, tuples
 from tests.running import checks
@@ -63,17 +65,64 @@ def test_crowded_buckets_give_the_same_stories_as_all_their_pairs(spark, no_broa
         " ".join(draw.sample(common, draw.randint(30, 40)) + draw.sample("abcdefghij", i % 6))
         for i in range(300)
     ]
+    expected = _stories(contents)
+    assert 5 < len({story for _, story, _ in expected}) < 200
+    found = stories.story_clusters(_articles(spark, contents), leaders=2, tile_size=8)
+    assert_same_rows(found, expected)
+
+
+def test_boilerplate_comes_apart_while_real_copies_stay_together(spark, no_broadcasts):
+    notices = _notices(200)
+    family = [" ".join(f"story{i}" for i in range(60) if i != left_out) for left_out in range(30)]
+    texts = materialize(copies.distinct_texts(_articles(spark, notices + family)), "texts")
+    members = texts.selectExpr("text_id", "0 AS band", f"text_id >= {len(notices)} AS bucket")
+    budgets = members.groupBy("band", "bucket").agg((F.count("*") ** 2 / 2).alias("budget"))
+
+    candidates, others = boilerplate.take_apart(members, budgets, texts, 0.8)
+    true, found = {pair[:2] for pair in _near_copies(notices)}, set(tuples(candidates))
+    assert len(true) > 40 and true <= found and len(found) < 2 * len(true)
+    assert tuples(others.groupBy("bucket").count()) == [(True, len(family))]
+
+
+def test_near_copies_are_found_among_boilerplate(spark):
+    contents = _notices(200)
+    found = tuples(copies.near_duplicates(_articles(spark, contents), recall=0.9999, tile_size=8))
+    assert sorted(found) == _near_copies(contents)
+
+
+def test_stories_are_found_among_boilerplate(spark):
+    contents = _notices(400)
+    found = stories.story_clusters(_articles(spark, contents), leaders=2, tile_size=8)
+    assert_same_rows(found, _stories(contents))
+
+
+def _articles(spark, contents: list[str]):
     rows = [{"record_id": i, "content": content} for i, content in enumerate(contents)]
-    words = list(map(brute_force.words, contents))
+    return odd_rows.frame(spark, "articles", rows)
+
+
+def _notices(count: int) -> list[str]:
+    """Texts from one template. Every tenth has copies just within and just beyond the threshold."""
+    template, notices = [f"stock{i}" for i in range(15)], []
+    for i in range(count):
+        own, added = [f"own{i}-{j}" for j in range(5)], [f"added{i}-{j}" for j in range(6)]
+        copied = [own[:1], own[2:] + added[:2], own + added[:5], own + added] if i % 10 == 0 else []
+        notices += [" ".join(template + words) for words in [own, *copied]]
+    return notices
+
+
+def _near_copies(contents: list[str]) -> list[tuple[int, int, float]]:
+    numbered = combinations(enumerate(map(brute_force.words, contents)), 2)
+    compared = [(a, b, brute_force.jaccard(one, other)) for (a, one), (b, other) in numbered]
+    return [pair for pair in compared if pair[2] >= 0.8]
+
+
+def _stories(contents: list[str]) -> list[tuple[int, int, int]]:
     hashes = list(map(brute_force.signature, contents))
     roots = brute_force.components(
         (a, b)
-        for a, b in combinations(range(len(rows)), 2)
-        if (hashes[a][:5] == hashes[b][:5] or hashes[a][5:] == hashes[b][5:])
-        and brute_force.jaccard(words[a], words[b]) >= 0.8
+        for a, b, _ in _near_copies(contents)
+        if hashes[a][:5] == hashes[b][:5] or hashes[a][5:] == hashes[b][5:]
     )
-    story_of = [roots.get(i, i) for i in range(len(rows))]
-    assert 5 < len(set(story_of)) < 200
-
-    found = stories.story_clusters(odd_rows.frame(spark, "articles", rows), leaders=2, tile_size=8)
-    assert_same_rows(found, [(i, story, story_of.count(story)) for i, story in enumerate(story_of)])
+    story_of = [roots.get(i, i) for i in range(len(contents))]
+    return [(i, story, story_of.count(story)) for i, story in enumerate(story_of)]

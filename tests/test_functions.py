@@ -3,21 +3,42 @@
 from collections import Counter
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from newsloom.functions import arrays, dates, minhash, text, urls
+from newsloom.functions import arrays, dates, minhash, text, urls, word_sets
 from newsloom.functions.minhash import Banding
 from tests import brute_force, odd_rows
 from tests.comparing import column_of
+from tests.running import setting
 
 TEXTS = [*odd_rows.TEXTS, "İSTANBUL ΟΔΟΣ ٣ ½ x_y", "a\u0085b\u3000c\u200bd\x1fe", "b a b " * 5000]
 
 
 def test_words_and_terms_follow_unicode(spark):
     assert column_of(spark, TEXTS, text.terms) == list(map(brute_force.terms, TEXTS))
-    found = column_of(spark, TEXTS, text.word_set)
-    assert [sorted(words) for words in found] == [sorted(brute_force.words(t)) for t in TEXTS]
+    assert column_of(spark, TEXTS, word_sets.word_set) == [
+        {"words": " ".join(sorted(words)), "distinct_words": len(words)}
+        for words in map(brute_force.words, TEXTS)
+    ]
+
+
+def test_words_end_at_exactly_the_unicode_white_space(spark):
+    characters = [chr(code) for code in range(0x3100)]
+    is_space = column_of(spark, characters, lambda found: found.rlike(r"\p{IsWhite_Space}"))
+    words = word_sets.different_words(pa.array([f"a{found}b" for found in characters]))
+    assert [size == 2 for size in words.value_lengths().to_pylist()] == is_space
+
+
+@pytest.mark.parametrize("rows_per_batch", ["1", "3", "10000"])
+def test_signatures_do_not_depend_on_how_rows_are_batched(spark, rows_per_batch):
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch):
+        signed = column_of(spark, TEXTS * 3, minhash.signature)
+    for content, found in zip(TEXTS * 3, signed, strict=True):
+        numbers = [int.from_bytes(value, "big") for value in found["signature"] or []]
+        assert found["distinct_words"] == len(brute_force.words(content))
+        assert numbers == (brute_force.signature(content) if found["distinct_words"] else [])
 
 
 def test_only_ascii_white_space_is_reduced(spark):
@@ -62,8 +83,7 @@ def test_url_parts_stay_undecoded(spark):
 @pytest.mark.parametrize("bands, hashes", [(1, 10), (3, 10), (10, 10), (2, 25)])
 def test_bucket_names_come_from_whole_bands(spark, bands, hashes):
     def names(content):
-        signed = minhash.signature(text.word_set(content), hashes)
-        return minhash.bucket_hashes(signed, Banding(bands, hashes))
+        return minhash.bucket_hashes(content, Banding(bands, hashes))
 
     expected = [brute_force.bucket_hashes(content, bands, hashes) for content in TEXTS]
     assert column_of(spark, TEXTS, names) == expected

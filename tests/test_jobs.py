@@ -151,12 +151,13 @@ def test_poll_jobs_report_failures_and_deliveries(spark, tmp_path):
 
 def test_a_fetch_or_poll_that_lands_late_still_matches(spark, tmp_path):
     body, start = '{"articles": [{"url": "u"}]}', odd_rows.START + timedelta(minutes=9)
-    folders = {name: LandingFolder(f"{tmp_path}/{name}", name) for name in ("headline_polls", "page_fetches")}
+    tables = ("headline_polls", "page_fetches")
+    folders = {name: LandingFolder(f"{tmp_path}/{name}", name) for name in tables}
 
     def land(table: str, row: dict) -> list[tuple]:
         folders[table].land(odd_rows.frame(spark, table, [{"http_status": 200, **row}]))
-        paths = [folder.path for folder in folders.values()]
-        finish(polls.match_fetches(spark, *paths, f"{tmp_path}/out", f"{tmp_path}/c", poll_seconds=DRAIN))
+        paths = [*(folder.path for folder in folders.values()), f"{tmp_path}/out", f"{tmp_path}/c"]
+        finish(polls.match_fetches(spark, *paths, poll_seconds=DRAIN))
         matches = polls.fetch_matches(f"{tmp_path}/out").read(spark)
         return sorted(tuples(matches.select("poll_id", "fetches", "fetch_id")))
 
@@ -173,7 +174,8 @@ def test_live_counts_ignore_old_versions_and_forget_replaced_ones(spark, tmp_pat
         keys = ("articleID", "source", "sentiment")
         rows = [{"export_id": v[0], "doc": json.dumps(dict(zip(keys, v[1:])))} for v in versions]
         exports.land(odd_rows.frame(spark, "news_docs", rows))
-        finish(index_sync.count_indexed_news(spark, exports.path, output, f"{tmp_path}/c", False, DRAIN))
+        paths = [exports.path, output, f"{tmp_path}/c"]
+        finish(index_sync.count_indexed_news(spark, *paths, poll_seconds=DRAIN))
         counts = index_sync.class_counts(output).read_newest(spark)
         return sorted(tuples(counts.select("source", "docs", "mean_sentiment", "newest_export_id")))
 
@@ -211,6 +213,16 @@ def test_the_chain_reports_its_stages_and_can_run_again(spark, lexicon, tmp_path
     assert first == second == {"set_aside": 84, **carried, "index": 10}
 
 
+def test_both_console_views_print_values_in_full(spark, lexicon, tmp_path, capsys):
+    content = "great " * 100
+    message = {"message_id": 1, "msg_value": json.dumps({"content": content}).encode()}
+    feed = replay.topic_feed(odd_rows.frame(spark, "headline_messages", [message]), waves=1)
+    arguments = (spark, feed.source, lexicon, str(tmp_path))
+    replay.replay(lambda: headline_sentiment.watch_sentiment(*arguments, poll_seconds=DRAIN), feed)
+    printed = capsys.readouterr().out
+    assert f"{content}|1.0" in printed and f"{content}|Positive" in printed
+
+
 def test_progress_is_kept_apart_from_the_output(spark, lexicon, tmp_path):
     source = FolderTopic(f"{tmp_path}/topic")
     with pytest.raises(ValueError, match="apart"):

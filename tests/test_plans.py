@@ -46,7 +46,7 @@ def test_a_filter_does_not_repeat_the_scoring(table, lexicon):
 
 
 def test_python_runs_once_per_row_and_on_arrow_batches(table):
-    signed = copies.with_signature(copies.with_words(table("articles")))
+    signed = copies.with_signature(table("articles"))
     for rows in signed.where("size(signature) > 0"), pages.extract_text(table("page_fetches")):
         plan = physical_plan(rows)
         assert plan.count("ArrowEvalPython") == 1

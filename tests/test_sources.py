@@ -13,6 +13,8 @@ from newsloom.operators.documents import NEWS
 from newsloom.sources import dumps
 from newsloom.sources.collections import ConnectorCollection, FolderCollection, open_collection
 from newsloom.sources.topics import FolderTopic, KafkaTopic, header, open_topic, to_messages
+from newsloom.streaming.index_sync import forward_index
+from newsloom.streaming.runner import DRAIN, finish
 from tests import odd_rows
 from tests.comparing import assert_same_rows, records, tuples
 
@@ -91,6 +93,27 @@ def test_a_later_dump_wins_whatever_its_name(spark, tmp_path):
     )
 
 
+def test_a_later_scan_of_a_collection_wins(spark, tmp_path):
+    schema = "articleID string, title string, sentiment double"
+    for scan_no, rows in [(2, [("1", "new", 0.5)]), (1, [("1", "old", 0.0), ("2", None, None)])]:
+        collection = FolderCollection(str(tmp_path), "db", f"scan{scan_no}")
+        collection.insert(spark.createDataFrame([*rows, (None, "no id", 1.0)], schema), "load")
+        index = indexing.index_collection(spark, collection, NEWS, f"{tmp_path}/out", scan_no)
+    held = index.read(spark).select("doc_id", "title", "sentiment")
+    assert_same_rows(held, [("1", "new", 0.5), ("2", None, None)])
+
+
+def test_a_late_old_version_is_never_forwarded(spark, tmp_path):
+    service = FolderCollection(str(tmp_path), "search", "news")
+    for export_id, doc_id, title in [(5, "1", "new"), (6, "2", "other"), (4, "1", "old")]:
+        line = {"export_id": export_id, "doc": json.dumps({"articleID": doc_id, "title": title})}
+        exports, indexes = odd_rows.frame(spark, "news_docs", [line]), f"{tmp_path}/indexes"
+        indexing.load_exports(exports, NEWS, indexes, f"{tmp_path}/aside", str(export_id))
+        finish(forward_index(spark, indexes, NEWS, service, f"{tmp_path}/progress", DRAIN))
+    sent = service.read(spark).select("_id", "articleID", "title")
+    assert_same_rows(sent, [("1", "1", "new"), ("2", "2", "other"), ("1", "1", "new")])
+
+
 def test_exported_bulk_files_load_back_into_the_same_index(spark, tmp_path):
     exports = odd_rows.frame(spark, "news_docs")
     indexing.export_bulk_requests(exports.repartition(4), NEWS, f"{tmp_path}/bulk")

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
@@ -19,7 +20,8 @@ def test_a_label_is_stored_once(spark, tmp_path):
     assert tuples(folder.read(spark)) == tuples(folder.read_newest(spark)) == []
     folder.append(spark.range(2), "b")
     folder.append(spark.range(5, 6), "a")
-    assert sorted(tuples(folder.append(spark.range(7, 9), "b"))) == [(0,), (1,)]
+    again = folder.append(spark.range(7, 9), "b")
+    assert sorted(tuples(folder.read(spark, [again]))) == [(0,), (1,)]
     assert sorted(tuples(folder.read(spark))) == [(0,), (1,), (5,)]
     assert tuples(folder.read_newest(spark)) == [(5,)]
     with pytest.raises(ValueError, match="label"):
@@ -32,7 +34,8 @@ def test_a_failed_write_leaves_nothing_to_read(spark, tmp_path):
     with pytest.raises(SparkRuntimeException):
         folder.append(failing, "load")
     assert not folder.has(spark, "load") and tuples(folder.read(spark)) == []
-    assert folder.append(spark.range(100), "load").count() == 100
+    folder.append(spark.range(100), "load")
+    assert folder.read(spark).count() == 100
 
 
 def test_retried_tasks_write_each_row_once(spark, tmp_path):
@@ -42,8 +45,9 @@ def test_retried_tasks_write_each_row_once(spark, tmp_path):
             raise OSError("made up for this test")
 
     rows = spark.range(1_000).repartition(4).mapInArrow(fail_at_first, "id bigint")
-    stored = BatchFolder(str(tmp_path), "id bigint").append(rows, "load")
-    assert sorted(tuples(stored)) == [(i,) for i in range(1_000)]
+    folder = BatchFolder(str(tmp_path), "id bigint")
+    folder.append(rows, "load")
+    assert sorted(tuples(folder.read(spark))) == [(i,) for i in range(1_000)]
 
 
 def test_upserts_survive_compaction_and_replays(spark, tmp_path):
@@ -63,6 +67,17 @@ def test_upserts_survive_compaction_and_replays(spark, tmp_path):
     assert tuples(table.lookup(spark.range(5, 8).toDF("key"))) == [(5, 5, 5)]
 
 
+def test_compaction_rewrites_recent_rows_not_the_whole_table(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), "id bigint", lambda rows: rows.distinct(), compact_after=2)
+    for load in range(7):
+        table.upsert(spark.range(load, load + 1), f"load{load}")
+        assert sorted(tuples(table.read(spark))) == [(i,) for i in range(load + 1)]
+    snapshots = sorted((tmp_path / "snapshots").iterdir())
+    held = [sorted(pq.read_table(snapshot)["id"].to_pylist()) for snapshot in snapshots]
+    assert held == [[0, 1], [0, 1, 2, 3], [4, 5]]
+    assert len({Path(file).parent for file in table.versions(spark).inputFiles()}) == 3
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3), "test")
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
