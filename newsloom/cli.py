@@ -73,6 +73,8 @@ JOBS: dict[str, Callable] = {
     "search-index": indexing.search_index,
     "write-postings": indexing.write_news_postings,
     "search-postings": indexing.search_postings,
+    "score-articles": chain.score_articles,
+    "store-articles": chain.store_articles,
     "search-to-index": chain.search_to_index,
 }
 
@@ -92,7 +94,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = get_session(f"newsloom {options.command}", options.master)
+    spark = get_session(f"newsloom {options.command}", options.master, dict(options.conf))
     progress = runner.ProgressLog()
     spark.streams.addListener(progress)
     try:
@@ -105,6 +107,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("newsloom", description=__doc__, fromfile_prefix_chars="@")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    _add_settings(parser, "--conf", "a Spark setting, such as spark.checkpoint.dir")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("queries", help="List the ready-made queries.")
     query = commands.add_parser("query", help="Run a ready-made query over a folder of tables.")
@@ -132,15 +135,15 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     required = parameter.default is parameter.empty
     usual = {"required": True} if required else {"default": parameter.default}
     if parameter.name == "poll_seconds":
+        usually = "drains by default" if parameter.default is runner.DRAIN else parameter.default
         pace = parser.add_mutually_exclusive_group()
-        pace.add_argument(flag, type=int, help="time between batches (%(default)s)", **usual)
+        pace.add_argument(flag, type=int, help=f"time between batches ({usually})", **usual)
         drain = {"action": "store_const", "const": runner.DRAIN, "dest": parameter.name}
         pace.add_argument("--drain", help="handle what has arrived, then stop", **drain)
     elif kind in _LOCATION_HELP:
         parser.add_argument(flag, help=_LOCATION_HELP[kind], **usual)
         if kind in (Topic, Collection):
-            setting = {"action": "append", "default": [], "type": _setting, "metavar": "KEY=VALUE"}
-            parser.add_argument(f"{flag}-option", help="passed on to Spark's connector", **setting)
+            _add_settings(parser, f"{flag}-option", "passed on to Spark's connector")
     elif kind is DocumentKind:
         parser.add_argument(flag, choices=KINDS, **usual)
     elif kind is bool:
@@ -150,6 +153,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=kind if kind in (int, float) else str, help=shown, **usual)
 
 
+def _add_settings(parser: argparse.ArgumentParser, flag: str, purpose: str) -> None:
+    repeatable = {"action": "append", "default": [], "type": _setting, "metavar": "KEY=VALUE"}
+    parser.add_argument(flag, help=purpose, **repeatable)
+
+
 def _arguments(spark: SparkSession, function: Callable, options: argparse.Namespace) -> dict:
     def settings(name: str) -> dict[str, str]:
         return dict(getattr(options, f"{name}_option"))

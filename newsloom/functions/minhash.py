@@ -68,7 +68,7 @@ def as_hex(signed: Column) -> Column:
 
 
 def band_keys(signed: Column, banding: Banding) -> Column:
-    """One compact join key per band, equal exactly where all hashes of the band agree."""
+    """One compact join key per band, equal exactly where all hashes of the same band agree."""
     return F.array(*[_key([signed[i] for i in band]) for band in banding.places()])
 
 

@@ -16,7 +16,7 @@ def terms(text: Column | str) -> Column:
     This is the unit of search. Runs are cut before lower-casing, which can turn one letter into a
     letter and a combining mark. Null has no terms.
     """
-    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\p{javaLetterOrDigit}+"), 0)
     return F.transform(runs, lambda run: F.lower(run))
 
 

@@ -14,8 +14,6 @@ from newsloom.operators.pairs import different_pairs
 from newsloom.operators.skew import lookup_join
 from newsloom.storage.scratch import materialize
 
-BUCKET = ["band", "bucket"]
-
 
 def take_apart(
     members: DataFrame, budgets: DataFrame, texts: DataFrame, threshold: float
@@ -26,30 +24,31 @@ def take_apart(
     cheaper than the caller's other way. Meetings are counted before any is made. A bucket of real
     near copies exceeds its budget, since those share their rare words too.
     """
-    crowd = lookup_join(members.select(*BUCKET, "text_id"), budgets, BUCKET, "text_id")
+    crowd = lookup_join(members.select("bucket", "text_id"), budgets, ["bucket"], "text_id")
     wordings = materialize(texts.join(crowd.select("text_id"), "text_id", "left_semi"), "crowd")
     clues = materialize(_rarest_words(wordings, threshold).join(crowd, "text_id"), "rare-words")
 
     meetings = F.count_if("seeks") * (F.count("*") - 1.0)
     loose = (
-        clues.groupBy(*BUCKET, "budget", "word")
+        clues.groupBy("bucket", "budget", "word")
         .agg(meetings.alias("meetings"))
-        .groupBy(*BUCKET)
+        .groupBy("bucket")
         .agg((F.sum("meetings") <= F.max("budget")).alias("loose"))
         .where("loose")
     )
     loose = materialize(loose, "loose-buckets")
 
-    clues = lookup_join(clues, loose, BUCKET, "text_id")
+    clues = lookup_join(clues, loose, ["bucket"], "text_id")
     text = F.struct("distinct_words", "text_id", "left")
-    sought = clues.select(*BUCKET, "word", text.alias("b"))
-    seeking = clues.where("seeks").select(*BUCKET, "word", text.alias("a"))
-    met = lookup_join(sought, seeking, [*BUCKET, "word"], "b.text_id")
+    sought = clues.select("bucket", "word", text.alias("b"))
+    seeking = clues.where("seeks").select("bucket", "word", text.alias("a"))
+    met = lookup_join(sought, seeking, ["bucket", "word"], "b.text_id")
     a, b = F.col("a"), F.col("b")
     at_best = jaccard(F.least(a["left"], b["left"]), a["distinct_words"], b["distinct_words"])
 
-    others = lookup_join(members, loose, BUCKET, "text_id", "left").where(F.col("loose").isNull())
-    return different_pairs(met.where((a < b) & (at_best >= threshold))), others.drop("loose")
+    marked = lookup_join(members, loose, ["bucket"], "text_id", "left")
+    others = marked.where(F.col("loose").isNull()).drop("loose")
+    return different_pairs(met.where((a < b) & (at_best >= threshold))), others
 
 
 def jaccard(shared: Column, size: Column, other_size: Column) -> Column:

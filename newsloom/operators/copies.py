@@ -17,7 +17,7 @@ from newsloom.functions.minhash import HASHES, Banding
 from newsloom.functions.text import NOT_AVAILABLE
 from newsloom.functions.word_sets import word_list, word_set
 from newsloom.operators import pairs
-from newsloom.operators.boilerplate import BUCKET, jaccard, take_apart
+from newsloom.operators.boilerplate import jaccard, take_apart
 from newsloom.operators.ranking import first_per_key, top_per_group
 from newsloom.operators.skew import broadcast_if_small, lookup_join, with_group_totals
 from newsloom.operators.stages import spread, with_computed, with_computed_fields
@@ -67,9 +67,9 @@ def similar_pairs(candidates: DataFrame, texts: DataFrame, threshold: float) ->
 
 
 def band_members(signed: DataFrame, banding: Banding) -> DataFrame:
-    """One row per text and ``band``, with the key of its ``bucket`` there."""
+    """One row per text and band, with the key of its ``bucket`` there."""
     keys = minhash.band_keys(F.col("signature"), banding)
-    return signed.select("text_id", F.posexplode(keys).alias(*BUCKET))
+    return signed.select("text_id", F.explode(keys).alias("bucket"))
 
 
 def band_buckets(rows: DataFrame, banding: Banding) -> DataFrame:
@@ -110,8 +110,8 @@ def banding_costs(articles: DataFrame, band_counts: Sequence[int] = (1, 2, 3, 5,
     sizes = (
         signed_texts(distinct_texts(articles))
         .select(F.explode(keys).alias("bands", "keys"))
-        .select("bands", F.posexplode("keys").alias("band", "bucket"))
-        .groupBy("bands", "band", "bucket")
+        .select("bands", F.explode("keys").alias("bucket"))
+        .groupBy("bands", "bucket")
         .agg(F.count("*").alias("size"))
     )
     # An empty bucket for each banding keeps its row when there are no texts at all.
@@ -133,7 +133,7 @@ def candidate_pairs(articles: DataFrame, banding: Banding = HALVES) -> DataFrame
     """Every pair of texts that share a band, with its agreeing hashes and true similarity."""
     signed = signed_texts(distinct_texts(articles), banding.hashes)
     texts = materialize(signed.drop("word_set"), "texts")
-    met = pairs.bucket_pairs(band_members(texts, banding), BUCKET, "text_id")
+    met = pairs.bucket_pairs(band_members(texts, banding), ["bucket"], "text_id")
     compared = with_jaccard(pairs.with_both_texts(pairs.different_pairs(met), texts))
     agreements = F.zip_with("a.signature", "b.signature", lambda a, b: a == b)
     agreeing = F.size(F.array_remove(agreements, False)).alias("agreeing_hashes")
@@ -143,12 +143,12 @@ def candidate_pairs(articles: DataFrame, banding: Banding = HALVES) -> DataFrame
 def banding_for_recall(texts: int, threshold: float, recall: float) -> Banding:
     """Bands that find a pair at the threshold with probability ``recall``, and closer ones more.
 
-    Bands lengthen with the archive, so that a text meets about one stranger per band if unrelated
-    texts share a tenth of their words.
+    Bands lengthen with the archive, so that a text meets a stranger in at most every tenth band if
+    unrelated texts share a tenth of their words. A band costs far less than a comparison.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall lie strictly between 0 and 1")
-    size = max(4, math.ceil(math.log10(texts + 1)))
+    size = max(4, math.ceil(math.log10(texts + 1)) + 1)
     bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**size))
     return Banding(bands, bands * size)
 
@@ -169,17 +169,17 @@ def near_duplicates(
     banding = banding_for_recall(texts.count(), threshold, recall)
     keys = minhash.quick_band_keys("words", banding, seed).alias("keys")
     members = materialize(spread(texts).select("text_id", "distinct_words", keys), "bands")
-    members = members.select("text_id", "distinct_words", F.posexplode("keys").alias(*BUCKET))
-    crowded = pairs.crowded_buckets(members, BUCKET, tile_size)
+    members = members.select("text_id", "distinct_words", F.explode("keys").alias("bucket"))
+    crowded = pairs.crowded_buckets(members, ["bucket"], tile_size)
 
     def close_in_size(placed: DataFrame) -> DataFrame:
-        met = pairs.tiled_pairs(placed, BUCKET, "text_id", crowded)
+        met = pairs.tiled_pairs(placed, ["bucket"], "text_id", crowded)
         sizes = ["a.distinct_words", "b.distinct_words"]
         return pairs.different_pairs(met.where(F.least(*sizes) / F.greatest(*sizes) >= threshold))
 
     if crowded is None:
         return similar_pairs(close_in_size(members), texts, threshold)
-    budgets = crowded.select(*BUCKET, (F.col("size") ** 2 / 2).alias("budget"))
+    budgets = crowded.select("bucket", (F.col("size") ** 2 / 2).alias("budget"))
     candidates, others = take_apart(members, budgets, texts, threshold)
     return similar_pairs(candidates.union(close_in_size(others)).distinct(), texts, threshold)
 
@@ -237,10 +237,10 @@ def reprint_audit(articles: DataFrame, group: str) -> DataFrame:
 
 
 def first_in_each_bucket(articles: DataFrame, banding: Banding = HALVES) -> DataFrame:
-    """A lookup table of the archive: for each ``band`` and ``bucket``, its lowest ``record_id``."""
+    """A lookup table of the archive: for each ``bucket`` of any band, its lowest ``record_id``."""
     signed = with_signature(articles, banding.hashes)
     members = band_members(signed.withColumnRenamed("record_id", "text_id"), banding)
-    return members.groupBy(*BUCKET).agg(F.min("text_id").alias("record_id"))
+    return members.groupBy("bucket").agg(F.min("text_id").alias("record_id"))
 
 
 def related_texts(articles: DataFrame, group: str = "category", size: int = 10) -> DataFrame:

@@ -81,10 +81,12 @@ def close_pairs(
     members = materialize(spread(texts).select("text_id", hashes), "hashes").select(
         "text_id",
         *[F.col("hashes")[word].alias(name) for word, name in enumerate(sketch)],
-        F.posexplode(F.slice("hashes", _SKETCH_WORDS + 1, planes.tables)).alias("table", "bucket"),
+        F.posexplode(F.slice("hashes", _SKETCH_WORDS + 1, planes.tables)).alias("table", "key"),
     )
+    # Spark sorts far faster by one number than by two.
+    members = members.select("text_id", *sketch, F.xxhash64("table", "key").alias("bucket"))
     differing = sum(F.expr(f"bit_count(a.{name} ^ b.{name})") for name in sketch)
-    met = bucket_pairs(members, ["table", "bucket"], "text_id")
+    met = bucket_pairs(members, ["bucket"], "text_id")
     likely = different_pairs(met.where(differing <= planes.most_differing_bits))
 
     gaps = F.map_zip_with(

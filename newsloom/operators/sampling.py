@@ -3,7 +3,7 @@
 Each row draws a random ticket from its unique id and a seed; a uniform sample is the rows with the
 lowest tickets. Every set of rows is equally likely, as with a sequential reservoir, but the result
 does not depend on order or partitioning, and the sample of a union of samples is the sample of the
-union.
+union. Where the rows come with a ``file_column``, only the files with a contender are read in full.
 """
 
 import math
@@ -16,6 +16,7 @@ from newsloom.functions.columns import constant
 from newsloom.functions.ids import DEFAULT_SEED, random_below, random_fraction
 from newsloom.operators.ranking import first_per_key, top_per_small_group
 from newsloom.operators.skew import lookup_join
+from newsloom.operators.stages import skip_other_files
 from newsloom.storage.scratch import materialize
 
 # The ids of a recency-biased sample are written into the plan, which bounds its size.
@@ -33,7 +34,7 @@ def uniform_sample(
     population = rows.count() if population is None else population
     ticket = random_fraction(row_id, seed)
     contenders = rows.where(ticket * population < _contenders(size))
-    return contenders.orderBy(ticket, row_id).limit(size)
+    return skip_other_files(contenders).orderBy(ticket, row_id).limit(size)
 
 
 def merge_samples(samples: DataFrame, size: int, row_id: str, seed: int = DEFAULT_SEED):
@@ -53,7 +54,8 @@ def sample_per_group(
     contenders = lookup_join(rows, sizes, groups, row_id).where(
         ticket * F.col("population") < _contenders(size)
     )
-    return top_per_small_group(contenders, groups, [ticket, row_id], size).drop("place")
+    drawn = top_per_small_group(skip_other_files(contenders), groups, [ticket, row_id], size)
+    return drawn.drop("place")
 
 
 def last_in_each_slot(

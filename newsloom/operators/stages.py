@@ -34,6 +34,24 @@ def with_computed_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumn("_struct", struct).select(*rows.columns, F.inline(F.array("_struct")))
 
 
+def file_column() -> Column:
+    """The file that a stored row lies in. Select it from a scan to enable ``skip_other_files``."""
+    return F.col("_metadata.file_path").alias("_file")
+
+
+def skip_other_files(few: DataFrame) -> DataFrame:
+    """Read a few rows, filtered out of a large scan, from only the files that they are in.
+
+    A first pass, which reads no more than the filter's columns, finds those files. Their list is at
+    most as long as the one that Spark keeps of the table anyway. Rows without a ``file_column`` are
+    returned as they are.
+    """
+    if "_file" not in few.columns:
+        return few
+    holding = [row["_file"] for row in few.select("_file").distinct().collect()]
+    return few.where(F.col("_file").isin(holding)).drop("_file")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that feed several outputs; a lost executor's share is computed again."""

@@ -23,13 +23,16 @@ from newsloom.functions.ids import random_below
 from newsloom.functions.minhash import Banding
 from newsloom.functions.word_sets import different_words
 from newsloom.operators import copies
-from newsloom.operators.boilerplate import BUCKET, take_apart
+from newsloom.operators.boilerplate import take_apart
 from newsloom.operators.components import connected_components, lowest_connected
 from newsloom.operators.ranking import first_per_key, top_per_group
 from newsloom.operators.skew import lookup_join, with_group_totals
 from newsloom.operators.stages import task_count
 from newsloom.storage.scratch import materialize
 
+# In a large bucket, leaders only have to find its largest story, for which a few are enough.
+_LEADERS_OF_A_CROWD = 4
+
 # A tile's texts are compared on this many words at a time, which bounds the matrices.
 _WORDS_AT_ONCE = 4096
 
@@ -69,7 +72,7 @@ def _story_roots(
     texts: DataFrame, threshold: float, banding: Banding, leaders: int, tile_size: int
 ) -> DataFrame:
     members = copies.band_members(texts.where(F.col("signature").isNotNull()), banding)
-    members = with_group_totals(members, BUCKET, "text_id", size=(F.sum, F.lit(1)))
+    members = with_group_totals(members, ["bucket"], "text_id", size=(F.sum, F.lit(1)))
     wordings = texts.select("text_id", "words", "distinct_words")
     members = materialize(members.where(F.col("size") > 1).join(wordings, "text_id"), "members")
 
@@ -79,7 +82,7 @@ def _story_roots(
         return roots
     unsettled, links = _with_strays(_with_story(crowded, roots)), roots
     budget = F.col("strays") / _COMPARISONS_PER_ROW * F.col("size")
-    budgets = unsettled.where(F.col("strays") > tile_size).select(*BUCKET, budget.alias("budget"))
+    budgets = unsettled.where(F.col("strays") > tile_size).select("bucket", budget.alias("budget"))
     if not budgets.isEmpty():
         candidates, unsettled = take_apart(unsettled, budgets.distinct(), wordings, threshold)
         links = links.union(copies.similar_pairs(candidates, wordings, threshold).drop("jaccard"))
@@ -93,11 +96,12 @@ def _with_story(texts: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _leader_links(members: DataFrame, threshold: float, leaders: int) -> DataFrame:
     text = F.struct(F.xxhash64("text_id").alias("ticket"), "text_id", "words", "distinct_words")
-    chosen = top_per_group(
-        members.select(*BUCKET, text.alias("a")), BUCKET, ["a.ticket", "a.text_id"], leaders
-    )
-    followers = members.select(*BUCKET, text.alias("b"))
-    met = lookup_join(followers, materialize(chosen.drop("place"), "leaders"), BUCKET, "b.text_id")
+    running = members.select("bucket", "size", text.alias("a"))
+    drawn = top_per_group(running, ["bucket"], ["a.ticket", "a.text_id"], leaders)
+    is_needed = (F.col("size") <= leaders) | (F.col("place") <= _LEADERS_OF_A_CROWD)
+    chosen = materialize(drawn.where(is_needed).select("bucket", "a"), "leaders")
+    followers = members.select("bucket", text.alias("b"))
+    met = lookup_join(followers, chosen, ["bucket"], "b.text_id")
     compared = copies.with_jaccard(met.where(F.col("a") < F.col("b")))
     return compared.where(F.col("jaccard") >= threshold).select(
         F.col("a.text_id").alias("text_a"), F.col("b.text_id").alias("text_b")
@@ -106,9 +110,9 @@ def _leader_links(members: DataFrame, threshold: float, leaders: int) -> DataFra
 
 def _with_strays(members: DataFrame) -> DataFrame:
     """The members of buckets that hold several stories, with the ``main`` one and its strays."""
-    story_sizes = members.groupBy(*BUCKET, "story_id").count()
-    largest = story_sizes.groupBy(*BUCKET).agg(F.max(F.struct("count", "story_id")).alias("main"))
-    placed = lookup_join(members, materialize(largest, "main-stories"), BUCKET, "text_id")
+    story_sizes = members.groupBy("bucket", "story_id").count()
+    largest = story_sizes.groupBy("bucket").agg(F.max(F.struct("count", "story_id")).alias("main"))
+    placed = lookup_join(members, materialize(largest, "main-stories"), ["bucket"], "text_id")
     placed = placed.withColumn("strays", F.col("size") - F.col("main.count"))
     return materialize(placed.where(F.col("strays") > 0), "unsettled")
 
@@ -124,7 +128,7 @@ def _stray_links(placed: DataFrame, threshold: float, tile_size: int) -> DataFra
     )
     met_tiles = F.when(is_stray, stray_tiles + main_tiles).otherwise(stray_tiles)
     visits = placed.withColumn("tile", tile).select(
-        *BUCKET, "text_id", "words", "tile", F.explode(_below(met_tiles)).alias("other")
+        "bucket", "text_id", "words", "tile", F.explode(_below(met_tiles)).alias("other")
     )
     visits = visits.withColumns(
         {"row": F.least("tile", "other"), "column": F.greatest("tile", "other")}
@@ -133,7 +137,7 @@ def _stray_links(placed: DataFrame, threshold: float, tile_size: int) -> DataFra
     def compare(texts: pa.Table) -> pa.Table:
         return _spanning_links(texts, threshold)
 
-    keys = [*BUCKET, "row", "column"]
+    keys = ["bucket", "row", "column"]
     tile_pairs = visits.repartition(task_count(placed.sparkSession), *keys).groupBy(*keys)
     return tile_pairs.applyInArrow(compare, "text_a bigint, text_b bigint")
 

@@ -2,7 +2,7 @@
 
 A query wires tables to operators or jobs. One that stores something takes an ``output`` folder,
 and uses a scratch folder without it. One that runs a streaming job replays the stored log through
-that job and returns what the job wrote.
+that job, into an empty folder, and returns what the job wrote.
 
 Each ``<area>_sql`` module states the exact queries of its area once more in DuckDB's SQL, so that
 their results can be checked on a second engine.

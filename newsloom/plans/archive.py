@@ -8,21 +8,32 @@ from newsloom.jobs import archive
 from newsloom.operators import keywords, summaries, tone
 from newsloom.plans.inputs import article_texts, lexicon, with_report_columns
 from newsloom.sources.tables import read_table
-from newsloom.storage.scratch import output_folder, scratch_folder, write_table
+from newsloom.storage.scratch import new_output_folder, output_folder, write_table
 from newsloom.streaming.replay import WAVES, wave_number
 
 
 def article_publish_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's publication time in UTC, and the whole seconds it took to arrive."""
+    """Each record's publication time in UTC, and the whole seconds it took to arrive.
+
+    A text that is not strict ISO 8601 gives nulls rather than a guess. A negative delay marks a
+    date in the future.
+    """
     articles = read_table(spark, data_dir, "articles")
     timed = articles.withColumn("published_at", utc_moment(F.col("published_date")))
     delay = F.floor(seconds_between(F.col("published_at"), F.col("ingested_at"))).cast("long")
     return timed.select("record_id", "published_at", delay.alias("delay_seconds"))
 
 
-def article_latest_upsert(spark: SparkSession, data_dir: str, loads: int = WAVES) -> DataFrame:
-    """The current version of each article, after merging the archive in several loads."""
-    articles, output = read_table(spark, data_dir, "articles"), scratch_folder(spark, "current")
+def article_latest_upsert(
+    spark: SparkSession, data_dir: str, loads: int = WAVES, output: str | None = None
+) -> DataFrame:
+    """The current version of each article, after merging the archive in several loads.
+
+    The highest ``record_id`` wins. ``deliveries`` counts an article's records and ``versions`` its
+    different wordings. Records without an id are set aside.
+    """
+    output = new_output_folder(spark, output, "current")
+    articles = read_table(spark, data_dir, "articles")
     table, load_no = f"{output}/articles", wave_number(articles, loads)
     for load in range(loads):
         records = articles.where(load_no == load)
@@ -33,19 +44,30 @@ def article_latest_upsert(spark: SparkSession, data_dir: str, loads: int = WAVES
 def approx_distinct_articles(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """About how many different articles and urls each source delivered, from daily sketches."""
+    """About how many different articles and urls each source delivered, from daily sketches.
+
+    The sketches are stored, so any span of days can be counted later without the archive. The
+    standard error is under 1%.
+    """
     daily = summaries.daily_source_summaries(read_table(spark, data_dir, "articles"))
     stored = write_table(daily, f"{output_folder(spark, output, 'sketches')}/daily")
     return summaries.merge_source_summaries(stored)
 
 
 def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries that changed an article's title or content, and how its tone moved."""
+    """The deliveries that changed an article's title or content, and how its tone moved.
+
+    Each is compared with the delivery just before it under the same ``article_id``.
+    """
     identified = article_texts(spark, data_dir).where(F.col("article_id").isNotNull())
     return tone.revisions(lexicon(spark, data_dir).score(identified, "content"))
 
 
 def trending_title_terms(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """The title terms that each day brought into the news, compared with the week before."""
+    """The title terms that each day brought into the news, compared with the week before.
+
+    Terms are ranked by ``surprise``, their excess over the expected number of titles, so words that
+    are always common do not show up.
+    """
     articles = with_report_columns(article_texts(spark, data_dir))
     return keywords.trending_terms(articles, "ingest_day", "title", size)

@@ -8,12 +8,16 @@ from newsloom.functions.minhash import HASHES, Banding
 from newsloom.jobs import archive
 from newsloom.operators import copies, stories
 from newsloom.plans.inputs import article_texts, replay_topic, with_report_columns
-from newsloom.storage.scratch import output_folder, scratch_folder, write_table
+from newsloom.storage.scratch import new_output_folder, output_folder, write_table
 from newsloom.streaming import alerts, hashing
 
 
 def minhash_signatures(spark: SparkSession, data_dir: str, hashes: int = HASHES) -> DataFrame:
-    """The SHA-256 MinHash signature of every record."""
+    """The SHA-256 MinHash signature of every record.
+
+    The share of hashes in which two records agree estimates the share of words they have in common.
+    A record without words has no signature.
+    """
     signed = copies.with_signature(article_texts(spark, data_dir), hashes, fewest_words=0)
     in_hex = minhash.as_hex(F.col("signature")).alias("signature")
     return signed.select("record_id", "distinct_words", in_hex)
@@ -26,30 +30,49 @@ def minhash_band_buckets(
     bands: int = 3,
     output: str | None = None,
 ) -> DataFrame:
-    """A table of each record's bucket in each band, for looking up similar articles."""
+    """A table of each record's bucket in each band, for looking up similar articles.
+
+    More bands bring less similar records together. Contents without words share one bucket.
+    """
     articles = article_texts(spark, data_dir).where(F.col("content").isNotNull())
     buckets = copies.band_buckets(articles, Banding(bands, hashes))
     table = f"{output_folder(spark, output, 'bands')}/buckets"
     return write_table(buckets.select("record_id", "band", "title", "bucket_hash"), table)
 
 
-def article_minhash_bucket_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one bucket, from all ten hashes, of every usable article message."""
-    output = scratch_folder(spark, "buckets")
+def article_minhash_bucket_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The one bucket, from all ten hashes, of every usable article message.
+
+    Only very close copies share it. A message needs a title key and a text as its content; others
+    are set aside.
+    """
+    output = new_output_folder(spark, output, "buckets")
     replay_topic(hashing.bucket_articles, spark, data_dir, "article_messages", output=output)
     return hashing.article_buckets(output).read(spark).drop("band")
 
 
-def stream_repeat_story_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article messages whose signature came before, each with the first that had it."""
-    output = scratch_folder(spark, "alerts")
+def stream_repeat_story_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The article messages whose signature came before, each with the first that had it.
+
+    ``same_content`` tells an exact repeat from a lightly edited one.
+    """
+    output = new_output_folder(spark, output, "alerts")
     replay_topic(alerts.flag_repeated_stories, spark, data_dir, "article_messages", output=output)
-    return alerts.repeat_alerts(output).read(spark)
+    return alerts.repeat_alerts(output).read(spark).drop("same_title")
 
 
-def stream_archive_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article messages that share a MinHash band with the archive, and the record they meet."""
-    output = scratch_folder(spark, "matches")
+def stream_archive_matches(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The article messages that share a MinHash band with the archive, and the record they meet.
+
+    This shows, as an article arrives, that its story is already known.
+    """
+    output = new_output_folder(spark, output, "matches")
     archive.write_bucket_table(article_texts(spark, data_dir), f"{output}/buckets")
     arguments = {"buckets": spark.read.parquet(f"{output}/buckets"), "output": output}
     replay_topic(alerts.match_archive, spark, data_dir, "article_messages", **arguments)
@@ -57,43 +80,71 @@ def stream_archive_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The signatures that several records share."""
+    """The signatures that several records share.
+
+    Each group is named by its first record. One content from many ``sources`` is a reprint, and
+    several ``contents`` are edited copies.
+    """
     return copies.signature_groups(article_texts(spark, data_dir))
 
 
 def banding_cost_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bucket sizes and candidate pairs that each choice of bands would bring."""
+    """The bucket sizes and candidate pairs that each choice of bands would bring.
+
+    Run it before a similarity join: ``pair_count`` is the work that the join would do.
+    """
     return copies.banding_costs(article_texts(spark, data_dir))
 
 
 def band_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts that share half a signature, with their estimated and true similarity."""
+    """The texts that share half a signature, with their estimated and true similarity.
+
+    No threshold applies, so the result shows how well ``agreeing_hashes`` predicts ``jaccard``.
+    """
     return copies.candidate_pairs(article_texts(spark, data_dir))
 
 
 def near_duplicate_pairs(
     spark: SparkSession, data_dir: str, threshold: float = copies.NEAR_DUPLICATE
 ) -> DataFrame:
-    """Pairs of texts that share most of their words."""
+    """Pairs of texts that share most of their words.
+
+    Records with the same words count as one text, named by the lowest of their ids. About 1% of the
+    pairs right at the threshold are missed; every listed ``jaccard`` is exact.
+    """
     return copies.near_duplicates(article_texts(spark, data_dir), threshold)
 
 
 def syndication_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which outlets run stories first, and which follow them."""
+    """Which outlets run stories first, and which follow them.
+
+    A story is the records with one signature. Short texts are left out, since stock notices would
+    link outlets that have nothing to do with each other.
+    """
     return copies.syndication_links(article_texts(spark, data_dir))
 
 
 def reprint_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each source's reprint flag, by which searches exclude copies, can be trusted."""
+    """How far each source's reprint flag, by which searches exclude copies, can be trusted.
+
+    A record truly is a repeat if an earlier one has the same signature.
+    """
     return copies.reprint_audit(with_report_columns(article_texts(spark, data_dir)), "source")
 
 
 def related_articles(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """The texts most like the newest article of each category."""
+    """The texts most like the newest article of each category.
+
+    Similarity is the exact share of common words. The article's own copies are not offered.
+    """
     return copies.related_texts(article_texts(spark, data_dir), "category", size)
 
 
 def story_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A table of the story that each record belongs to."""
+    """A table of the story that each record belongs to.
+
+    Near copies, and copies of those, form one story, named by its lowest record. Counting stories
+    instead of records keeps a widely reprinted piece from swamping a report.
+    """
     placed = stories.story_clusters(article_texts(spark, data_dir))
     return write_table(placed, f"{output_folder(spark, output, 'stories')}/stories")

@@ -11,41 +11,75 @@ from newsloom.operators.messages import ARTICLES, HEADLINES
 from newsloom.plans.inputs import replay_job
 from newsloom.sources.tables import read_table, read_texts
 from newsloom.sources.topics import FolderTopic, header
-from newsloom.storage.scratch import scratch_folder
+from newsloom.storage.scratch import new_output_folder
 from newsloom.streaming import polls
 from newsloom.streaming.replay import Feed, file_feed
 
 
-def headline_poll_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every headline of every poll, with its description and content."""
-    feed, output = _poll_feed(spark, data_dir), scratch_folder(spark, "listing")
+def headline_poll_listing(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Every headline of every poll, with its description and content.
+
+    A headline gets a row for each poll that showed it. Failed polls are reported in a table beside
+    the listing.
+    """
+    output = new_output_folder(spark, output, "listing")
+    feed = _poll_feed(spark, data_dir)
     replay_job(polls.list_headlines, feed, polls=feed.source.path, output=output)
     return polls.listed_headlines(output).read(spark)
 
 
-def headline_scrape_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed messages that carry each polled headline with its page's text."""
-    messages = HEADLINES.decode(_scraped_messages(polls.publish_headlines, spark, data_dir))
-    return messages.select(*polls.ORIGIN, F.col("msg_key").cast("string"), *HEADLINES.keys)
+def headline_scrape_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The keyed messages that carry each polled headline with its page's text.
+
+    The key is the outlet's id, or 'None', so that an outlet's messages stay in order. The text
+    comes from the newest fetch of the page; a stock notice stands in where there is none.
+    """
+    messages = _scraped_messages(polls.publish_headlines, spark, data_dir, output)
+    key = F.col("msg_key").cast("string")
+    return HEADLINES.decode(messages).select(*polls.ORIGIN, key, *HEADLINES.keys)
+
 
+def scraped_article_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The five-field articles made from each polled headline and its page's text.
 
-def scraped_article_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-field articles made from each polled headline and its page's text."""
-    messages = _scraped_messages(polls.publish_scraped_articles, spark, data_dir)
+    This brings headlines into the article topic. The service gives them no id, so each gets one
+    made from its poll and its place there.
+    """
+    messages = _scraped_messages(polls.publish_scraped_articles, spark, data_dir, output)
     columns = ["article_id", "source_domain", "title", "url", "content"]
     return ARTICLES.decode(messages, *columns).select(*polls.ORIGIN, *columns)
 
 
-def stream_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running counters per country after the last poll."""
-    feed, output = _poll_feed(spark, data_dir), scratch_folder(spark, "totals")
+def stream_country_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The running counters per country after the last poll.
+
+    They show at a glance whether a country's feed is alive: its polls, failures and headlines, and
+    when it last brought any.
+    """
+    output = new_output_folder(spark, output, "totals")
+    feed = _poll_feed(spark, data_dir)
     replay_job(polls.count_by_country, feed, polls=feed.source.path, output=output)
     return polls.country_totals(output).read(spark)
 
 
-def stream_poll_fetch_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each polled headline, the fetches of its page within ten minutes."""
-    polled, output = _poll_feed(spark, data_dir), scratch_folder(spark, "matches")
+def stream_poll_fetch_join(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """For each polled headline, the fetches of its page within ten minutes.
+
+    A row with no ``fetches`` is a headline that the scraper missed or reached too late. Otherwise
+    it names the earliest fetch and its status.
+    """
+    output = new_output_folder(spark, output, "matches")
+    polled = _poll_feed(spark, data_dir)
     fetches = read_table(spark, data_dir, "page_fetches").drop("html", "error_text")
     fetched = file_feed(fetches, "page_fetches")
     folders = {"polls": polled.source.path, "fetches": fetched.source.path, "output": output}
@@ -54,27 +88,44 @@ def stream_poll_fetch_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long and how high each headline stood in a country, and how often it came back."""
+    """How long and how high each headline stood in a country, and how often it came back.
+
+    One row per country and url. A failed poll says nothing about a headline, so it neither counts
+    nor ends one of its ``spells``.
+    """
     return poll_history.headline_lifetimes(read_texts(spark, data_dir, "headline_polls"))
 
 
 def headline_country_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which countries' top stories reach which others, and how fast."""
+    """Which countries' top stories reach which others, and how fast.
+
+    A url belongs to the country that showed it first. One row per such origin and later country.
+    """
     return poll_history.country_spread(read_texts(spark, data_dir, "headline_polls"))
 
 
 def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a country's polls failed, and headlines may have been missed."""
+    """The stretches in which a country's polls failed, and headlines may have been missed.
+
+    A poll has failed unless it has status 200 and an articles array. One row per unbroken run.
+    """
     return poll_history.outages(read_texts(spark, data_dir, "headline_polls"))
 
 
 def page_article_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article text of every fetched page, or the stock text that says why there is none."""
+    """The article text of every fetched page, or the stock text that says why there is none.
+
+    The text is the paragraphs of the first ``article`` element, joined by spaces. ``outcome`` is
+    'ok', 'no_article' or 'failed'.
+    """
     return pages.page_texts(read_texts(spark, data_dir, "page_fetches"))
 
 
 def scrape_outcomes_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sites on which fetching fails or no article element is found."""
+    """The sites on which fetching fails or no article element is found.
+
+    A site with a low ``success_rate`` blocks the scraper or needs a selector of its own.
+    """
     return pages.outcomes_by_host(read_texts(spark, data_dir, "page_fetches"))
 
 
@@ -83,8 +134,11 @@ def _poll_feed(spark: SparkSession, data_dir: str) -> Feed:
     return file_feed(stored, "headline_polls", folder_per="country")
 
 
-def _scraped_messages(job: Callable, spark: SparkSession, data_dir: str) -> DataFrame:
-    feed, output = _poll_feed(spark, data_dir), scratch_folder(spark, "scraping")
+def _scraped_messages(
+    job: Callable, spark: SparkSession, data_dir: str, output: str | None
+) -> DataFrame:
+    output = new_output_folder(spark, output, "scraping")
+    feed = _poll_feed(spark, data_dir)
     page_table, topic = f"{output}/pages", FolderTopic(f"{output}/topic")
     polls.store_pages(read_texts(spark, data_dir, "page_fetches"), page_table, "backfill")
     replay_job(job, feed, polls=feed.source.path, pages=page_table, target=topic, output=output)

@@ -13,33 +13,51 @@ from newsloom.operators.requests import request_phrases
 from newsloom.operators.stages import with_computed
 from newsloom.plans.inputs import indexed_news, landed, replay_job
 from newsloom.sources.tables import read_table, read_texts
-from newsloom.storage.scratch import output_folder, scratch_folder, write_table
+from newsloom.storage.scratch import new_output_folder, output_folder, write_table
 from newsloom.streaming import index_sync
 from newsloom.streaming.replay import file_feed
 
 
-def collection_mirror_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index that mirrors the film collection unchanged, after all its exports."""
+def collection_mirror_sync(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The index that mirrors the film collection unchanged, after all its exports.
+
+    Each ``_id`` holds the text of its newest export, and ``writes`` counts how often it was sent. A
+    document that vanishes from the collection stays in the index.
+    """
+    output = new_output_folder(spark, output, "mirror")
     feed = file_feed(read_table(spark, data_dir, "film_docs"), "film_docs")
-    output = scratch_folder(spark, "mirror")
     replay_job(index_sync.sync_index, feed, exports=feed.source.path, kind=UNCHANGED, output=output)
     return _index_contents(spark, output, UNCHANGED)
 
 
 def film_index_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the exported films into their index as plain payloads, and list the index."""
+    """Load the exported films into their index as plain payloads, and list the index.
+
+    Wrapped ids, dates and numbers are unwrapped, ``writers`` becomes ``author``, and the newest
+    export of each ``_id`` wins. Lines that are unreadable or have no id are set aside.
+    """
     return _load_index(spark, data_dir, "film_docs", FILMS, output)
 
 
 def news_index_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the exported scored articles into the news index, and list the index."""
+    """Load the exported scored articles into the news index, and list the index.
+
+    The key is the article's id, not the document's, so an article that was stored several times is
+    indexed once, from its newest export. Stored scores are taken as they are.
+    """
     return _load_index(spark, data_dir, "news_docs", NEWS, output)
 
 
 def book_bulk_index_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Apply the book catalogue's bulk requests, and list the indexes that they fill."""
+    """Apply the book catalogue's bulk requests, and list the indexes that they fill.
+
+    The last payload for an index and id wins. A broken line is set aside with its partner, and the
+    rest of its request still applies.
+    """
     indexes = indexing.bulk_indexes(_load_books(spark, data_dir, output))
     return indexes.read(spark).drop("batch_id", "line_no", "payload")
 
@@ -47,17 +65,28 @@ def book_bulk_index_load(
 def book_index_search(
     spark: SparkSession, data_dir: str, index_name: str = "books", term: str = "snow"
 ) -> DataFrame:
-    """Apply the bulk requests, then search one stored index for one word."""
+    """Apply the bulk requests, then search one stored index for one word.
+
+    The word must be a whole term, in any case, of a top-level text. Every matching document is
+    listed, with its number of ``hits`` and the fields that hold them.
+    """
     return indexing.search_index(spark, _load_books(spark, data_dir, None), index_name, term)
 
 
 def bulk_request_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each bulk request did: documents created, documents replaced and failures."""
+    """What each bulk request did: documents created, documents replaced and failures.
+
+    This is the summary that a search service would answer with, taking the requests in order.
+    """
     return bulk.request_outcomes(bulk.checked_pairs(read_table(spark, data_dir, "bulk_lines")))
 
 
 def news_bulk_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the news index as bulk request files, and show what each written line holds."""
+    """Write the news index as bulk request files, and show what each written line holds.
+
+    The files can be posted to a search service as they are: each action line is followed by its
+    payload in the same file.
+    """
     folder = f"{output_folder(spark, output, 'bulk')}/requests"
     indexing.export_bulk_requests(read_texts(spark, data_dir, "news_docs"), NEWS, folder)
     lines = with_computed(spark.read.text(folder), fields=json_text.fields(F.col("value")))
@@ -74,7 +103,11 @@ def news_bulk_export(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def extended_json_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every top-level value of every exported document, unwrapped into a plain typed value."""
+    """Every top-level value of every exported document, unwrapped into a plain typed value.
+
+    One row per document and key, so it works on collections whose fields are unknown. ``kind`` says
+    which of the three value columns is filled.
+    """
     films, news = (
         read_texts(spark, data_dir, table).select(
             F.lit(name).alias("collection"), "export_id", "doc"
@@ -87,40 +120,65 @@ def extended_json_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_change_feed(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The inserts and updates hidden in repeated full exports of the news collection."""
+    """The inserts and updates hidden in repeated full exports of the news collection.
+
+    A line counts only if its text differs from the same document's line before, so an indexer that
+    reads this table skips everything unchanged. Deletions cannot be seen.
+    """
     feed = documents.changes(read_texts(spark, data_dir, "news_docs"))
     return write_table(feed, f"{output_folder(spark, output, 'feed')}/changes").drop("doc")
 
 
 def news_index_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Figures over the news index by source and class, with subtotals."""
+    """Figures over the news index by source and class, with subtotals.
+
+    ``grain`` names the level of a row, and '*' stands in a column that is summed over. The
+    sentiment figures cover the ``scored`` documents.
+    """
     news = indexed_news(spark, data_dir, "source", "sentiment_feedback", "sentiment")
     return documents.dashboard(news)
 
 
-def stream_index_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live counts of the news index by source and class, after the last export."""
+def stream_index_live_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The live counts of the news index by source and class, after the last export.
+
+    A document that is overwritten leaves its old group and joins its new one, so the counts always
+    describe what the index holds.
+    """
+    output = new_output_folder(spark, output, "counts")
     feed = file_feed(read_table(spark, data_dir, "news_docs"), "news_docs")
-    output = scratch_folder(spark, "counts")
     replay_job(index_sync.count_indexed_news, feed, exports=feed.source.path, output=output)
     counts = index_sync.class_counts(output).read_newest(spark)
     return counts.drop("scored", "off_scale", "sentiment_sum")
 
 
 def news_inverted_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The postings table of the news index's titles and contents."""
+    """The postings table of the news index's titles and contents.
+
+    One row per term, field and document, with the term's ``positions``. The table is stored in term
+    order, so a search reads only the files that hold its terms.
+    """
     news = indexed_news(spark, data_dir, *search.TEXT_FIELDS)
     return indexing.write_postings(news, f"{output_folder(spark, output, 'search')}/postings")
 
 
 def news_phrase_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the postings, then find in them alone where each saved phrase occurs."""
+    """Write the postings, then find in them alone where each saved phrase occurs.
+
+    One row per phrase, document and field. Case and the punctuation between terms are ignored.
+    """
     phrases = request_phrases(read_table(spark, data_dir, "search_requests"))
     return search.find_phrases(news_inverted_index(spark, data_dir), phrases)
 
 
 def news_ranked_search(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """The best indexed documents for each saved search, by BM25."""
+    """The best indexed documents for each saved search, by BM25.
+
+    A search is the terms of its ``q`` parameter without the connective 'or', and a document is its
+    title and content together.
+    """
     wanted = F.array_except(terms(parameter("request_url", "q")), F.array(F.lit("or")))
     requests = read_table(spark, data_dir, "search_requests")
     queries = requests.select("request_id", F.explode(wanted).alias("term"))
@@ -128,7 +186,11 @@ def news_ranked_search(spark: SparkSession, data_dir: str, size: int = 10) -> Da
 
 
 def news_search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indexed documents that contain each saved phrase, by sentiment class."""
+    """The indexed documents that contain each saved phrase, by sentiment class.
+
+    A phrase's terms must follow each other within one field. ``title_docs`` counts the hits in
+    titles, and ``sources`` shows how many outlets they come from.
+    """
     news = indexed_news(spark, data_dir, "source", "sentiment_feedback", *search.TEXT_FIELDS)
     phrases = request_phrases(read_table(spark, data_dir, "search_requests"))
     return search.phrase_facets(news, phrases)

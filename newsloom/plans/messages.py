@@ -9,14 +9,18 @@ from newsloom.operators.messages import ARTICLES, HEADLINES, MessageFormat
 from newsloom.plans.inputs import article_texts, lexicon, replay_job, replay_topic
 from newsloom.sources.tables import read_table, read_texts
 from newsloom.sources.topics import FolderTopic, header
-from newsloom.storage.scratch import output_folder, scratch_folder, write_table
+from newsloom.storage.scratch import new_output_folder, output_folder, scratch_folder, write_table
 from newsloom.streaming import alerts, consumers
 from newsloom.streaming.replay import topic_feed, wave_number
 from newsloom.streaming.runner import DRAIN, finish
 
 
 def message_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Sort the messages of both topics into usable and quarantined, and list each verdict."""
+    """Sort the messages of both topics into usable and quarantined, and list each verdict.
+
+    A verdict is 'ok' or the first fault found: 'empty', 'bad_encoding', 'bad_json', 'not_object' or
+    'missing_field'. Quarantined messages keep their bytes, so they can be mended and resent.
+    """
     output = output_folder(spark, output, "quarantine")
     tables = publishing.quarantine_messages(_both_topics(spark, data_dir), output)
     usable, quarantined = (
@@ -26,21 +30,32 @@ def message_quarantine(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and JSON types that the senders of each topic really use."""
+    """The keys and JSON types that the senders of each topic really use.
+
+    No schema is assumed, so a sender that renames a key or changes a type shows up as a new row,
+    with the first message in which it did so.
+    """
     return messages.field_profile(_all_messages(spark, data_dir))
 
 
 def topic_partition_health(
     spark: SparkSession, data_dir: str, tolerance_seconds: int = 600
 ) -> DataFrame:
-    """How evenly each topic fills its partitions, and how late their messages come."""
+    """How evenly each topic fills its partitions, and how late their messages come.
+
+    Use it to spot a key that overloads one partition, and to see what a watermark would lose.
+    """
     return messages.partition_health(_all_messages(spark, data_dir), tolerance_seconds)
 
 
 def unified_article_records(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """One table, with one schema, for the differing record shapes of both topics."""
+    """One table, with one schema, for the differing record shapes of both topics.
+
+    Old and new key names are both understood. What a sender does not have stays null, and
+    unreadable messages are left out.
+    """
     articles, headlines = (
         messages.unified_records(*topic) for topic in _both_topics(spark, data_dir)
     )
@@ -51,7 +66,11 @@ def unified_article_records(
 def article_json_messages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Replay the archive into a topic, and show what decoding each message gives back."""
+    """Replay the archive into a topic, and show what decoding each message gives back.
+
+    Null fields are written out, and listed in ``null_keys``, so consumers see every key and can
+    tell a missing text from an empty one.
+    """
     topic = FolderTopic(f"{output_folder(spark, output, 'archive')}/articles")
     publishing.replay_archive(article_texts(spark, data_dir), topic, "backfill")
     nulls = F.map_filter("fields", lambda key, text: text.isNull())
@@ -65,23 +84,35 @@ def article_json_messages(
 
 
 def stream_from_latest(
-    spark: SparkSession, data_dir: str, first_start: str = "2025-02-08 00:00:00"
+    spark: SparkSession,
+    data_dir: str,
+    first_start: str = "2025-02-08 00:00:00",
+    output: str | None = None,
 ) -> DataFrame:
-    """What a consumer handles that joins the headline topic, at its end, at the given moment."""
+    """What a consumer handles that joins the headline topic, at its end, at the given moment.
+
+    Earlier messages are its backlog and are skipped. Later ones all count, including those that
+    arrive while it is stopped.
+    """
     log = read_table(spark, data_dir, "headline_messages")
     is_backlog = F.col("sent_at") < F.lit(first_start).cast("timestamp_ntz")
     feed = topic_feed(log, 3, F.when(is_backlog, 0).otherwise(1 + wave_number(log, 2)))
-    output = f"{scratch_folder(spark, 'copy')}/headlines"
+    output = f"{new_output_folder(spark, output, 'copy')}/headlines"
     replay_job(consumers.copy_headlines, feed, source=feed.source, output=output, start="latest")
     schema = "message_id bigint, id string, headline string, url string, content string"
     return spark.read.schema(schema).parquet(output)
 
 
-def consumer_group_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What two consumer groups have read of the article topic, one of them with a pause."""
+def consumer_group_resume(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """What two consumer groups have read of the article topic, one of them with a pause.
+
+    Each group saves its own progress, so both end with the same totals for every partition.
+    """
+    output = new_output_folder(spark, output, "groups")
     feed = topic_feed(read_table(spark, data_dir, "article_messages"), waves=3)
-    output, checkpoint = scratch_folder(spark, "groups"), scratch_folder(spark, "progress")
-    groups = ["sampling", "hashing"]
+    groups, checkpoint = ["sampling", "hashing"], scratch_folder(spark, "progress")
     for wave, running in enumerate([groups, ["sampling"], groups]):
         feed.deliver(wave)
         finish(
@@ -94,17 +125,29 @@ def consumer_group_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.union(hashing)
 
 
-def stream_first_seen_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first message with each headline url."""
-    target = FolderTopic(f"{scratch_folder(spark, 'first-seen')}/topic")
+def stream_first_seen_headlines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The first message with each headline url.
+
+    Polling resends a headline for as long as it stays on top; readers of this topic get it once.
+    Messages without a url are dropped.
+    """
+    target = FolderTopic(f"{new_output_folder(spark, output, 'first-seen')}/topic")
     replay_topic(alerts.pass_first_sightings, spark, data_dir, "headline_messages", target=target)
     origin = [header("message_id", "long"), header("sent_at", "timestamp_ntz")]
     return HEADLINES.decode(target.read(spark)).select("url", *origin, "id", "headline", "content")
 
 
-def stream_phrase_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article messages that contain a saved search's phrases, with their sentiment."""
-    output = scratch_folder(spark, "alerts")
+def stream_phrase_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The article messages that contain a saved search's phrases, with their sentiment.
+
+    One row per message and search, with all of that search's phrases that stand in the title or the
+    content, in any case.
+    """
+    output = new_output_folder(spark, output, "alerts")
     replay_topic(
         alerts.alert_on_phrases,
         spark,
@@ -117,9 +160,15 @@ def stream_phrase_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.phrase_alerts(output).read(spark)
 
 
-def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most frequent terms of all headlines, from streaming state of a fixed size."""
-    output = scratch_folder(spark, "terms")
+def approx_frequent_terms(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The most frequent terms of all headlines, from streaming state of a fixed size.
+
+    Any term that makes up 0.2% of all occurrences is listed. Its count may be too high by less than
+    0.1% of that total.
+    """
+    output = new_output_folder(spark, output, "terms")
     job = consumers.track_frequent_terms
     replay_topic(job, spark, data_dir, "headline_messages", output=output)
     return consumers.frequent_term_reports(output).read_newest(spark)

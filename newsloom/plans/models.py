@@ -14,7 +14,11 @@ from newsloom.storage.scratch import materialize, output_folder, write_table
 def sentiment_class_model(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """A predicted sentiment class for every indexed article, unscored ones too."""
+    """A predicted sentiment class for every indexed article, unscored ones too.
+
+    The model learns from the stored classes, except those of ``held_out`` contents, on which its
+    recall per class is reported.
+    """
     news = news_with_prose(read_texts(spark, data_dir, "news_docs"))
     return training.train_sentiment_classes(news, output_folder(spark, output, "classes"))
 
@@ -22,13 +26,21 @@ def sentiment_class_model(
 def sentiment_score_model(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The polarity that a model of the outside scorer gives every indexed article."""
+    """The polarity that a model of the outside scorer gives every indexed article.
+
+    With the saved model, new articles can be scored without that scorer. Its error is reported on
+    the ``held_out`` contents, which it never saw.
+    """
     news = news_with_prose(read_texts(spark, data_dir, "news_docs"))
     return training.train_sentiment_scores(news, output_folder(spark, output, "scores"))
 
 
 def category_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A predicted category for every record with content, untagged ones too."""
+    """A predicted category for every record with content, untagged ones too.
+
+    This lets category searches reach articles that the provider did not tag. Accuracy is reported
+    on the ``held_out`` contents.
+    """
     output = output_folder(spark, output, "categories")
     return training.train_categories(article_texts(spark, data_dir), output)
 

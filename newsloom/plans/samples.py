@@ -5,26 +5,33 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.ids import DEFAULT_SEED
 from newsloom.operators import sampling, tone
+from newsloom.operators.stages import file_column
 from newsloom.plans.inputs import lexicon, replay_topic, with_report_columns
 from newsloom.sources.tables import read_table
 from newsloom.sources.topics import FolderTopic
-from newsloom.storage.scratch import output_folder, scratch_folder, write_table
+from newsloom.storage.scratch import new_output_folder, output_folder, write_table
 from newsloom.streaming import reservoirs
 
 
 def uniform_article_sample(
     spark: SparkSession, data_dir: str, size: int = 400, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """A repeatable uniform sample of the whole archive."""
-    articles = read_table(spark, data_dir, "articles")
-    records = articles.select("record_id", "article_id", "source_domain", "title", "content")
+    """A repeatable uniform sample of the whole archive.
+
+    The seed alone decides which records are drawn, not the order or layout of the files.
+    """
+    shown = ["record_id", "article_id", "source_domain", "title", "content"]
+    records = read_table(spark, data_dir, "articles").select(*shown, file_column())
     return sampling.uniform_sample(records, size, "record_id", seed)
 
 
 def per_source_sample(
     spark: SparkSession, data_dir: str, size: int = 15, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """A sample of each outlet, each record weighted by how many it stands for."""
+    """A sample of each outlet, each record weighted by how many it stands for.
+
+    Small outlets are seen as well as large ones, and the weights add up to the archive's size.
+    """
     records = _articles(spark, data_dir).select("record_id", "source", "title")
     drawn = sampling.sample_per_group(records, ["source"], size, "record_id", seed)
     population = F.col("population")
@@ -39,7 +46,11 @@ def merged_daily_samples(
     seed: int = DEFAULT_SEED,
     output: str | None = None,
 ) -> DataFrame:
-    """Store a sample of each day, then make one of the whole period from those alone."""
+    """Store a sample of each day, then make one of the whole period from those alone.
+
+    The result is the very sample that the same seed would draw from the whole archive, so busy days
+    get their fair share.
+    """
     records = _articles(spark, data_dir).select("record_id", "ingest_day", "title")
     daily = sampling.sample_per_group(records, ["ingest_day"], size, "record_id", seed).select(
         "record_id", "ingest_day", F.col("population").alias("day_records"), "title"
@@ -51,14 +62,23 @@ def merged_daily_samples(
 def sample_sentiment_estimate(
     spark: SparkSession, data_dir: str, size: int = 400, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Each category's tone, with a standard error, from a sample instead of every record."""
-    records = _articles(spark, data_dir).select("record_id", "category", "content")
+    """Each category's tone, with a standard error, from a sample instead of every record.
+
+    A category no larger than the sample is scored in full, and its error is 0.
+    """
+    records = _articles(spark, data_dir).select("record_id", "category", "content", file_column())
     return tone.estimate_from_sample(records, lexicon(spark, data_dir), "category", size, seed)
 
 
-def sampled_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored records of the 400 article messages drawn from each batch of the stream."""
-    output = scratch_folder(spark, "sampled")
+def sampled_sentiment_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The scored records of the 400 article messages drawn from each batch of the stream.
+
+    Sampling keeps the load on everything downstream constant, however fast articles arrive.
+    ``batch_rows`` is the size of the batch that a record stands for.
+    """
+    output = new_output_folder(spark, output, "sampled")
     replay_topic(
         reservoirs.score_batch_samples,
         spark,
@@ -71,16 +91,27 @@ def sampled_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return reservoirs.batch_samples(output).read(spark).drop("hashes")
 
 
-def article_reservoir_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uniform sample of 15 articles at the end of the article stream."""
-    output = scratch_folder(spark, "reservoir")
+def article_reservoir_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The uniform sample of 15 articles at the end of the article stream.
+
+    Every readable message has the same chance, whichever batch it came in.
+    """
+    output = new_output_folder(spark, output, "reservoir")
     replay_topic(reservoirs.keep_uniform_sample, spark, data_dir, "article_messages", output=output)
     return reservoirs.uniform_reservoirs(output).read_newest(spark)
 
 
-def headline_recent_reservoir_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recency-biased sample of 100 headlines at the end of the headline stream."""
-    output = scratch_folder(spark, "reservoir")
+def headline_recent_reservoir_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The recency-biased sample of 100 headlines at the end of the headline stream.
+
+    Once the slots are full, each arrival replaces a random one, so old messages fade out. ``age``
+    is the number of messages that came after a kept one.
+    """
+    output = new_output_folder(spark, output, "reservoir")
     replay_topic(reservoirs.keep_recent_sample, spark, data_dir, "headline_messages", output=output)
     return reservoirs.recent_reservoirs(output).read_newest(spark)
 

@@ -11,12 +11,16 @@ from newsloom.operators.messages import ARTICLES
 from newsloom.plans.inputs import article_texts, landed, lexicon
 from newsloom.sources.tables import read_table, read_texts
 from newsloom.sources.topics import FolderTopic, header
-from newsloom.storage.scratch import output_folder, scratch_folder
+from newsloom.storage.scratch import new_output_folder, output_folder, scratch_folder
 from newsloom.streaming.chain import Chain, search_to_index
 
 
 def topic_search_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the articles that topic searches found as seven-field records, and list them."""
+    """Publish the articles that topic searches found as seven-field records, and list them.
+
+    Only answers with status 200 count, and an entry must name a title and a url, if only as null.
+    An article that several searches found is published each time. The rest is set aside.
+    """
     output = output_folder(spark, output, "ingest")
     topic = FolderTopic(f"{output}/articles")
     publishing.ingest_topic_searches(
@@ -33,7 +37,11 @@ def topic_search_ingest(spark: SparkSession, data_dir: str, output: str | None =
 def weekly_search_fanout(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Publish the complete records of the weekly searches to two topics, and list both."""
+    """Publish the complete records of the weekly searches to two topics, and list both.
+
+    The sampling and the hashing consumers each get their own copy. A readable body counts whatever
+    its status, but an entry that lacks any of the six keys is set aside.
+    """
     output, rules = output_folder(spark, output, "ingest"), publishing.WEEKLY_SEARCHES
     topics = {name: FolderTopic(f"{output}/{name}") for name in ("sampling", "hashing")}
     publishing.fan_out_weekly_searches(
@@ -51,22 +59,36 @@ def weekly_search_fanout(
     return reduce(DataFrame.union, listings)
 
 
-def search_to_index_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The news index after every search response has gone through the whole chain."""
-    chain = Chain(spark, scratch_folder(spark, "chain"), scratch_folder(spark, "progress"))
+def search_to_index_end_to_end(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The news index after every search response has gone through the whole chain.
+
+    Responses become article messages, scored messages, documents and finally index entries. Each
+    article keeps its last delivery, and ``deliveries`` says how many it had.
+    """
+    output = new_output_folder(spark, output, "chain")
+    chain = Chain(spark, output, scratch_folder(spark, "progress"))
     answers = landed(spark, data_dir, "search_responses").path
     search_to_index(spark, answers, lexicon(spark, data_dir), chain.output, chain.checkpoint)
     return chain.index.read(spark).drop(*publishing.ORIGIN)
 
 
 def request_url_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed conditions of each saved search, and the first request with the same URL."""
+    """The typed conditions of each saved search, and the first request with the same URL.
+
+    A request whose ``first_request_id`` is not its own is sent twice and can be dropped.
+    """
     conditions = requests.request_conditions(read_table(spark, data_dir, "search_requests"))
     return requests.with_first_request(conditions).drop("job_name", "request_url")
 
 
 def request_article_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved search answered from the article archive."""
+    """Every saved search answered from the article archive.
+
+    One row per request and matching record, which shows what a search yields without calling the
+    service. One quoted phrase is enough, while bare words must all occur; case is ignored.
+    """
     return requests.match_articles(
         read_table(spark, data_dir, "search_requests"),
         article_texts(spark, data_dir),
@@ -75,7 +97,10 @@ def request_article_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many articles each saved search brought in, with a running total per job."""
+    """How many articles each saved search brought in, with a running total per job.
+
+    A request without any response stays in the list, with zeros.
+    """
     return requests.running_totals(
         read_table(spark, data_dir, "search_requests"),
         read_texts(spark, data_dir, "search_responses"),
@@ -83,12 +108,19 @@ def request_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of saved searches that bring in the same articles."""
+    """The pairs of saved searches that bring in the same articles.
+
+    ``jaccard`` compares their sets of article ids; near 1, one of the two adds nothing.
+    """
     return requests.overlaps(read_texts(spark, data_dir, "search_responses"))
 
 
 def failed_response_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which searches and country polls brought no articles, why, how often and when."""
+    """Which searches and country polls brought no articles, why, how often and when.
+
+    The reasons are 'no_answer', 'http_<status>', 'bad_body', 'no_array' and 'empty'. ``share``
+    relates each to all responses of the same search or country.
+    """
 
     def feed(name: str, table: str, subject, moment: str) -> DataFrame:
         about = [F.lit(name).alias("feed"), subject.alias("subject"), F.col(moment).alias("at")]

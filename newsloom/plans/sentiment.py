@@ -22,14 +22,18 @@ from newsloom.plans.inputs import (
 from newsloom.sources.collections import FolderCollection
 from newsloom.sources.tables import read_table, read_texts
 from newsloom.sources.topics import FolderTopic, header
-from newsloom.storage.scratch import output_folder, scratch_folder, write_table
+from newsloom.storage.scratch import new_output_folder, output_folder, write_table
 from newsloom.streaming import headline_sentiment as live
 
 
 def article_sentiment_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Score the whole archive into a table, classed by both rules."""
+    """Score the whole archive into a table, classed by both rules.
+
+    ``sign_class`` goes by the sign of the score, and ``strict_class`` calls everything from -0.5 to
+    0.5 neutral. ``matched_words`` shows how much a score rests on.
+    """
     scored = _with_both_classes(_scored_articles(spark, data_dir))
     rows = scored.select("record_id", "matched_words", "sentiment", "sign_class", "strict_class")
     return write_table(rows, f"{output_folder(spark, output, 'backfill')}/scores")
@@ -51,7 +55,10 @@ def external_model_polarity(
 
 
 def sentiment_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each outlet's class counts, mean tone and spread."""
+    """Each outlet's class counts, mean tone and spread.
+
+    Classes follow the strict rule. A source that the list of outlets lacks is kept, without a name.
+    """
     spread = F.stddev_pop("sentiment").alias("sd_sentiment")
     scored = _scored_articles(spark, data_dir)
     sources = scored.groupBy("source").agg(*tone.summary(STRICT, "records"), spread)
@@ -62,17 +69,27 @@ def sentiment_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's daily tone, with a seven-day moving mean."""
+    """Each category's daily tone, with a seven-day moving mean.
+
+    The week is seven calendar days, and every record in it weighs the same, however busy its day.
+    """
     return tone.daily_trend(_scored_articles(spark, data_dir), "category", "ingest_day")
 
 
 def sentiment_daily_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far, in standard errors, each category's daily tone lies from that of the week before."""
+    """How far, in standard errors, each category's daily tone lies from that of the week before.
+
+    This tells a real swing from the noise of a day with few records.
+    """
     return tone.daily_shifts(_scored_articles(spark, data_dir), "category", "ingest_day")
 
 
 def sentiment_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tone of the different articles that each saved search brought in."""
+    """The tone of the different articles that each saved search brought in.
+
+    An article counts once per search, in its last delivered form, and is classed by the strict
+    rule.
+    """
     entries = responses.entries(read_texts(spark, data_dir, "search_responses"))
     scored = _score_last_entries(entries, data_dir, ["request_id"], "articleId", "content")
     totals = scored.groupBy("request_id").agg(*tone.summary(STRICT, "articles"))
@@ -82,7 +99,11 @@ def sentiment_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily tone of the different top headlines in each country."""
+    """The daily tone of the different top headlines in each country.
+
+    A url counts once per country and day, however many polls showed it. Its title is scored, since
+    polls shorten the content, and classed by sign.
+    """
     groups = {"country": F.upper("country"), "poll_day": F.to_date("polled_at")}
     entries = responses.entries(read_texts(spark, data_dir, "headline_polls").withColumns(groups))
     scored = _score_last_entries(entries, data_dir, list(groups), "url", "title")
@@ -90,7 +111,11 @@ def sentiment_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the word-list classes, under both rules, agree with those stored in the news index."""
+    """How the word-list classes, under both rules, agree with those stored in the news index.
+
+    This is a confusion table: ``share`` is the part of a stored class that got each pair of
+    classes.
+    """
     counts = (
         _with_both_classes(_judged_news(spark, data_dir))
         .fillna({"stored_class": UNSCORED})
@@ -102,18 +127,27 @@ def class_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_margin_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which margin makes the word list's classes agree best with those stored in the news index."""
+    """Which margin makes the word list's classes agree best with those stored in the news index.
+
+    Margin 0 is the rule by sign and 0.5 the strict one. Unlabelled documents are left out.
+    """
     return calibration.margin_agreement(_judged_news(spark, data_dir))
 
 
 def lexicon_suggestions(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
-    """The words that the word list should gain to come closer to the scores in the news index."""
+    """The words that the word list should gain to come closer to the scores in the news index.
+
+    'Positive' words go with stored scores above the list's, and 'Negative' ones with scores below.
+    """
     polarity_words = read_table(spark, data_dir, "polarity_words")
     return calibration.missing_words(_judged_news(spark, data_dir), polarity_words, size)
 
 
 def title_content_tone_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records whose title leans one way while their content leans the other."""
+    """The records whose title leans one way while their content leans the other.
+
+    Such titles may mislead. ``gap`` is the title's score less the content's.
+    """
     words, title, content = lexicon(spark, data_dir), F.col("title_score"), F.col("content_score")
     # Titles are short, so they decide which contents are worth scoring.
     leaning = words.score(article_texts(spark, data_dir), "title", "title_score").where(title != 0)
@@ -123,32 +157,53 @@ def title_content_tone_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_weightiest_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten words that push each category's tone up the most, and the ten that push it down."""
+    """The ten words that push each category's tone up the most, and the ten that push it down.
+
+    A word's ``weight`` is its polarity times its occurrences. Use it to explain a category's score,
+    or to find list entries that misfire there.
+    """
     articles = with_report_columns(article_texts(spark, data_dir))
     polarity_words = read_table(spark, data_dir, "polarity_words")
     return tone.weightiest_words(articles, polarity_words, "category")
 
 
 def sentiment_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most positive and five most negative stories of each day."""
+    """The five most positive and five most negative stories of each day.
+
+    Only scores beyond the strict margin qualify, and copies of a content count once per day.
+    """
     return tone.extremes(_scored_articles(spark, data_dir), "ingest_day")
 
 
 def approx_sentiment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of scores in each category, to show where class thresholds should lie."""
+    """The spread of scores in each category, to show where class thresholds should lie.
+
+    One row per category for each of the 5th, 25th, 50th, 75th and 95th percentiles.
+    """
     return tone.quantiles(_scored_articles(spark, data_dir), "category")
 
 
-def headline_sentiment_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the folder of JSON files holds once every headline message has been scored."""
-    output = f"{scratch_folder(spark, 'scored')}/json"
+def headline_sentiment_json_sink(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """What the folder of JSON files holds once every headline message has been scored.
+
+    Score and class, by sign, are written both nested and flat. An unreadable message keeps its row,
+    with null fields and a neutral score.
+    """
+    output = f"{new_output_folder(spark, output, 'scored')}/json"
     _score_headlines(live.write_scored_json, spark, data_dir, output=output)
     return spark.read.schema(live.SCORED_SCHEMA).json(output)
 
 
-def headline_sentiment_keyed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the output topic holds once every headline message has been scored."""
-    target = FolderTopic(f"{scratch_folder(spark, 'scored')}/topic")
+def headline_sentiment_keyed_topic(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """What the output topic holds once every headline message has been scored.
+
+    The key is the outlet's id, and the value is the whole scored row without its null fields.
+    """
+    target = FolderTopic(f"{new_output_folder(spark, output, 'scored')}/topic")
     _score_headlines(live.publish_scored, spark, data_dir, target=target)
     fields = F.col("fields")
     return with_fields(target.read(spark)).select(
@@ -161,17 +216,29 @@ def headline_sentiment_keyed_topic(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-def headline_sentiment_doc_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the document collection holds once every headline message has been scored."""
-    collection = FolderCollection(scratch_folder(spark, "scored"), "news", "headlines")
+def headline_sentiment_doc_store(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """What the document collection holds once every headline message has been scored.
+
+    A message's ``id`` names its outlet, so documents get ids of their own and never replace each
+    other.
+    """
+    collection = FolderCollection(new_output_folder(spark, output, "scored"), "news", "headlines")
     _score_headlines(live.store_scored, spark, data_dir, collection=collection)
     stored = collection.read(spark, f"_id string, {live.SCORED_SCHEMA}").drop("sentiment")
     return stored.select("message_id", F.col("_id").alias("doc_id"), *stored.columns[2:])
 
 
-def headline_sentiment_console(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the polarity view and the class view show for each headline message."""
-    output = scratch_folder(spark, "views")
+def headline_sentiment_console(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """What the polarity view and the class view show for each headline message.
+
+    The two views run side by side on one topic. Here they write to folders; the job prints them
+    unless it is given an output.
+    """
+    output = new_output_folder(spark, output, "views")
     _score_headlines(live.watch_sentiment, spark, data_dir, output=output)
 
     def view(name: str, columns: str) -> DataFrame:
@@ -182,16 +249,27 @@ def headline_sentiment_console(spark: SparkSession, data_dir: str) -> DataFrame:
     return polarities.join(view("class", "sentiment_category string"), "message_id")
 
 
-def stream_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tone of the headline stream hour by hour, late messages included."""
-    output = scratch_folder(spark, "hourly")
+def stream_hourly_sentiment(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The tone of the headline stream hour by hour, late messages included.
+
+    A message belongs to the hour in which it was sent, and is classed by the sign of its score.
+    """
+    output = new_output_folder(spark, output, "hourly")
     _score_headlines(live.count_hourly, spark, data_dir, output=output)
     return live.hourly_table(output).read(spark)
 
 
-def stream_outlet_running_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each outlet's mean tone, flips in tone and latest headline at the end of the stream."""
-    output = scratch_folder(spark, "outlets")
+def stream_outlet_running_sentiment(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each outlet's mean tone, flips in tone and latest headline at the end of the stream.
+
+    A flip is a positive message after a negative one or the reverse, with neutral ones passed over.
+    Messages without an outlet count under 'None'.
+    """
+    output = new_output_folder(spark, output, "outlets")
     _score_headlines(live.track_outlets, spark, data_dir, output=output)
     mean = (F.col("score_sum") / F.col("messages")).alias("mean_sentiment")
     states = live.outlet_table(output).read(spark)

@@ -10,12 +10,16 @@ from newsloom.operators.neighbours import nearest_neighbours
 from newsloom.operators.term_vectors import TermWeights, norm, slot_values, used_slots
 from newsloom.plans.inputs import article_texts, replay_topic
 from newsloom.sources.tables import read_texts
-from newsloom.storage.scratch import materialize, output_folder, scratch_folder, write_table
+from newsloom.storage.scratch import materialize, new_output_folder, output_folder, write_table
 from newsloom.streaming import hashing
 
 
 def content_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lower-case tokens of each record, on which term hashing works."""
+    """The lower-case tokens of each record, on which term hashing works.
+
+    Missing content reads 'No Content'. Punctuation stays attached, and repeated white space leaves
+    empty tokens, as Spark's ``Tokenizer`` has it.
+    """
     return term_vectors.with_tokens(article_texts(spark, data_dir)).select(
         "record_id",
         "tokens",
@@ -25,20 +29,30 @@ def content_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each record's tokens fall in each of the 1,024 slots that it uses."""
+    """How many of each record's tokens fall in each of the 1,024 slots that it uses.
+
+    Hashing needs no vocabulary, so counts from any batch or stream line up. Tokens that share a
+    slot are added together.
+    """
     counts = slot_values("counts").cast("array<int>").alias("term_count")
     cells = F.inline(F.arrays_zip(used_slots("counts").alias("slot"), counts))
     return _term_counts(spark, data_dir).select("record_id", cells)
 
 
 def term_idf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit and save the inverse document frequency of each slot."""
+    """Fit and save the inverse document frequency of each slot.
+
+    Every slot gets a row, used or not, so later jobs can weigh texts that they have never seen.
+    """
     weights = TermWeights.fit(_term_counts(spark, data_dir))
     return write_table(weights.as_table(spark), f"{output_folder(spark, output, 'idf')}/weights")
 
 
 def tfidf_vector_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export each record's TF-IDF vector in full, as a plain list, and show its used slots."""
+    """Export each record's TF-IDF vector in full, as a plain list, and show its used slots.
+
+    Spark's own vector type means nothing to other systems, while a list of numbers does.
+    """
     counted = materialize(_term_counts(spark, data_dir).select("record_id", "counts"), "counts")
     vectors = TermWeights.fit(counted).transformer().transform(counted).select(
         "record_id",
@@ -54,7 +68,11 @@ def tfidf_vector_lists(spark: SparkSession, data_dir: str, output: str | None =
 def hashed_minhash_tables(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Five MinHash values over each record's slots, from hash functions saved for later batches."""
+    """Five MinHash values over each record's slots, from hash functions saved for later batches.
+
+    Two records agree in a value about as often as their slots overlap. A record without tokens has
+    none.
+    """
     path = f"{output_folder(spark, output, 'minhash')}/model"
     term_vectors.minhash_model(spark).save(path)
     hashed = term_vectors.with_minhashes(article_texts(spark, data_dir), MinHashLSHModel.load(path))
@@ -62,19 +80,30 @@ def hashed_minhash_tables(
 
 
 def article_keywords(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
-    """The readable terms that set each record apart, by TF-IDF."""
+    """The readable terms that set each record apart, by TF-IDF.
+
+    There is no stop list: a term that most records have gets a weight near 0 by itself.
+    """
     return keywords.top_terms(article_texts(spark, data_dir), "record_id", "content", size)
 
 
 def tfidf_close_pairs(spark: SparkSession, data_dir: str, distance: float = 0.5) -> DataFrame:
-    """Pairs of different contents whose TF-IDF vectors lie close: rewrites of one story."""
+    """Pairs of different contents whose TF-IDF vectors lie close: rewrites of one story.
+
+    Candidates come from random hyperplanes, so about 2% of the pairs right at the limit are missed,
+    and fewer of the closer ones. Every listed ``distance`` is exact.
+    """
     return rewrites.close_pairs(term_vectors.unit_vectors(article_texts(spark, data_dir)), distance)
 
 
 def article_topic_clusters(
     spark: SparkSession, data_dir: str, clusters: int = 12, output: str | None = None
 ) -> DataFrame:
-    """Topic groups among the different contents; their centres are saved."""
+    """Topic groups among the different contents; their centres are saved.
+
+    The groups come from the wording alone, without the provider's categories. ``distance`` shows
+    how untypical a text is of its group.
+    """
     vectors = term_vectors.unit_vectors(article_texts(spark, data_dir))
     members, centres = rewrites.topic_clusters(vectors, clusters)
     centres.write.parquet(f"{output_folder(spark, output, 'topics')}/centres")
@@ -82,19 +111,29 @@ def article_topic_clusters(
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The approximate nearest neighbours of every dense vector."""
+    """The approximate nearest neighbours of every dense vector.
+
+    About nine in ten true neighbours are found, with exact distances. Vectors that are incomplete
+    or not finite take no part.
+    """
     return nearest_neighbours(read_texts(spark, data_dir, "embeddings"), count)
 
 
-def headline_projection_hash_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three random-projection buckets per headline message, under weights fitted on them all."""
-    folder = scratch_folder(spark, "projection")
-    model, output = f"{folder}/model", f"{folder}/hashes"
+def headline_projection_hash_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Three random-projection buckets per headline message, under weights fitted on them all.
+
+    Messages with similar content get close bucket numbers. The model is saved before the stream
+    starts, so the numbers stay comparable across batches and restarts.
+    """
+    output = new_output_folder(spark, output, "projection")
+    model, hashes = f"{output}/model", f"{output}/hashes"
     training.train_projection(read_texts(spark, data_dir, "headline_messages"), model)
     job = hashing.project_headlines
-    replay_topic(job, spark, data_dir, "headline_messages", model=model, output=output)
+    replay_topic(job, spark, data_dir, "headline_messages", model=model, output=hashes)
     schema = "message_id bigint, vector_norm double, hashes array<bigint>"
-    return spark.read.schema(schema).parquet(output)
+    return spark.read.schema(schema).parquet(hashes)
 
 
 def _term_counts(spark: SparkSession, data_dir: str) -> DataFrame:

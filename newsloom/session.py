@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. The library works with any session."""
+"""A Spark session with the settings that suit these jobs. The library needs none of them."""
 
 from collections.abc import Mapping
 
@@ -6,9 +6,13 @@ from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-# Fixed when the session starts. Without it, PySpark records the call site of every column
-# operation, which doubles the time it takes to build a plan.
-STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+# Fixed when the session starts, unless the caller says otherwise. Debugging records the call site
+# of every column operation, which doubles the time it takes to build a plan. The web page is off so
+# that a job opens no port that nobody asked for.
+STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 
 # Applied only where the key has not been set. RocksDB keeps streaming state, such as every url seen
 # so far, on disk instead of on the executors' heaps.
@@ -34,8 +38,10 @@ def get_session(
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    is_local = spark.sparkContext.master.startswith("local")
-    for key, value in (DEFAULT_SETTINGS | (LOCAL_SETTINGS if is_local else {})).items():
+    defaults, context = dict(DEFAULT_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        defaults |= {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": context.defaultParallelism}
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

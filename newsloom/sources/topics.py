@@ -40,8 +40,9 @@ def to_messages(
 
 
 def header(name: str, data_type: str) -> Column:
-    """A header of a consumed message, as a column of that name."""
-    return F.map_from_entries("headers")[name].cast("string").cast(data_type).alias(name)
+    """A header of a consumed message, as a column of that name. The last of a name counts."""
+    values = F.filter("headers", lambda entry: entry["key"] == name)["value"]
+    return F.try_element_at(values, F.lit(-1)).cast("string").try_cast(data_type).alias(name)
 
 
 @dataclass(frozen=True)

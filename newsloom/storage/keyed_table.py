@@ -3,13 +3,26 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from newsloom.operators.skew import broadcast_if_small
+from newsloom.operators.stages import file_column, skip_other_files
 from newsloom.storage.batch_folder import BatchFolder, label_of, sequence_of
 
 
+@dataclass(frozen=True)
+class _Parts:
+    """The names of stored batches that together hold a range of upserts."""
+
+    snapshots: list[str]
+    changes: list[str]
+
+    @property
+    def is_single(self) -> bool:
+        return len(self.snapshots) + len(self.changes) == 1
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, where an upsert costs as much as its own rows.
@@ -49,45 +62,53 @@ class KeyedTable:
             span *= self.compact_after
         if span > 1:
             parts = self._live_parts(spark, end - span, end)
-            self._snapshots.append(self.merge(self._rows(spark, *parts)), f"{end - span}.{end}")
+            self._snapshots.append(self.merge(self._rows(spark, parts)), f"{end - span}.{end}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
-        return self._current(spark, lambda versions: versions)
+        parts = self._live_parts(spark)
+        return self._merged(self._rows(spark, parts), parts)
 
-    def lookup(self, keys: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
+    def lookup(self, keys: DataFrame, columns: Sequence[Column | str] = ("*",)) -> DataFrame:
         """The current rows of the given keys, optionally with only the columns ``merge`` needs.
 
         While the keys are few, the table is only scanned, not shuffled.
         """
-        wanted = broadcast_if_small(keys)
-        return self._current(
-            keys.sparkSession,
-            lambda versions: versions.select(*columns).join(wanted, keys.columns, "left_semi"),
-        )
+        parts = self._live_parts(keys.sparkSession)
+        versions = self._rows(keys.sparkSession, parts, columns)
+        found = versions.join(broadcast_if_small(keys), keys.columns, "left_semi")
+        return self._merged(skip_other_files(found), parts)
+
+    def fetch(self, keys: DataFrame) -> DataFrame:
+        """As ``lookup``, for whole rows with long texts.
+
+        The key columns are scanned first, so the texts are read only from files that hold a key.
+        """
+        is_single = self._live_parts(keys.sparkSession).is_single
+        return self.lookup(keys, ["*"] if is_single else ["*", file_column()])
 
     def versions(self, spark: SparkSession) -> DataFrame:
         """The stored rows before merging: at most one per key from each part."""
-        return self._rows(spark, *self._live_parts(spark))
+        return self._rows(spark, self._live_parts(spark))
 
     @property
     def _snapshots(self) -> BatchFolder:
         """Each is labelled ``<start>.<end>``, the range of upserts that it stands for."""
         return BatchFolder(f"{self.path}/snapshots", self.schema, folder_per=self.folder_per)
 
-    def _current(self, spark: SparkSession, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        snapshots, changes = self._live_parts(spark)
-        versions = narrow(self._rows(spark, snapshots, changes))
-        # A single part was merged when it was written.
-        return versions if len(snapshots) + len(changes) == 1 else self.merge(versions)
+    def _merged(self, versions: DataFrame, parts: _Parts) -> DataFrame:
+        """A single part was merged when it was written, and needs no second shuffle."""
+        return versions if parts.is_single else self.merge(versions)
 
-    def _rows(self, spark: SparkSession, snapshots: list[str], changes: list[str]) -> DataFrame:
-        rows = self.changes.read(spark, changes)
-        return rows.unionByName(self._snapshots.read(spark, snapshots)) if snapshots else rows
+    def _rows(
+        self, spark: SparkSession, parts: _Parts, columns: Sequence[Column | str] = ("*",)
+    ) -> DataFrame:
+        rows = self.changes.read(spark, parts.changes).select(*columns)
+        if not parts.snapshots:
+            return rows
+        return rows.unionByName(self._snapshots.read(spark, parts.snapshots).select(*columns))
 
-    def _live_parts(
-        self, spark: SparkSession, start: int = 0, end: int | None = None
-    ) -> tuple[list[str], list[str]]:
+    def _live_parts(self, spark: SparkSession, start: int = 0, end: int | None = None) -> _Parts:
         """The fewest snapshots and changes that hold a range of upserts, by default all."""
         changes = self.changes.batches(spark)[:end]
         longest = {}
@@ -99,4 +120,4 @@ class KeyedTable:
         while start in longest:
             start, name = longest[start]
             snapshots.append(name)
-        return snapshots, changes[start:]
+        return _Parts(snapshots, changes[start:])

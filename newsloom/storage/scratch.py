@@ -32,6 +32,13 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     return chosen.rstrip("/") if chosen else scratch_folder(spark, purpose)
 
 
+def new_output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """As ``output_folder``, for a run that starts afresh and would add every row a second time."""
+    if chosen and files.list_names(spark, chosen):
+        raise FileExistsError(f"{chosen} is not empty")
+    return output_folder(spark, chosen, purpose)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table at a path that does not exist yet, and read it back."""
     rows.write.parquet(path)

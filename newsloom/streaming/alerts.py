@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from newsloom.operators.phrases import PhraseFinder
 from newsloom.operators.requests import request_phrases
 from newsloom.operators.sentiment import Lexicon
 from newsloom.operators.skew import broadcast_if_small, lookup_join
-from newsloom.operators.stages import cached
+from newsloom.operators.stages import cached, with_computed
 from newsloom.sources.topics import Topic, to_messages
 from newsloom.storage.batch_folder import BatchFolder
 from newsloom.streaming.runner import CONTINUOUSLY, Batch, for_each_batch
@@ -23,7 +23,8 @@ from newsloom.streaming.runner import CONTINUOUSLY, Batch, for_each_batch
 def repeat_alerts(output: str) -> BatchFolder:
     return BatchFolder(
         f"{output}/alerts",
-        "message_id bigint, first_message_id bigint, title string, same_content boolean",
+        "message_id bigint, first_message_id bigint, title string, same_content boolean, "
+        "same_title boolean",
     )
 
 
@@ -66,26 +67,35 @@ def flag_repeated_stories(
     checkpoint: str,
     poll_seconds: int | None = CONTINUOUSLY,
 ) -> StreamingQuery:
-    """Flag each article whose MinHash signature came before, pointing to the first that had it."""
+    """Flag each article whose MinHash signature came before, pointing to the first that had it.
+
+    The store of signatures is the query's state, which grows inside its checkpoint.
+    """
     articles = ARTICLES.decode(source.subscribe(spark, checkpoint), "title", "content")
-    keyed = copies.with_signature(articles).select(
-        minhash.signature_key(F.col("signature")).alias("key"),
-        "message_id",
-        "title",
-        digest("content").alias("text"),
-    )
+    columns = {
+        "key": minhash.signature_key(F.col("signature")),
+        "message_id": F.col("message_id"),
+        "title": F.col("title"),
+        "text": digest("content"),
+    }
+    # The state and the alerts need the very same computed columns, so Spark lets them share this
+    # shuffle, and each article is read and hashed only once.
+    signed = with_computed(copies.with_signature(articles), **columns).select(*columns)
+    keyed, heading = signed.repartition("message_id"), digest("title")
 
     def handle(messages: DataFrame, firsts: DataFrame, label: str) -> None:
         compared = lookup_join(messages, firsts, ["key"], "message_id").withColumns(
             {
                 "first_message_id": F.col("first.message_id"),
                 "same_content": F.col("text") == F.col("first.text"),
+                "same_title": heading.eqNullSafe(F.col("first.heading")),
             }
         )
         repeats = compared.where(F.col("message_id") != F.col("first_message_id"))
         repeat_alerts(output).append(repeats, label)
 
-    return _remember_firsts(keyed, ["text"], handle, checkpoint, poll_seconds)
+    remembered = [F.col("text"), heading.alias("heading")]
+    return _remember_firsts(keyed, remembered, handle, checkpoint, poll_seconds)
 
 
 def match_archive(
@@ -101,14 +111,13 @@ def match_archive(
     ``buckets`` is the stored table of ``copies.first_in_each_bucket``. While a batch is small, that
     table is only scanned, not shuffled.
     """
-    bucket = ["band", "bucket"]
 
     def handle(batch: Batch) -> None:
         with cached(batch.rows) as members:
-            wanted = broadcast_if_small(members.select(*bucket).distinct())
-            with cached(buckets.join(wanted, bucket, "left_semi")) as known:
+            wanted = broadcast_if_small(members.select("bucket").distinct())
+            with cached(buckets.join(wanted, "bucket", "left_semi")) as known:
                 matches = (
-                    lookup_join(members, known, bucket, "text_id")
+                    lookup_join(members, known, ["bucket"], "text_id")
                     .groupBy(F.col("text_id").alias("message_id"))
                     .agg(
                         F.min("record_id").alias("record_id"),
@@ -158,7 +167,7 @@ def alert_on_phrases(
 
 def _remember_firsts(
     keyed: DataFrame,
-    remembered: list[str],
+    remembered: list[Column],
     handle: Callable[[DataFrame, DataFrame, str], None],
     checkpoint: str,
     poll_seconds: int | None,

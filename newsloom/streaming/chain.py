@@ -8,6 +8,7 @@ be run again to the same result.
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,12 @@ from newsloom.jobs.publishing import IDENTIFIED_SEARCHES, ORIGIN, publish_search
 from newsloom.operators.ranking import last_per_key
 from newsloom.operators.scored_articles import SCORED, scored_articles
 from newsloom.operators.sentiment import Lexicon
-from newsloom.sources.collections import FolderCollection
+from newsloom.sources.collections import Collection, FolderCollection
 from newsloom.sources.landed import LandingFolder
-from newsloom.sources.topics import FolderTopic, header, to_messages
+from newsloom.sources.topics import FolderTopic, Topic, header
 from newsloom.storage.keyed_table import KeyedTable
 from newsloom.storage.set_aside import set_aside_folder
-from newsloom.streaming.runner import DRAIN, Batch, for_each_batch
+from newsloom.streaming.runner import CONTINUOUSLY, DRAIN, Batch, finish, for_each_batch
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,51 @@ _SCORED_FIELDS = (
 _DOCUMENT_SCHEMA = f"_id string, articleID string, {_SCORED_FIELDS}"
 
 
+def score_articles(
+    spark: SparkSession,
+    source: Topic,
+    lexicon: Lexicon,
+    target: Topic,
+    checkpoint: str,
+    poll_seconds: int | None = CONTINUOUSLY,
+) -> StreamingQuery:
+    """Publish the scored form of every article message, under the same key and headers."""
+
+    def handle(batch: Batch) -> None:
+        value = SCORED.encode().cast("binary").alias("msg_value")
+        scored = scored_articles(batch.rows, lexicon)
+        target.publish(scored.select("msg_key", value, "headers"), batch.label)
+
+    return for_each_batch(source.subscribe(spark, checkpoint), handle, checkpoint, poll_seconds)
+
+
+def store_articles(
+    spark: SparkSession,
+    source: Topic,
+    collection: Collection,
+    checkpoint: str,
+    poll_seconds: int | None = CONTINUOUSLY,
+) -> StreamingQuery:
+    """Store every scored article message as a document.
+
+    Its id is made from the headers, which say where it came from, so a message that a broker
+    delivers twice gets the same id both times. Without headers, the message's own id serves.
+    """
+    scored = SCORED.decode(source.subscribe(spark, checkpoint))
+    origin = F.when(F.size("headers") > 0, F.to_json("headers"))
+    documents = scored.withColumn("sentiment", F.col("sentiment").try_cast("double")).select(
+        hex_id(24, "news", F.coalesce(origin, F.col("message_id").cast("string"))).alias("_id"),
+        *[F.col(column).alias(key) for column, key in SCORED.keys.items()],
+        header("response_id", "long"),
+        header("entry_no", "int"),
+    )
+
+    def handle(batch: Batch) -> None:
+        collection.insert(batch.rows, batch.label)
+
+    return for_each_batch(documents, handle, checkpoint, poll_seconds)
+
+
 @dataclass(frozen=True)
 class Chain:
     """The stages, with their topics, collection and index below ``output``."""
@@ -60,6 +106,22 @@ class Chain:
         schema = f"doc_id string, {_SCORED_FIELDS}, deliveries bigint"
         return KeyedTable(f"{self.output}/indexes/news", schema, _last_delivered)
 
+    def start(self, responses: str, lexicon: Lexicon) -> list[StreamingQuery]:
+        """Start all stages. Live ones run side by side; a draining one waits for the one before."""
+        articles, scored = self.article_topic, self.scored_topic
+        stages = [
+            partial(self.publish_articles, responses),
+            partial(score_articles, self.spark, articles, lexicon, scored, **self._pace("score")),
+            partial(store_articles, self.spark, scored, self.collection, **self._pace("store")),
+            self.index_documents,
+        ]
+        started = []
+        for stage in stages:
+            if self.poll_seconds is DRAIN:
+                finish(started)
+            started.append(stage())
+        return started
+
     def publish_articles(self, responses: str) -> StreamingQuery:
         def handle(batch: Batch) -> None:
             publish_search_results(
@@ -67,34 +129,15 @@ class Chain:
             )
 
         landed = LandingFolder(responses, "search_responses").stream(self.spark)
-        return self._start("publish", landed, handle)
-
-    def score_articles(self, lexicon: Lexicon) -> StreamingQuery:
-        def handle(batch: Batch) -> None:
-            scored = scored_articles(batch.rows, lexicon)
-            messages = to_messages(scored, SCORED.encode(), headers=ORIGIN)
-            self.scored_topic.publish(messages, batch.label)
-
-        return self._start("score", self._consume(self.article_topic, "score"), handle)
-
-    def store_documents(self) -> StreamingQuery:
-        scored = SCORED.decode(self._consume(self.scored_topic, "store"))
-        documents = scored.withColumn("sentiment", F.col("sentiment").cast("double")).select(
-            hex_id(24, "news", *ORIGIN).alias("_id"),
-            *[F.col(column).alias(key) for column, key in SCORED.keys.items()],
-            *ORIGIN,
-        )
-        return self._start(
-            "store", documents, lambda batch: self.collection.insert(batch.rows, batch.label)
-        )
+        return for_each_batch(landed, handle, **self._pace("publish"))
 
     def index_documents(self) -> StreamingQuery:
         documents = self.collection.folder(_DOCUMENT_SCHEMA).stream(self.spark)
         writes = documents.drop("_id").withColumnRenamed("articleID", "doc_id")
-        return self._start(
-            "index",
+        return for_each_batch(
             writes.withColumn("deliveries", F.lit(1)),
             lambda batch: self.index.upsert(batch.rows, batch.label),
+            **self._pace("index"),
         )
 
     def row_counts(self) -> dict[str, int]:
@@ -112,24 +155,21 @@ class Chain:
     def _set_aside(self) -> str:
         return f"{self.output}/set_aside"
 
-    def _consume(self, topic: FolderTopic, stage: str) -> DataFrame:
-        messages = topic.subscribe(self.spark, f"{self.checkpoint}/{stage}")
-        origin = [header("response_id", "long"), header("entry_no", "int")]
-        return messages.select("msg_value", *origin)
-
-    def _start(self, stage: str, stream: DataFrame, handle) -> StreamingQuery:
-        return for_each_batch(stream, handle, f"{self.checkpoint}/{stage}", self.poll_seconds)
+    def _pace(self, stage: str) -> dict:
+        return {"checkpoint": f"{self.checkpoint}/{stage}", "poll_seconds": self.poll_seconds}
 
 
 def search_to_index(
-    spark: SparkSession, responses: str, lexicon: Lexicon, output: str, checkpoint: str
+    spark: SparkSession,
+    responses: str,
+    lexicon: Lexicon,
+    output: str,
+    checkpoint: str,
+    poll_seconds: int | None = DRAIN,
 ) -> dict[str, int]:
-    """Carry all landed search responses through to the news index; return the rows per stage."""
-    chain = Chain(spark, output, checkpoint)
-    chain.publish_articles(responses).awaitTermination()
-    chain.score_articles(lexicon).awaitTermination()
-    chain.store_documents().awaitTermination()
-    chain.index_documents().awaitTermination()
+    """Carry landed search responses through to the news index; return the rows per stage."""
+    chain = Chain(spark, output, checkpoint, poll_seconds)
+    finish(chain.start(responses, lexicon))
     counts = chain.row_counts()
     log.info("rows per stage: %s", counts)
     return counts

@@ -57,7 +57,7 @@ def forward_index(
     index = document_index(indexes, kind)
 
     def handle(batch: Batch) -> None:
-        current = index.lookup(batch.rows.distinct()).drop("export_id", "writes")
+        current = index.fetch(batch.rows.distinct()).drop("export_id", "writes")
         target.insert(current.withColumnsRenamed({"doc_id": "_id", **PAYLOAD_KEYS}), batch.label)
 
     changed = index.changes.stream(spark).select("doc_id")

@@ -15,6 +15,7 @@ from newsloom.operators import responses
 from newsloom.operators.messages import ARTICLES, HEADLINES
 from newsloom.operators.polls import FETCH_DEADLINE_SECONDS, deadline_period, timely_fetches
 from newsloom.operators.ranking import last_per_key
+from newsloom.operators.skew import broadcast_if_small
 from newsloom.operators.stages import cached
 from newsloom.sources.landed import LandingFolder
 from newsloom.sources.topics import Topic, to_messages
@@ -251,7 +252,7 @@ def _scraping_publisher(
             unusable = rejected(checked, "poll_id", F.col("raw"), "entry_no")
             set_aside_folder(f"{output}/set_aside").append(unusable, batch.label)
             entries = accepted(checked)
-            with cached(page_table(pages).lookup(entries.select("url").distinct())) as texts:
+            with cached(page_table(pages).fetch(entries.select("url").distinct())) as texts:
                 scraped = page_text.with_page_text(entries, texts, F.struct(*ORIGIN))
                 target.publish(messages(scraped), batch.label)
             _report_delivery(checked, batch, delivery_reports(output))
@@ -277,7 +278,7 @@ def _events_near(arrived: DataFrame, logged: DataFrame) -> DataFrame:
         F.struct(F.lit(is_fetch).alias("is_fetch"), (F.col("period") + step).alias("period"))
         for is_fetch, step in reach
     ]
-    wanted = arrived.select("url", F.inline(F.array(*cells)))
+    wanted = arrived.select("url", F.inline(F.array(*cells))).distinct()
     # The range lets the scan skip the files of earlier batches by their statistics.
     recent = logged.where(F.col("period").between(F.lit(first) - 1, F.lit(last) + 1))
-    return recent.join(wanted.distinct().hint("shuffle_hash"), wanted.columns, "left_semi")
+    return recent.join(broadcast_if_small(wanted), wanted.columns, "left_semi")

@@ -45,6 +45,14 @@ def test_a_query_takes_its_parameters_as_options(folders, tmp_path):
     assert pq.read_table(tmp_path / "s").num_rows == 7
 
 
+def test_a_backfill_keeps_its_output_and_refuses_to_double_it(folders, tmp_path):
+    command = f"query article_reservoir_stream --data-dir {folders['odd']} --output {tmp_path}"
+    run(command)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["reservoir", "set_aside"]
+    with pytest.raises(FileExistsError, match="not empty"):
+        run(command)
+
+
 def test_a_phrase_is_found_in_the_postings_of_a_loaded_index(spark, tmp_path):
     (tmp_path / "dumps").mkdir()
     documents = [{"articleID": "1", "title": "No snow, snow: SNOW!"}, {"articleID": "2"}]

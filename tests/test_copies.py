@@ -75,8 +75,8 @@ def test_boilerplate_comes_apart_while_real_copies_stay_together(spark, no_broad
     notices = _notices(200)
     family = [" ".join(f"story{i}" for i in range(60) if i != left_out) for left_out in range(30)]
     texts = materialize(copies.distinct_texts(_articles(spark, notices + family)), "texts")
-    members = texts.selectExpr("text_id", "0 AS band", f"text_id >= {len(notices)} AS bucket")
-    budgets = members.groupBy("band", "bucket").agg((F.count("*") ** 2 / 2).alias("budget"))
+    members = texts.selectExpr("text_id", f"text_id >= {len(notices)} AS bucket")
+    budgets = members.groupBy("bucket").agg((F.count("*") ** 2 / 2).alias("budget"))
 
     candidates, others = boilerplate.take_apart(members, budgets, texts, 0.8)
     true, found = {pair[:2] for pair in _near_copies(notices)}, set(tuples(candidates))

@@ -2,19 +2,22 @@
 
 import json
 from collections import Counter
+from contextlib import ExitStack
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from newsloom.jobs import archive, indexing, publishing
 from newsloom.operators.documents import FILMS
 from newsloom.operators.messages import ARTICLES, HEADLINES, with_fields_or_fail
+from newsloom.sources.collections import FolderCollection
 from newsloom.sources.landed import LandingFolder
-from newsloom.sources.topics import FolderTopic
+from newsloom.sources.topics import FolderTopic, to_messages
 from newsloom.storage.set_aside import set_aside_folder
 from newsloom.streaming import chain, headline_sentiment, index_sync, polls, replay, reservoirs
-from newsloom.streaming.runner import DRAIN, finish
+from newsloom.streaming.runner import CONTINUOUSLY, DRAIN, finish
 from tests import brute_force, odd_rows
 from tests.comparing import assert_same_rows, records, tuples
 from tests.running import checks
@@ -213,6 +216,29 @@ def test_the_chain_reports_its_stages_and_can_run_again(spark, lexicon, tmp_path
     assert first == second == {"set_aside": 84, **carried, "index": 10}
 
 
+def test_the_live_chain_indexes_responses_as_they_land(spark, answer, lexicon, tmp_path):
+    feed = replay.file_feed(odd_rows.frame(spark, "search_responses"), "search_responses", waves=2)
+    live = chain.Chain(spark, f"{tmp_path}/out", f"{tmp_path}/c", CONTINUOUSLY)
+    with ExitStack() as running:
+        stages = live.start(feed.source.path, lexicon)
+        for stage in stages:
+            running.callback(stage.stop)
+        for wave in range(feed.waves):
+            feed.deliver(wave)
+            for stage in stages:
+                stage.processAllAvailable()
+    drained = tuples(answer("search_to_index_end_to_end", "odd"))
+    assert_same_rows(live.index.read(spark).drop(*publishing.ORIGIN), drained)
+
+
+def test_a_message_delivered_twice_gets_one_document_id(spark, tmp_path):
+    topic, collection = FolderTopic(f"{tmp_path}/topic"), FolderCollection(str(tmp_path), "a", "b")
+    for label, headers in [("first", ["id"]), ("again", ["id"]), ("bare", [])]:
+        topic.publish(to_messages(spark.range(2), F.lit("{}"), headers=headers), label)
+    finish(chain.store_articles(spark, topic, collection, f"{tmp_path}/c", DRAIN))
+    assert sorted(Counter(tuples(collection.read(spark, "_id string"))).values()) == [1, 1, 2, 2]
+
+
 def test_both_console_views_print_values_in_full(spark, lexicon, tmp_path, capsys):
     content = "great " * 100
     message = {"message_id": 1, "msg_value": json.dumps({"content": content}).encode()}

@@ -1,5 +1,6 @@
 """The shape of plans, and results under the plans that large inputs get."""
 
+import json
 import re
 from collections.abc import Iterator
 
@@ -9,6 +10,9 @@ from newsloom.operators import copies, pages, responses, sampling
 from newsloom.operators.messages import HEADLINES, with_verdict
 from newsloom.plans import archive, catalog
 from newsloom.sources.tables import read_table
+from newsloom.streaming import alerts, replay
+from newsloom.streaming.runner import DRAIN, finish
+from tests import odd_rows
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.running import QueryRuns, checks, physical_plan, setting
 
@@ -53,6 +57,20 @@ def test_python_runs_once_per_row_and_on_arrow_batches(table):
         assert not re.search("Exchange|BatchEvalPython", plan)
 
 
+def test_a_streamed_article_is_hashed_once_for_state_and_alerts(spark, tmp_path):
+    rows = [
+        {"message_id": i, "msg_value": json.dumps({"title": title, "content": "a b"}).encode()}
+        for i, title in enumerate(["Snow", "Snow", None])
+    ]
+    feed = replay.topic_feed(odd_rows.frame(spark, "article_messages", rows), waves=1)
+    feed.deliver(0)
+    query = alerts.flag_repeated_stories(spark, feed.source, str(tmp_path), f"{tmp_path}/c", DRAIN)
+    finish(query)
+    assert query.lastProgress.numInputRows == len(rows)
+    flagged = alerts.repeat_alerts(str(tmp_path)).read(spark).select("message_id", "same_title")
+    assert_same_rows(flagged, [(1, True), (2, False)])
+
+
 def test_a_sample_is_drawn_without_sorting_the_table(table):
     plan = physical_plan(sampling.uniform_sample(table("articles"), 10, "record_id"))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.ids import DEFAULT_SEED, random_below
 from newsloom.operators import sampling
+from newsloom.operators.stages import file_column
+from newsloom.storage.scratch import write_table
 from tests import brute_force
 from tests.comparing import assert_same_rows, tuples
 from tests.running import checks
@@ -37,6 +39,16 @@ def test_a_sample_depends_on_the_seed_alone(spark):
     assert ids(sampling.merge_samples(small.union(large), 50, "id")) == whole
 
 
+def test_skipping_files_leaves_the_sample_unchanged(spark, tmp_path):
+    rows = spark.range(100_000, numPartitions=150).withColumn("group", F.col("id") % 2)
+    stored = write_table(rows, f"{tmp_path}/rows").select("*", file_column())
+    for draw in (
+        lambda table: sampling.uniform_sample(table, 3, "id"),
+        lambda table: sampling.sample_per_group(table, ["group"], 3, "id"),
+    ):
+        assert_same_rows(draw(stored), tuples(draw(rows)))
+
+
 def test_every_set_of_rows_is_equally_likely(spark):
     rows = spark.range(25_000).withColumn("group", F.expr("id div 5"))
     drawn = sorted(ids(sampling.sample_per_group(rows, ["group"], 2, "id")))

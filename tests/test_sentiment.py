@@ -2,13 +2,15 @@
 
 import json
 import re
+import sys
 from bisect import bisect_left, bisect_right
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from newsloom.operators.scorers import rule_based_model
+from newsloom.operators.scorers import rule_based_model, textblob_model
 from newsloom.operators.sentiment import BY_SIGN, STRICT, Lexicon, score_with_model, sentiment_class
 from tests import brute_force, odd_rows
 from tests.comparing import assert_same_rows, column_of, records, tuples
@@ -41,6 +43,15 @@ def test_the_rule_based_model_heeds_negations_and_intensifiers(spark):
     assert model(texts) == pytest.approx([0.5, -0.25, -0.325, 0.5, 1.0, 0.0])
 
 
+def test_the_textblob_model_needs_its_optional_package(monkeypatch):
+    monkeypatch.setitem(sys.modules, "textblob", None)
+    with pytest.raises(ImportError, match="install textblob"):
+        textblob_model()
+    stand_in = SimpleNamespace(TextBlob=lambda text: SimpleNamespace(polarity=len(text) / 10))
+    monkeypatch.setitem(sys.modules, "textblob", stand_in)
+    assert textblob_model()(["a", "abc"]) == [0.1, 0.3]
+
+
 def test_a_callers_model_sees_whole_texts_and_must_stay_in_range(spark):
     rows = spark.createDataFrame([("x" * 50_000,), (None,), (" ",)], "text string")
     scored = score_with_model(rows, "text", lambda: lambda texts: [len(t) / 1e5 for t in texts])

@@ -78,6 +78,19 @@ def test_compaction_rewrites_recent_rows_not_the_whole_table(spark, tmp_path):
     assert len({Path(file).parent for file in table.versions(spark).inputFiles()}) == 3
 
 
+def test_texts_are_fetched_only_from_files_that_hold_a_key(spark, tmp_path):
+    table = KeyedTable(f"{tmp_path}/a b", "id bigint, text string", lambda rows: rows.distinct(), 2)
+    for load in range(3):
+        table.upsert(spark.range(load, load + 1).withColumn("text", F.lit("x")), f"load{load}")
+    assert tuples(table.fetch(spark.range(9, 10))) == []
+    fetched = table.fetch(spark.range(1, 2))
+    # The files of the last load are spoiled on purpose: opening one would now fail the query.
+    spoiled = list(tmp_path.glob("*/changes/*load2/*.parquet"))
+    for file in spoiled:
+        file.write_bytes(b"made up for this test")
+    assert spoiled and tuples(fetched) == [(1, "x")]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3), "test")
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
