@@ -1,4 +1,4 @@
-"""Tuning the word list and the class rule against documents that an outside scorer has judged.
+"""Tuning the word list and the class rule against documents that an outside scorer has labelled.
 
 Input has the word list's ``sentiment`` beside the scorer's ``stored_class`` or ``stored_score``.
 """
@@ -13,7 +13,7 @@ from newsloom.operators.sentiment import BY_SIGN, CLASSES, NEUTRAL, sentiment_cl
 from newsloom.storage.scratch import materialize
 
 
-def margin_agreement(judged: DataFrame, steps: int = 20) -> DataFrame:
+def margin_agreement(labelled: DataFrame, steps: int = 20) -> DataFrame:
     """For margins from 0 up to 1, how well the class rule reproduces the stored classes.
 
     ``accuracy`` weighs every document the same and ``mean_recall`` every class. All margins are
@@ -24,7 +24,7 @@ def margin_agreement(judged: DataFrame, steps: int = 20) -> DataFrame:
         F.count_if(sentiment_class("sentiment", margin) == F.col("stored_class"))
         for margin in margins
     ]
-    classes = judged.where(F.col("stored_class").isin(*CLASSES)).groupBy("stored_class")
+    classes = labelled.where(F.col("stored_class").isin(*CLASSES)).groupBy("stored_class")
     counts = classes.agg(
         F.count("*").alias("docs"),
         F.map_from_arrays(F.lit(margins), F.array(*agreeing)).alias("by_margin"),
@@ -40,14 +40,14 @@ def margin_agreement(judged: DataFrame, steps: int = 20) -> DataFrame:
     )
 
 
-def missing_words(judged: DataFrame, polarity_words: DataFrame, size: int = 50) -> DataFrame:
+def missing_words(labelled: DataFrame, polarity_words: DataFrame, size: int = 50) -> DataFrame:
     """The unlisted words that best explain where the stored scores lie above or below the list's.
 
     ``mean_gap`` is that difference in the documents with the word, less its mean in all documents.
     Words are ranked by the gap times the root of their ``docs``, so a few flukes do not win.
     """
     gap = (F.col("stored_score") - F.col("sentiment")).alias("gap")
-    gaps = materialize(judged.where(F.abs("stored_score") <= 1).select("content", gap), "gaps")
+    gaps = materialize(labelled.where(F.abs("stored_score") <= 1).select("content", gap), "gaps")
     usual = gaps.agg(F.avg("gap")).first()[0] or 0.0
     evidence = nine_decimals(F.col("mean_gap") * F.sqrt("docs"))
     words = (

@@ -68,13 +68,14 @@ def outages(polls: DataFrame) -> DataFrame:
     ``recovered_at`` is null while the run lasts.
     """
     turn, is_good = F.struct("polled_at", "poll_id"), F.col("is_good")
-    judged = with_entry_list(polls).select(
+    checked = with_entry_list(polls).select(
         F.upper("country").alias("country"),
         "polled_at",
         "poll_id",
         F.col("entries").isNotNull().alias("is_good"),
     )
-    placed = _with_earlier_polls(materialize(judged, "polls"), since=(F.max, F.when(is_good, turn)))
+    last_good = (F.max, F.when(is_good, turn))
+    placed = _with_earlier_polls(materialize(checked, "polls"), since=last_good)
     runs = placed.groupBy("country", "since").agg(
         F.min(turn)["poll_id"].alias("first_poll_id"),
         F.min("polled_at").alias("started_at"),

@@ -46,12 +46,12 @@ HEADLINE_LIFETIMES = f"""
 """
 
 POLL_OUTAGES = f"""
-    WITH judged AS (
+    WITH checked AS (
         SELECT upper(country) AS country, polled_at, poll_id, ({_IS_GOOD}) IS TRUE AS good
         FROM headline_polls),
     placed AS (
         SELECT *, count(*) FILTER (good) OVER turns AS run, lead(polled_at) OVER turns AS next_at
-        FROM judged WINDOW turns AS (PARTITION BY country ORDER BY polled_at, poll_id))
+        FROM checked WINDOW turns AS (PARTITION BY country ORDER BY polled_at, poll_id))
     SELECT country, first(poll_id ORDER BY polled_at, poll_id) AS first_poll_id,
            min(polled_at) AS started_at, count(*) AS failed_polls,
            last(next_at ORDER BY polled_at, poll_id) AS recovered_at

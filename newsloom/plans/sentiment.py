@@ -117,7 +117,7 @@ def class_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     classes.
     """
     counts = (
-        _with_both_classes(_judged_news(spark, data_dir))
+        _with_both_classes(_labelled_news(spark, data_dir))
         .fillna({"stored_class": UNSCORED})
         .groupBy("stored_class", "sign_class", "strict_class")
         .agg(F.count("*").alias("docs"))
@@ -131,7 +131,7 @@ def class_margin_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Margin 0 is the rule by sign and 0.5 the strict one. Unlabelled documents are left out.
     """
-    return calibration.margin_agreement(_judged_news(spark, data_dir))
+    return calibration.margin_agreement(_labelled_news(spark, data_dir))
 
 
 def lexicon_suggestions(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
@@ -140,7 +140,7 @@ def lexicon_suggestions(spark: SparkSession, data_dir: str, size: int = 50) -> D
     'Positive' words go with stored scores above the list's, and 'Negative' ones with scores below.
     """
     polarity_words = read_table(spark, data_dir, "polarity_words")
-    return calibration.missing_words(_judged_news(spark, data_dir), polarity_words, size)
+    return calibration.missing_words(_labelled_news(spark, data_dir), polarity_words, size)
 
 
 def title_content_tone_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,8 +281,8 @@ def _scored_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexicon(spark, data_dir).score(articles, "content", matched="matched_words")
 
 
-def _judged_news(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indexed news, with the word list's score beside the outside scorer's judgement."""
+def _labelled_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indexed news, with the word list's score beside the outside scorer's labels."""
     stored = {"sentiment": "stored_score", "sentiment_feedback": "stored_class"}
     news = indexed_news(spark, data_dir, "content", *stored).withColumnsRenamed(stored)
     return lexicon(spark, data_dir).score(news, "content")

@@ -90,7 +90,7 @@ SENTIMENT_BY_COUNTRY = f"""
     FROM {scored(_DAILY_HEADLINES, "title")} GROUP BY ALL
 """
 
-_JUDGED_NEWS = scored(
+_LABELLED_NEWS = scored(
     f"(SELECT content, sentiment_feedback, sentiment AS stored_score FROM {INDEXED_NEWS})",
     "content",
 )
@@ -99,7 +99,7 @@ CLASS_RULE_AGREEMENT = f"""
     SELECT *, docs / sum(docs) OVER (PARTITION BY stored_class) AS share
     FROM (SELECT coalesce(sentiment_feedback, 'Unscored') AS stored_class, {_BOTH_CLASSES},
                  count(*) AS docs
-          FROM {_JUDGED_NEWS} GROUP BY ALL)
+          FROM {_LABELLED_NEWS} GROUP BY ALL)
 """
 
 CLASS_MARGIN_CALIBRATION = f"""
@@ -107,7 +107,7 @@ CLASS_MARGIN_CALIBRATION = f"""
            avg(agreeing / size) AS mean_recall
     FROM (SELECT margin, sentiment_feedback, count(*) AS size,
                  count(*) FILTER (sentiment_feedback = {sentiment_class("margin")}) AS agreeing
-          FROM (SELECT *, unnest(range(20)) / 20 AS margin FROM {_JUDGED_NEWS})
+          FROM (SELECT *, unnest(range(20)) / 20 AS margin FROM {_LABELLED_NEWS})
           WHERE sentiment_feedback IN ('Positive', 'Negative', 'Neutral') GROUP BY ALL)
     GROUP BY ALL
 """
@@ -115,7 +115,7 @@ CLASS_MARGIN_CALIBRATION = f"""
 LEXICON_SUGGESTIONS = f"""
     WITH gaps AS (
         SELECT content, stored_score - sentiment - avg(stored_score - sentiment) OVER () AS gap
-        FROM {_JUDGED_NEWS} WHERE abs(stored_score) <= 1),
+        FROM {_LABELLED_NEWS} WHERE abs(stored_score) <= 1),
     words AS (
         SELECT word, count(*) AS docs, avg(gap) AS mean_gap,
                round(avg(gap) * sqrt(count(*)), 9) AS evidence

@@ -1,5 +1,6 @@
 """Upserts on plain Parquet."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -108,16 +109,16 @@ class KeyedTable:
             return rows
         return rows.unionByName(self._snapshots.read(spark, parts.snapshots).select(*columns))
 
-    def _live_parts(self, spark: SparkSession, start: int = 0, end: int | None = None) -> _Parts:
+    def _live_parts(self, spark: SparkSession, start: int = 0, end: float = math.inf) -> _Parts:
         """The fewest snapshots and changes that hold a range of upserts, by default all."""
-        changes = self.changes.batches(spark)[:end]
         longest = {}
         for name in self._snapshots.batches(spark):
             first, after = map(int, label_of(name).split("."))
-            if after <= len(changes):
+            if after <= end:
                 longest[first] = max(longest.get(first, ()), (after, name))
         snapshots = []
         while start in longest:
             start, name = longest[start]
             snapshots.append(name)
-        return _Parts(snapshots, changes[start:])
+        changes = [name for name in self.changes.batches(spark) if start <= sequence_of(name) < end]
+        return _Parts(snapshots, changes)

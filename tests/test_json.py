@@ -74,6 +74,32 @@ def test_types_of_random_documents_match_the_standard_parser(spark):
             assert value["text"] == brute_force.as_text(document[key])
 
 
+def test_damaged_documents_are_read_as_the_standard_parser_reads_them(spark):
+    draw = random.Random(7)
+    whole = json.dumps({"n": None, "articles": [{"a": 'x"y', "b": [True]}, {}, {"a": 12}], "z": ""})
+    texts = []
+    for _ in range(5_000):
+        text = whole
+        for _ in range(draw.randint(1, 2)):
+            at, added = draw.randint(0, len(text)), draw.choice(["", "{}", *'{}[]",:\\ 1\n\0'])
+            text = text[:at] + added + text[at + draw.choice([0, 1, 2, 9]) :]
+        texts.append(text)
+
+    def as_fields(value) -> list | None:
+        is_object = isinstance(value, dict)
+        return sorted((k, brute_force.as_text(v)) for k, v in value.items()) if is_object else None
+
+    found_fields = column_of(spark, texts, json_text.fields)
+    found_lists = column_of(spark, texts, lambda text: json_text.object_list(text, "articles"))
+    for text, fields, entries in zip(texts, found_fields, found_lists):
+        document = brute_force.json_object(text.encode())
+        assert (fields and sorted(fields)) == as_fields(document), text
+        articles = (document or {}).get("articles")
+        expected = list(map(as_fields, articles)) if isinstance(articles, list) else None
+        assert (entries and [entry and sorted(entry) for entry in entries]) == expected, text
+    assert 300 < sum(fields is not None for fields in found_fields) < 4_000
+
+
 def test_objects_keep_their_places_among_other_elements(spark):
     texts = [
         '{"articles": [{"a": 1}, {}]}',

@@ -1,5 +1,7 @@
 """Output folders, upserts and scratch tables."""
 
+import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -78,6 +80,17 @@ def test_compaction_rewrites_recent_rows_not_the_whole_table(spark, tmp_path):
     assert len({Path(file).parent for file in table.versions(spark).inputFiles()}) == 3
 
 
+def test_batches_that_a_snapshot_covers_can_be_expired(spark, tmp_path):
+    table = KeyedTable(f"{tmp_path}/all", "id bigint", lambda rows: rows.distinct(), 2)
+    for load in range(3):
+        table.upsert(spark.range(load, load + 1), f"load{load}")
+    shutil.copytree(table.path, tmp_path / "kept", ignore=shutil.ignore_patterns("*-load[01]"))
+    kept = replace(table, path=f"{tmp_path}/kept")
+    for load in (3, 4):
+        assert sorted(tuples(kept.read(spark))) == [(i,) for i in range(load)]
+        kept.upsert(spark.range(load, load + 1), f"load{load}")
+
+
 def test_texts_are_fetched_only_from_files_that_hold_a_key(spark, tmp_path):
     table = KeyedTable(f"{tmp_path}/a b", "id bigint, text string", lambda rows: rows.distinct(), 2)
     for load in range(3):
