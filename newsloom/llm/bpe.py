@@ -153,13 +153,13 @@ class BytePairCodec:
 def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``ids``, the token ids of ``text``."""
     shared = docs.sparkSession.sparkContext.broadcast(codec)
-    return with_derived(docs, "text", lambda texts: [shared.value.encode(texts)], "ids array<int>")
+    return with_derived(docs, ["text"], lambda text: [shared.value.encode(text)], "ids array<int>")
 
 
 def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``decoded``, the text of ``ids``; empty for null."""
     shared = rows.sparkSession.sparkContext.broadcast(codec)
-    return with_derived(rows, "ids", lambda ids: [shared.value.decode(ids)], "decoded string")
+    return with_derived(rows, ["ids"], lambda ids: [shared.value.decode(ids)], "decoded string")
 
 
 def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -170,7 +170,7 @@ def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
         ids = shared.value.encode(texts)
         return [ids, shared.value.decode(ids)]
 
-    return with_derived(docs, "text", there_and_back, "ids array<int>, decoded string")
+    return with_derived(docs, ["text"], there_and_back, "ids array<int>, decoded string")
 
 
 def _without_overlaps(pairs: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,19 @@ def estimated_words(docs: DataFrame) -> int:
     return (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
 
 
+def wide_hash(*values: Column | str) -> Column:
+    """A 128-bit stand-in for large values, wherever only their equality matters."""
+    return F.array(*[F.xxhash64(F.lit(seed), *values) for seed in (1, 2)])
+
+
+def in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Sort each partition, so that a task which is run again cuts the very same portions.
+
+    That is needed wherever a record's route depends on what else its portion holds.
+    """
+    return texts.sortWithinPartitions("doc_id")
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
@@ -87,21 +100,29 @@ def portions(
 
 
 def with_derived(
-    rows: DataFrame, source: str, derive: Callable[[pa.Array], Sequence[pa.Array]], schema: str
+    rows: DataFrame,
+    sources: Sequence[Column | str],
+    derive: Callable[..., Sequence[pa.Array]],
+    schema: str,
 ) -> DataFrame:
-    """Add the columns of ``schema``, which ``derive`` computes from portions of ``source``.
+    """Add the columns of ``schema``, which ``derive`` computes from the ``sources``.
 
-    They replace input columns of the same names. No row is shuffled.
+    It is called on portions of the first source. Its columns replace input columns of the same
+    names. No row is shuffled.
     """
     added = T.StructType.fromDDL(schema)
-    carried = rows.withColumn(unused_name(rows, "_source"), F.col(source)).drop(*added.names)
+    given = {
+        unused_name(rows, f"_source{number}"): F.col(source) if isinstance(source, str) else source
+        for number, source in enumerate(sources)
+    }
+    carried, count = rows.withColumns(given).drop(*added.names), len(sources)
     # Columns go by number, because mapInArrow cannot take a name with a dot in it.
     numbered = carried.toDF(*[f"_{number}" for number in range(len(carried.columns))])
-    result = T.StructType(numbered.schema.fields[:-1] + added.fields)
+    result = T.StructType(numbered.schema.fields[:-count] + added.fields)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, -1):
-            *kept, values = batch.columns
-            yield pa.record_batch([*kept, *derive(values)], result.names)
+        for batch in portions(batches, -count):
+            kept, values = batch.columns[:-count], batch.columns[-count:]
+            yield pa.record_batch([*kept, *derive(*values)], result.names)
 
-    return numbered.mapInArrow(extend, result).toDF(*carried.columns[:-1], *added.names)
+    return numbered.mapInArrow(extend, result).toDF(*carried.columns[:-count], *added.names)

@@ -6,8 +6,18 @@ at each end of a shuffle. A packet is one row with all that a portion of input s
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from newsloom.llm.ragged import bytes_of, runs, stable_order, to_binaries
+from newsloom.operators.stages import task_count
+
+# A task holds one whole block at a time, at about a hundred bytes per record.
+_RECORDS_PER_BLOCK = 1_000_000
+
+
+def block_count(spark: SparkSession, records: int) -> int:
+    """Enough blocks to keep every core busy and each block small, however many records there are."""
+    return max(task_count(spark), records // _RECORDS_PER_BLOCK)
 
 
 class Packets:

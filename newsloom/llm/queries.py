@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm import bpe, decontamination, lines, token_store
+from newsloom.llm import (
+    bpe,
+    decontamination,
+    embeddings,
+    jaccard,
+    lines,
+    substrings,
+    token_store,
+    toxicity,
+)
 from newsloom.llm.tables import read_table
 from newsloom.llm.tokenizing import TextEncoder, tokenizer_file
 from newsloom.operators.stages import spread
@@ -14,6 +23,21 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
 
+def train_toxicity_chain(docs: DataFrame, data_dir: str) -> toxicity.ClassifierChain:
+    """A chain over the two stored labels: ``spam``, for low quality, and then ``toxic``."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    marked = labels.withColumn("spam", 1 - F.col("quality"))
+    return toxicity.train_chain(docs, marked, ["spam", "toxic"])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it is toxic, and the probability of each category."""
+    docs = _texts(spark, data_dir)
+    scored = train_toxicity_chain(docs, data_dir).score(spread(docs))
+    toxic = (F.col("toxic_probability") > toxicity.THRESHOLD).alias("toxic")
+    return scored.select("doc_id", toxic, "toxic_probability", "spam_probability")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it contains benchmark items, and which."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -32,12 +56,25 @@ def token_store_digests(
     return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how many words repeat an earlier passage, and a digest of the others."""
+    cleaned = substrings.remove_repeated_passages(_texts(spark, data_dir))
+    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    digest = F.sha2(F.coalesce(kept_words, F.lit("")), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links at a Jaccard similarity of 0.75 between five-word shingles."""
+    return jaccard.jaccard_classes(_texts(spark, data_dir))
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode each document: its token count and the digests of both results."""
     codec = bpe.BytePairCodec(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
-    texts = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    texts = spread(_texts(spark, data_dir))
     return bpe.round_trip(texts, codec).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -49,3 +86,12 @@ def bpe_round_trip(
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three or more lines that came before."""
     return lines.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's class and links at a cosine of 0.93 within its label."""
+    return embeddings.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -11,11 +11,14 @@ from newsloom.llm.ragged import bytes_of, offsets_of, ranges
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, _FIRST, _SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
+# So many spaces follow each text. They let eight bytes be read from anywhere in a word.
+PADDING = 8
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """Where the words of all texts lie in ``data``, and how many each text has."""
+    """Where the words lie in ``data``, the padded texts end to end, and how many each text has."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -39,8 +42,7 @@ def plain_words(texts: pa.Array) -> pa.Array:
 
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space. A null text has no words."""
-    # The spaces keep texts apart, and let eight bytes be read from anywhere in a word.
-    padded = pc.binary_join_element_wise(texts.cast(pa.string()), " " * 8, "")
+    padded = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), " " * PADDING, "")
     data, offsets = bytes_of(padded)
     blank = (data == 32) | ((data >= 9) & (data <= 13))
     starts, ends = np.flatnonzero(np.diff(blank, prepend=True)).reshape(-1, 2).T.copy()

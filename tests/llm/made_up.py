@@ -49,3 +49,18 @@ def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
 
 def given(size: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
+def classes_of(nodes, links) -> dict:
+    """The smallest node that each node reaches."""
+    parent = {node: node for node in nodes}
+
+    def root(node):
+        while parent[node] != node:
+            node = parent[node]
+        return node
+
+    for link in links:
+        low, high = sorted(map(root, link))
+        parent[high] = low
+    return {node: root(node) for node in parent}
