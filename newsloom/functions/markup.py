@@ -5,6 +5,7 @@ the standard library's HTML tokenizer on Arrow batches.
 """
 
 from collections import Counter
+from contextlib import suppress
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CODE = frozenset(["script", "style"])
 
+# Holds the place of a paragraph that the next one ended. No tag has this name.
+_ENDED = ""
+
 
 class _ArticleEnded(Exception):
     """Stops the tokenizer: the rest of the page does not matter."""
@@ -36,7 +40,9 @@ class _FirstArticle(HTMLParser):
         if tag in _VOID:
             return
         if tag == "p" and self._paragraph_depth:
-            self.handle_endtag("p")
+            # Only the paragraph ends. What was opened inside it still waits for its end tag.
+            self._open[self._paragraph_depth - 1] = _ENDED
+            self._open_counts.update({"p": -1, _ENDED: 1})
         self._open.append(tag)
         self._open_counts[tag] += 1
         if tag == "article" and self.paragraphs is None:
@@ -62,6 +68,13 @@ class _FirstArticle(HTMLParser):
         if self._paragraph_depth and self._open[-1] not in _CODE:
             self.paragraphs[-1][-1] += data
 
+    def parse_html_declaration(self, start: int) -> int:
+        """A malformed ``<![`` section is a comment, as in a browser. The base class gives up."""
+        try:
+            return super().parse_html_declaration(start)
+        except AssertionError:
+            return self.parse_bogus_comment(start)
+
     def _end_text_node(self, markup: str = "") -> None:
         if self._paragraph_depth:
             self.paragraphs[-1].append("")
@@ -73,12 +86,9 @@ def _paragraphs_of(html: str | None) -> list[str] | None:
     if html is None:
         return None
     page = _FirstArticle()
-    try:
+    with suppress(_ArticleEnded):
         page.feed(html)
         page.close()
-    except (_ArticleEnded, AssertionError):
-        # Some Python versions assert on a malformed '<![' section; what was read so far stands.
-        pass
     if page.paragraphs is None:
         return None
     return ["".join(node.strip() for node in nodes) for nodes in page.paragraphs]

@@ -22,6 +22,9 @@ PAGES = {
     "<article><p>1 < 2 & 3</article>": ["1 < 2 & 3"],
     "<article><article><p>inner</p></article><p>outer</p></article>": ["inner", "outer"],
     "<p>open<article></p></span><p>a<b>b<p>c": ["ab", "c"],
+    "<div><article><p>a<div><p>b</p></div><p>c</p></article></div>": ["a", "b", "c"],
+    "<article><p>a<article><p>b</p></article><p>c</p></article><p>d": ["a", "b", "c"],
+    "<article><p>a</p><![ endif]><p>b</p><![x y]><p>c<![endif]></p></article>": ["a", "b", "c"],
 }
 
 
