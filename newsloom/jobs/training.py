@@ -45,11 +45,13 @@ def train_sentiment_scores(news: DataFrame, output: str) -> DataFrame:
     return _store(predictions, lambda rows: text_models.held_out_error(rows, "sentiment"), output)
 
 
-def train_categories(articles: DataFrame, output: str) -> DataFrame:
-    """Learn the provider's category of records from their title and content."""
+def train_categories(
+    articles: DataFrame, output: str, width: int = text_models.FEATURES
+) -> DataFrame:
+    """Learn the provider's category of records from ``width`` hashed terms of title and content."""
     examples = _with_held_out(articles)
     text = F.concat_ws(" ", "title", "content")
-    model = text_models.fit_classifier(_training(examples), text, "category")
+    model = text_models.fit_classifier(_training(examples), text, "category", width=width)
     predictions = text_models.predict(_saved_copy(model, output), examples, text)
     predictions = predictions.select("record_id", "held_out", "category", "predicted")
     return _store(predictions, lambda rows: text_models.recall_per_class(rows, "category"), output)

@@ -1,5 +1,9 @@
 """The processing that a document's flags ask for before it is indexed."""
 
+import gzip
+import zlib
+
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,20 +19,24 @@ from newsloom.operators.text_models import predict
 ATTACHMENT = "_attachment"
 PROSE_KEYS = ("name", "title", "plot", "fullplot", "content")
 
+_GZIP_MAGIC = b"\x1f\x8b"
+
 
 def enrich(documents: DataFrame, model: PipelineModel) -> DataFrame:
     """Add to each JSON ``payload`` the fields that its flags call for.
 
     ``body`` is the document's prose, followed by the text of its attachment if extraction is asked
     for, with white space reduced if that is asked for. ``attachment`` says what became of the
-    binary content: 'none', 'not_requested', 'extracted', or 'unreadable' unless it is UTF-8 text.
-    ``inferred_class`` is the model's verdict on the body, null unless inference is asked for.
+    binary content: 'none', 'not_requested', 'extracted', or 'unreadable' unless it is UTF-8 text,
+    plain or gzipped. ``inferred_class`` is the model's verdict on the body, null unless inference
+    is asked for.
     """
     parsed = with_computed(documents, fields=json_text.typed_fields_of("payload"))
     fields = F.col("fields")
     encoded = json_text.text_if(fields[ATTACHMENT], "string")
-    decoded = json_text.utf8_text(F.try_to_binary(encoded, F.lit("base64")))
-    parsed = parsed.withColumn("extracted", F.when(asks_for(EXTRACT_BINARY), decoded))
+    attached = F.when(asks_for(EXTRACT_BINARY), F.try_to_binary(encoded, F.lit("base64")))
+    unpacked = F.arrow_udf(_unpack_all, "binary")(attached)
+    parsed = with_computed(parsed, extracted=json_text.utf8_text(unpacked))
 
     status = (
         F.when(encoded.isNull(), "none")
@@ -42,3 +50,17 @@ def enrich(documents: DataFrame, model: PipelineModel) -> DataFrame:
     predicted = predict(model, parsed.withColumns({"attachment": status, "body": body}), "body")
     inferred = F.when(asks_for(RUN_INFERENCE), F.col("predicted")).alias("inferred_class")
     return predicted.select(*documents.columns, "attachment", "body", inferred)
+
+
+def _unpack_all(files: pa.Array) -> pa.Array:
+    return pa.array(map(_unpack, files.to_pylist()), pa.binary())
+
+
+def _unpack(file: bytes | None) -> bytes | None:
+    """The content of a gzip file, null if it is broken, and any other file as it is."""
+    if not file or not file.startswith(_GZIP_MAGIC):
+        return file
+    try:
+        return gzip.decompress(file)
+    except (OSError, EOFError, zlib.error):
+        return None

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.operators.skew import Aggregate
+from newsloom.storage.scratch import materialize
 
 _ID_BLOCK_BITS = 18
 
@@ -15,6 +16,31 @@ def id_block(row_id: Column | str) -> Column:
     return F.shiftright(row_id, _ID_BLOCK_BITS)
 
 
+def in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut rows into consecutive blocks of about equal length, whatever the gaps in ``order``.
+
+    ``block`` rises with the order. The rows are read twice, and each query cuts them anew.
+    """
+    return rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id())
+
+
+def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``turn``, from 0 in the given order, and its ``age``: the rows after it."""
+    placed = in_blocks(rows, order).sortWithinPartitions(*order)
+    placed = materialize(placed.withColumn("turn", F.monotonically_increasing_id()), "numbered")
+    blocks = placed.groupBy("block").agg(F.count("*").alias("rows"), F.max("turn").alias("last"))
+    # One row per task.
+    shifts = blocks.select(
+        "block",
+        (F.sum("rows").over(Window.orderBy("block")) - 1 - F.col("last")).alias("shift"),
+        F.sum("rows").over(Window.partitionBy()).alias("total"),
+    )
+    turn = F.col("turn") + F.col("shift")
+    return placed.join(F.broadcast(shifts), "block").select(
+        *rows.columns, turn.alias("turn"), (F.col("total") - 1 - turn).alias("age")
+    )
+
+
 def with_earlier(
     rows: DataFrame,
     keys: Sequence[str],
@@ -22,10 +48,10 @@ def with_earlier(
     block: Column,
     **summaries: tuple[Aggregate, Column],
 ) -> DataFrame:
-    """Add to each row a sum or maximum over all earlier rows of its key; null if there is none.
+    """Add to each row summaries of all earlier rows of its key; null if there is none.
 
-    Each summary is ``(F.sum, value)`` or ``(F.max, value)``. The maximum of a struct that starts
-    with the order columns is the previous row, so this also serves as ``lag``.
+    Each summary is ``F.sum``, ``F.min`` or ``F.max`` with a value. The maximum of a struct that
+    starts with the order columns is the previous row, so this also serves as ``lag``.
 
     ``block`` cuts every history into consecutive pieces and must never fall as ``order`` rises.
     Rows are sorted only within their block; the window across a key sees one row per block. Keys
@@ -57,6 +83,8 @@ def _earlier(keys: Sequence[str], order: Sequence[str]):
 def _combine(aggregate: Aggregate, before_block: Column, in_block: Column) -> Column:
     if aggregate is F.max:
         return F.greatest(before_block, in_block)
+    if aggregate is F.min:
+        return F.least(before_block, in_block)
     if aggregate is F.sum:
         return F.coalesce(before_block + in_block, before_block, in_block)
-    raise ValueError("a summary of earlier rows is F.sum or F.max")
+    raise ValueError("a summary of earlier rows is F.sum, F.min or F.max")

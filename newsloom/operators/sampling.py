@@ -9,18 +9,16 @@ union. Where the rows come with a ``file_column``, only the files with a contend
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.columns import constant
 from newsloom.functions.ids import DEFAULT_SEED, random_below, random_fraction
 from newsloom.operators.ranking import first_per_key, top_per_small_group
-from newsloom.operators.skew import lookup_join
+from newsloom.operators.skew import broadcast_limit, lookup_join
 from newsloom.operators.stages import skip_other_files
 from newsloom.storage.scratch import materialize
 
-# The ids of a recency-biased sample are written into the plan, which bounds its size.
-MOST_RECENT_SLOTS = 10_000
+_BYTES_PER_SLOT = 48
 
 
 def uniform_sample(
@@ -59,26 +57,24 @@ def sample_per_group(
 
 
 def last_in_each_slot(
-    arrivals: DataFrame, size: int, filled: int, row_id: str, seed: int = DEFAULT_SEED
+    arrivals: DataFrame, size: int, filled: int, order: Sequence[str], seed: int = DEFAULT_SEED
 ) -> tuple[DataFrame, int]:
     """The arrivals that stay in a recency-biased sample, and the number of all arrivals.
 
-    Taken in the order of their ids, arrivals fill the slots after the ``filled`` ones; each further
-    one replaces a random slot, so it survives n later arrivals with probability (1 - 1/size)^n.
-    Only the last arrival in a slot matters, which turns that sequential rule into an aggregation.
-    Survivors come with their ``slot`` and their ``age``, the number of later arrivals.
+    Taken in ``order``, whose last column is their id, arrivals fill the slots after the ``filled``
+    ones; each further one replaces a random slot, so it survives n later arrivals with probability
+    (1 - 1/size)^n. Only the last arrival in a slot matters, which turns that sequential rule into
+    an aggregation. Survivors come with their ``slot`` and ``age``, the number of later arrivals.
     """
-    if not 1 <= size <= MOST_RECENT_SLOTS:
-        raise ValueError(f"a recency-biased sample has 1 to {MOST_RECENT_SLOTS} slots")
-    first_ids = arrivals.select(row_id).orderBy(row_id).take(size - filled) if filled < size else []
-    turn = F.array_position(_id_list([row[0] for row in first_ids]), F.col(row_id))
-    slot = F.when(turn > 0, filled + turn - 1).otherwise(random_below(size, row_id, seed))
-    placed = arrivals.withColumn("slot", slot.cast("int"))
-
-    last_ids = sorted(row[1] for row in placed.groupBy("slot").agg(F.max(row_id)).collect())
-    ages = _later_arrivals(arrivals, row_id, last_ids)
-    place = F.array_position(_id_list(last_ids), F.col(row_id)).cast("int")
-    return placed.where(place > 0).withColumn("age", _id_list(ages)[place]), ages[0]
+    if size < 1:
+        raise ValueError("a recency-biased sample needs at least one slot")
+    row_id, free_slot = order[-1], F.col("turn") + filled
+    slot = F.when(free_slot < size, free_slot).otherwise(random_below(size, row_id, seed))
+    turns = numbered(arrivals.select(*order), order).withColumn("slot", slot.cast("int"))
+    last = turns.groupBy("slot").agg(F.min_by(row_id, "age").alias(row_id), F.min("age").alias("age"))
+    if size * _BYTES_PER_SLOT <= broadcast_limit(arrivals.sparkSession):
+        last = F.broadcast(last)
+    return arrivals.join(last, row_id), arrivals.count()
 
 
 def replace_slots(sample: DataFrame, newcomers: DataFrame, arrived: int) -> DataFrame:
@@ -95,18 +91,3 @@ def _contenders(size: int) -> float:
     if size < 0:
         raise ValueError("a sample size cannot be negative")
     return size + 12 * math.sqrt(size) + 144
-
-
-def _later_arrivals(arrivals: DataFrame, row_id: str, ascending_ids: list[int]) -> list[int]:
-    """The number of all arrivals, followed by the number after each of the given ids."""
-    passed = F.size(F.filter(_id_list(ascending_ids), lambda mark: mark < F.col(row_id)))
-    gap = F.when(F.col(row_id) > min(ascending_ids, default=0), passed).otherwise(0)
-    between = dict(arrivals.groupBy(gap.alias("gap")).count().collect())
-    later = [0] * (len(ascending_ids) + 2)
-    for gap_no in reversed(range(len(ascending_ids) + 1)):
-        later[gap_no] = later[gap_no + 1] + between.get(gap_no, 0)
-    return later[:-1]
-
-
-def _id_list(values: list[int]) -> Column:
-    return constant(values, "array<bigint>")

@@ -1,55 +1,38 @@
-"""Ready-made sentiment models for ``sentiment.score_with_model``."""
-
-import re
-from collections.abc import Callable, Sequence
-from statistics import fmean
-
-from pyspark.sql import DataFrame
-
-from newsloom.operators.sentiment import Scorer
-
-# Words that scale the polarity of the next word: negations, then intensifiers.
-MODIFIERS = {
-    "not": -0.5,
-    "no": -0.5,
-    "never": -0.5,
-    "very": 1.3,
-    "really": 1.3,
-    "extremely": 1.5,
-    "slightly": 0.5,
-}
-
-_MOST_WORDS = 1_000_000
-
-
-def rule_based_model(polarity_words: DataFrame) -> Callable[[], Scorer]:
-    """A word-list model that, unlike ``Lexicon``, heeds negations and intensifiers."""
-    listed = polarity_words.select("word", "polarity").take(_MOST_WORDS + 1)
-    if len(listed) > _MOST_WORDS:
-        raise ValueError(f"a model holds at most {_MOST_WORDS} words; use Lexicon for more")
-    polarities = {word: float(polarity) for word, polarity in listed}
-
-    def polarity_of(text: str) -> float:
-        found, factor = [], 1.0
-        for word in re.findall(r"[a-z]+|[.,;:!?]", text.lower().replace("n't", " not")):
-            if word in MODIFIERS:
-                factor = min(max(factor * MODIFIERS[word], -100.0), 100.0)
-                continue
-            if word in polarities:
-                found.append(min(max(polarities[word] * factor, -1.0), 1.0))
-            factor = 1.0
-        return fmean(found) if found else 0.0
-
-    def score(texts: Sequence[str]) -> list[float]:
-        return [polarity_of(text) for text in texts]
-
-    return lambda: score
-
-
-def textblob_model() -> Scorer:
-    """Loads the scorer of the optional ``textblob`` package, which every executor then needs."""
-    try:
-        from textblob import TextBlob
-    except ImportError as error:
-        raise ImportError("install textblob on every executor to use this model") from error
-    return lambda texts: [TextBlob(text).polarity for text in texts]
+"""Sentiment by rules: a word list in which some words negate, soften or strengthen the next."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from newsloom.functions.columns import let
+from newsloom.operators.skew import lookup_join
+
+# Words, with any inner apostrophes, and the punctuation that ends a modifier's reach.
+_TERM = r"[\p{L}\p{M}]++(?:'[\p{L}\p{M}]++)*+|[.,;:!?]"
+
+
+def rule_based_scores(rows: DataFrame, row_id: str, text: str, model: DataFrame) -> DataFrame:
+    """Each unique ``row_id`` with the ``sentiment`` of its text; 0 without any rated term.
+
+    ``model`` gives a lower-case ``term`` a ``polarity``, a ``factor`` or both. A polarity is scaled
+    by the factors of the one or two terms right before it, as in 'not very good', and kept within
+    -1 and 1. The score is the mean. The model is joined, so it can have any size, and only one sum
+    per text is shuffled.
+    """
+
+    def with_context(terms: Column) -> Column:
+        return F.transform(terms, lambda term, i: F.array(term, *[F.get(terms, i - n) for n in (1, 2)]))
+
+    def listed(value: str, name: str) -> DataFrame:
+        return model.where(F.col(value).isNotNull()).select("term", F.col(value).alias(name))
+
+    terms = F.regexp_extract_all(F.replace(F.lower(text), F.lit("’"), F.lit("'")), F.lit(_TERM), 0)
+    uses = rows.select(row_id, F.explode(let(terms, with_context)).alias("context"))
+    lookups = [listed("polarity", "polarity"), listed("factor", "near"), listed("factor", "far")]
+    for back, lookup in enumerate(lookups):
+        uses = uses.withColumn("term", F.col("context")[back])
+        uses = lookup_join(uses, lookup, ["term"], row_id, "left" if back else "inner")
+
+    scaled = F.col("polarity") * F.coalesce(F.col("near") * F.col("far"), "near", F.lit(1))
+    total = F.sum(F.greatest(F.lit(-1), F.least(F.lit(1), scaled))).cast("double")
+    means = uses.groupBy(row_id).agg((total / F.count("*")).alias("sentiment"))
+    return rows.select(row_id).join(means, row_id, "left").fillna(0.0, "sentiment")

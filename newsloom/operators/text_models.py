@@ -13,9 +13,6 @@ from newsloom.operators.stages import cached
 
 FEATURES = 2**15
 
-# A classifier holds one weight per class and feature, so the classes are bounded.
-MOST_CLASSES = 500
-
 
 def is_held_out(content: Column | str) -> Column:
     """True for three sixteenths of all contents. Equal contents fall on the same side."""
@@ -23,16 +20,19 @@ def is_held_out(content: Column | str) -> Column:
 
 
 def fit_classifier(
-    training: DataFrame, text: Column | str, label: str, fallback: str | None = None
+    training: DataFrame,
+    text: Column | str,
+    label: str,
+    fallback: str | None = None,
+    width: int = FEATURES,
 ) -> PipelineModel:
     """Naive Bayes in which all classes weigh the same, so that rare ones are recalled too.
 
-    Without any labelled row, the model predicts ``fallback``.
+    The model holds ``width`` weights per class, so give it fewer where classes run into thousands.
+    Without any labelled row, it predicts ``fallback``.
     """
     labelled = training.where(F.col(label).isNotNull())
-    sizes = dict(labelled.groupBy(label).count().take(MOST_CLASSES + 1))
-    if len(sizes) > MOST_CLASSES:
-        raise ValueError(f"{label} has more than {MOST_CLASSES} classes")
+    sizes = dict(labelled.groupBy(label).count().collect())
     if not sizes:
         return _always("NULL" if fallback is None else f"'{fallback}'", "string")
     classes = sorted(sizes)
@@ -43,7 +43,7 @@ def fit_classifier(
         number.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(classes)}}),
         constant(weights, "array<double>")[number].alias("weight"),
     )
-    features = _feature_stages()
+    features = _feature_stages(width)
     bayes = NaiveBayes(
         featuresCol="_features",
         weightCol="weight",
@@ -65,7 +65,7 @@ def fit_scorer(
     count = scored.count()
     if not count:
         return _always("0", "double")
-    features = _feature_stages()
+    features = _feature_stages(FEATURES)
     ridge = LinearRegression(
         featuresCol="_features",
         labelCol=score,
@@ -103,9 +103,9 @@ def held_out_error(predictions: DataFrame, score: str) -> DataFrame:
     )
 
 
-def _feature_stages() -> list:
+def _feature_stages(width: int) -> list:
     return [
-        HashingTF(inputCol="_terms", outputCol="_present", numFeatures=FEATURES, binary=True),
+        HashingTF(inputCol="_terms", outputCol="_present", numFeatures=width, binary=True),
         Normalizer(inputCol="_present", outputCol="_features"),
     ]
 

@@ -9,7 +9,7 @@ from newsloom.functions.arrays import value_counts
 from newsloom.functions.columns import nine_decimals
 from newsloom.functions.ids import DEFAULT_SEED, digest
 from newsloom.functions.text import NO_OUTLET
-from newsloom.operators.history import id_block, with_earlier
+from newsloom.operators.history import id_block, in_blocks, with_earlier
 from newsloom.operators.ranking import first_per_key, top_per_group
 from newsloom.operators.sampling import sample_per_group
 from newsloom.operators.sentiment import (
@@ -162,7 +162,7 @@ def estimate_from_sample(
     )
 
 
-def outlet_states(scored: DataFrame) -> DataFrame:
+def outlet_states(scored: DataFrame, order: Sequence[str]) -> DataFrame:
     """Summarise each outlet's headline messages, in order, as a row of ``OUTLET_STATE_SCHEMA``.
 
     Blocks of messages are summarised side by side and then joined up, so an outlet that sends a
@@ -171,7 +171,7 @@ def outlet_states(scored: DataFrame) -> DataFrame:
     sign = F.when(F.col("sentiment") != 0, F.signum("sentiment").cast("int"))
     singles = scored.select(
         F.coalesce("id", F.lit(NO_OUTLET)).alias("outlet"),
-        id_block("message_id").alias("block"),
+        F.struct(*order).alias("turn"),
         F.lit(1).alias("messages"),
         F.col("sentiment").alias("score_sum"),
         F.lit(0).alias("flips"),
@@ -180,8 +180,8 @@ def outlet_states(scored: DataFrame) -> DataFrame:
         F.col("message_id").alias("last_message_id"),
         F.col("headline").alias("last_headline"),
     )
-    blocks = join_outlet_states(singles, "last_message_id", ["outlet", "block"])
-    return join_outlet_states(blocks, "block")
+    cut = in_blocks(materialize(singles, "outlet-messages"), ["outlet", "turn"])
+    return join_outlet_states(join_outlet_states(cut, "turn", ["outlet", "block"]), "block")
 
 
 def join_outlet_states(

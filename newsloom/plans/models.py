@@ -35,30 +35,34 @@ def sentiment_score_model(
     return training.train_sentiment_scores(news, output_folder(spark, output, "scores"))
 
 
-def category_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def category_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, width: int = text_models.FEATURES
+) -> DataFrame:
     """A predicted category for every record with content, untagged ones too.
 
     This lets category searches reach articles that the provider did not tag. Accuracy is reported
-    on the ``held_out`` contents.
+    on the ``held_out`` contents. The model has ``width`` weights per category.
     """
     output = output_folder(spark, output, "categories")
-    return training.train_categories(article_texts(spark, data_dir), output)
+    return training.train_categories(article_texts(spark, data_dir), output, width)
 
 
 def index_inference_enrichment(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The current books, news and films, processed as their flags ask and stored for indexing.
+    """The current books, reports, news and films, processed as their flags ask, and stored.
 
-    The inference model is a sentiment classifier learned from the labelled news.
+    Reports come with an attached file, whose text is extracted. The inference model is a sentiment
+    classifier learned from the labelled news.
     """
     news = materialize(NEWS.current(read_texts(spark, data_dir, "news_docs")), "news")
     labelled = news.withColumn("label", training.known_class())
     model = text_models.fit_classifier(labelled, "content", "label", NEUTRAL)
 
     films = FILMS.current(read_texts(spark, data_dir, "film_docs"))
-    pairs = bulk.checked_pairs(read_table(spark, data_dir, "bulk_lines"))
-    books = bulk.last_applied(bulk.book_versions(pairs)).select("index_name", "doc_id", "payload")
-    documents = books.union(bulk.payloads(news, NEWS)).union(bulk.payloads(films, FILMS))
+    documents = bulk.payloads(news, NEWS).union(bulk.payloads(films, FILMS))
+    for requests in "bulk_lines", "attachment_lines":
+        versions = bulk.book_versions(bulk.checked_pairs(read_table(spark, data_dir, requests)))
+        documents = documents.union(bulk.last_applied(versions).select(*documents.columns))
     table = f"{output_folder(spark, output, 'enriched')}/documents"
     return write_table(enrichment.enrich(documents, model), table)

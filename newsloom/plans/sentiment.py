@@ -10,7 +10,7 @@ from newsloom.functions.text import UNSCORED
 from newsloom.operators import calibration, responses, tone
 from newsloom.operators.messages import with_fields
 from newsloom.operators.ranking import last_per_key
-from newsloom.operators.scorers import rule_based_model
+from newsloom.operators.scorers import rule_based_scores
 from newsloom.operators.sentiment import BY_SIGN, STRICT, score_with_model, sentiment_class
 from newsloom.plans.inputs import (
     article_texts,
@@ -42,15 +42,17 @@ def article_sentiment_backfill(
 def external_model_polarity(
     spark: SparkSession, data_dir: str, model: str | None = None
 ) -> DataFrame:
-    """Score the archive with the caller's model, by default one that heeds negations.
+    """Score the archive with the caller's model, by default the rules in ``sentiment_model``.
 
-    ``model`` names the function that loads it, as ``package.module:function``.
+    That table rates terms and names those that negate, soften or strengthen the next one. For any
+    other kind of model, ``model`` names the function that loads it, as ``package.module:function``.
     """
+    articles = article_texts(spark, data_dir)
     if model:
-        load_model = pkgutil.resolve_name(model)
+        scored = score_with_model(articles, "content", pkgutil.resolve_name(model))
     else:
-        load_model = rule_based_model(read_table(spark, data_dir, "polarity_words"))
-    scored = score_with_model(article_texts(spark, data_dir), "content", load_model)
+        rules = read_table(spark, data_dir, "sentiment_model")
+        scored = rule_based_scores(articles, "record_id", "content", rules)
     return _with_both_classes(scored).select("record_id", "sentiment", "sign_class", "strict_class")
 
 
@@ -193,7 +195,7 @@ def headline_sentiment_json_sink(
     """
     output = f"{new_output_folder(spark, output, 'scored')}/json"
     _score_headlines(live.write_scored_json, spark, data_dir, output=output)
-    return spark.read.schema(live.SCORED_SCHEMA).json(output)
+    return live.scored_json(output).read(spark)
 
 
 def headline_sentiment_keyed_topic(
@@ -240,13 +242,10 @@ def headline_sentiment_console(
     """
     output = new_output_folder(spark, output, "views")
     _score_headlines(live.watch_sentiment, spark, data_dir, output=output)
-
-    def view(name: str, columns: str) -> DataFrame:
-        return spark.read.schema(f"message_id bigint, {columns}").parquet(f"{output}/{name}")
-
-    polarities = view("polarity", "key_text string, headline string, sentiment string")
-    polarities = polarities.withColumn("sentiment_value", F.col("sentiment").cast("double"))
-    return polarities.join(view("class", "sentiment_category string"), "message_id")
+    polarities, classes = (live.view_folder(output, v).read(spark) for v in ("polarity", "class"))
+    value = F.col("sentiment").cast("double").alias("sentiment_value")
+    shown = polarities.select("message_id", "key_text", "headline", "sentiment", value)
+    return shown.join(classes.select("message_id", "sentiment_category"), "message_id")
 
 
 def stream_hourly_sentiment(

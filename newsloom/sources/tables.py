@@ -7,6 +7,7 @@ from newsloom.operators.stages import spread
 _MESSAGES = (
     "message_id bigint, partition_no int, sent_at timestamp_ntz, msg_key binary, msg_value binary"
 )
+_BULK_LINES = "batch_id bigint, line_no int, line_text string"
 EXPORTS = "export_id bigint, exported_at timestamp_ntz, doc string"
 
 # The first column of each table identifies a row and gives its order of arrival.
@@ -32,9 +33,11 @@ SCHEMAS = {
     "headline_messages": _MESSAGES,
     "news_docs": EXPORTS,
     "film_docs": EXPORTS,
-    "bulk_lines": "batch_id bigint, line_no int, line_text string",
+    "bulk_lines": _BULK_LINES,
+    "attachment_lines": _BULK_LINES,
     "outlets": "source_domain string, outlet_name string, country string, source_group string",
     "polarity_words": "word string, polarity decimal(3,2)",
+    "sentiment_model": "term string, polarity decimal(3,2), factor decimal(3,2)",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 

@@ -6,7 +6,7 @@ makes. Addresses and credentials come from the caller's options alone.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Literal
+from typing import ClassVar, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +56,8 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     partitions: int = 6
 
+    arrival_order: ClassVar = ("message_id",)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return self._log.read(spark)
 
@@ -121,6 +123,9 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     format: str = "kafka"
 
+    # Ids rise only within a partition, and a partition that is ahead in offsets is no newer.
+    arrival_order: ClassVar = ("sent_at", "partition_no", "message_id")
+
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format(self.format).options(**self.source_options("earliest"))
         return from_kafka_records(reader.load())

@@ -31,6 +31,13 @@ def make_session_folder(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(path)
 
 
+def remove_session_folder(spark: SparkSession, folder: str) -> None:
+    """Remove early a folder that ``make_session_folder`` made. Any other path is left alone."""
+    file_system, path = _locate(spark, folder)
+    if file_system.cancelDeleteOnExit(path):
+        file_system.delete(path, True)
+
+
 def reveal(spark: SparkSession, finished: str, target: str) -> None:
     """Rename a finished folder to the new name under which readers find it."""
     file_system, source = _locate(spark, finished)

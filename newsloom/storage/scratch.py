@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.storage import files
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without it."""
@@ -21,12 +26,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder inside the shared one, kept until the application ends."""
+    """A new, empty folder inside the shared one, kept until its scope or the application ends."""
     folder = f"{shared_folder(spark)}/newsloom-{purpose}-{uuid.uuid4().hex}"
     files.make_session_folder(spark, folder)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch folders made inside, so an endless job does not pile them up."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            files.remove_session_folder(spark, folder)
+
+
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     """The folder that the caller chose for a job's outputs, or else a scratch folder."""
     return chosen.rstrip("/") if chosen else scratch_folder(spark, purpose)

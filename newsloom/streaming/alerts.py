@@ -49,7 +49,7 @@ def pass_first_sightings(
     """Pass on, unchanged, the first headline message with each url, and drop all later ones."""
     headlines = HEADLINES.decode(source.subscribe(spark, checkpoint), "url")
     keyed = headlines.where(F.col("url").isNotNull()).select(
-        digest("url").alias("key"), "message_id", "sent_at", "msg_key", "msg_value"
+        digest("url").alias("key"), _turn(source), "message_id", "sent_at", "msg_key", "msg_value"
     )
 
     def handle(messages: DataFrame, firsts: DataFrame, label: str) -> None:
@@ -74,6 +74,7 @@ def flag_repeated_stories(
     articles = ARTICLES.decode(source.subscribe(spark, checkpoint), "title", "content")
     columns = {
         "key": minhash.signature_key(F.col("signature")),
+        "turn": _turn(source),
         "message_id": F.col("message_id"),
         "title": F.col("title"),
         "text": digest("content"),
@@ -165,6 +166,10 @@ def alert_on_phrases(
     return for_each_batch(texts, handle, checkpoint, poll_seconds)
 
 
+def _turn(source: Topic) -> Column:
+    return F.struct(*source.arrival_order).alias("turn")
+
+
 def _remember_firsts(
     keyed: DataFrame,
     remembered: list[Column],
@@ -176,9 +181,9 @@ def _remember_firsts(
 
     The state store holds one small row per key, for good. It is filled by an aggregation, which
     shrinks a flood of one key before the shuffle and, unlike ``dropDuplicates``, picks the lowest
-    id within a batch. A batch touches only its own keys, however long the history.
+    ``turn`` within a batch. A batch touches only its own keys, however long the history.
     """
-    arrival = F.struct(F.current_timestamp().alias("batch_time"), "message_id", *remembered)
+    arrival = F.struct(F.current_timestamp().alias("batch_time"), "turn", "message_id", *remembered)
     firsts = keyed.withColumn("first", arrival).groupBy("key").agg(F.min("first").alias("first"))
 
     def split(batch: Batch) -> None:

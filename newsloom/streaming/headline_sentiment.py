@@ -1,5 +1,7 @@
 """Jobs that score the headline topic. Every message counts, unreadable ones with null fields."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +25,9 @@ SCORED_SCHEMA = (
     "sentiment_category string"
 )
 
+# The column that each live view adds to a message.
+_SHOWN = {"polarity": "sentiment", "class": "sentiment_category"}
+
 
 def scored_headlines(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Decoded messages with their content's score and class, both nested and as flat columns."""
@@ -37,12 +42,29 @@ def scored_headlines(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
+def scored_json(output: str) -> BatchFolder:
+    return BatchFolder(output, SCORED_SCHEMA, "json")
+
+
+def view_folder(output: str, view: str) -> BatchFolder:
+    """What the 'polarity' or the 'class' view has shown."""
+    texts = ", ".join(f"{name} string" for name in ("key_text", *HEADLINES.keys, _SHOWN[view]))
+    return BatchFolder(f"{output}/{view}", f"message_id bigint, {texts}")
+
+
 def hourly_table(output: str) -> KeyedTable:
+    """Each upsert adds its messages to those that its hours already have."""
+
+    def add_up(hours: DataFrame) -> DataFrame:
+        counts = [F.sum(n).alias(n) for n in ("messages", "positive", "negative", "neutral")]
+        mean = F.sum(F.col("mean_sentiment") * F.col("messages")) / F.sum("messages")
+        return hours.groupBy("hour_start").agg(*counts, mean.alias("mean_sentiment"))
+
     return KeyedTable(
-        f"{output}/hours",
+        f"{output}/hour_totals",
         "hour_start timestamp_ntz, messages bigint, positive bigint, negative bigint, "
         "neutral bigint, mean_sentiment double",
-        lambda hours: last_per_key(hours, ["hour_start"], "messages"),
+        add_up,
     )
 
 
@@ -63,8 +85,8 @@ def write_scored_json(
     poll_seconds: int | None = CONTINUOUSLY,
 ) -> StreamingQuery:
     """Append every scored headline to a folder of JSON files."""
-    scored = scored_headlines(source.subscribe(spark, checkpoint), lexicon)
-    return runner.to_files(scored, "json", output, checkpoint, poll_seconds)
+    messages, score = source.subscribe(spark, checkpoint), partial(scored_headlines, lexicon=lexicon)
+    return runner.append_each_batch(messages, scored_json(output), checkpoint, poll_seconds, score)
 
 
 def publish_scored(
@@ -115,19 +137,21 @@ def watch_sentiment(
     """Run a 'polarity' and a 'class' view side by side, on the console or into two folders."""
 
     def start_view(name: str, shown: Column) -> StreamingQuery:
+        def view(messages: DataFrame) -> DataFrame:
+            key_text = json_text.utf8_text(F.col("msg_key")).alias("key_text")
+            scored = lexicon.score(HEADLINES.decode(messages), "content", "polarity")
+            return scored.select("message_id", key_text, *HEADLINES.keys, shown.alias(_SHOWN[name]))
+
         progress = f"{checkpoint}/{name}"
-        headlines = HEADLINES.decode(source.subscribe(spark, progress))
-        key_text = json_text.utf8_text(F.col("msg_key")).alias("key_text")
-        view = lexicon.score(headlines, "content", "polarity").select(
-            "message_id", key_text, *HEADLINES.keys, shown
-        )
+        messages = source.subscribe(spark, progress)
         if output is None:
-            return runner.to_console(view, progress, poll_seconds)
-        return runner.to_files(view, "parquet", f"{output}/{name}", progress, poll_seconds)
+            return runner.to_console(messages, progress, poll_seconds, view)
+        folder = view_folder(output, name)
+        return runner.append_each_batch(messages, folder, progress, poll_seconds, view)
 
     return [
-        start_view("polarity", F.col("polarity").cast("string").alias("sentiment")),
-        start_view("class", sentiment_class("polarity", BY_SIGN).alias("sentiment_category")),
+        start_view("polarity", F.col("polarity").cast("string")),
+        start_view("class", sentiment_class("polarity", BY_SIGN)),
     ]
 
 
@@ -141,16 +165,19 @@ def count_hourly(
 ) -> StreamingQuery:
     """Keep class counts and the mean tone of every clock hour.
 
-    There is no watermark, so a message corrects its hour however late it is. The price is one small
-    row of state per hour.
+    There is no watermark, so a message corrects its hour however late it is.
     """
-    headlines = HEADLINES.decode(source.subscribe(spark, checkpoint), "content")
-    hours = (
-        lexicon.score(headlines, "content")
-        .groupBy(F.window("sent_at", "1 hour")["start"].alias("hour_start"))
-        .agg(*tone.summary(BY_SIGN, "messages"))
-    )
-    return runner.upsert_each_batch(hours, hourly_table(output), checkpoint, poll_seconds)
+
+    def handle(batch: Batch) -> None:
+        hours = (
+            lexicon.score(HEADLINES.decode(batch.rows, "content"), "content")
+            .groupBy(F.window("sent_at", "1 hour")["start"].alias("hour_start"))
+            .agg(*tone.summary(BY_SIGN, "messages"))
+        )
+        hourly_table(output).upsert(hours, batch.label)
+
+    messages = source.subscribe(spark, checkpoint)
+    return runner.for_each_batch(messages, handle, checkpoint, poll_seconds)
 
 
 def track_outlets(
@@ -172,7 +199,7 @@ def track_outlets(
         if table.has(batch.spark, batch.label):
             return
         scored = lexicon.score(HEADLINES.decode(batch.rows), "content")
-        with cached(tone.outlet_states(scored)) as latest:
+        with cached(tone.outlet_states(scored, source.arrival_order)) as latest:
             before = table.lookup(latest.select("outlet")).withColumn("turn", F.lit(0))
             both = before.unionByName(latest.withColumn("turn", F.lit(1)))
             table.upsert(tone.join_outlet_states(both, "turn"), batch.label)

@@ -123,18 +123,18 @@ def keep_recent_sample(
     def handle(batch: Batch) -> None:
         before = reservoirs.read_newest(batch.spark)
         survivors, arrived = sampling.last_in_each_slot(
-            batch.rows, size, before.count(), "message_id", seed
+            batch.rows, size, before.count(), source.arrival_order, seed
         )
         newcomers = HEADLINES.decode(survivors).select(*before.columns)
         after = sampling.replace_slots(before, newcomers, arrived)
         _store_and_report(after, reservoirs, batch, "headline")
 
-    messages = source.subscribe(spark, checkpoint).select("message_id", "msg_value")
+    messages = source.subscribe(spark, checkpoint).select(*source.arrival_order, "msg_value")
     return for_each_batch(messages, handle, checkpoint, poll_seconds)
 
 
 def _store_and_report(sample: DataFrame, reservoirs: BatchFolder, batch: Batch, shown: str) -> None:
     reservoirs.append(sample, batch.label)
     if log.isEnabledFor(logging.INFO):
-        rows = reservoirs.read_newest(batch.spark).select("message_id", shown).collect()
-        log.info("sample after batch %d: %s", batch.number, dict(rows))
+        for row in reservoirs.read_newest(batch.spark).select("message_id", shown).toLocalIterator():
+            log.info("sample after batch %d: %d %s", batch.number, *row)

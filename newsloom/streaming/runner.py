@@ -1,6 +1,7 @@
 """Starting streaming queries with saved progress."""
 
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -8,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 from newsloom.operators.stages import cached
+from newsloom.storage.batch_folder import BatchFolder
 from newsloom.storage.keyed_table import KeyedTable
+from newsloom.storage.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -17,6 +20,8 @@ DRAIN = None
 # As ``poll_seconds``: start the next batch as soon as there is input.
 CONTINUOUSLY = 0
 
+_LINE_BREAKS = str.maketrans({"\n": r"\n", "\r": r"\r"})
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -62,19 +67,21 @@ def for_each_batch(
     """Start a query that hands each micro-batch to ``handle``, again if that fails midway.
 
     A batch of an aggregation is first computed in full. That is what saves its state, and a
-    ``handle`` that finds a replayed batch already stored would not read a row of it.
+    ``handle`` that finds a replayed batch already stored would not read a row of it. Scratch tables
+    that ``handle`` makes end with the batch.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         # The id lives in the checkpoint, so a query with a new checkpoint gets new labels.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch = Batch(rows, number, f"{query_id}.{number}")
-        if output_mode == "append":
-            handle(batch)
-            return
-        with cached(rows):
-            rows.write.format("noop").mode("overwrite").save()
-            handle(batch)
+        with scratch_scope(batch.spark):
+            if output_mode == "append":
+                handle(batch)
+                return
+            with cached(rows):
+                rows.write.format("noop").mode("overwrite").save()
+                handle(batch)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     return start(writer, checkpoint, poll_seconds)
@@ -97,29 +104,55 @@ def to_files(
     stream: DataFrame, file_format: str, output: str, checkpoint: str, poll_seconds: int | None
 ) -> StreamingQuery:
     """Start a query that appends to a folder of files, each row exactly once."""
-    folder, progress = (path.rstrip("/") + "/" for path in (output, checkpoint))
-    if folder.startswith(progress) or progress.startswith(folder):
-        raise ValueError("keep the checkpoint apart from the output folder")
+    _require_apart(output, checkpoint)
     writer = stream.writeStream.format(file_format).option("path", output)
     return start(writer, checkpoint, poll_seconds)
 
 
+def append_each_batch(
+    stream: DataFrame,
+    folder: BatchFolder,
+    checkpoint: str,
+    poll_seconds: int | None,
+    prepare: Callable[[DataFrame], DataFrame],
+) -> StreamingQuery:
+    """As ``to_files``, for rows that ``prepare`` can only make from a whole batch."""
+    _require_apart(folder.path, checkpoint)
+
+    def append(batch: Batch) -> None:
+        folder.append(prepare(batch.rows), batch.label)
+
+    return for_each_batch(stream, append, checkpoint, poll_seconds)
+
+
 def to_console(
-    stream: DataFrame, checkpoint: str, poll_seconds: int | None, rows_shown: int = 100_000
+    stream: DataFrame,
+    checkpoint: str,
+    poll_seconds: int | None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
-    """Start a query that prints each batch with its values in full.
+    """Start a query that prints every row of each batch, with its values in full.
 
-    A batch beyond ``rows_shown`` is cut, with a note, and only the printed rows leave the cluster.
-    Spark's own console sink would first fetch the whole batch.
+    Rows are fetched one partition at a time. Spark's own console sink would fetch the whole batch.
     """
 
     def show(batch: Batch) -> None:
-        print(f"Batch {batch.number}")
-        batch.rows.show(rows_shown, truncate=False)
+        rows = prepare(batch.rows)
+        # Each line is one write, so queries that print side by side do not cut into each other's.
+        sys.stdout.write(f"Batch {batch.number}: {'|'.join(rows.columns)}\n")
+        for row in rows.toLocalIterator():
+            sys.stdout.write("|".join(map(str, row)).translate(_LINE_BREAKS) + "\n")
+        sys.stdout.flush()
 
     return for_each_batch(stream, show, checkpoint, poll_seconds)
 
 
+def _require_apart(output: str, checkpoint: str) -> None:
+    folder, progress = (path.rstrip("/") + "/" for path in (output, checkpoint))
+    if folder.startswith(progress) or progress.startswith(folder):
+        raise ValueError("keep the checkpoint apart from the output folder")
+
+
 class ProgressLog(StreamingQueryListener):
     """Logs each query's start, batches and end. Add it with ``spark.streams.addListener``."""
 

@@ -30,18 +30,22 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class Folders(dict):
+    """Looks the given tables up only when a test asks for them."""
+
+    def __missing__(self, size: str) -> str:
+        scale = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}[size]
+        return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def folders(spark, tmp_path_factory) -> dict[str, str]:
     """Folders of raw tables: the given ones by size, hand-made odd rows, and no rows at all."""
-    given = os.environ["TEST_DATA_DIR"]
     odd = odd_rows.tables()
-    return {
-        "small": f"{given}/sf0.001",
-        "medium": f"{given}/sf0.01",
-        "large": f"{given}/sf0.1",
-        "odd": odd_rows.write(odd, tmp_path_factory.mktemp("odd")),
-        "empty": odd_rows.write(dict.fromkeys(odd, []), tmp_path_factory.mktemp("empty")),
-    }
+    return Folders(
+        odd=odd_rows.write(odd, tmp_path_factory.mktemp("odd")),
+        empty=odd_rows.write(dict.fromkeys(odd, []), tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,7 @@
 """Small raw tables full of odd rows. All of it, the broken texts too, is made up for tests."""
 
+import base64
+import gzip
 import json
 import random
 from datetime import datetime, timedelta
@@ -24,6 +26,7 @@ POLARITIES = {
     "good": "0.5",
     "great": "1",
 }
+FACTORS = {"not": "-0.5", "isn't": "-0.5", "very": "1.3", "très": "1.5"}
 
 TEXTS = [
     None,
@@ -61,12 +64,17 @@ def tables() -> dict[str, list[dict]]:
         "news_docs": _exports(_news()),
         "film_docs": _exports(_films()),
         "bulk_lines": _bulk_lines(),
+        "attachment_lines": _attachment_lines(),
         "outlets": [
             {"source_domain": "hot.example", "outlet_name": "Hot", "source_group": "top100"},
             {"source_domain": "a.example", "outlet_name": "A"},
             {"source_domain": "N/A", "outlet_name": "Unknown"},
         ],
         "polarity_words": [{"word": w, "polarity": Decimal(p)} for w, p in POLARITIES.items()],
+        "sentiment_model": [
+            *({"term": word, "polarity": Decimal(p)} for word, p in POLARITIES.items()),
+            *({"term": word, "factor": Decimal(factor)} for word, factor in FACTORS.items()),
+        ],
         "embeddings": _embeddings(),
     }
 
@@ -371,6 +379,14 @@ def _bulk_lines() -> list[dict]:
     return rows + rows[::3] + [{"batch_id": 30, "line_no": 2, "line_text": book("no action")}]
 
 
+def _attachment_lines() -> list[dict]:
+    packed = base64.b64encode(gzip.compress(b"good  news", mtime=0)).decode()
+    action = {"index": {"_index": "reports", "_id": "1"}}
+    report = {"name": "Q1", "_attachment": packed, "_extract_binary_content": True}
+    lines = enumerate(map(json.dumps, [action, report]), start=1)
+    return [{"batch_id": 1, "line_no": line_no, "line_text": text} for line_no, text in lines]
+
+
 def _embeddings() -> list[dict]:
     draw = random.Random(3)
     vectors = [[draw.gauss(i % 3, 1) for _ in range(64)] for i in range(40)]

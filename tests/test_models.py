@@ -94,6 +94,7 @@ def test_flags_decide_how_a_document_is_enriched(spark):
         attached,
         {"plot": "good", "_attachment": base64.b64encode(b"\xff").decode(), **every_flag},
         {"name": 5, "_run_ml_inference": "true"},
+        {"plot": "good", "_attachment": base64.b64encode(b"\x1f\x8bcut").decode(), **every_flag},
     ]
     documents = spark.createDataFrame([(json.dumps(p),) for p in payloads], "payload string")
     assert tuples(enrichment.enrich(documents, model).drop("payload")) == [
@@ -101,6 +102,7 @@ def test_flags_decide_how_a_document_is_enriched(spark):
         ("not_requested", " A  title", None),
         ("unreadable", "good", "Positive"),
         ("none", "", None),
+        ("unreadable", "good", "Positive"),
     ]
 
 
@@ -110,7 +112,16 @@ def test_every_current_document_is_enriched_once(answer, query, folder):
     keys = ["index_name", "doc_id"]
     expected = Counter(row for load in loads for row in tuples(answer(load, folder).select(keys)))
     enriched = answer(query, folder)
+    if folder == "odd":
+        expected["reports", "1"] += 1
+        assert ("extracted", "Q1\ngood  news") in tuples(enriched.select(["attachment", "body"]))
     assert Counter(tuples(enriched.select(keys))) == expected
     for row in enriched.to_pylist():
         asked = json.loads(row["payload"]).get("_run_ml_inference") is True
         assert (row["inferred_class"] in CLASSES) == asked
+
+
+def test_hundreds_of_classes_can_be_learned(spark):
+    rows = spark.range(600).selectExpr("concat('a', id, ' b', id) AS text", "string(id) AS tag")
+    model = text_models.fit_classifier(rows, "text", "tag", width=4096)
+    assert text_models.predict(model, rows, "text").where("predicted = tag").count() == 600

@@ -68,7 +68,7 @@ def test_the_recent_sample_equals_the_one_by_one_rule(spark, cuts):
     sample = spark.createDataFrame([], "id long, slot int, age long")
     for start, end in zip(cuts, cuts[1:]):
         batch = arrivals.where(F.col("id").between(start, end - 1))
-        newcomers, arrived = sampling.last_in_each_slot(batch, size, sample.count(), "id")
+        newcomers, arrived = sampling.last_in_each_slot(batch, size, sample.count(), ["id"])
         sample = sampling.replace_slots(sample, newcomers, arrived)
     assert {row["slot"]: (row["id"], row["age"]) for row in sample.collect()} == slots
 

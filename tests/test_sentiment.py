@@ -1,20 +1,20 @@
 """Scores, classes, and the sinks that scored headlines go to."""
 
 import json
+import math
 import re
-import sys
 from bisect import bisect_left, bisect_right
-from types import SimpleNamespace
 
 import numpy as np
 import pytest
+import regex
 from pyspark.errors import PythonException
 
-from newsloom.operators.scorers import rule_based_model, textblob_model
+from newsloom.operators.scorers import rule_based_scores
 from newsloom.operators.sentiment import BY_SIGN, STRICT, Lexicon, score_with_model, sentiment_class
 from tests import brute_force, odd_rows
 from tests.comparing import assert_same_rows, column_of, records, tuples
-from tests.running import checks
+from tests.running import checks, physical_plan
 
 HEADLINE_KEYS = ("id", "headline", "url", "content")
 SENTIMENT_KEYS = ("sentiment", "sentiment_score", "sentiment_category")
@@ -37,19 +37,13 @@ def test_scores_are_exact_means(spark, folders, no_broadcasts, inline_limit):
     assert sorted(tuples(scored), key=repr) == sorted([(t, score(t)) for t in texts], key=repr)
 
 
-def test_the_rule_based_model_heeds_negations_and_intensifiers(spark):
-    model = rule_based_model(odd_rows.frame(spark, "polarity_words"))()
-    texts = ["good", "not good", "isn't very good", "not. good", "extremely great", "nothing"]
-    assert model(texts) == pytest.approx([0.5, -0.25, -0.325, 0.5, 1.0, 0.0])
-
-
-def test_the_textblob_model_needs_its_optional_package(monkeypatch):
-    monkeypatch.setitem(sys.modules, "textblob", None)
-    with pytest.raises(ImportError, match="install textblob"):
-        textblob_model()
-    stand_in = SimpleNamespace(TextBlob=lambda text: SimpleNamespace(polarity=len(text) / 10))
-    monkeypatch.setitem(sys.modules, "textblob", stand_in)
-    assert textblob_model()(["a", "abc"]) == [0.1, 0.3]
+def test_the_rule_based_model_heeds_negations_and_intensifiers(spark, no_broadcasts):
+    expected = {"good": 0.5, "not good": -0.25, "Isn’t very good": -0.325, "not. good": 0.5}
+    expected |= {"TRÈS great": 1.0, "not so good, very bad": -0.075, "not": 0.0, None: 0.0}
+    texts = spark.createDataFrame(list(enumerate(expected)), "id long, text string")
+    scores = rule_based_scores(texts, "id", "text", odd_rows.frame(spark, "sentiment_model"))
+    assert_same_rows(scores, list(enumerate(expected.values())))
+    assert "Python" not in physical_plan(scores)
 
 
 def test_a_callers_model_sees_whole_texts_and_must_stay_in_range(spark):
@@ -61,11 +55,17 @@ def test_a_callers_model_sees_whole_texts_and_must_stay_in_range(spark):
 
 
 @checks("external_model_polarity")
-def test_the_default_model_scores_every_record(spark, answer, folders, query, folder):
-    model = rule_based_model(spark.read.parquet(f"{folders[folder]}/polarity_words.parquet"))()
+def test_the_default_model_scores_every_record(answer, folders, query, folder):
+    model = {row["term"]: row for row in brute_force.table(folders[folder], "sentiment_model")}
     expected = []
     for row in brute_force.table(folders[folder], "articles"):
-        (score,) = model([row["content"] or ""])
+        text, rated, factors = (row["content"] or "").lower().replace("’", "'"), [], []
+        for term in regex.findall(r"[\p{L}\p{M}]+(?:'[\p{L}\p{M}]+)*|[.,;:!?]", text):
+            rule = model.get(term, {})
+            if rule.get("polarity") is not None:
+                rated.append(max(-1, min(1, rule["polarity"] * math.prod(factors[-2:]))))
+            factors = [] if rule.get("factor") is None else [*factors, rule["factor"]]
+        score = float(sum(rated) / len(rated)) if rated else 0.0
         classes = [brute_force.sentiment_class(score, margin) for margin in (0, 0.5)]
         expected.append((row["record_id"], score, *classes))
     assert_same_rows(tuples(answer(query, folder)), expected)
