@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from newsloom.jobs import archive, indexing, publishing, training
+from newsloom.jobs import archive, indexing, publishing, rescans, training
 from newsloom.operators.documents import KINDS, DocumentKind
 from newsloom.operators.sentiment import Lexicon
 from newsloom.plans import catalog
@@ -23,7 +23,9 @@ from newsloom.streaming import (
     alerts,
     chain,
     consumers,
+    delivery,
     hashing,
+    headline_chain,
     headline_sentiment,
     index_sync,
     polls,
@@ -42,6 +44,7 @@ JOBS: dict[str, Callable] = {
     "publish-scraped-articles": polls.publish_scraped_articles,
     "count-by-country": polls.count_by_country,
     "match-fetches": polls.match_fetches,
+    "forward-messages": delivery.forward_messages,
     "print-messages": consumers.print_messages,
     "copy-headlines": consumers.copy_headlines,
     "consume-as-group": consumers.consume_as_group,
@@ -65,17 +68,20 @@ JOBS: dict[str, Callable] = {
     "alert-on-phrases": alerts.alert_on_phrases,
     "load-index": indexing.load_index,
     "index-collection": indexing.index_collection,
+    "rescan-collection": rescans.sync_by_rescans,
     "sync-index": index_sync.sync_index,
     "forward-index": index_sync.forward_index,
     "count-indexed-news": index_sync.count_indexed_news,
     "load-bulk-files": indexing.load_bulk_files,
     "export-bulk-files": indexing.export_bulk_requests,
     "search-index": indexing.search_index,
+    "search-documents": indexing.search_documents,
     "write-postings": indexing.write_news_postings,
     "search-postings": indexing.search_postings,
     "score-articles": chain.score_articles,
     "store-articles": chain.store_articles,
     "search-to-index": chain.search_to_index,
+    "polls-to-store": headline_chain.polls_to_store,
 }
 
 _LOCATION_HELP = {

@@ -7,6 +7,7 @@ from newsloom.functions import json_text
 from newsloom.functions.ids import digest
 from newsloom.operators.copies import first_in_each_bucket
 from newsloom.operators.ranking import last_per_key
+from newsloom.storage.key_order import in_key_order
 from newsloom.storage.keyed_table import KeyedTable
 from newsloom.storage.set_aside import accepted, rejected, set_aside_folder
 
@@ -49,7 +50,7 @@ def current_articles(spark: SparkSession, table: str) -> DataFrame:
 
 def write_bucket_table(articles: DataFrame, table: str) -> None:
     """Write the table in which arriving articles look up the archived stories like them."""
-    first_in_each_bucket(articles).write.parquet(table)
+    in_key_order(first_in_each_bucket(articles), ["bucket"], across_files=True).write.parquet(table)
 
 
 def _version_table(path: str) -> KeyedTable:

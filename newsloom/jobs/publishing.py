@@ -43,11 +43,15 @@ IDENTIFIED_SEARCHES = SearchIngest(
 
 @dataclass(frozen=True)
 class IngestReport:
-    """How many articles were published and rows set aside, and the first two articles."""
+    """How many articles were published and rows set aside, and the first two articles.
+
+    A load that every topic already held is ``skipped``, and has published nothing.
+    """
 
     published: int
     set_aside: int
     first_two: list[Row]
+    skipped: bool = False
 
 
 def ingest_topic_searches(
@@ -86,6 +90,9 @@ def publish_search_results(
 
     The headers ``response_id`` and ``entry_no`` say where a message came from.
     """
+    if all(label in topic.labels(responses.sparkSession) for topic in topics):
+        log.info("skipped the load %s, which was published before", label)
+        return IngestReport(0, 0, [], skipped=True)
     checked = answers.checked_entries(responses, rules.required, rules.filled, rules.any_status)
     flat = checked.withColumns(answers.article_columns())
     with cached(flat.select(*ORIGIN, "reason", "raw", *rules.columns)) as records:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import period_number, seconds_between
-from newsloom.operators.history import with_earlier
+from newsloom.operators.history import in_blocks, with_earlier
 from newsloom.operators.responses import entries, with_entry_list
 from newsloom.operators.skew import Aggregate
 from newsloom.storage.scratch import materialize
@@ -96,38 +96,42 @@ def timely_fetches(
     """For each polled entry, how many fetches of its url met the deadline, and the first of them.
 
     Entries are not paired with fetches, which would be quadratic for a much-polled url. An entry
-    leaves a marker where its interval opens and one where it closes, in the next period. Sorted
-    among the fetches of one url and period, the first counts those after it and the second those
-    before it. ``fetches`` must hold no repeated rows.
+    leaves a marker where its interval opens and one where it closes, in the next period. Among the
+    fetches of one url and period, the first counts those after it and the second those before it.
+    They are put in order second by second, so a busy url is spread over many tasks. ``fetches``
+    must hold no repeated rows.
     """
-    opens, is_fetch, closes = 0, 1, 2
+    backwards, forwards = F.lit(-1), F.lit(1)
     deadline = F.col("polled_at") + F.expr(f"INTERVAL '{deadline_seconds}' SECOND")
-    markers = polled.select(
-        "poll_id",
-        "entry_no",
-        "url",
-        F.stack(F.lit(2), "polled_at", F.lit(opens), deadline, F.lit(closes)).alias("at", "role"),
-    )
+    ends = F.stack(F.lit(2), "polled_at", backwards, deadline, forwards).alias("at", "direction")
     events = fetches.select(
         "url",
         F.col("fetched_at").alias("at"),
-        F.lit(is_fetch).alias("role"),
+        F.explode(F.array(backwards, forwards)).alias("direction"),
         F.struct("fetched_at", "fetch_id", "http_status").alias("fetch"),
-    ).unionByName(markers, allowMissingColumns=True)
-
-    period = Window.partitionBy("url", "period").rowsBetween(Window.unboundedPreceding, 0)
-    before, after = period.orderBy("at", "role"), period.orderBy(F.desc("at"), F.desc("role"))
-
-    def in_interval(aggregate: Column) -> Column:
-        opening = F.col("role") == opens
-        return F.when(opening, aggregate.over(after)).otherwise(aggregate.over(before))
-
+    ).unionByName(polled.select("poll_id", "entry_no", "url", ends), allowMissingColumns=True)
+
+    elapsed = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("at"))
+    is_marker = F.col("fetch").isNull()
+    placed = events.withColumns(
+        {
+            "period": deadline_period(F.col("at"), deadline_seconds),
+            "position": F.col("direction") * elapsed,
+            "is_marker": is_marker,
+        }
+    )
+    counted = with_earlier(
+        placed,
+        ["url", "period", "direction"],
+        ["position", "is_marker"],
+        F.floor("position").cast("long"),
+        count=(F.sum, (~is_marker).cast("long")),
+        first=(F.min, F.col("fetch")),
+    )
     return (
-        events.withColumn("period", deadline_period(F.col("at"), deadline_seconds))
-        .withColumns({"count": in_interval(F.count("fetch")), "first": in_interval(F.min("fetch"))})
-        .where(F.col("role") != is_fetch)
+        counted.where("is_marker")
         .groupBy("poll_id", "entry_no", "url")
-        .agg(F.sum("count").alias("fetches"), F.min("first").alias("first"))
+        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("fetches"), F.min("first").alias("first"))
         .withColumns(
             {"fetch_id": F.col("first.fetch_id"), "fetch_status": F.col("first.http_status")}
         )
@@ -136,6 +140,7 @@ def timely_fetches(
 
 
 def _with_earlier_polls(polls: DataFrame, **summaries: tuple[Aggregate, Column]) -> DataFrame:
-    """Polls are put in order hour by hour, so no country's whole history is sorted in one task."""
-    hour = period_number(F.col("polled_at"), 3600)
-    return with_earlier(polls, ["country"], ["polled_at", "poll_id"], hour, **summaries)
+    """Polls are put in order block by block, so no country's history is sorted in one task."""
+    order = ["polled_at", "poll_id"]
+    cut = materialize(in_blocks(polls, ["country", *order]), "poll-blocks")
+    return with_earlier(cut, ["country"], order, F.col("block"), **summaries)

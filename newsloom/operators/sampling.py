@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.ids import DEFAULT_SEED, random_below, random_fraction
+from newsloom.operators.history import numbered
 from newsloom.operators.ranking import first_per_key, top_per_small_group
 from newsloom.operators.skew import broadcast_limit, lookup_join
 from newsloom.operators.stages import skip_other_files

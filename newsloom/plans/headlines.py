@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from newsloom.operators import pages
 from newsloom.operators import polls as poll_history
 from newsloom.operators.messages import ARTICLES, HEADLINES
-from newsloom.plans.inputs import replay_job
+from newsloom.plans.inputs import lexicon, replay_job
 from newsloom.sources.tables import read_table, read_texts
 from newsloom.sources.topics import FolderTopic, header
 from newsloom.storage.scratch import new_output_folder
 from newsloom.streaming import polls
+from newsloom.streaming.headline_chain import HeadlineChain
 from newsloom.streaming.replay import Feed, file_feed
 
 
@@ -56,6 +57,24 @@ def scraped_article_publish(
     return ARTICLES.decode(messages, *columns).select(*polls.ORIGIN, *columns)
 
 
+def poll_to_store_end_to_end(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The collection of scored headlines after every poll has gone through the whole chain.
+
+    A polled headline gets its page's text, becomes a message keyed by its outlet, is scored, and is
+    stored as a document of its own. Its class follows the sign of its score.
+    """
+    chain = HeadlineChain(new_output_folder(spark, output, "chain"))
+    feed, page_table = _poll_feed(spark, data_dir), f"{chain.output}/pages"
+    polls.store_pages(read_texts(spark, data_dir, "page_fetches"), page_table, "backfill")
+    words = lexicon(spark, data_dir)
+    replay_job(chain.start, feed, polls=feed.source.path, pages=page_table, lexicon=words)
+    chain.row_counts(spark)
+    shown = ["headline", "url", "content", "sentiment_score", "sentiment_category"]
+    return chain.documents(spark).select(*polls.ORIGIN, *shown)
+
+
 def stream_country_totals(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -6,14 +6,21 @@ from pyspark.sql import functions as F
 from newsloom.functions import json_text
 from newsloom.functions.text import terms
 from newsloom.functions.urls import parameter
-from newsloom.jobs import indexing
+from newsloom.jobs import indexing, rescans
 from newsloom.operators import bulk, documents, search
 from newsloom.operators.documents import FILMS, NEWS, UNCHANGED, DocumentKind
 from newsloom.operators.requests import request_phrases
 from newsloom.operators.stages import with_computed
-from newsloom.plans.inputs import indexed_news, landed, replay_job
-from newsloom.sources.tables import read_table, read_texts
-from newsloom.storage.scratch import new_output_folder, output_folder, write_table
+from newsloom.plans.inputs import indexed_news, replay_job
+from newsloom.sources.tables import load_id, read_table, read_texts
+from newsloom.storage.scratch import (
+    materialize,
+    new_output_folder,
+    output_folder,
+    scratch_folder,
+    write_table,
+)
+from newsloom.storage.set_aside import accepted
 from newsloom.streaming import index_sync
 from newsloom.streaming.replay import file_feed
 
@@ -32,6 +39,31 @@ def collection_mirror_sync(
     return _index_contents(spark, output, UNCHANGED)
 
 
+def collection_rescan_sync(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scan_days: str = "2025-02-08,2025-02-15,2025-02-22",
+) -> DataFrame:
+    """The index that repeated whole scans of the film collection leave behind.
+
+    The collection is scanned as its log of writes has it at the start of each of the ``scan_days``,
+    and once more at the end. ``versions`` counts the scans that found a document new or changed, so
+    what was overwritten between two scans is never seen.
+    """
+    output = new_output_folder(spark, output, "rescans")
+    writes = UNCHANGED.check(read_texts(spark, data_dir, "film_docs"))
+    writes = materialize(writes.drop("fields"), "writes")
+    ends = [F.lit(day).cast("timestamp_ntz") for day in scan_days.split(",")]
+    for written in [*(writes.where(F.col("exported_at") < end) for end in ends), writes]:
+        held = documents.newest_versions(accepted(written)).select("export_id", "doc")
+        broken = written.where(F.col("reason").isNotNull()).select("export_id", "doc")
+        rescans.index_scan(held.union(broken), output)
+    stored = rescans.scanned_index(output).read(spark).drop("state", "scan_no")
+    name = F.lit(UNCHANGED.index_name).alias("index_name")
+    return stored.select("doc_id", name, *stored.columns[1:])
+
+
 def film_index_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the exported films into their index as plain payloads, and list the index.
 
@@ -50,6 +82,21 @@ def news_index_load(spark: SparkSession, data_dir: str, output: str | None = Non
     return _load_index(spark, data_dir, "news_docs", NEWS, output)
 
 
+def film_news_index_search(
+    spark: SparkSession, data_dir: str, index_names: str = "demo,news", term: str = "snow"
+) -> DataFrame:
+    """Load the films and the news, then search the named indexes for one word.
+
+    The word must be a whole term, in any case, of any text field of a document's current version.
+    Every matching document is listed, with its number of ``hits`` and the fields that hold them.
+    """
+    root = scratch_folder(spark, "indexes")
+    for table, kind in ("film_docs", FILMS), ("news_docs", NEWS):
+        exports = read_texts(spark, data_dir, table)
+        indexing.load_exports(exports, kind, root, f"{root}/set_aside", table)
+    return indexing.search_documents(spark, root, index_names, term)
+
+
 def book_bulk_index_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -200,7 +247,8 @@ def _load_index(
     spark: SparkSession, data_dir: str, table: str, kind: DocumentKind, output: str | None
 ) -> DataFrame:
     output = output_folder(spark, output, "index")
-    indexing.load_index(spark, landed(spark, data_dir, table).path, kind, output, "backfill")
+    exports, load = read_texts(spark, data_dir, table), load_id(spark, data_dir, table)
+    indexing.load_exports(exports, kind, output, f"{output}/set_aside", load)
     return _index_contents(spark, output, kind).drop("export_id", "writes")
 
 
@@ -211,5 +259,6 @@ def _index_contents(spark: SparkSession, root: str, kind: DocumentKind) -> DataF
 
 def _load_books(spark: SparkSession, data_dir: str, output: str | None) -> str:
     output, lines = output_folder(spark, output, "books"), read_table(spark, data_dir, "bulk_lines")
-    indexing.load_bulk_requests(lines, f"{output}/indexes", f"{output}/set_aside", "backfill")
+    load = load_id(spark, data_dir, "bulk_lines")
+    indexing.load_bulk_requests(lines, f"{output}/indexes", f"{output}/set_aside", load)
     return f"{output}/indexes"

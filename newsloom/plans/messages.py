@@ -7,10 +7,10 @@ from newsloom.jobs import publishing
 from newsloom.operators import messages
 from newsloom.operators.messages import ARTICLES, HEADLINES, MessageFormat
 from newsloom.plans.inputs import article_texts, lexicon, replay_job, replay_topic
-from newsloom.sources.tables import read_table, read_texts
+from newsloom.sources.tables import load_id, read_table, read_texts
 from newsloom.sources.topics import FolderTopic, header
 from newsloom.storage.scratch import new_output_folder, output_folder, scratch_folder, write_table
-from newsloom.streaming import alerts, consumers
+from newsloom.streaming import alerts, consumers, delivery
 from newsloom.streaming.replay import topic_feed, wave_number
 from newsloom.streaming.runner import DRAIN, finish
 
@@ -72,7 +72,8 @@ def article_json_messages(
     tell a missing text from an empty one.
     """
     topic = FolderTopic(f"{output_folder(spark, output, 'archive')}/articles")
-    publishing.replay_archive(article_texts(spark, data_dir), topic, "backfill")
+    load = load_id(spark, data_dir, "articles")
+    publishing.replay_archive(article_texts(spark, data_dir), topic, load)
     nulls = F.map_filter("fields", lambda key, text: text.isNull())
     return ARTICLES.decode(topic.read(spark), "title", "content").select(
         header("record_id", "long"),
@@ -103,6 +104,22 @@ def stream_from_latest(
     return spark.read.schema(schema).parquet(output)
 
 
+def topic_delivery_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_bytes: int = 2048
+) -> DataFrame:
+    """Send both message logs on to their topics, and count the outcomes by topic and partition.
+
+    The destinations refuse a message whose key and value exceed ``max_bytes``. The counts come from
+    the receipts, one per message, which also keep what failed so that it can be sent again.
+    """
+    output, receipts = new_output_folder(spark, output, "delivery"), []
+    for name, table in ("articles", "article_messages"), ("headlines", "headline_messages"):
+        places = {"target": FolderTopic(f"{output}/topics/{name}"), "output": f"{output}/{name}"}
+        replay_topic(delivery.forward_messages, spark, data_dir, table, max_bytes=max_bytes, **places)
+        receipts.append(delivery.receipt_folder(places["output"]).read(spark))
+    return delivery.delivery_report(DataFrame.union(*receipts))
+
+
 def consumer_group_resume(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

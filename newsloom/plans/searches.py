@@ -9,7 +9,7 @@ from newsloom.jobs import publishing
 from newsloom.operators import requests, responses
 from newsloom.operators.messages import ARTICLES
 from newsloom.plans.inputs import article_texts, landed, lexicon
-from newsloom.sources.tables import read_table, read_texts
+from newsloom.sources.tables import load_id, read_table, read_texts
 from newsloom.sources.topics import FolderTopic, header
 from newsloom.storage.scratch import new_output_folder, output_folder, scratch_folder
 from newsloom.streaming.chain import Chain, search_to_index
@@ -29,7 +29,7 @@ def topic_search_ingest(spark: SparkSession, data_dir: str, output: str | None =
         requests=read_table(spark, data_dir, "search_requests"),
         target=topic,
         set_aside=f"{output}/set_aside",
-        load_id="backfill",
+        load_id=load_id(spark, data_dir, "search_responses", "search_requests"),
     )
     return _published(spark, topic, publishing.TOPIC_SEARCHES)
 
@@ -49,7 +49,7 @@ def weekly_search_fanout(
         responses=landed(spark, data_dir, "search_responses").path,
         requests=read_table(spark, data_dir, "search_requests"),
         set_aside=f"{output}/set_aside",
-        load_id="backfill",
+        load_id=load_id(spark, data_dir, "search_responses", "search_requests"),
         **topics,
     )
     listings = (

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from newsloom.storage import files
 from newsloom.storage.batch_folder import BatchFolder
 
 
@@ -23,9 +24,9 @@ class FolderCollection:
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """All documents, with the given schema or else the one that they turn out to have."""
-        if schema is None:
+        if schema is None and files.list_names(spark, self._path):
             return spark.read.load(self._path, self.format, recursiveFileLookup=True)
-        return self.folder(schema).read(spark)
+        return self.folder(schema or "_id string").read(spark)
 
     def folder(self, schema: StructType | str) -> BatchFolder:
         return BatchFolder(self._path, schema, self.format)

@@ -1,50 +1,67 @@
 """Files as other tools write them: collection dumps and bulk requests.
 
-Such files carry no ids, so the order of arrival comes from when each file was last written.
+Such files carry no ids, so the order of arrival comes from when each file was last written, then
+from its path, and then from a line's place in it. Files of any size are read in parallel.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from newsloom.operators.history import numbered
+from newsloom.operators.skew import lookup_join
 from newsloom.storage import files
+from newsloom.storage.scratch import materialize
 
-_TIE_BITS = 21
+# Ids start at a file's time in milliseconds, shifted by this much, so they rise from load to load.
+_TIME_SHIFT = 21
+_SCAN_SHIFT = 40
+
+# A block is the part of a file that one task reads.
+_BLOCK = ["written", "path", "block_start"]
 
 
 @dataclass(frozen=True)
 class DumpFolder:
-    """Dumps of a collection, one extended JSON document per line, read as an exports table."""
+    """Dumps of a collection, one extended JSON document per line. ``as_exports`` numbers them."""
 
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _as_exports(spark.read.text(self.path, recursiveFileLookup=True))
+        return _with_blocks(spark.read.text(self.path, recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession, **options: str) -> DataFrame:
         files.make_folder(spark, self.path)
         reader = spark.readStream.options(**options)
-        return _as_exports(reader.text(self.path, recursiveFileLookup=True))
+        return _with_blocks(reader.text(self.path, recursiveFileLookup=True))
+
+
+def as_exports(lines: DataFrame) -> DataFrame:
+    """A load or micro-batch of dump lines with an ``export_id`` each, unless they have one."""
+    if "export_id" in lines.columns:
+        return lines
+    placed = _placed(lines, _lines_before(Window.orderBy(*_BLOCK)))
+    export_id = (F.col("first_id") + F.col("place")).alias("export_id")
+    return placed.select(export_id, F.col("value").alias("doc"))
 
 
 def scan_as_exports(documents: DataFrame, scan_no: int) -> DataFrame:
-    """One full scan of a collection as export lines, whose ids are above those of earlier scans."""
-    lines = documents.select(F.to_json(F.struct("*")).alias("doc"))
-    return lines.select(_ordered_id(F.lit(scan_no), F.col("doc")).alias("export_id"), "doc")
+    """One full scan of a collection as export lines, in its order and after all earlier scans."""
+    doc = F.to_json(F.struct("*")).alias("doc")
+    lines = materialize(documents.select(F.monotonically_increasing_id().alias("at"), doc), "scan")
+    export_id = (F.col("turn") + (scan_no << _SCAN_SHIFT)).alias("export_id")
+    return numbered(lines, ["at"]).select(export_id, "doc")
 
 
 def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
-    """One bulk request per file, as a table of lines. Each file has to fit in memory."""
-    requests = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    numbered = requests.select(
-        _arrival_id(F.col("_metadata.file_path")).alias("batch_id"),
-        F.posexplode(lines).alias("line_no", "line_text"),
-    )
-    return numbered.withColumn("line_no", F.col("line_no") + 1)
+    """One bulk request per file, as a table of lines."""
+    earlier_files = F.dense_rank().over(Window.orderBy("written", "path")) - 1
+    placed = _placed(DumpFolder(path).read(spark), earlier_files)
+    line_no = (F.col("skipped") + F.col("place") + 1).cast("int").alias("line_no")
+    return placed.select("batch_id", line_no, F.col("value").alias("line_text"))
 
 
 def bulk_request(spark: SparkSession, batch_id: int, operations: Sequence[Mapping]) -> DataFrame:
@@ -53,20 +70,33 @@ def bulk_request(spark: SparkSession, batch_id: int, operations: Sequence[Mappin
     return spark.createDataFrame(lines, "batch_id bigint, line_no int, line_text string")
 
 
-def _as_exports(lines: DataFrame) -> DataFrame:
-    written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+def _with_blocks(lines: DataFrame) -> DataFrame:
     return lines.select(
-        _arrival_id(F.col("value")).alias("export_id"),
-        F.convert_timezone(None, F.lit("UTC"), written).alias("exported_at"),
-        F.col("value").alias("doc"),
+        F.unix_millis("_metadata.file_modification_time").alias("written"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        "value",
     )
 
 
-def _arrival_id(tie_breaker: Column) -> Column:
-    return _ordered_id(F.unix_millis("_metadata.file_modification_time"), tie_breaker)
+def _placed(lines: DataFrame, ids_before: Column) -> DataFrame:
+    """Add each line's ``place`` in its block, the lines ``skipped`` to it, and its ``first_id``.
+
+    A block's ids start at its file's time, or right after those of the block before if they reach
+    that far. ``ids_before`` counts the ids of all earlier blocks. The windows see a row per block.
+    """
+    lines = materialize(lines.withColumn("place", F.monotonically_increasing_id()), "lines")
+    blocks = lines.groupBy(*_BLOCK).agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    head_start = F.shiftleft("written", _TIME_SHIFT) - F.col("used")
+    blocks = blocks.withColumn("used", ids_before).withColumns(
+        {
+            "first_id": F.col("used") + F.max(head_start).over(Window.orderBy(*_BLOCK)),
+            "skipped": _lines_before(Window.partitionBy("path").orderBy("block_start")),
+        }
+    )
+    described = lookup_join(lines, materialize(blocks, "blocks"), _BLOCK, "place")
+    return described.withColumn("place", F.col("place") - F.col("first"))
 
 
-def _ordered_id(turn: Column, tie_breaker: Column) -> Column:
-    """Higher in a later turn. Within a turn the order is arbitrary but repeatable."""
-    tie = F.pmod(F.xxhash64(tie_breaker), F.lit(2**_TIE_BITS))
-    return F.shiftleft(turn.cast("long"), _TIE_BITS) + tie
+def _lines_before(blocks: WindowSpec) -> Column:
+    return F.sum("lines").over(blocks) - F.col("lines")

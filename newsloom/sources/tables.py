@@ -1,6 +1,9 @@
 """The raw tables of the archive, each stored as ``<folder>/<name>.parquet``."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsloom.operators.stages import spread
 
@@ -50,3 +53,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """As ``read_table``, for work that costs far more per row than reading it does."""
     return spread(read_table(spark, folder, name))
+
+
+def load_id(spark: SparkSession, folder: str, *names: str) -> str:
+    """A label that stays the same for exactly as long as the files of the named tables do."""
+    about = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
+    marks = [read_table(spark, folder, name).select(F.xxhash64(*about).alias("file")) for name in names]
+    (mark,) = reduce(DataFrame.union, marks).distinct().agg(F.bit_xor("file")).first()
+    return f"files-{(mark or 0) % 2**64:016x}"

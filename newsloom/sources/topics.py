@@ -11,7 +11,7 @@ from typing import ClassVar, Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.storage.batch_folder import BatchFolder
+from newsloom.storage.batch_folder import BatchFolder, label_of
 
 MESSAGE_SCHEMA = (
     "message_id bigint, partition_no int, sent_at timestamp_ntz, msg_key binary, "
@@ -25,7 +25,11 @@ _PARTITION_BITS = 16
 
 
 def to_messages(
-    rows: DataFrame, value: Column, key: Column | None = None, headers: Sequence[str] = ()
+    rows: DataFrame,
+    value: Column,
+    key: Column | None = None,
+    headers: Sequence[str] = (),
+    partition: Column | None = None,
 ) -> DataFrame:
     """Rows as messages. The columns named in ``headers`` travel beside the value, as text."""
     entries = [
@@ -36,6 +40,7 @@ def to_messages(
         (F.lit(None) if key is None else key).cast("binary").alias("msg_key"),
         value.cast("binary").alias("msg_value"),
         F.array(*entries).cast("array<struct<key: string, value: binary>>").alias("headers"),
+        *([] if partition is None else [partition.alias("partition_no")]),
     )
 
 
@@ -58,6 +63,10 @@ class FolderTopic:
 
     arrival_order: ClassVar = ("message_id",)
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def read(self, spark: SparkSession) -> DataFrame:
         return self._log.read(spark)
 
@@ -80,23 +89,26 @@ class FolderTopic:
         batch_name = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
         return messages.where(batch_name > saved.read(spark).first()["last_skipped"])
 
-    def publish(self, messages: DataFrame, label: str) -> None:
-        """Append the messages, with ids above all earlier ones, unless the label was sent before.
+    def labels(self, spark: SparkSession) -> set[str]:
+        """The labels that were sent before, and would be skipped."""
+        return set(map(label_of, self._log.batches(spark)))
 
-        Messages with a key share the partition of that key; the others are dealt out evenly.
+    def publish(self, messages: DataFrame, label: str) -> DataFrame:
+        """Append the messages unless the label was sent before; return what is held under it.
+
+        Ids rise above all earlier ones. Unless the messages come with a ``partition_no``, those
+        with a key share the partition of that key, and the others are dealt out evenly.
         """
         spark = messages.sparkSession
-        if self._log.has(spark, label):
-            return
         numbered = messages.withColumn(
             "message_id", F.monotonically_increasing_id() + self._next_id(spark)
         )
-        spread_by = F.when(F.col("msg_key").isNotNull(), F.xxhash64("msg_key"))
-        partition = F.pmod(F.coalesce(spread_by, "message_id"), F.lit(self.partitions))
+        if "partition_no" not in messages.columns:
+            spread_by = F.when(F.col("msg_key").isNotNull(), F.xxhash64("msg_key"))
+            partition = F.pmod(F.coalesce(spread_by, "message_id"), F.lit(self.partitions))
+            numbered = numbered.withColumn("partition_no", partition.cast("int"))
         now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-        self._log.append(
-            numbered.withColumns({"partition_no": partition.cast("int"), "sent_at": now}), label
-        )
+        return self._log.read(spark, [self._log.append(numbered.withColumn("sent_at", now), label)])
 
     @property
     def _log(self) -> BatchFolder:
@@ -137,12 +149,19 @@ class KafkaTopic:
         reader = spark.readStream.format(self.format).options(**self.source_options(start))
         return from_kafka_records(reader.load())
 
-    def publish(self, messages: DataFrame, label: str) -> None:
-        """Send the messages. A replayed batch is sent again, with the same values and headers."""
-        records = messages.select(
-            F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), "headers"
-        )
+    def labels(self, spark: SparkSession) -> set[str]:
+        """None, since a broker keeps no labels."""
+        return set()
+
+    def publish(self, messages: DataFrame, label: str) -> DataFrame:
+        """Send the messages, and return them once the broker has acknowledged them all.
+
+        A replayed batch is sent again, with the same values and headers.
+        """
+        names = {"msg_key": "key", "msg_value": "value", "partition_no": "partition"}
+        records = messages.withColumnsRenamed(names)
         records.write.format(self.format).mode("append").options(**self.sink_options()).save()
+        return messages
 
     def source_options(self, start: Start) -> dict[str, str]:
         _check_start(start)

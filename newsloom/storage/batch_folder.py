@@ -1,16 +1,19 @@
 """An output folder that takes each batch exactly once."""
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsloom.storage import files
 
+log = logging.getLogger(__name__)
+
 # Spark's JSON writer keeps only milliseconds unless told otherwise.
 JSON_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -22,20 +25,25 @@ class BatchFolder:
     A batch is written under a hidden name and then renamed, so readers see all of it or none. A
     label that is already there is skipped, which makes a replayed batch or a repeated load
     harmless. Nothing is ever overwritten or removed. With ``folder_per``, each value of that
-    column gets files of its own, which a filter on the column skips by their statistics.
+    text column gets a subfolder of its own, and ``only`` confines reading to one of them.
     """
 
     path: str
     schema: StructType | str
     format: str = "parquet"
     folder_per: str | None = None
+    only: str | None = None
 
     def batches(self, spark: SparkSession) -> list[str]:
         """The names of the stored batches, oldest first."""
         return files.list_names(spark, self.path)
 
     def has(self, spark: SparkSession, label: str) -> bool:
-        return any(label_of(name) == label for name in self.batches(spark))
+        return self.find(spark, label) is not None
+
+    def find(self, spark: SparkSession, label: str) -> str | None:
+        """The name of the batch with that label, if it is stored."""
+        return next((name for name in self.batches(spark) if label_of(name) == label), None)
 
     def append(self, rows: DataFrame, label: str) -> str:
         """Store the rows unless the label is already there; return the name of its batch."""
@@ -49,13 +57,19 @@ class BatchFolder:
             pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
             self._writer(rows).format(self.format).options(**JSON_WRITE_OPTIONS).save(pending)
             files.reveal(spark, pending, f"{self.path}/{name}")
+        else:
+            log.info("skipped %s, which %s already holds", label, self.path)
         return name
 
     def read(self, spark: SparkSession, names: Sequence[str] | None = None) -> DataFrame:
         """The rows of the named batches, by default of all that are stored now."""
         names = self.batches(spark) if names is None else names
+        paths = [f"{self.path}/{name}" for name in names]
+        if self.only is not None:
+            own = "folder=" + spark.sql("SELECT 1").select(_folder_name(F.lit(self.only))).first()[0]
+            paths = [f"{path}/{own}" for path in paths if own in files.list_names(spark, path)]
         reader = spark.read.format(self.format).schema(self.schema)
-        return reader.load([f"{self.path}/{name}" for name in names], recursiveFileLookup=True)
+        return reader.load(paths, recursiveFileLookup=True)
 
     def read_newest(self, spark: SparkSession) -> DataFrame:
         """The rows of the last batch alone, for folders in which each batch is a whole state."""
@@ -68,12 +82,14 @@ class BatchFolder:
         return reader.options(recursiveFileLookup="true", **options).load(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        rows = rows.select(*schema.names)
+        rows = rows.select(*as_struct(self.schema).names)
         if self.folder_per is None:
             return rows.write
-        folder = F.substring(F.regexp_replace(self.folder_per, r"\W", "_"), 1, 100)
-        return rows.withColumn("folder", folder).write.partitionBy("folder")
+        return rows.withColumn("folder", _folder_name(self.folder_per)).write.partitionBy("folder")
+
+
+def as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def sequence_of(batch_name: str) -> int:
@@ -82,3 +98,9 @@ def sequence_of(batch_name: str) -> int:
 
 def label_of(batch_name: str) -> str:
     return batch_name.partition("-")[2]
+
+
+def _folder_name(value: Column | str) -> Column:
+    """Readable, valid on any file system, and different for different values."""
+    readable = F.substring(F.regexp_replace(value, r"\W", "_"), 1, 60)
+    return F.concat_ws("-", readable, F.substring(F.sha2(value, 256), 1, 32))

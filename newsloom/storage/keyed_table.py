@@ -5,11 +5,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from newsloom.operators.skew import broadcast_if_small
 from newsloom.operators.stages import file_column, skip_other_files
-from newsloom.storage.batch_folder import BatchFolder, label_of, sequence_of
+from newsloom.storage.batch_folder import BatchFolder, as_struct, label_of, sequence_of
+from newsloom.storage.key_order import KEY_HASH, in_key_order, key_filter
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,9 @@ class KeyedTable:
     Every ``compact_after`` upserts are merged into a snapshot, as many snapshots into a larger one,
     and so on. So both the number of times a row is rewritten and the number of parts that a read
     meets grow only with the logarithm of the table's age.
+
+    Rows are stored in the hash order of ``looked_up_by``, so that a lookup of a few such keys reads
+    only the pages that hold them. ``folder_per`` and ``only`` are those of ``BatchFolder``.
     """
 
     path: str
@@ -42,6 +46,8 @@ class KeyedTable:
     merge: Callable[[DataFrame], DataFrame]
     compact_after: int = 32
     folder_per: str | None = None
+    only: str | None = None
+    looked_up_by: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if self.compact_after < 2:
@@ -50,7 +56,7 @@ class KeyedTable:
     @property
     def changes(self) -> BatchFolder:
         """The rows of every upsert, in order."""
-        return BatchFolder(f"{self.path}/changes", self.schema, folder_per=self.folder_per)
+        return self._folder("changes")
 
     def has(self, spark: SparkSession, label: str) -> bool:
         return self.changes.has(spark, label)
@@ -58,12 +64,13 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Merge the rows in, unless this label was applied before."""
         spark = rows.sparkSession
-        end, span = sequence_of(self.changes.append(self.merge(rows), label)) + 1, 1
+        stored = self.changes.append(self._arranged(rows, is_snapshot=False), label)
+        end, span = sequence_of(stored) + 1, 1
         while end % (span * self.compact_after) == 0:
             span *= self.compact_after
         if span > 1:
-            parts = self._live_parts(spark, end - span, end)
-            self._snapshots.append(self.merge(self._rows(spark, parts)), f"{end - span}.{end}")
+            rows = self._rows(spark, self._live_parts(spark, end - span, end))
+            self._snapshots.append(self._arranged(rows, is_snapshot=True), f"{end - span}.{end}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
@@ -73,20 +80,18 @@ class KeyedTable:
     def lookup(self, keys: DataFrame, columns: Sequence[Column | str] = ("*",)) -> DataFrame:
         """The current rows of the given keys, optionally with only the columns ``merge`` needs.
 
-        While the keys are few, the table is only scanned, not shuffled.
+        While the keys are few, the table is not shuffled.
         """
-        parts = self._live_parts(keys.sparkSession)
-        versions = self._rows(keys.sparkSession, parts, columns)
-        found = versions.join(broadcast_if_small(keys), keys.columns, "left_semi")
-        return self._merged(skip_other_files(found), parts)
+        return self._find(keys, self._key_filter(keys), columns)
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         """As ``lookup``, for whole rows with long texts.
 
-        The key columns are scanned first, so the texts are read only from files that hold a key.
+        For a few keys, the key columns are read first, and the texts only from files that hold one.
         """
-        is_single = self._live_parts(keys.sparkSession).is_single
-        return self.lookup(keys, ["*"] if is_single else ["*", file_column()])
+        few = self._key_filter(keys)
+        in_two_steps = few is not None and not self._live_parts(keys.sparkSession).is_single
+        return self._find(keys, few, ["*", file_column()] if in_two_steps else ["*"])
 
     def versions(self, spark: SparkSession) -> DataFrame:
         """The stored rows before merging: at most one per key from each part."""
@@ -95,19 +100,47 @@ class KeyedTable:
     @property
     def _snapshots(self) -> BatchFolder:
         """Each is labelled ``<start>.<end>``, the range of upserts that it stands for."""
-        return BatchFolder(f"{self.path}/snapshots", self.schema, folder_per=self.folder_per)
+        return self._folder("snapshots")
+
+    def _folder(self, name: str) -> BatchFolder:
+        hashes = [StructField(KEY_HASH, LongType())] if self.looked_up_by else []
+        schema = StructType(as_struct(self.schema).fields + hashes) if hashes else self.schema
+        return BatchFolder(f"{self.path}/{name}", schema, "parquet", self.folder_per, self.only)
+
+    def _arranged(self, rows: DataFrame, is_snapshot: bool) -> DataFrame:
+        merged = self.merge(rows)
+        return in_key_order(merged, self.looked_up_by, is_snapshot) if self.looked_up_by else merged
+
+    def _key_filter(self, keys: DataFrame) -> Column | None:
+        return key_filter(keys.select(*self.looked_up_by)) if self.looked_up_by else None
+
+    def _find(
+        self, keys: DataFrame, pushed: Column | None, columns: Sequence[Column | str]
+    ) -> DataFrame:
+        parts = self._live_parts(keys.sparkSession)
+        versions = self._rows(keys.sparkSession, parts, columns, pushed)
+        found = versions.join(broadcast_if_small(keys), keys.columns, "left_semi")
+        return self._merged(skip_other_files(found), parts)
 
     def _merged(self, versions: DataFrame, parts: _Parts) -> DataFrame:
         """A single part was merged when it was written, and needs no second shuffle."""
         return versions if parts.is_single else self.merge(versions)
 
     def _rows(
-        self, spark: SparkSession, parts: _Parts, columns: Sequence[Column | str] = ("*",)
+        self,
+        spark: SparkSession,
+        parts: _Parts,
+        columns: Sequence[Column | str] = ("*",),
+        pushed: Column | None = None,
     ) -> DataFrame:
-        rows = self.changes.read(spark, parts.changes).select(*columns)
+        def chosen(stored: DataFrame) -> DataFrame:
+            narrowed = stored if pushed is None else stored.where(pushed)
+            return narrowed.select(*columns).drop(KEY_HASH)
+
+        rows = chosen(self.changes.read(spark, parts.changes))
         if not parts.snapshots:
             return rows
-        return rows.unionByName(self._snapshots.read(spark, parts.snapshots).select(*columns))
+        return rows.unionByName(chosen(self._snapshots.read(spark, parts.snapshots)))
 
     def _live_parts(self, spark: SparkSession, start: int = 0, end: float = math.inf) -> _Parts:
         """The fewest snapshots and changes that hold a range of upserts, by default all."""

@@ -17,6 +17,7 @@ from newsloom.operators.skew import broadcast_if_small, lookup_join
 from newsloom.operators.stages import cached, with_computed
 from newsloom.sources.topics import Topic, to_messages
 from newsloom.storage.batch_folder import BatchFolder
+from newsloom.storage.key_order import key_filter
 from newsloom.streaming.runner import CONTINUOUSLY, Batch, for_each_batch
 
 
@@ -109,14 +110,15 @@ def match_archive(
 ) -> StreamingQuery:
     """Point each arriving article to the first archived record that shares a MinHash band with it.
 
-    ``buckets`` is the stored table of ``copies.first_in_each_bucket``. While a batch is small, that
-    table is only scanned, not shuffled.
+    ``buckets`` is the table that ``write_bucket_table`` stored. A small batch reads only the pages
+    of it that hold the batch's own buckets.
     """
 
     def handle(batch: Batch) -> None:
         with cached(batch.rows) as members:
-            wanted = broadcast_if_small(members.select("bucket").distinct())
-            with cached(buckets.join(wanted, "bucket", "left_semi")) as known:
+            wanted = members.select("bucket").distinct()
+            near = buckets if (pushed := key_filter(wanted)) is None else buckets.where(pushed)
+            with cached(near.join(broadcast_if_small(wanted), "bucket", "left_semi")) as known:
                 matches = (
                     lookup_join(members, known, ["bucket"], "text_id")
                     .groupBy(F.col("text_id").alias("message_id"))

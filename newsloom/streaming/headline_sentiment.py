@@ -29,7 +29,7 @@ SCORED_SCHEMA = (
 _SHOWN = {"polarity": "sentiment", "class": "sentiment_category"}
 
 
-def scored_headlines(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
+def scored_headlines(messages: DataFrame, lexicon: Lexicon, *more: Column) -> DataFrame:
     """Decoded messages with their content's score and class, both nested and as flat columns."""
     scored = lexicon.score(HEADLINES.decode(messages), "content", "polarity")
     score, category = F.col("polarity").cast("float"), sentiment_class("polarity", BY_SIGN)
@@ -39,9 +39,16 @@ def scored_headlines(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
         F.struct(score.alias("score"), category.alias("category")).alias("sentiment"),
         score.alias("sentiment_score"),
         category.alias("sentiment_category"),
+        *more,
     )
 
 
+def scored_documents(messages: DataFrame, lexicon: Lexicon, *more: Column) -> DataFrame:
+    """The ``scored_headlines``, each under an ``_id`` made from its message's."""
+    doc_id = hex_id(24, "headline", "message_id").alias("_id")
+    return scored_headlines(messages, lexicon, *more).select(doc_id, "*")
+
+
 def scored_json(output: str) -> BatchFolder:
     return BatchFolder(output, SCORED_SCHEMA, "json")
 
@@ -117,10 +124,9 @@ def store_scored(
     poll_seconds: int | None = CONTINUOUSLY,
 ) -> StreamingQuery:
     """Store every scored headline as a document of its own, under an id made from the message's."""
-    doc_id = hex_id(24, "headline", "message_id").alias("_id")
 
     def handle(batch: Batch) -> None:
-        collection.insert(scored_headlines(batch.rows, lexicon).select(doc_id, "*"), batch.label)
+        collection.insert(scored_documents(batch.rows, lexicon), batch.label)
 
     messages = source.subscribe(spark, checkpoint)
     return runner.for_each_batch(messages, handle, checkpoint, poll_seconds)

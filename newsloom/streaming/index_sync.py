@@ -10,6 +10,7 @@ from newsloom.operators.documents import NEWS, PAYLOAD_KEYS, DocumentKind, with_
 from newsloom.operators.skew import broadcast_if_small
 from newsloom.operators.stages import cached
 from newsloom.sources.collections import Collection
+from newsloom.sources.dumps import as_exports
 from newsloom.storage.batch_folder import BatchFolder
 from newsloom.storage.keyed_table import KeyedTable
 from newsloom.streaming.runner import Batch, for_each_batch
@@ -36,7 +37,7 @@ def sync_index(
     """Upsert exported documents into their index as the export files land."""
 
     def handle(batch: Batch) -> None:
-        load_exports(batch.rows, kind, output, f"{output}/set_aside", batch.label)
+        load_exports(as_exports(batch.rows), kind, output, f"{output}/set_aside", batch.label)
 
     lines = export_folder(exports, plain_dumps).stream(spark)
     return for_each_batch(lines, handle, checkpoint, poll_seconds)
@@ -80,13 +81,14 @@ def count_indexed_news(
     index, counts = document_index(output, NEWS), class_counts(output)
 
     def handle(batch: Batch) -> None:
-        with cached(index.merge(batch.rows)) as incoming:
+        writes = as_writes(NEWS.versions(NEWS.check(as_exports(batch.rows))))
+        with cached(index.merge(writes)) as incoming:
             if not counts.has(batch.spark, batch.label):
                 _adjust_counts(counts, index, incoming.select(*_COUNTED), batch.label)
             index.upsert(incoming, batch.label)
 
-    lines = NEWS.check(export_folder(exports, plain_dumps).stream(spark))
-    return for_each_batch(as_writes(NEWS.versions(lines)), handle, checkpoint, poll_seconds)
+    lines = export_folder(exports, plain_dumps).stream(spark)
+    return for_each_batch(lines, handle, checkpoint, poll_seconds)
 
 
 def _adjust_counts(counts: BatchFolder, index: KeyedTable, incoming: DataFrame, label: str) -> None:

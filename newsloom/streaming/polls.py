@@ -15,13 +15,14 @@ from newsloom.operators import responses
 from newsloom.operators.messages import ARTICLES, HEADLINES
 from newsloom.operators.polls import FETCH_DEADLINE_SECONDS, deadline_period, timely_fetches
 from newsloom.operators.ranking import last_per_key
-from newsloom.operators.skew import broadcast_if_small
 from newsloom.operators.stages import cached
 from newsloom.sources.landed import LandingFolder
 from newsloom.sources.topics import Topic, to_messages
 from newsloom.storage.batch_folder import BatchFolder
 from newsloom.storage.keyed_table import KeyedTable
+from newsloom.storage.scratch import materialize
 from newsloom.storage.set_aside import accepted, rejected, set_aside_folder
+from newsloom.streaming import delivery
 from newsloom.streaming.runner import Batch, for_each_batch, upsert_each_batch
 
 log = logging.getLogger(__name__)
@@ -45,9 +46,10 @@ def failed_polls(output: str) -> BatchFolder:
 
 
 def delivery_reports(output: str) -> BatchFolder:
-    """One row per batch: messages delivered, rows set aside, and all messages delivered so far."""
+    """One row per batch: messages delivered, input set aside, deliveries so far, and failed sends."""
     return BatchFolder(
-        f"{output}/deliveries", "batch_no bigint, delivered bigint, failed bigint, total bigint"
+        f"{output}/deliveries",
+        "batch_no bigint, delivered bigint, set_aside bigint, total bigint, failed bigint",
     )
 
 
@@ -57,6 +59,7 @@ def page_table(path: str) -> KeyedTable:
         path,
         "url string, fetch_id bigint, content string",
         lambda texts: last_per_key(texts.select("url", "fetch_id", "content"), ["url"], "fetch_id"),
+        looked_up_by=["url"],
     )
 
 
@@ -107,8 +110,13 @@ def list_headlines(
 
 
 def store_pages(fetches: DataFrame, pages: str, label: str) -> None:
-    """Extract the text of fetched pages into the page table that the publishing jobs look up."""
-    page_table(pages).upsert(page_text.extract_text(fetches), label)
+    """Extract the text of fetched pages into the page table that the publishing jobs look up.
+
+    Only the newest fetch of each url is parsed.
+    """
+    newest = fetches.groupBy("url").agg(F.max("fetch_id").alias("fetch_id")).select("fetch_id")
+    current = fetches.join(newest, "fetch_id", "left_semi")
+    page_table(pages).upsert(page_text.extract_text(current), label)
 
 
 def follow_page_fetches(
@@ -205,7 +213,7 @@ def match_fetches(
     """Join polled headlines with the fetches of their pages that met the deadline.
 
     A watermark would lose the rows that come days late. Instead both streams are logged in brief,
-    and each batch recomputes just the urls and periods that it touches.
+    and each batch reads and recomputes just the periods and urls that it touches.
     """
     polled = responses.entries(_poll_stream(spark, polls)).select(
         *ORIGIN, F.col("entry")["url"].alias("url"), F.col("polled_at").alias("at")
@@ -218,14 +226,16 @@ def match_fetches(
         .withColumn("period", deadline_period(F.col("at"), deadline_seconds))
         .withColumn("is_fetch", F.col("fetch_id").isNotNull())
     )
-    event_log = KeyedTable(f"{output}/events", events.schema, lambda rows: rows.distinct())
+    event_log = KeyedTable(
+        f"{output}/events", events.schema, lambda rows: rows.distinct(), looked_up_by=["period"]
+    )
 
     def handle(batch: Batch) -> None:
         event_log.upsert(batch.rows, batch.label)
         arrived = event_log.changes.read_newest(batch.spark)
-        nearby = _events_near(arrived, event_log.versions(batch.spark))
+        nearby = materialize(event_log.lookup(_within_reach(arrived)), "events")
         entries = nearby.where(~F.col("is_fetch")).withColumnRenamed("at", "polled_at")
-        attempts = nearby.where("is_fetch").withColumnRenamed("at", "fetched_at").distinct()
+        attempts = nearby.where("is_fetch").withColumnRenamed("at", "fetched_at")
         matches = timely_fetches(entries, attempts, deadline_seconds)
         fetch_matches(output).upsert(matches, batch.label)
 
@@ -254,31 +264,33 @@ def _scraping_publisher(
             entries = accepted(checked)
             with cached(page_table(pages).fetch(entries.select("url").distinct())) as texts:
                 scraped = page_text.with_page_text(entries, texts, F.struct(*ORIGIN))
-                target.publish(messages(scraped), batch.label)
-            _report_delivery(checked, batch, delivery_reports(output))
+                receipts = delivery.send(messages(scraped), target, output, batch.label)
+            _report_delivery(receipts, unusable, batch, delivery_reports(output))
 
     return handle
 
 
-def _report_delivery(checked: DataFrame, batch: Batch, reports: BatchFolder) -> None:
-    delivered = F.count_if(F.col("reason").isNull())
+def _report_delivery(
+    receipts: DataFrame, unusable: DataFrame, batch: Batch, reports: BatchFolder
+) -> None:
+    delivered = F.count_if(F.col("error").isNull())
     before = reports.read_newest(batch.spark).agg(F.coalesce(F.max("total"), F.lit(0))).scalar()
-    counts = checked.agg(delivered.alias("delivered"), F.count("reason").alias("failed"))
-    added = {"batch_no": F.lit(batch.number).cast("long"), "total": before + F.col("delivered")}
+    counts = receipts.agg(delivered.alias("delivered"), F.count("error").alias("failed"))
+    added = {
+        "batch_no": F.lit(batch.number).cast("long"),
+        "set_aside": unusable.agg(F.count("*")).scalar(),
+        "total": before + F.col("delivered"),
+    }
     reports.append(counts.withColumns(added), batch.label)
     if log.isEnabledFor(logging.INFO):
         log.info("delivery report: %s", reports.read_newest(batch.spark).first())
 
 
-def _events_near(arrived: DataFrame, logged: DataFrame) -> DataFrame:
-    """The logged entries whose matches the arrivals can change, and all fetches those can match."""
-    first, last = arrived.agg(F.min("period"), F.max("period")).first()
+def _within_reach(arrived: DataFrame) -> DataFrame:
+    """The keys of the entries whose matches the arrivals can change, and of all their fetches."""
     reach = [(False, -1), (False, 0), (True, -1), (True, 0), (True, 1)]
     cells = [
         F.struct(F.lit(is_fetch).alias("is_fetch"), (F.col("period") + step).alias("period"))
         for is_fetch, step in reach
     ]
-    wanted = arrived.select("url", F.inline(F.array(*cells))).distinct()
-    # The range lets the scan skip the files of earlier batches by their statistics.
-    recent = logged.where(F.col("period").between(F.lit(first) - 1, F.lit(last) + 1))
-    return recent.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+    return arrived.select("url", F.inline(F.array(*cells))).distinct()

@@ -61,8 +61,10 @@ def test_search_ingest_accounts_for_every_response_and_entry(spark, tmp_path):
     one_of_each = odd_rows.tables()["search_responses"][:17]
     responses, aside = odd_rows.frame(spark, "search_responses", one_of_each), f"{tmp_path}/aside"
     topic, rules = FolderTopic(f"{tmp_path}/topic"), publishing.TOPIC_SEARCHES
-    for _ in range(2):
-        report = publishing.publish_search_results(responses, rules, [topic], aside, "load")
+    report, again = (
+        publishing.publish_search_results(responses, rules, [topic], aside, "load") for _ in range(2)
+    )
+    assert (report.skipped, again.skipped, again.published) == (False, True, 0)
     assert reasons(spark, aside) == {**FAILED_ANSWERS, "not_object": 8, "missing_title": 6}
     assert (report.published, report.set_aside) == (50, 25)
     assert [(row["response_id"], row["entry_no"]) for row in report.first_two] == [(0, 0), (0, 1)]

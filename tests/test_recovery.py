@@ -1,14 +1,19 @@
 """A streaming job that is killed after any of its writes, and restarted, gives the same result."""
 
+import shutil
 from collections.abc import Iterator
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from newsloom.plans import inputs
+from newsloom.plans import catalog, inputs, messages
 from newsloom.storage.batch_folder import BatchFolder
-from newsloom.streaming.runner import finish
-from tests.comparing import assert_same_rows, tuples
+from newsloom.streaming import consumers
+from newsloom.streaming.chain import Chain
+from newsloom.streaming.replay import file_feed
+from newsloom.streaming.runner import DRAIN, finish, to_files
+from tests import odd_rows
+from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.running import QueryRuns, checks
 
 CRASH = "a crash made up for this test"
@@ -20,8 +25,11 @@ QUERIES = [
     "collection_mirror_sync",
     "headline_poll_listing",
     "headline_recent_reservoir_stream",
+    "headline_sentiment_console",
     "headline_sentiment_doc_store",
+    "headline_sentiment_json_sink",
     "headline_sentiment_keyed_topic",
+    "poll_to_store_end_to_end",
     "sampled_sentiment_stream",
     "scraped_article_publish",
     "stream_archive_matches",
@@ -33,6 +41,7 @@ QUERIES = [
     "stream_phrase_alerts",
     "stream_poll_fetch_join",
     "stream_repeat_story_alerts",
+    "topic_delivery_report",
 ]
 
 
@@ -71,6 +80,41 @@ def test_crashes_change_nothing(answer, crashing, query, folder):
     assert_same_rows(tuples(crashing.result(query, folder)), tuples(answer(query, folder)))
 
 
+def test_consumer_groups_count_a_replayed_batch_once(spark, folders, crashing, monkeypatch):
+    consume, crashes = consumers.consume_as_group, []
+
+    def with_restarts(*arguments):
+        while _crashes(lambda: consume(*arguments)):
+            crashes.append(arguments)
+        return consume(*arguments)
+
+    monkeypatch.setattr(consumers, "consume_as_group", with_restarts)
+    found = tuples(messages.consumer_group_resume(spark, folders["odd"]))
+    expected = run_sql(catalog.sql_statements()["consumer_group_resume"], folders["odd"])
+    assert len(crashes) >= 2
+    assert_same_rows(found, tuples(expected))
+
+
+def test_the_search_chain_resumes_at_every_stage(spark, lexicon, crashing, tmp_path):
+    feed = file_feed(odd_rows.frame(spark, "search_responses"), "search_responses", waves=2)
+    chain, crashes = Chain(spark, f"{tmp_path}/out", f"{tmp_path}/c"), 0
+    for wave in range(feed.waves):
+        feed.deliver(wave)
+        while _crashes(lambda: chain.start(feed.source.path, lexicon)):
+            crashes += 1
+    carried = dict.fromkeys(["article_topic", "scored_topic", "collection"], 141)
+    assert crashes == 5 and chain.row_counts() == {"set_aside": 84, **carried, "index": 10}
+
+
+def test_a_file_sink_takes_an_uncommitted_batch_only_once(spark, tmp_path):
+    spark.range(10).write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema("id bigint").parquet(f"{tmp_path}/in")
+    finish(to_files(stream, "parquet", f"{tmp_path}/out", f"{tmp_path}/c", DRAIN))
+    shutil.copytree(tmp_path / "c", tmp_path / "crashed", ignore=shutil.ignore_patterns("commits"))
+    finish(to_files(stream, "parquet", f"{tmp_path}/out", f"{tmp_path}/crashed", DRAIN))
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 10
+
+
 def _crashes(start) -> bool:
     try:
         finish(start())

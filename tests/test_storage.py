@@ -93,6 +93,7 @@ def test_batches_that_a_snapshot_covers_can_be_expired(spark, tmp_path):
 
 def test_texts_are_fetched_only_from_files_that_hold_a_key(spark, tmp_path):
     table = KeyedTable(f"{tmp_path}/a b", "id bigint, text string", lambda rows: rows.distinct(), 2)
+    table = replace(table, looked_up_by=["id"])
     for load in range(3):
         table.upsert(spark.range(load, load + 1).withColumn("text", F.lit("x")), f"load{load}")
     assert tuples(table.fetch(spark.range(9, 10))) == []
