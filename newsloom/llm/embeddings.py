@@ -130,7 +130,8 @@ def _splits(members: DataFrame, distance: float, leaf_size: int) -> DataFrame:
 
     sizes = members.groupBy("leaf").count().where(F.col("count") > leaf_size)
     large = lookup_join(members, stored(sizes, "large-leaves"), ["leaf"], "node")
-    unit = let(F.sqrt(square("embedding")), lambda norm: F.transform("embedding", lambda x: x / norm))
+    length = F.sqrt(square("embedding"))
+    unit = let(length, lambda length: F.transform("embedding", lambda x: x / length))
     centres = large.groupBy("leaf", "count").agg(
         vector_to_array(Summarizer.mean(array_to_vector(unit))).alias("centre")
     )
@@ -167,7 +168,8 @@ def _descend(members: DataFrame, margin: float, seed: int) -> DataFrame:
             lengths = list_lengths(batch["embedding"])
             for length in np.unique(lengths):
                 if length not in directions:
-                    directions[length] = np.random.default_rng(seed).normal(size=(_DIRECTIONS, length))
+                    draw = np.random.default_rng(seed)
+                    directions[length] = draw.normal(size=(_DIRECTIONS, length))
                 yield from down(batch.filter(lengths == length), directions[length])
 
     return members.mapInArrow(descend, members.select("node", "embedding", "leaf").schema)

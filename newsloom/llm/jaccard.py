@@ -119,8 +119,8 @@ def _groups(texts: DataFrame, width: int) -> DataFrame:
             found = _shared_columns(key, owner, count)
         else:
             found = {"group": key, "doc_id": owner, "size": count}
-        absent = pa.nulls(len(found["group"]), pa.int64())
-        return pa.table({f: found[f].astype(np.int64) if f in found else absent for f in _GROUP_FIELDS})
+        absent = dict.fromkeys(_GROUP_FIELDS, pa.nulls(len(found["group"]), pa.int64()))
+        return pa.table(absent | {name: values.astype(np.int64) for name, values in found.items()})
 
     packets = corpus.in_fixed_order(spread(texts)).mapInArrow(send, _RECORDS.schema)
     schema = ", ".join(f"`{field}` long" for field in _GROUP_FIELDS)
@@ -258,7 +258,8 @@ def _multiply(placed: DataFrame, share: Fraction) -> DataFrame:
         return Members(nodes.to_numpy(), copies.to_numpy()), sizes.to_numpy(), matrix
 
     def product(left: pa.ListScalar, right: pa.ListScalar) -> pa.RecordBatch:
-        (a, a_sizes, a_matrix), (b, b_sizes, b_matrix) = unpacked(left.values), unpacked(right.values)
+        a, a_sizes, a_matrix = unpacked(left.values)
+        b, b_sizes, b_matrix = unpacked(right.values)
         linked = _reaches(share, overlaps(a_matrix, b_matrix), a_sizes[:, None], b_sizes)
         return summarize_links(np.triu(linked, 1) if a.nodes[0] == b.nodes[0] else linked, a, b)
 

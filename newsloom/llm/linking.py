@@ -53,7 +53,8 @@ def overlaps(left: SparseRows, right: SparseRows) -> np.ndarray:
     starts, holders = starts[dense], holders[dense]
     for begin in range(0, len(starts), _PANEL_COLUMNS):
         at, held = starts[begin : begin + _PANEL_COLUMNS], holders[begin : begin + _PANEL_COLUMNS]
-        tall, wide, entries = np.zeros((height, len(at))), np.zeros((len(at), width)), ranges(at, held)
+        tall, wide = np.zeros((height, len(at))), np.zeros((len(at), width))
+        entries = ranges(at, held)
         tall[rows[entries], owners_of(held)] = values[entries]
         wide[owners_of(partners[at]), right_rows[ranges(first[at], partners[at])]] = 1
         total = total + tall @ wide

@@ -16,7 +16,7 @@ _RECORDS_PER_BLOCK = 1_000_000
 
 
 def block_count(spark: SparkSession, records: int) -> int:
-    """Enough blocks to keep every core busy and each block small, however many records there are."""
+    """Enough blocks to keep every core busy and each block small, for any number of records."""
     return max(task_count(spark), records // _RECORDS_PER_BLOCK)
 
 

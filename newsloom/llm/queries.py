@@ -65,7 +65,7 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and links at a Jaccard similarity of 0.75 between five-word shingles."""
+    """Each document's class and links at a Jaccard similarity of 0.75 on five-word shingles."""
     return jaccard.jaccard_classes(_texts(spark, data_dir))
 
 

@@ -5,7 +5,7 @@ A corpus has a window for every word, and most occur once. Two passes avoid grou
 1. Each portion of the corpus is counted into a count-min sketch (Cormode and Muthukrishnan, 2005),
    and the sketches are added up. A window's counters are addressed by its anchor, the lowest
    fingerprint among its runs of half its length. Equal windows have equal anchors, so counts are
-   only ever overestimated, and as neighbours mostly share theirs, one update covers a dozen windows.
+   only ever overestimated. Neighbours mostly share theirs, so one update covers a dozen windows.
 2. Only the windows estimated at two or more are grouped exactly, by 128-bit fingerprints of all
    their words. The prefilter therefore loses none.
 

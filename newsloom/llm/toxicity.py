@@ -77,7 +77,7 @@ class ClassifierChain:
     def drop_rejected(
         self, docs: DataFrame, categories: Sequence[str], threshold: float = THRESHOLD
     ) -> DataFrame:
-        """The rows, unchanged, that ``score`` puts above ``threshold`` in none of ``categories``."""
+        """The unchanged rows that ``score`` puts above ``threshold`` in none of ``categories``."""
         judged = [list(self.models).index(category) for category in categories]
         rejected = unused_name(docs, "_rejected")
 
@@ -139,12 +139,14 @@ def _labelled_sample(
 
     names = [f"label{number}" for number in range(len(categories))]
     worst = [F.max(name).alias(name) for name in names]
-    marks = labels.select("doc_id", *[F.col(c).cast("int") for c in categories]).toDF("doc_id", *names)
-    present = marks.groupBy("doc_id").agg(*worst).join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    marks = labels.select("doc_id", *[F.col(category).cast("int") for category in categories])
+    marks = marks.toDF("doc_id", *names).groupBy("doc_id").agg(*worst)
+    present = marks.join(docs.select("doc_id"), "doc_id", "semi")
+    ticket = F.xxhash64("doc_id")
+    chosen = present.orderBy(ticket, "doc_id").limit(rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = with_derived(texts, ["text"], listed, "features array<int>")
-    different = examples.groupBy("features").agg(F.min(F.xxhash64("doc_id")).alias("ticket"), *worst)
+    different = examples.groupBy("features").agg(F.min(ticket).alias("ticket"), *worst)
     so_far = F.sum(F.size("features")).over(Window.orderBy("ticket"))
     return different.withColumn("so_far", so_far).where(F.col("so_far") <= features)
 
@@ -201,10 +203,9 @@ def _fit(
     rows, numbers = rows[used[rows]], numbers[used[rows]]
     bounds = offsets_of(np.bincount(numbers, minlength=len(features)))
     holders, everyone = rows[stable_order(numbers)], np.flatnonzero(used)
-    dense = np.column_stack([earlier, np.ones(texts.height)])[everyone].T
-    weights, dense_weights = np.zeros(len(features)), np.zeros(len(dense))
-    dense_weights[-1] = np.log(positive[used].sum() / (1 + (~positive[used]).sum()))
-    margin = np.full(texts.height, dense_weights[-1])
+    weights, chain_weights = np.zeros(len(features)), np.zeros(earlier.shape[1])
+    bias = np.log(positive[used].sum() / (1 + (~positive[used]).sum()))
+    margin = np.full(texts.height, bias)
 
     def improved(weight: float, at: np.ndarray, values: np.ndarray | float, l1: float) -> float:
         chance = _logistic(margin[at])
@@ -221,11 +222,10 @@ def _fit(
         active = np.flatnonzero((weights != 0) | (slopes > max(_L1, slopes.max(initial=0) / 2)))
         for j in active[np.argsort(-slopes[active])]:
             weights[j] = improved(weights[j], holders[bounds[j] : bounds[j + 1]], 1.0, _L1)
-        for j, values in enumerate(dense):
-            dense_weights[j] = improved(dense_weights[j], everyone, values, _L1 * (j < len(dense) - 1))
-    return LinearModel(
-        features[weights != 0], weights[weights != 0], dense_weights[:-1], dense_weights[-1]
-    )
+        for j, values in enumerate(earlier[everyone].T):
+            chain_weights[j] = improved(chain_weights[j], everyone, values, _L1)
+        bias = improved(bias, everyone, 1.0, 0.0)
+    return LinearModel(features[weights != 0], weights[weights != 0], chain_weights, bias)
 
 
 def _logistic(margin: np.ndarray) -> np.ndarray:

@@ -78,5 +78,6 @@ def test_digests_of_the_stored_documents(spark, library):
     docs = read_table(spark, given("sf0.001"), "documents").collect()
     assert len(found) == len(docs)
     for doc, ids in zip(docs, expected_ids(library, [doc.text for doc in docs])):
-        digests = [hashlib.sha256(t.encode()).hexdigest() for t in (",".join(map(str, ids)), doc.text)]
+        texts = ",".join(map(str, ids)), doc.text
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
         assert found[doc.doc_id] == (doc.doc_id, len(ids), *digests)

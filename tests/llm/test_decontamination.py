@@ -71,7 +71,8 @@ def test_repeated_and_missing_ids_and_clashing_columns(spark):
     report = contamination_report(docs, items).orderBy("doc_id").collect()
     assert [row.item_ids for row in report] == [[], [5], [5], [], [], []]
     kept = decontaminate(docs, items).orderBy("doc_id")
-    assert kept.columns == docs.columns and [row.doc_id for row in kept.collect()] == [None, 2, 2, 3]
+    assert kept.columns == docs.columns
+    assert [row.doc_id for row in kept.collect()] == [None, 2, 2, 3]
 
 
 def test_empty_tables(spark):

@@ -27,7 +27,8 @@ def brute_force(texts: dict, percent: int = 75) -> dict:
     sets = {}
     for doc_id, text in texts.items():
         found = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-        sets[doc_id] = {hash(tuple(found[i : i + 5])) for i in range(max(len(found) - 4, bool(found)))}
+        starts = range(max(len(found) - 4, bool(found)))
+        sets[doc_id] = {hash(tuple(found[i : i + 5])) for i in starts}
     links = [
         (a, b)
         for a, b in combinations(sets, 2)
@@ -48,7 +49,8 @@ def edited(base: list[str], draw: random.Random, edits: int) -> str:
 def test_words_have_equal_fingerprints_only_if_they_are_equal():
     listed = ["a" * n for n in range(1, 40)] + ["a" * n + "\0" for n in range(20)]
     listed += ["x" * 8 + a * 8 + b * 8 for a in "pq" for b in "pq"]
-    hashes = word_hashes(split_words(pa.array([" ".join(listed), None, "\n".join(listed)]))).tolist()
+    texts = pa.array([" ".join(listed), None, "\n".join(listed)])
+    hashes = word_hashes(split_words(texts)).tolist()
     assert hashes[: len(listed)] == hashes[len(listed) :] and len(set(hashes)) == len(listed)
 
 

@@ -18,7 +18,10 @@ INSULTS = ["blorgish", "snerkwit", "grubnoz"]
 def chain(spark):
     """Every insult is abuse, but only one of the insults has been labelled for that."""
     kinds = {n: n % 9 for n in range(900)}
-    texts = {n: " ".join([prose(n, 30), *INSULTS[k : k + 1]]) + "s" * (n % 2) for n, k in kinds.items()}
+    texts = {
+        n: " ".join([prose(n, 30), *INSULTS[kind : kind + 1]]) + "s" * (n % 2)
+        for n, kind in kinds.items()
+    }
     marks = [(n, int(k < 3), None if k in (1, 2) else int(k == 0)) for n, k in kinds.items()]
     labels = spark.createDataFrame([*marks, *marks[:50], (None, 1, 1), (-1, 1, 1)], LABELS)
     docs = documents(spark, [*texts.items(), (0, texts[0]), (4, None)])
@@ -36,7 +39,8 @@ def test_later_models_use_the_earlier_probabilities(spark, chain):
     follower = toxicity.LinearModel(np.zeros(0, np.int32), np.zeros(0), np.array([8.0]), -4.0)
     linked = toxicity.ClassifierChain({"insult": chain.models["insult"], "abuse": follower})
     for row in linked.score(documents(spark, {1: "grubnoz", 2: "hello"})).collect():
-        assert row.abuse_probability == pytest.approx(1 / (1 + np.exp(4 - 8 * row.insult_probability)))
+        expected = 1 / (1 + np.exp(4 - 8 * row.insult_probability))
+        assert row.abuse_probability == pytest.approx(expected)
         assert (row.abuse_probability > 0.5) == (row.doc_id == 1)
 
 
