@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 
 def scanned_index(output: str) -> KeyedTable:
-    """Each document as last seen, the scans that first saw and last changed it, and its versions."""
+    """Each document as last seen, with the scans that first saw it and last found it changed."""
     return KeyedTable(
         f"{output}/{UNCHANGED.index_name}",
         "doc_id string, export_id bigint, doc string, first_scan int, changed_scan int, "
@@ -30,7 +30,11 @@ def scanned_index(output: str) -> KeyedTable:
 
 
 def sync_by_rescans(
-    spark: SparkSession, collection: Collection, output: str, pause_seconds: int = 10, scans: int = 0
+    spark: SparkSession,
+    collection: Collection,
+    output: str,
+    pause_seconds: int = 10,
+    scans: int = 0,
 ) -> None:
     """Scan a whole collection into its index again and again: ``scans`` times, or for ever if 0."""
     for done in range(scans) if scans else itertools.count():

@@ -15,22 +15,44 @@ from newsloom.operators.skew import lookup_join
 from newsloom.storage.scratch import materialize
 
 
+def crowd_pairs(crowd: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs worth comparing among the ``text_id`` in ``crowd``, which may repeat.
+
+    All crowded buckets are taken together, so a crowd that fills one in every band is met once.
+    """
+    wordings = materialize(texts.join(crowd.select("text_id"), "text_id", "left_semi"), "crowd")
+    clues = materialize(_rarest_words(wordings, threshold), "rare-words")
+    seeking = clues.where("seeks").select("word", _text("a"))
+    met = lookup_join(clues.select("word", _text("b")), seeking, ["word"], "b.text_id")
+    return _promising(met, threshold)
+
+
 def take_apart(
-    members: DataFrame, budgets: DataFrame, texts: DataFrame, threshold: float
+    members: DataFrame,
+    budgets: DataFrame,
+    texts: DataFrame,
+    threshold: float,
+    family: str = "text_id",
 ) -> tuple[DataFrame, DataFrame]:
     """The pairs worth comparing in the buckets that come apart, and the members of all others.
 
     ``budgets`` lists the buckets to try, each with the ``budget`` of meetings up to which that is
-    cheaper than the caller's other way. Meetings are counted before any is made. A bucket of real
-    near copies exceeds its budget, since those share their rare words too.
+    cheaper than the caller's other way. Meetings are counted before any is made. Texts of one
+    ``family`` are known to be linked and never meet, so a bucket comes apart even if it mixes
+    boilerplate with large families of real copies.
     """
-    crowd = lookup_join(members.select("bucket", "text_id"), budgets, ["bucket"], "text_id")
+    placed = members.select("bucket", "text_id", F.col(family).alias("family"))
+    crowd = lookup_join(placed, budgets, ["bucket"], "text_id")
     wordings = materialize(texts.join(crowd.select("text_id"), "text_id", "left_semi"), "crowd")
     clues = materialize(_rarest_words(wordings, threshold).join(crowd, "text_id"), "rare-words")
 
-    meetings = F.count_if("seeks") * (F.count("*") - 1.0)
+    holders = clues.groupBy("bucket", "budget", "word", "family").agg(
+        F.count_if("seeks").cast("double").alias("seeking"), F.count("*").alias("texts")
+    )
+    holders = materialize(holders, "word-holders")
+    meetings = F.sum("seeking") * F.sum("texts") - F.sum(F.col("seeking") * F.col("texts"))
     loose = (
-        clues.groupBy("bucket", "budget", "word")
+        holders.groupBy("bucket", "budget", "word")
         .agg(meetings.alias("meetings"))
         .groupBy("bucket")
         .agg((F.sum("meetings") <= F.max("budget")).alias("loose"))
@@ -39,16 +61,14 @@ def take_apart(
     loose = materialize(loose, "loose-buckets")
 
     clues = lookup_join(clues, loose, ["bucket"], "text_id")
-    text = F.struct("distinct_words", "text_id", "left")
-    sought = clues.select("bucket", "word", text.alias("b"))
-    seeking = clues.where("seeks").select("bucket", "word", text.alias("a"))
-    met = lookup_join(sought, seeking, ["bucket", "word"], "b.text_id")
-    a, b = F.col("a"), F.col("b")
-    at_best = jaccard(F.least(a["left"], b["left"]), a["distinct_words"], b["distinct_words"])
+    place = ["bucket", "word", "family"]
+    seeking = clues.where("seeks").select(*place, _text("a")).withColumnRenamed("family", "own")
+    visits = lookup_join(seeking, holders.select(*place), ["bucket", "word"], "a.text_id")
+    visits = materialize(visits.where(F.col("own") != F.col("family")), "visits")
+    met = lookup_join(clues.select(*place, _text("b")), visits, place, "b.text_id")
 
     marked = lookup_join(members, loose, ["bucket"], "text_id", "left")
-    others = marked.where(F.col("loose").isNull()).drop("loose")
-    return different_pairs(met.where((a < b) & (at_best >= threshold))), others
+    return _promising(met, threshold), marked.where(F.col("loose").isNull()).drop("loose")
 
 
 def jaccard(shared: Column, size: Column, other_size: Column) -> Column:
@@ -56,6 +76,16 @@ def jaccard(shared: Column, size: Column, other_size: Column) -> Column:
     return shared / (size + other_size - shared)
 
 
+def _text(name: str) -> Column:
+    return F.struct("distinct_words", "text_id", "left").alias(name)
+
+
+def _promising(met: DataFrame, threshold: float) -> DataFrame:
+    a, b = F.col("a"), F.col("b")
+    at_best = jaccard(F.least(a["left"], b["left"]), a["distinct_words"], b["distinct_words"])
+    return different_pairs(met.where((a < b) & (at_best >= threshold)))
+
+
 def _rarest_words(texts: DataFrame, threshold: float) -> DataFrame:
     """Each ``word`` of a text that could be the rarest which it shares with a near copy.
 

@@ -7,7 +7,7 @@ articles compare texts, so a story that was copied a billion times counts as one
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions import minhash
@@ -17,7 +17,8 @@ from newsloom.functions.minhash import HASHES, Banding
 from newsloom.functions.text import NOT_AVAILABLE
 from newsloom.functions.word_sets import word_list, word_set
 from newsloom.operators import pairs
-from newsloom.operators.boilerplate import jaccard, take_apart
+from newsloom.operators.boilerplate import crowd_pairs, jaccard
+from newsloom.operators.pages import is_stock_notice
 from newsloom.operators.ranking import first_per_key, top_per_group
 from newsloom.operators.skew import broadcast_if_small, lookup_join, with_group_totals
 from newsloom.operators.stages import spread, with_computed, with_computed_fields
@@ -66,10 +67,10 @@ def similar_pairs(candidates: DataFrame, texts: DataFrame, threshold: float) ->
     return compared.where(F.col("jaccard") >= threshold).select("text_a", "text_b", "jaccard")
 
 
-def band_members(signed: DataFrame, banding: Banding) -> DataFrame:
+def band_members(signed: DataFrame, banding: Banding, *kept: Column) -> DataFrame:
     """One row per text and band, with the key of its ``bucket`` there."""
     keys = minhash.band_keys(F.col("signature"), banding)
-    return signed.select("text_id", F.explode(keys).alias("bucket"))
+    return signed.select("text_id", *kept, F.explode(keys).alias("bucket"))
 
 
 def band_buckets(rows: DataFrame, banding: Banding) -> DataFrame:
@@ -163,7 +164,7 @@ def near_duplicates(
     """Pairs of texts whose exact Jaccard similarity reaches the threshold, found by MinHash bands.
 
     These hashes are never published, so a fast function takes the place of SHA-256. A crowded
-    bucket is only expanded into its pairs if its members share rare words too, as real copies do.
+    bucket is never expanded into its pairs: its members meet on their rare words instead.
     """
     texts = materialize(distinct_texts(articles).drop("word_set"), "texts")
     banding = banding_for_recall(texts.count(), threshold, recall)
@@ -173,15 +174,17 @@ def near_duplicates(
     crowded = pairs.crowded_buckets(members, ["bucket"], tile_size)
 
     def close_in_size(placed: DataFrame) -> DataFrame:
-        met = pairs.tiled_pairs(placed, ["bucket"], "text_id", crowded)
+        met = pairs.tiled_pairs(placed, ["bucket"], "text_id", None)
         sizes = ["a.distinct_words", "b.distinct_words"]
         return pairs.different_pairs(met.where(F.least(*sizes) / F.greatest(*sizes) >= threshold))
 
     if crowded is None:
         return similar_pairs(close_in_size(members), texts, threshold)
-    budgets = crowded.select("bucket", (F.col("size") ** 2 / 2).alias("budget"))
-    candidates, others = take_apart(members, budgets, texts, threshold)
-    return similar_pairs(candidates.union(close_in_size(others)).distinct(), texts, threshold)
+    marked = lookup_join(members, crowded, ["bucket"], "text_id", "left")
+    is_crowded = F.col("size").isNotNull()
+    candidates = close_in_size(marked.where(~is_crowded))
+    candidates = candidates.union(crowd_pairs(marked.where(is_crowded), texts, threshold))
+    return similar_pairs(candidates.distinct(), texts, threshold)
 
 
 def syndication_links(articles: DataFrame, fewest_words: int = 20) -> DataFrame:
@@ -216,10 +219,15 @@ def reprint_audit(articles: DataFrame, group: str) -> DataFrame:
     """Per group, how well the ``reprint`` flag marks the records whose signature came before.
 
     ``precision`` is the share of flagged records that are repeats, ``recall`` the share of repeats
-    that are flagged. Records without words are left out.
+    that are flagged. ``stock_repeats`` says how many of the repeats are only stock notices. Records
+    without words are left out.
     """
     signed = with_signature(articles).select(
-        minhash.signature_key(F.col("signature")).alias("story"), "record_id", group, "reprint"
+        minhash.signature_key(F.col("signature")).alias("story"),
+        "record_id",
+        group,
+        "reprint",
+        is_stock_notice("content").alias("stock"),
     )
     records = with_group_totals(
         materialize(signed, "signatures"), ["story"], "record_id", first=(F.min, F.col("record_id"))
@@ -233,6 +241,7 @@ def reprint_audit(articles: DataFrame, group: str) -> DataFrame:
         repeats.alias("repeats"),
         F.try_divide(both, flagged).alias("precision"),
         F.try_divide(both, repeats).alias("recall"),
+        F.count_if(is_repeat & F.col("stock")).alias("stock_repeats"),
     )
 
 

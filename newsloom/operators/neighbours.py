@@ -1,124 +1,228 @@
-"""Approximate nearest neighbours of dense vectors, by an inverted file of cells.
+"""Approximate nearest neighbours of dense vectors, by a two-level inverted file.
 
-Every vector is filed in the cell of its nearest centre and searches the cells of its several
-nearest centres. How many is measured, not guessed: the exact neighbours of a small sample show how
-far a search must reach for the wanted recall. Clustered vectors need few cells; vectors without
-any structure need many, with this or any other index.
+K-means divides the vectors into regions, and each region into cells of about ``cell_size``. Only
+the regions' centres, about the square root of the number of cells, are broadcast. A vector is filed
+in its nearest cell, and searches its several nearest ones. It travels once per shelf of cells, not
+once per cell.
+
+How far a search reaches is measured, not guessed: the exact neighbours of a small sample show what
+the wanted recall takes. Clustered vectors need few cells; vectors without any structure need a
+large share of them, with this or any other index.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.columns import is_finite
-from newsloom.functions.ids import DEFAULT_SEED, random_below
+from newsloom.functions.ids import DEFAULT_SEED, random_below, random_fraction
 from newsloom.operators.ranking import top_per_group, top_per_small_group
 from newsloom.operators.sampling import uniform_sample
+from newsloom.operators.skew import lookup_join
 from newsloom.operators.stages import spread, task_count
 from newsloom.storage.scratch import materialize
 
 _PAIR_SCHEMA = "vec_id bigint, neighbour_id bigint, distance double"
 _NEAREST_FIRST = ["distance", "neighbour_id"]
 
-# Bounds on what leaves the cluster: the centres, and the sample that measures the reach.
-_MOST_CELLS = 32_768
 _TRIAL_VECTORS = 256
+_SAMPLES_PER_CENTRE = 48
+_KMEANS_ROUNDS = 8
+
+# A cell's number holds its region above these bits. A shelf is 2^4 cells of one region.
+_REGION_SHIFT = 32
+_SHELF_SHIFT = 4
 
-# Distances are computed in matrices of at most this many entries.
+# A task holds at most about this many vectors of either side, and matrices of this many entries.
+_TILE_SIZE = 16_384
 _MATRIX_ENTRIES = 2**22
 
 
+@dataclass(frozen=True)
+class CellIndex:
+    """The centres of the regions, and a table of each ``cell``'s ``region`` and centre."""
+
+    regions: Broadcast
+    cells: DataFrame
+
+    @classmethod
+    def train(cls, vectors: DataFrame, total: int, cell_size: int, seed: int) -> "CellIndex":
+        def cells_of(sample: pa.Table) -> pa.Table:
+            points = _matrix(sample.sort_by("ticket")["embedding"])
+            centres = _kmeans(points, math.ceil(len(points) / min(_SAMPLES_PER_CENTRE, cell_size)))
+            region = sample["region"].to_numpy()[: len(centres)]
+            cells = (region << _REGION_SHIFT) + np.arange(len(centres))
+            return pa.table({"region": region, "cell": cells, "centre": list(centres)})
+
+        count = math.ceil(math.sqrt(total / cell_size))
+        size, context = count * _SAMPLES_PER_CENTRE, vectors.sparkSession.sparkContext
+        drawn = uniform_sample(vectors, size, "vec_id", seed, total).toArrow()
+        regions = context.broadcast(_kmeans(_matrix(drawn["embedding"]), count))
+        # The cells' sample includes that of the regions, so that no region is left without a cell.
+        last_ticket = random_fraction(F.lit(drawn["vec_id"][-1].as_py()).cast("long"), seed)
+        sample = vectors.withColumn("ticket", random_fraction("vec_id", seed)).where(
+            F.col("ticket") <= F.greatest(F.lit(_SAMPLES_PER_CENTRE / cell_size), last_ticket)
+        )
+        cells = _in_regions(sample, regions, 1).groupBy("region").applyInArrow(
+            cells_of, "region long, cell long, centre array<double>"
+        )
+        return cls(regions, materialize(cells, "cells"))
+
+    def nearest_cells(self, vectors: DataFrame, regions: int, cells: int) -> DataFrame:
+        """Add the ``cells`` nearest to each vector within its nearest regions, nearest first."""
+
+        def rank(visitors: pa.Table, own: pa.Table) -> pa.Table:
+            if not (len(visitors) and len(own)):
+                return pa.table({})
+            points, centres = _matrix(visitors["embedding"]), _matrix(own["centre"])
+            rows, closeness = _smallest(points, centres, cells)
+            found = [closeness.ravel(), own["cell"].to_numpy()[rows].ravel()]
+            near = _equal_lists(pa.StructArray.from_arrays(found, ["gap", "cell"]), rows.shape[1])
+            return pa.table({"vec_id": visitors["vec_id"], "near": near})
+
+        visits = materialize(_in_regions(vectors, self.regions, regions), "visits")
+        ranked = _tile_pairs(visits, "vec_id", self.cells, "cell", "region").applyInArrow(
+            rank, "vec_id long, near array<struct<gap: double, cell: long>>"
+        )
+        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, cells)["cell"]
+        return vectors.join(ranked.groupBy("vec_id").agg(nearest.alias("cells")), "vec_id")
+
+
 def nearest_neighbours(
     embeddings: DataFrame,
     count: int = 5,
     dimensions: int = 64,
     recall: float = 0.9,
-    cell_size: int = 512,
+    cell_size: int = 256,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Up to ``count`` neighbours of each usable vector, with ``place`` and exact ``distance``."""
     complete = F.size(F.filter("embedding", is_finite)) == dimensions
     usable = embeddings.where((F.size("embedding") == dimensions) & complete)
     vectors = usable.select("vec_id", "embedding")
-
-    # Of equal vectors, only the lowest ids can ever be among anyone's nearest.
-    findable = top_per_group(vectors, ["embedding"], ["vec_id"], count + 1).drop("place")
-    targets = materialize(findable, "vectors")
-    total = targets.count()
-    if total < 2:
+    if len(vectors.take(2)) < 2:
         return embeddings.sparkSession.createDataFrame(
             [], "vec_id bigint, neighbour_id bigint, place int, distance double"
         )
-    cells = min(_MOST_CELLS, max(math.ceil(total / cell_size), min(16, math.isqrt(total))))
-    drawn = uniform_sample(targets, cells, "vec_id", seed, total).toArrow()
-    centres = np.unique(_matrix(drawn["embedding"]), axis=0)
-    trial = uniform_sample(targets, _TRIAL_VECTORS, "vec_id", seed + 1, total).toArrow()
-    reach = _reach_for_recall(trial, spread(targets), centres, count, recall)
-
-    shared_centres = embeddings.sparkSession.sparkContext.broadcast(centres)
-    filed = spread(targets).withColumn("cell", _nearest_cells(shared_centres, 1)[0])
-    searching = vectors.withColumn("cell", F.explode(_nearest_cells(shared_centres, reach)))
-    found = _search_cells(searching, materialize(filed, "cells"), count, 8 * cell_size)
+    found = _search_cells(*plan_search(vectors, count, recall, cell_size, seed), count)
     best = top_per_small_group(found, ["vec_id"], _NEAREST_FIRST, count)
     return best.select("vec_id", "neighbour_id", "place", "distance")
 
 
+def plan_search(
+    vectors: DataFrame, count: int, recall: float, cell_size: int, seed: int = DEFAULT_SEED
+) -> tuple[DataFrame, DataFrame]:
+    """The vectors with the ``cells`` that they search, and those filed with their ``cell``."""
+    # Of equal vectors, only the lowest ids can ever be among anyone's nearest.
+    findable = top_per_group(vectors, ["embedding"], ["vec_id"], count + 1).drop("place")
+    targets = materialize(findable, "vectors")
+    total = targets.count()
+    index = CellIndex.train(targets, total, cell_size, seed)
+    homes = index.nearest_cells(targets, 1, 1).withColumn("cell", F.col("cells")[0])
+    filed = materialize(homes.drop("cells"), "filed")
+    trial = materialize(uniform_sample(targets, _TRIAL_VECTORS, "vec_id", seed + 1, total), "trial")
+    reach = _reach_for_recall(trial, filed, index, count, recall)
+    return materialize(index.nearest_cells(vectors, *reach), "searching"), filed
+
+
 def _reach_for_recall(
-    trial: pa.Table, targets: DataFrame, centres: np.ndarray, count: int, recall: float
-) -> int:
-    """How many cells a search must cover to find that share of the trial's true neighbours."""
-    trial_ids, trial_points = trial["vec_id"].to_numpy(), _matrix(trial["embedding"])
+    trial: DataFrame, filed: DataFrame, index: CellIndex, count: int, recall: float
+) -> tuple[int, int]:
+    """How many regions and cells a search must cover to find that share of the trial's neighbours.
+
+    A third of the allowed loss goes to the regions.
+    """
+    seekers = trial.toArrow().sort_by("vec_id")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, rows = _nearest(trial, batch, count)
-            yield pairs.append_column("embedding", batch["embedding"].take(rows))
+            pairs, rows = _nearest(seekers, batch, count)
+            yield pairs.append_column("cell", batch["cell"].take(rows))
 
-    candidates = targets.mapInArrow(scan, f"{_PAIR_SCHEMA}, embedding array<float>")
+    candidates = spread(filed).mapInArrow(scan, f"{_PAIR_SCHEMA}, cell long")
     exact = top_per_group(candidates, ["vec_id"], _NEAREST_FIRST, count).toArrow()
-    cell_ranks = np.argsort(np.argsort(_closeness(trial_points, centres), axis=1), axis=1)
-    by_id = np.argsort(trial_ids)
-    seekers = by_id[np.searchsorted(trial_ids, exact["vec_id"].to_numpy(), sorter=by_id)]
-    homes = _smallest(_matrix(exact["embedding"]), centres, 1)[:, 0]
-    return int(np.quantile(cell_ranks[seekers, homes], recall, method="higher")) + 1
+    rows = np.searchsorted(seekers["vec_id"].to_numpy(), exact["vec_id"].to_numpy())
+    ranks = _closeness(_matrix(seekers["embedding"]), index.regions.value).argsort().argsort()
+    needed = ranks[rows, exact["cell"].to_numpy() >> _REGION_SHIFT] + 1
+    regions = int(np.quantile(needed, 1 - (1 - recall) / 3, method="higher"))
+
+    ranked = index.nearest_cells(trial, regions, index.cells.count())
+    met = ranked.join(trial.sparkSession.createDataFrame(exact), "vec_id")
+    places = met.select(F.array_position("cells", F.col("cell"))).collect()
+    reached = sorted(place for (place,) in places if place)
+    return regions, reached[math.ceil(recall * len(places)) - 1]
+
 
+def _in_regions(vectors: DataFrame, regions: Broadcast, count: int) -> DataFrame:
+    def regions_of(embedding: pa.Array) -> pa.Array:
+        nearest, _ = _smallest(_matrix(embedding), regions.value, count)
+        return _equal_lists(nearest.ravel(), nearest.shape[1])
 
-def _nearest_cells(centres, count: int) -> Column:
-    def cells_of(embedding: pa.Array) -> pa.Array:
-        cells = _smallest(_matrix(embedding), centres.value, count).astype(np.int32)
-        offsets = np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, cells.ravel())
+    nearest = F.arrow_udf(regions_of, "array<long>")("embedding")
+    return vectors.withColumn("region", F.explode(nearest))
 
-    return F.arrow_udf(cells_of, "array<int>")("embedding")
 
+def _equal_lists(values: np.ndarray | pa.Array, length: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, length, dtype=np.int32), values)
 
-def _search_cells(searching: DataFrame, filed: DataFrame, count: int, tile_size: int) -> DataFrame:
-    """Each searching vector's nearest in each cell. A crowded cell is tiled on both sides."""
+
+def _tile_pairs(left: DataFrame, left_id: str, right: DataFrame, right_id: str, key: str):
+    """Cogroup two stored tables on a key. A crowded key is tiled on both sides."""
 
     def tile_counts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).cast("int").alias(name))
+        return side.groupBy(key).agg(F.ceil(F.count("*") / _TILE_SIZE).cast("int").alias(name))
 
-    # One row per cell, of which there are at most ``_MOST_CELLS``.
-    grid = tile_counts(searching, "rows").join(tile_counts(filed, "columns"), "cell")
-    grid = F.broadcast(materialize(grid, "tiles"))
+    grid = materialize(tile_counts(left, "rows").join(tile_counts(right, "columns"), key), "tiles")
 
-    def tiled(side: DataFrame, own: str, other: str):
-        placed = side.join(grid, "cell").withColumn(own, random_below(F.col(own), "vec_id"))
+    def tiled(side: DataFrame, row_id: str, own: str, other: str):
+        placed = lookup_join(side, grid, [key], row_id)
+        placed = placed.withColumn(own, random_below(F.col(own), row_id))
         placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        keys = ["cell", "rows", "columns"]
+        keys = [key, "rows", "columns"]
         return placed.repartition(task_count(side.sparkSession), *keys).groupBy(*keys)
 
-    def search(seekers: pa.Table, targets: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_nearest(seekers, targets, count)[0]])
+    left_tiles = tiled(left, left_id, "rows", "columns")
+    return left_tiles.cogroup(tiled(right, right_id, "columns", "rows"))
+
+
+def _search_cells(searching: DataFrame, filed: DataFrame, count: int) -> DataFrame:
+    """Each searching vector's nearest on each shelf, among the cells there that it asks for."""
 
-    tiles = tiled(searching, "rows", "columns").cogroup(tiled(filed, "columns", "rows"))
+    def search(seekers: pa.Table, targets: pa.Table) -> pa.Table:
+        if not (len(seekers) and len(targets)):
+            return pa.table({})
+        wanted, homes = seekers["cells"].combine_chunks(), targets["cell"].to_numpy()
+        askers, asked = wanted.value_parent_indices().to_numpy(), wanted.flatten().to_numpy()
+        found = pa.Table.from_batches(
+            _nearest(seekers.take(askers[asked == cell]), targets.filter(homes == cell), count)[0]
+            for cell in np.unique(homes)
+        ).sort_by([(name, "ascending") for name in ("vec_id", *_NEAREST_FIRST)])
+        ids = found["vec_id"].to_numpy()
+        return found.filter(np.arange(len(ids)) - np.searchsorted(ids, ids) < count)
+
+    shelves = F.array_distinct(F.transform("cells", lambda cell: F.shiftright(cell, _SHELF_SHIFT)))
+    on_shelf = F.filter("cells", lambda cell: F.shiftright(cell, _SHELF_SHIFT) == F.col("shelf"))
+    visits = searching.withColumn("shelf", F.explode(shelves)).withColumn("cells", on_shelf)
+    shelved = filed.withColumn("shelf", F.shiftright("cell", _SHELF_SHIFT))
+    tiles = _tile_pairs(visits, "vec_id", shelved, "vec_id", "shelf")
     return tiles.applyInArrow(search, _PAIR_SCHEMA)
 
 
+def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
+    """Lloyd's algorithm, started from the first points. Each centre is nearest to some point."""
+    centres = points[:count]
+    for _ in range(_KMEANS_ROUNDS):
+        _, home = np.unique(_smallest(points, centres, 1)[0][:, 0], return_inverse=True)
+        centres = np.stack([np.bincount(home, axis) / np.bincount(home) for axis in points.T], 1)
+    return centres[np.unique(_smallest(points, centres, 1)[0])]
+
+
 def _nearest(seekers, targets, count: int) -> tuple[pa.RecordBatch, np.ndarray]:
     """Each seeker's nearest other targets with exact distances, and those targets' row numbers."""
     seeker_ids, target_ids = np.asarray(seekers["vec_id"]), np.asarray(targets["vec_id"])
@@ -127,7 +231,7 @@ def _nearest(seekers, targets, count: int) -> tuple[pa.RecordBatch, np.ndarray]:
     if len(seeker_ids) and len(target_ids):
         points, others = _matrix(seekers["embedding"]), _matrix(targets["embedding"])
         # The spare candidates cover the seeker itself and a group of equal vectors at the cut.
-        rows = _smallest(points, others, 2 * (count + 1))
+        rows, _ = _smallest(points, others, 2 * (count + 1))
         exact = np.linalg.norm(others[rows] - points[:, None], axis=2)
         exact[target_ids[rows] == seeker_ids[:, None]] = np.inf
         best = np.lexsort((target_ids[rows], exact))[:, :count]
@@ -138,11 +242,15 @@ def _nearest(seekers, targets, count: int) -> tuple[pa.RecordBatch, np.ndarray]:
     return pa.record_batch(columns, ["vec_id", "neighbour_id", "distance"]), target_rows
 
 
-def _smallest(points: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
-    """For each point, the row numbers of the nearest others, in no particular order."""
+def _smallest(points: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the row numbers of the nearest others and their closeness, in no order."""
     count, step = min(count, len(others)), max(1, _MATRIX_ENTRIES // len(others))
-    blocks = (_closeness(points[i : i + step], others) for i in range(0, len(points), step))
-    return np.concatenate([np.argpartition(b, count - 1, axis=1)[:, :count] for b in blocks])
+    rows, values = [], []
+    for start in range(0, len(points), step):
+        closeness = _closeness(points[start : start + step], others)
+        rows.append(np.argpartition(closeness, count - 1, axis=1)[:, :count].copy())
+        values.append(np.take_along_axis(closeness, rows[-1], 1))
+    return np.concatenate(rows), np.concatenate(values)
 
 
 def _closeness(points: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -15,6 +15,12 @@ FAILURE_TEXT = "Failed to retrieve article from %s. Error: %s"
 OUTCOMES = FAILED, NO_ARTICLE, OK = "failed", "no_article", "ok"
 
 
+def is_stock_notice(content: str) -> Column:
+    """Whether a content is one of the stock texts, which repeat without being a story."""
+    text = or_default(content, "")
+    return (text == NO_ARTICLE_TEXT) | text.startswith(FAILURE_TEXT.partition("%")[0])
+
+
 def page_texts(fetches: DataFrame) -> DataFrame:
     """Each different fetch with its ``outcome``, number of ``paragraphs`` and ``content``.
 

@@ -72,7 +72,7 @@ def last_in_each_slot(
     row_id, free_slot = order[-1], F.col("turn") + filled
     slot = F.when(free_slot < size, free_slot).otherwise(random_below(size, row_id, seed))
     turns = numbered(arrivals.select(*order), order).withColumn("slot", slot.cast("int"))
-    last = turns.groupBy("slot").agg(F.min_by(row_id, "age").alias(row_id), F.min("age").alias("age"))
+    last = first_per_key(turns.select("slot", row_id, "age"), ["slot"], "age")
     if size * _BYTES_PER_SLOT <= broadcast_limit(arrivals.sparkSession):
         last = F.broadcast(last)
     return arrivals.join(last, row_id), arrivals.count()

@@ -20,7 +20,7 @@ def rule_based_scores(rows: DataFrame, row_id: str, text: str, model: DataFrame)
     """
 
     def with_context(terms: Column) -> Column:
-        return F.transform(terms, lambda term, i: F.array(term, *[F.get(terms, i - n) for n in (1, 2)]))
+        return F.transform(terms, lambda _, i: F.array(*[F.get(terms, i - n) for n in range(3)]))
 
     def listed(value: str, name: str) -> DataFrame:
         return model.where(F.col(value).isNotNull()).select("term", F.col(value).alias(name))

@@ -84,7 +84,9 @@ def _story_roots(
     budget = F.col("strays") / _COMPARISONS_PER_ROW * F.col("size")
     budgets = unsettled.where(F.col("strays") > tile_size).select("bucket", budget.alias("budget"))
     if not budgets.isEmpty():
-        candidates, unsettled = take_apart(unsettled, budgets.distinct(), wordings, threshold)
+        candidates, unsettled = take_apart(
+            unsettled, budgets.distinct(), wordings, threshold, family="story_id"
+        )
         links = links.union(copies.similar_pairs(candidates, wordings, threshold).drop("jaccard"))
     return connected_components(links.union(_stray_links(unsettled, threshold, tile_size)))
 

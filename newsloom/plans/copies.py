@@ -70,7 +70,8 @@ def stream_archive_matches(
 ) -> DataFrame:
     """The article messages that share a MinHash band with the archive, and the record they meet.
 
-    This shows, as an article arrives, that its story is already known.
+    This shows, as an article arrives, that its story is already known, unless its content is only a
+    ``stock_notice``.
     """
     output = new_output_folder(spark, output, "matches")
     archive.write_bucket_table(article_texts(spark, data_dir), f"{output}/buckets")

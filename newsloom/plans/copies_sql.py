@@ -28,23 +28,28 @@ STREAM_REPEAT_STORY_ALERTS = f"""
 
 _HALVES = "unnest([0, 1]) AS band, unnest([signature[1:5], signature[6:10]]) AS bucket"
 
+_STOCK = "(content = 'Article body not found.' OR content ^@ 'Failed to retrieve article from ')"
+
 STREAM_ARCHIVE_MATCHES = f"""
     WITH arrived AS (
-        SELECT message_id, {signature("words")} AS signature
-        FROM (SELECT message_id, {word_set("value ->> 'content'")} AS words
+        SELECT message_id, {signature("words")} AS signature, {_STOCK} AS stock_notice
+        FROM (SELECT message_id, value ->> 'content' AS content,
+                     {word_set("value ->> 'content'")} AS words
               FROM {messages("article_messages")})
         WHERE len(words) > 0)
-    SELECT message_id, min(record_id) AS record_id, count(DISTINCT band)::INT AS known_bands
-    FROM (SELECT message_id, {_HALVES} FROM arrived)
+    SELECT message_id, min(record_id) AS record_id, count(DISTINCT band)::INT AS known_bands,
+           stock_notice
+    FROM (SELECT message_id, stock_notice, {_HALVES} FROM arrived)
     JOIN (SELECT record_id, {_HALVES} FROM {_SIGNED}) USING (band, bucket)
-    GROUP BY message_id
+    GROUP BY ALL
 """
 
 REPRINT_FLAG_AUDIT = f"""
     SELECT coalesce(source_domain, 'N/A') AS source, count(*) AS records,
            count(*) FILTER (reprint) AS flagged, count(*) FILTER (is_repeat) AS repeats,
            avg(is_repeat::INT) FILTER (reprint) AS precision,
-           avg((reprint IS TRUE)::INT) FILTER (is_repeat) AS recall
+           avg((reprint IS TRUE)::INT) FILTER (is_repeat) AS recall,
+           count(*) FILTER (is_repeat AND {_STOCK}) AS stock_repeats
     FROM (SELECT *, row_number() OVER (PARTITION BY signature ORDER BY record_id) > 1 AS is_repeat
           FROM {_SIGNED})
     GROUP BY ALL

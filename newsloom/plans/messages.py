@@ -114,9 +114,10 @@ def topic_delivery_report(
     """
     output, receipts = new_output_folder(spark, output, "delivery"), []
     for name, table in ("articles", "article_messages"), ("headlines", "headline_messages"):
-        places = {"target": FolderTopic(f"{output}/topics/{name}"), "output": f"{output}/{name}"}
-        replay_topic(delivery.forward_messages, spark, data_dir, table, max_bytes=max_bytes, **places)
-        receipts.append(delivery.receipt_folder(places["output"]).read(spark))
+        target, folder = FolderTopic(f"{output}/topics/{name}"), f"{output}/{name}"
+        arguments = {"target": target, "output": folder, "max_bytes": max_bytes}
+        replay_topic(delivery.forward_messages, spark, data_dir, table, **arguments)
+        receipts.append(delivery.receipt_folder(folder).read(spark))
     return delivery.delivery_report(DataFrame.union(*receipts))
 
 

@@ -60,8 +60,8 @@ def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
     """One bulk request per file, as a table of lines."""
     earlier_files = F.dense_rank().over(Window.orderBy("written", "path")) - 1
     placed = _placed(DumpFolder(path).read(spark), earlier_files)
-    line_no = (F.col("skipped") + F.col("place") + 1).cast("int").alias("line_no")
-    return placed.select("batch_id", line_no, F.col("value").alias("line_text"))
+    line_no = (F.col("skipped") + F.col("place") + 1).cast("int")
+    return placed.select("first_id", line_no, "value").toDF("batch_id", "line_no", "line_text")
 
 
 def bulk_request(spark: SparkSession, batch_id: int, operations: Sequence[Mapping]) -> DataFrame:

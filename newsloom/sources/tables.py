@@ -57,7 +57,7 @@ def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def load_id(spark: SparkSession, folder: str, *names: str) -> str:
     """A label that stays the same for exactly as long as the files of the named tables do."""
-    about = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
-    marks = [read_table(spark, folder, name).select(F.xxhash64(*about).alias("file")) for name in names]
+    file = F.xxhash64(*[f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")])
+    marks = [read_table(spark, folder, name).select(file.alias("file")) for name in names]
     (mark,) = reduce(DataFrame.union, marks).distinct().agg(F.bit_xor("file")).first()
     return f"files-{(mark or 0) % 2**64:016x}"

@@ -66,7 +66,8 @@ class BatchFolder:
         names = self.batches(spark) if names is None else names
         paths = [f"{self.path}/{name}" for name in names]
         if self.only is not None:
-            own = "folder=" + spark.sql("SELECT 1").select(_folder_name(F.lit(self.only))).first()[0]
+            (name,) = spark.sql("SELECT 1").select(_folder_name(F.lit(self.only))).first()
+            own = f"folder={name}"
             paths = [f"{path}/{own}" for path in paths if own in files.list_names(spark, path)]
         reader = spark.read.format(self.format).schema(self.schema)
         return reader.load(paths, recursiveFileLookup=True)

@@ -35,7 +35,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the scratch folders made inside, so an endless job does not pile them up."""
+    """On leaving, remove the scratch folders made inside, which an endless job would pile up."""
     made: list[str] = []
     outer = _made_in_scope.set(made)
     try:

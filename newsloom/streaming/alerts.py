@@ -10,6 +10,7 @@ from newsloom.functions import minhash
 from newsloom.functions.ids import digest
 from newsloom.operators import copies
 from newsloom.operators.messages import ARTICLES, HEADLINES
+from newsloom.operators.pages import is_stock_notice
 from newsloom.operators.phrases import PhraseFinder
 from newsloom.operators.requests import request_phrases
 from newsloom.operators.sentiment import Lexicon
@@ -30,7 +31,10 @@ def repeat_alerts(output: str) -> BatchFolder:
 
 
 def archive_matches(output: str) -> BatchFolder:
-    return BatchFolder(f"{output}/matches", "message_id bigint, record_id bigint, known_bands int")
+    return BatchFolder(
+        f"{output}/matches",
+        "message_id bigint, record_id bigint, known_bands int, stock_notice boolean",
+    )
 
 
 def phrase_alerts(output: str) -> BatchFolder:
@@ -121,7 +125,7 @@ def match_archive(
             with cached(near.join(broadcast_if_small(wanted), "bucket", "left_semi")) as known:
                 matches = (
                     lookup_join(members, known, ["bucket"], "text_id")
-                    .groupBy(F.col("text_id").alias("message_id"))
+                    .groupBy(F.col("text_id").alias("message_id"), "stock_notice")
                     .agg(
                         F.min("record_id").alias("record_id"),
                         F.count("*").cast("int").alias("known_bands"),
@@ -130,8 +134,9 @@ def match_archive(
                 archive_matches(output).append(matches, batch.label)
 
     articles = ARTICLES.decode(source.subscribe(spark, checkpoint), "content")
-    signed = copies.with_signature(articles)
-    members = copies.band_members(signed.withColumnRenamed("message_id", "text_id"), copies.HALVES)
+    signed = copies.with_signature(articles).withColumnRenamed("message_id", "text_id")
+    stock = is_stock_notice("content").alias("stock_notice")
+    members = copies.band_members(signed, copies.HALVES, stock)
     return for_each_batch(members, handle, checkpoint, poll_seconds)
 
 

@@ -27,7 +27,7 @@ _SHARES = 8
 
 
 def receipt_folder(output: str) -> BatchFolder:
-    """One row per message. A failed one has an ``error``, and keeps its key and value for resending."""
+    """One row per message. A failed one has an ``error``, and its key and value for resending."""
     return BatchFolder(
         f"{output}/receipts",
         "topic string, partition_no int, headers array<struct<key: string, value: binary>>, "

@@ -61,7 +61,8 @@ class HeadlineChain:
         return [publishing, for_each_batch(messages, store, f"{checkpoint}/store", poll_seconds)]
 
     def documents(self, spark: SparkSession) -> DataFrame:
-        return self.collection.read(spark, f"_id string, {SCORED_SCHEMA}, poll_id long, entry_no int")
+        schema = f"_id string, {SCORED_SCHEMA}, poll_id bigint, entry_no int"
+        return self.collection.read(spark, schema)
 
     def row_counts(self, spark: SparkSession) -> dict[str, int]:
         """How many rows each stage holds. The counts are logged too."""

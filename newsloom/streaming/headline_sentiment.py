@@ -93,7 +93,8 @@ def write_scored_json(
     poll_seconds: int | None = CONTINUOUSLY,
 ) -> StreamingQuery:
     """Append every scored headline to a folder of JSON files."""
-    messages, score = source.subscribe(spark, checkpoint), partial(scored_headlines, lexicon=lexicon)
+    messages = source.subscribe(spark, checkpoint)
+    score = partial(scored_headlines, lexicon=lexicon)
     return runner.append_each_batch(messages, scored_json(output), checkpoint, poll_seconds, score)
 
 

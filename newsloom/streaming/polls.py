@@ -46,7 +46,7 @@ def failed_polls(output: str) -> BatchFolder:
 
 
 def delivery_reports(output: str) -> BatchFolder:
-    """One row per batch: messages delivered, input set aside, deliveries so far, and failed sends."""
+    """Per batch: messages delivered, input set aside, deliveries so far, and failed sends."""
     return BatchFolder(
         f"{output}/deliveries",
         "batch_no bigint, delivered bigint, set_aside bigint, total bigint, failed bigint",
@@ -257,10 +257,12 @@ def _checked_entries(spark: SparkSession, polls: str, source: Column) -> DataFra
 def _scraping_publisher(
     messages: Callable[[DataFrame], DataFrame], pages: str, target: Topic, output: str
 ) -> Callable[[Batch], None]:
+    set_aside = set_aside_folder(f"{output}/set_aside")
+
     def handle(batch: Batch) -> None:
         with cached(batch.rows) as checked:
             unusable = rejected(checked, "poll_id", F.col("raw"), "entry_no")
-            set_aside_folder(f"{output}/set_aside").append(unusable, batch.label)
+            unusable = set_aside.read(batch.spark, [set_aside.append(unusable, batch.label)])
             entries = accepted(checked)
             with cached(page_table(pages).fetch(entries.select("url").distinct())) as texts:
                 scraped = page_text.with_page_text(entries, texts, F.struct(*ORIGIN))

@@ -136,5 +136,6 @@ def keep_recent_sample(
 def _store_and_report(sample: DataFrame, reservoirs: BatchFolder, batch: Batch, shown: str) -> None:
     reservoirs.append(sample, batch.label)
     if log.isEnabledFor(logging.INFO):
-        for row in reservoirs.read_newest(batch.spark).select("message_id", shown).toLocalIterator():
+        stored = reservoirs.read_newest(batch.spark).select("message_id", shown)
+        for row in stored.toLocalIterator():
             log.info("sample after batch %d: %d %s", batch.number, *row)

@@ -84,8 +84,22 @@ def test_boilerplate_comes_apart_while_real_copies_stay_together(spark, no_broad
     assert tuples(others.groupBy("bucket").count()) == [(True, len(family))]
 
 
+@pytest.mark.parametrize("size", [100, 400])
+def test_a_mixed_crowd_costs_little_more_than_its_true_pairs(spark, size):
+    notices = _notices(size)
+    contents = notices + _family("a", size) + _family("b", size)
+    texts = materialize(copies.distinct_texts(_articles(spark, contents)), "texts")
+    story = f"if(text_id < {len(notices)}, text_id, -1 - (text_id - {len(notices)}) div {size})"
+    members = texts.selectExpr("text_id", "0 AS bucket", f"{story} AS story")
+    budgets = members.groupBy("bucket").agg((10.0 * F.count("*")).alias("budget"))
+
+    candidates, others = boilerplate.take_apart(members, budgets, texts, 0.8, "story")
+    true, found = {pair[:2] for pair in _near_copies(notices)}, set(tuples(candidates))
+    assert others.isEmpty() and true <= found and len(found) < 2 * len(true)
+
+
 def test_near_copies_are_found_among_boilerplate(spark):
-    contents = _notices(200)
+    contents = _notices(200) + _family("a", 30)
     found = tuples(copies.near_duplicates(_articles(spark, contents), recall=0.9999, tile_size=8))
     assert sorted(found) == _near_copies(contents)
 
@@ -101,6 +115,12 @@ def _articles(spark, contents: list[str]):
     return odd_rows.frame(spark, "articles", rows)
 
 
+def _family(name: str, count: int) -> list[str]:
+    """Near copies of one story, which also hold the template of the notices."""
+    shared = [f"stock{i}" for i in range(15)] + [f"{name}{i}" for i in range(20)]
+    return [" ".join([*shared, f"{name}-edit{i}"]) for i in range(count)]
+
+
 def _notices(count: int) -> list[str]:
     """Texts from one template. Every tenth has copies just within and just beyond the threshold."""
     template, notices = [f"stock{i}" for i in range(15)], []

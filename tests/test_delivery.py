@@ -39,7 +39,9 @@ def test_every_message_is_delivered_or_has_failed(answer, folders, query, folder
     for topic, table in ("articles", "article_messages"), ("headlines", "headline_messages"):
         log = brute_force.table(folders[folder], table)
         for partition, sent in brute_force.grouped(log, lambda m: m["partition_no"]).items():
-            sizes = {m["message_id"]: len((m["msg_key"] or b"") + (m["msg_value"] or b"")) for m in sent}
+            sizes = {
+                m["message_id"]: len(m["msg_key"] or b"") + len(m["msg_value"] or b"") for m in sent
+            }
             held = [size for size in sizes.values() if size <= 2048]
             failed = [message_id for message_id, size in sizes.items() if size > 2048]
             counts = len(sent), len(held), sum(held), len(failed), min(failed, default=None)
@@ -55,12 +57,14 @@ def test_a_failing_partition_stops_no_other(spark, tmp_path):
     feed.deliver(0)
     target, output = PartlyDownTopic(f"{tmp_path}/news"), str(tmp_path)
     for _ in range(2):
-        finish(delivery.forward_messages(spark, feed.source, target, output, f"{output}/c", 4, DRAIN))
+        places = feed.source, target, output, f"{output}/c"
+        finish(delivery.forward_messages(spark, *places, max_bytes=4, poll_seconds=DRAIN))
 
     assert_same_rows(target.read(spark).select(*columns[1:]), [sent[0], sent[3]])
     receipts = delivery.receipt_folder(output).read(spark)
+    failed = receipts.where("error IS NOT NULL")
     assert_same_rows(
-        receipts.where("error IS NOT NULL").select(header("message_id", "long"), "error", "msg_key"),
+        failed.select(header("message_id", "long"), "error", "msg_key"),
         [(1, "too_large", b"k"), (2, f"OSError: {OUTAGE}", b"down")],
     )
     assert_same_rows(
@@ -82,7 +86,8 @@ def test_a_failed_send_is_reported_and_progress_is_logged(spark, tmp_path, caplo
             time.sleep(0.1)
     finally:
         spark.streams.removeListener(listener)
-    assert "batch 0: 1 rows" in caplog.text and " stopped" in caplog.text
+    logged = [r.getMessage() for r in caplog.records if r.name == "newsloom.streaming.runner"]
+    assert "batch 0: 1 rows" in logged[1] and logged[-1].endswith(" stopped")
     assert records(polls.delivery_reports(output).read(spark)) == [
         {"batch_no": 0, "delivered": 2, "set_aside": 1, "total": 2, "failed": 1}
     ]

@@ -62,7 +62,8 @@ def test_search_ingest_accounts_for_every_response_and_entry(spark, tmp_path):
     responses, aside = odd_rows.frame(spark, "search_responses", one_of_each), f"{tmp_path}/aside"
     topic, rules = FolderTopic(f"{tmp_path}/topic"), publishing.TOPIC_SEARCHES
     report, again = (
-        publishing.publish_search_results(responses, rules, [topic], aside, "load") for _ in range(2)
+        publishing.publish_search_results(responses, rules, [topic], aside, "load")
+        for _ in range(2)
     )
     assert (report.skipped, again.skipped, again.published) == (False, True, 0)
     assert reasons(spark, aside) == {**FAILED_ANSWERS, "not_object": 8, "missing_title": 6}

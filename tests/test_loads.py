@@ -41,10 +41,11 @@ def own_id(document: dict | None, key: str = "_id") -> str | None:
 def test_new_input_is_merged_into_a_used_output_and_the_same_input_is_not(spark, tmp_path):
     for name in "ab":
         body = json.dumps({"articles": [{"title": name, "url": name}]})
+        response = {"response_id": 1, "request_id": 1, "http_status": 200, "body": body}
         tables = {
             "news_docs": [{"export_id": 1, "doc": json.dumps({"articleID": name})}],
             "search_requests": [{"request_id": 1, "job_name": "topic"}],
-            "search_responses": [{"response_id": 1, "request_id": 1, "http_status": 200, "body": body}],
+            "search_responses": [response],
         }
         (tmp_path / name).mkdir()
         odd_rows.write(tables, tmp_path / name)
@@ -136,7 +137,8 @@ def test_rescans_see_what_the_collection_holds_at_their_time(answer, folders, qu
     index = {}
     for scan_no, end in enumerate(["2025-02-08", "2025-02-15", "2025-02-22", "9999"], start=1):
         written = [write for write in writes if write["exported_at"].isoformat() < end]
-        for doc_id, write in {own_id(brute_force.json_object(w["doc"])): w for w in written}.items():
+        held = {own_id(brute_force.json_object(write["doc"])): write for write in written}
+        for doc_id, write in held.items():
             _, doc, first, changed, versions = index.get(doc_id, (None, None, scan_no, None, 0))
             if doc != write["doc"]:
                 changed, versions = scan_no, versions + 1

@@ -1,9 +1,11 @@
 """Hashed term vectors, and the searches and clusters built on them."""
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from newsloom.operators.neighbours import plan_search
 from newsloom.operators.term_vectors import TermWeights
 from newsloom.plans import vectors
 from tests import brute_force
@@ -139,6 +141,16 @@ def test_most_true_neighbours_are_found(answer, folders, query, folder):
     assert hits >= 0.85 * 5 * len(usable)
 
 
+@pytest.mark.parametrize("size", [4_000, 32_000])
+def test_a_search_among_clustered_vectors_compares_few_of_them(spark, size):
+    draw = np.random.default_rng(size)
+    points = np.repeat(draw.normal(size=(size // 20, 16)), 20, 0) + draw.normal(0, 0.2, (size, 16))
+    table = pa.table({"vec_id": np.arange(size), "embedding": list(points.astype(np.float32))})
+    searching, filed = plan_search(spark.createDataFrame(table), 5, 0.9, cell_size=64)
+    compared = searching.selectExpr("explode(cells) AS cell").join(filed, "cell").count()
+    assert compared < 500 * size
+
+
 @checks("article_topic_clusters", "embedding_neighbours", "hashed_minhash_tables", on=("empty",))
 def test_no_rows_give_no_rows(answer, query, folder):
     assert answer(query, folder).num_rows == 0
