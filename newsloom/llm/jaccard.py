@@ -26,7 +26,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.ids import random_below
-from newsloom.llm import corpus
+from newsloom.llm.corpus import (
+    estimated_words,
+    in_fixed_order,
+    named_texts,
+    one_row_per_id,
+    portions,
+    stored,
+    wide_hash,
+    with_derived,
+)
 from newsloom.llm.linking import (
     LINK_SUMMARY,
     Members,
@@ -67,10 +76,10 @@ def jaccard_classes(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
     share = Fraction(threshold).limit_denominator(1_000_000)
-    texts = corpus.one_row_per_id(corpus.named_texts(docs))
-    rows = corpus.stored(_matrix_rows(_groups(texts, width), share), "incidence")
+    texts = one_row_per_id(named_texts(docs))
+    rows = stored(_matrix_rows(_groups(texts, width), share), "incidence")
     linkable = rows.where(F.col("pattern").isNotNull())
-    nodes = corpus.stored(_nodes(linkable, share), "nodes")
+    nodes = stored(_nodes(linkable, share), "nodes")
     linked = linked_nodes(_multiply(_in_blocks(nodes, block_rows), share))
 
     # The documents of one node overlap in all that they share with anyone.
@@ -81,7 +90,7 @@ def jaccard_classes(
         F.coalesce("component_id", F.when(twins_link, F.col("node"))).alias("component_id"),
         (F.coalesce("links", F.lit(0)) + twin_links).alias("n_links"),
     )
-    judged = lookup_join(linkable, corpus.stored(verdicts, "verdicts"), ["pattern"], "doc_id")
+    judged = lookup_join(linkable, stored(verdicts, "verdicts"), ["pattern"], "doc_id")
     return judged.unionByName(rows.where(F.isnull("pattern")), allowMissingColumns=True).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -95,9 +104,9 @@ def drop_near_duplicates(docs: DataFrame, **join) -> DataFrame:
 
     Rows without an id stay, and all columns are kept.
     """
-    docs = corpus.one_row_per_id(docs)
+    docs = one_row_per_id(docs)
     copies = jaccard_classes(docs, **join).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(corpus.stored(copies.select("doc_id"), "copies"), "doc_id", "anti")
+    return docs.join(stored(copies.select("doc_id"), "copies"), "doc_id", "anti")
 
 
 def _reaches(share: Fraction, overlap, size, other_size):
@@ -107,10 +116,10 @@ def _reaches(share: Fraction, overlap, size, other_size):
 
 def _groups(texts: DataFrame, width: int) -> DataFrame:
     """One pass over the texts: rows with a group's shared columns, and rows with its members."""
-    blocks = block_count(texts.sparkSession, corpus.estimated_words(texts))
+    blocks = block_count(texts.sparkSession, estimated_words(texts))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in corpus.portions(batches):
+        for portion in portions(batches):
             yield from _packets(portion, width, blocks)
 
     def receive(packets: pa.Table) -> pa.Table:
@@ -122,9 +131,9 @@ def _groups(texts: DataFrame, width: int) -> DataFrame:
         absent = dict.fromkeys(_GROUP_FIELDS, pa.nulls(len(found["group"]), pa.int64()))
         return pa.table(absent | {name: values.astype(np.int64) for name, values in found.items()})
 
-    packets = corpus.in_fixed_order(spread(texts)).mapInArrow(send, _RECORDS.schema)
+    packets = in_fixed_order(spread(texts)).mapInArrow(send, _RECORDS.schema)
     schema = ", ".join(f"`{field}` long" for field in _GROUP_FIELDS)
-    return corpus.stored(packets.groupBy("block").applyInArrow(receive, schema), "groups")
+    return stored(packets.groupBy("block").applyInArrow(receive, schema), "groups")
 
 
 def _packets(docs: pa.RecordBatch, width: int, blocks: int) -> Iterator[pa.RecordBatch]:
@@ -189,7 +198,7 @@ def _matrix_rows(groups: DataFrame, share: Fraction) -> DataFrame:
     return rows.withColumns(
         {
             "entries": F.when(linkable, F.col("entries")),
-            "pattern": F.when(linkable, corpus.wide_hash("size", "entries")),
+            "pattern": F.when(linkable, wide_hash("size", "entries")),
         }
     )
 
@@ -219,14 +228,14 @@ def _nodes(rows: DataFrame, share: Fraction) -> DataFrame:
         F.min("doc_id").alias("node"), F.count("*").alias("copies")
     )
     schema = "heads array<struct<`column`: long, rest: long>>, family long"
-    return corpus.with_derived(nodes, ["entries", "size"], describe, schema)
+    return with_derived(nodes, ["entries", "size"], describe, schema)
 
 
 def _in_blocks(nodes: DataFrame, block_rows: int) -> DataFrame:
     """Make each family a ``block``, or several if it has too many rows or entries for one."""
     load = F.sum(F.greatest(F.size("entries") / _ENTRIES_PER_ROW, F.lit(1)))
     parts = nodes.groupBy("family").agg(F.ceil(load / block_rows).alias("parts"))
-    large = corpus.stored(parts.where(F.col("parts") > 1), "large-families")
+    large = stored(parts.where(F.col("parts") > 1), "large-families")
     part = random_below(F.coalesce("parts", F.lit(1)), "node")
     placed = lookup_join(nodes, large, ["family"], "node", "left")
     return placed.withColumn("block", F.xxhash64("family", part))
@@ -237,7 +246,7 @@ def _block_pairs(placed: DataFrame, share: Fraction) -> DataFrame:
     reach = placed.select("block", "size", F.inline("heads")).groupBy("column", "block").agg(
         F.min("size").alias("size"), F.max("rest").alias("rest"), F.count("*").alias("rows")
     )
-    reach = corpus.stored(reach, "block-heads")
+    reach = stored(reach, "block-heads")
 
     def possible(a: str, b: str) -> Column:
         overlap = F.least(f"{a}rest", f"{b}rest")
@@ -264,11 +273,11 @@ def _multiply(placed: DataFrame, share: Fraction) -> DataFrame:
         return summarize_links(np.triu(linked, 1) if a.nodes[0] == b.nodes[0] else linked, a, b)
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs in corpus.portions(batches, 0, 10_000):
+        for pairs in portions(batches, 0, 10_000):
             yield pa.concat_batches(list(map(product, *pairs.columns)))
 
     rows = F.sort_array(F.collect_list(F.struct("node", "copies", "size", "entries")))
-    blocks = corpus.stored(placed.groupBy("block").agg(rows.alias("rows")), "blocks")
+    blocks = stored(placed.groupBy("block").agg(rows.alias("rows")), "blocks")
     pairs = _block_pairs(placed, share)
     for side in "left", "right":
         pairs = pairs.join(blocks.toDF(side, f"{side}_rows").hint("merge"), side)

@@ -23,9 +23,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm import corpus, ragged
+from newsloom.llm.corpus import (
+    estimated_words,
+    in_fixed_order,
+    named_texts,
+    one_row_per_id,
+    portions,
+    stored,
+    unused_name,
+    with_derived,
+)
 from newsloom.llm.packets import Packets, block_count
-from newsloom.llm.ragged import list_lengths, offsets_of, owners_of, ranges, runs
+from newsloom.llm.ragged import (
+    bytes_of,
+    list_lengths,
+    offsets_of,
+    owners_of,
+    ranges,
+    runs,
+    to_binaries,
+    to_lists,
+)
 from newsloom.llm.words import PADDING, gram_hashes, mix, sliding, split_words, word_hashes
 from newsloom.operators.stages import spread
 
@@ -59,7 +77,7 @@ class ShardedCountMin:
 
     def may_repeat(self, shard: pa.Table, keys: np.ndarray) -> np.ndarray:
         """Whether the lowest counter of each of the shard's keys reached two."""
-        bits, _ = ragged.bytes_of(shard["twice"].combine_chunks())
+        bits, _ = bytes_of(shard["twice"].combine_chunks())
         cells = self._cells(keys)
         return (bits[cells >> 3] >> (cells & 7) & 1).all(axis=0)
 
@@ -86,32 +104,32 @@ def remove_repeated_passages(
     """
     if window < 2:
         raise ValueError("a window needs at least two words")
-    docs = corpus.one_row_per_id(docs)
-    texts = corpus.named_texts(docs)
-    suspects = corpus.stored(suspect_windows(texts, window, counters_per_key), "suspects")
-    cut = corpus.unused_name(docs, "_cut")
-    cuts = corpus.stored(_later_windows(texts, suspects, window), "cuts").toDF("doc_id", cut)
+    docs = one_row_per_id(docs)
+    texts = named_texts(docs)
+    suspects = stored(suspect_windows(texts, window, counters_per_key), "suspects")
+    cut = unused_name(docs, "_cut")
+    cuts = stored(_later_windows(texts, suspects, window), "cuts").toDF("doc_id", cut)
     schema = (
         "text string, n_words long, n_removed long, "
         "removed_spans array<struct<start: long, length: long>>"
     )
     marked = docs.join(cuts.hint("merge"), "doc_id", "left")
-    edited = corpus.with_derived(marked, ["text", cut], lambda *row: _cut(*row, window), schema)
+    edited = with_derived(marked, ["text", cut], lambda *row: _cut(*row, window), schema)
     return edited.drop(cut)
 
 
 def suspect_windows(texts: DataFrame, window: int, counters_per_key: float) -> DataFrame:
     """``doc_id``, and the ``stretches`` and number of its ``windows`` that may be repeated."""
-    keys = 4 * corpus.estimated_words(texts) // window
+    keys = 4 * estimated_words(texts) // window
     shards = block_count(texts.sparkSession, 2 * keys)
     sketch = ShardedCountMin(shards, int(counters_per_key * keys / shards) + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in corpus.portions(batches):
+        for portion in portions(batches):
             yield sketch.partial(_stretches(portion, window)[0])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in corpus.portions(batches):
+        for portion in portions(batches):
             anchors, doc_ids, firsts, lengths = _stretches(portion, window)
             _, which, counts = np.unique(anchors, return_inverse=True, return_counts=True)
             known = counts[which] > 1
@@ -124,7 +142,7 @@ def suspect_windows(texts: DataFrame, window: int, counters_per_key: float) -> D
         suspect[~known] = sketch.may_repeat(shard, anchors[~known])
         return pa.table([field[suspect] for field in stretches], ["doc_id", "first", "length"])
 
-    texts = corpus.in_fixed_order(spread(texts))
+    texts = in_fixed_order(spread(texts))
     merged = texts.mapInArrow(count, _COUNTS.schema).groupBy("block").applyInArrow(
         lambda partials: sketch.merge(partials), "block long, twice binary"
     )
@@ -155,7 +173,7 @@ def _later_windows(texts: DataFrame, suspects: DataFrame, window: int) -> DataFr
     blocks = block_count(texts.sparkSession, suspects.agg(F.sum("windows")).first()[0] or 0)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in corpus.portions(batches):
+        for docs in portions(batches):
             words = split_words(docs["text"])
             firsts, lengths = (field.to_numpy() for field in docs["stretches"].flatten().flatten())
             rows = np.repeat(owners_of(list_lengths(docs["stretches"])), lengths)
@@ -171,10 +189,10 @@ def _later_windows(texts: DataFrame, suspects: DataFrame, window: int) -> DataFr
         later = np.flatnonzero(known | _has_earlier(high, low, doc_ids))
         later = later[np.argsort(doc_ids[later])]
         starts, lengths = runs(doc_ids[later])
-        found = [doc_ids[later[starts]], ragged.to_lists(firsts[later], lengths)]
+        found = [doc_ids[later[starts]], to_lists(firsts[later], lengths)]
         return pa.table(found, ["doc_id", "firsts"])
 
-    suspected = corpus.in_fixed_order(texts.join(suspects.hint("merge"), "doc_id"))
+    suspected = in_fixed_order(texts.join(suspects.hint("merge"), "doc_id"))
     packets = suspected.mapInArrow(send, _WINDOWS.schema)
     found = packets.groupBy("block").applyInArrow(group, "doc_id long, firsts array<int>")
     return found.groupBy("doc_id").agg(F.flatten(F.collect_list("firsts")).alias("firsts"))
@@ -200,17 +218,17 @@ def _cut(texts: pa.Array, windows: pa.ListArray, window: int) -> list[pa.Array]:
     begin = words.starts[first]
     following = words.starts[np.minimum(after, len(words.starts) - 1)]
     lost = np.where(after < offsets[rows + 1], following, words.ends[after - 1]) - begin
-    data, bounds = ragged.bytes_of(texts)
+    data, bounds = bytes_of(texts)
     data = np.delete(data, ranges(begin - PADDING * rows, lost))
 
     def per_text(amounts: np.ndarray | None) -> np.ndarray:
         return np.bincount(rows, amounts, len(texts)).astype(np.int64)
 
-    kept = ragged.to_binaries(data, np.diff(bounds) - per_text(lost)).view(pa.string())
+    kept = to_binaries(data, np.diff(bounds) - per_text(lost)).view(pa.string())
     spans = pa.StructArray.from_arrays([first - offsets[rows], after - first], ["start", "length"])
     return [
         pc.if_else(texts.is_valid(), kept, None),
         pa.array(words.counts),
         pa.array(per_text(after - first)),
-        ragged.to_lists(spans, per_text(None)),
+        to_lists(spans, per_text(None)),
     ]
