@@ -12,7 +12,6 @@ empty one, to no ids. A text of any length is encoded whole, and an empty table
 import json
 import re
 import sys
-from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Regex, normalizers
 
-from newsloom.llm.corpus import with_derived
+from newsloom.llm.corpus import broadcast, with_derived
 from newsloom.llm.piece_memo import PieceMemo
 from newsloom.llm.ragged import (
     bytes_of,
@@ -152,19 +151,19 @@ class BytePairCodec:
 
 def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``ids``, the token ids of ``text``."""
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    shared = broadcast(docs.sparkSession, codec)
     return with_derived(docs, ["text"], lambda text: [shared.value.encode(text)], "ids array<int>")
 
 
 def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``decoded``, the text of ``ids``; empty for null."""
-    shared = rows.sparkSession.sparkContext.broadcast(codec)
+    shared = broadcast(rows.sparkSession, codec)
     return with_derived(rows, ["ids"], lambda ids: [shared.value.decode(ids)], "decoded string")
 
 
 def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """``encode`` and then ``decode``, without handing the ids to the JVM in between."""
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    shared = broadcast(docs.sparkSession, codec)
 
     def there_and_back(texts: pa.Array) -> list[pa.Array]:
         ids = shared.value.encode(texts)
@@ -185,7 +184,6 @@ def _byte_alphabet() -> list[str]:
     return [c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256))]
 
 
-@cache
 def _character_classes() -> np.ndarray:
     """The class of every code point, in the Unicode version that ``tokenizers`` was built with."""
     characters = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))

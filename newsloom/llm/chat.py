@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.columns import let
-from newsloom.llm.corpus import unused_name, with_derived
+from newsloom.llm.corpus import broadcast, unused_name, with_derived
 from newsloom.llm.ragged import list_lengths, offsets_of, to_lists
 
 ROLES = ("system", "user", "assistant", "tool")
@@ -112,7 +112,7 @@ def format_chats(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
     through; a column named like an output is replaced. A null or blank transcript has no turns and
     an empty chat. Transcripts of any length are parsed whole. An empty table gives no rows.
     """
-    shared = transcripts.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(transcripts.sparkSession, model)
 
     def decode(features: pa.ListArray) -> list[pa.Array]:
         lengths = list_lengths(features) // len(_FEATURE_VALUES)

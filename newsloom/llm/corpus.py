@@ -1,11 +1,13 @@
 """What the operators share: document identity, and feeding texts to numpy in bounded portions."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,6 +78,16 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def broadcast(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object with the code of its class, so executors need no copy of this package."""
+
+    class ByValue:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(ByValue())
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

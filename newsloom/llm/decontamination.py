@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.ids import random_below
-from newsloom.llm.corpus import estimated_words, named_texts, portions, stored
+from newsloom.llm.corpus import broadcast, estimated_words, named_texts, portions, stored
 from newsloom.llm.ragged import offsets_of, owners_of, ranges, runs
 from newsloom.llm.words import mix, plain_words, shingles
 from newsloom.operators.stages import spread
@@ -130,7 +130,7 @@ def contained_items(
     for number in range(passes):
         part = items.where(random_below(passes, F.struct("item_id", "text")) == number).toArrow()
         index = ContainmentIndex(part, width, threshold, miss_rate)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+        shared = broadcast(docs.sparkSession, index)
         found.append(stored(_search(texts, shared, id_type), "contained-items"))
         shared.destroy()
     return reduce(DataFrame.union, found)

@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsloom.llm.corpus import freeing_shuffles, named_texts, one_row_per_id, portions
+from newsloom.llm.corpus import broadcast, freeing_shuffles, named_texts, one_row_per_id, portions
 from newsloom.llm.ragged import list_lengths, offsets_of, to_binaries
 from newsloom.llm.tokenizing import TextEncoder
 from newsloom.operators.skew import broadcast_if_small
@@ -95,7 +95,7 @@ def write_token_store(
     ignored. An empty table gives an empty store.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(encoder)
+    shared = broadcast(spark, encoder)
 
     def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = (
