@@ -41,7 +41,8 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = 3) -> DataFrame:
     cuts = stored(_lines_of_later_windows(windows), "line-cuts").toDF("doc_id", cut)
 
     lines = F.split("text", "\n")
-    marked = docs.join(cuts, "doc_id", "left")
+    # The cuts grow with the corpus, and their size on disk says little about that in memory.
+    marked = docs.join(cuts.hint("merge"), "doc_id", "left")
     return marked.withColumns(
         {
             "text": F.when(F.isnull(cut), F.col("text")).otherwise(_without(lines, F.col(cut))),
