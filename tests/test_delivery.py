@@ -80,14 +80,15 @@ def test_a_failed_send_is_reported_and_progress_is_logged(spark, tmp_path, caplo
     caplog.set_level(logging.INFO, "newsloom")
     spark.streams.addListener(listener)
     try:
-        finish(polls.publish_headlines(spark, landed, output, topic, output, f"{output}/c", DRAIN))
-        deadline = time.monotonic() + 30
-        while " stopped" not in caplog.text and time.monotonic() < deadline:
+        query = polls.publish_headlines(spark, landed, output, topic, output, f"{output}/c", DRAIN)
+        finish(query)
+        stopped, deadline = f"query {query.id} stopped", time.monotonic() + 30
+        while stopped not in caplog.messages and time.monotonic() < deadline:
             time.sleep(0.1)
     finally:
         spark.streams.removeListener(listener)
-    logged = [r.getMessage() for r in caplog.records if r.name == "newsloom.streaming.runner"]
-    assert "batch 0: 1 rows" in logged[1] and logged[-1].endswith(" stopped")
+    assert stopped in caplog.messages
+    assert any(line.startswith(f"query {query.id}, batch 0: 1 rows") for line in caplog.messages)
     assert records(polls.delivery_reports(output).read(spark)) == [
         {"batch_no": 0, "delivered": 2, "set_aside": 1, "total": 2, "failed": 1}
     ]
