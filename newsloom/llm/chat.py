@@ -182,10 +182,12 @@ def _line_features(lines: Column) -> Column:
 
 def _turns(lines: Column, states: Column, roles: Sequence[str]) -> Column:
     def turn(start: Column, end: Column) -> Column:
-        rest = F.slice(lines, start + 2, F.coalesce(end, F.size(lines)) - start - 1)
-        content = _joined(F.array_prepend(rest, F.regexp_replace(lines[start], _MARKER, "")))
+        # Inside a lambda, slice would copy all lines of the transcript for each turn.
+        own = F.sequence(start, F.coalesce(end, F.size(lines)) - 1)
+        opening = F.regexp_replace(lines[start], _MARKER, "")
+        bare = F.transform(own, lambda i: F.when(i > start, lines[i]).otherwise(opening))
         role = F.lit(list(roles))[F.shiftright(states[start], 1)]
-        return F.struct(role.alias("role"), content.alias("content"))
+        return F.struct(role.alias("role"), _joined(bare).alias("content"))
 
     openings = F.array_compact(F.transform(states, lambda state, i: F.when(state % 2 == 1, i)))
     return let(openings, lambda at: F.transform(at, lambda start, i: turn(start, F.get(at, i + 1))))

@@ -61,22 +61,24 @@ def _fingerprints(texts: DataFrame, run_lines: int) -> DataFrame:
     hashed = with_computed(texts, lines=F.array_compact(numbered))
     lines = F.col("lines")
 
+    def between(first: Column, last: Column) -> Column:
+        # Inside a lambda, slice would copy all lines of the document each time.
+        return F.transform(F.sequence(first, last), lambda at: lines[at])
+
     def lowest_from(start: Column) -> Column:
         return let(
-            F.slice(lines, start + 1, run_lines)["hash"],
+            between(start, start + run_lines - 1)["hash"],
             lambda window: start + F.array_position(window, F.array_min(window)).cast("int") - 1,
         )
 
+    def described(at: Column) -> Column:
+        first = F.greatest(at - run_lines + 1, F.lit(0))
+        around = between(first, F.least(at + run_lines, F.size(lines)) - 1)
+        return F.struct(lines[at]["hash"].alias("fingerprint"), around.alias("around"))
+
     starts = F.sequence(F.lit(0), F.size(lines) - run_lines)
-    selected = hashed.where(F.size(lines) >= run_lines).select(
-        "doc_id", lines, F.explode(F.array_distinct(F.transform(starts, lowest_from))).alias("at")
-    )
-    first = F.greatest(F.col("at") - run_lines + 1, F.lit(0))
-    return selected.select(
-        lines[F.col("at")]["hash"].alias("fingerprint"),
-        "doc_id",
-        F.slice(lines, first + 1, F.col("at") + run_lines - first).alias("around"),
-    )
+    selected = F.transform(F.array_distinct(F.transform(starts, lowest_from)), described)
+    return hashed.where(F.size(lines) >= run_lines).select("doc_id", F.inline(selected))
 
 
 def _recurring(fingerprints: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def test_later_runs_go_and_shorter_repeats_stay(spark):
 def test_winnowing_misses_no_run(spark, no_broadcasts, run_lines):
     draw = random.Random(run_lines)
     texts = ["\n".join(draw.choices([*"aaabcdef", ""], k=draw.randrange(25))) for _ in range(300)]
-    long = words("long", 30_000)
+    long = words("long", 150_000)
     texts = dict(enumerate([*texts, *ODD_TEXTS, "\n".join(long), "\n".join([*long[9:], "tail"])]))
     found = by_id(remove_repeated_lines(documents(spark, texts), run_lines))
     assert found == brute_force(texts, run_lines)
