@@ -10,7 +10,7 @@ from newsloom.operators import responses as answers
 from newsloom.operators.history import id_block, with_earlier
 from newsloom.operators.pairs import bucket_pairs
 from newsloom.operators.phrases import PhraseFinder
-from newsloom.operators.skew import lookup_join
+from newsloom.operators.skew import join_in_one_pass, lookup_join
 from newsloom.storage.scratch import materialize
 
 
@@ -59,7 +59,7 @@ def match_articles(requests: DataFrame, articles: DataFrame, outlets: DataFrame)
     text = F.lower(F.concat_ws(" ", "title", "description", "content"))
     groups = outlets.select("source_domain", "source_group")
     records = finder.search(articles, "record_id", found=text)
-    records = lookup_join(records, groups, ["source_domain"], "record_id", "left")
+    records = join_in_one_pass(records, groups, ["source_domain"], "left")
     anchors = F.concat(
         _anchors("q", F.col("found")),
         _anchors("category", F.array("category")),
@@ -81,7 +81,7 @@ def match_articles(requests: DataFrame, articles: DataFrame, outlets: DataFrame)
         ).alias("record"),
     )
     return (
-        lookup_join(offered, wanted, ["anchor"], "record_id")
+        join_in_one_pass(offered, wanted, ["anchor"])
         .where(_meets_conditions(F.col("record")))
         .select("request_id", "record_id", "article_id")
     )

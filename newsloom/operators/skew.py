@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from newsloom.functions.ids import random_below
 from newsloom.operators.stages import task_count
+from newsloom.storage.scratch import materialize
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -70,6 +71,17 @@ def lookup_join(
     return split.join(copies, [*keys, "_share"], how).drop("_share")
 
 
+def join_in_one_pass(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """As ``lookup_join``, for rows that cost too much to compute twice.
+
+    The lookup is stored. If it is too large to broadcast, both sides are then plain shuffles, whose
+    hot keys adaptive execution splits.
+    """
+    return rows.join(broadcast_if_small(materialize(lookup, "lookup")), list(keys), how)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

@@ -11,7 +11,7 @@ from newsloom.operators import bulk, documents, search
 from newsloom.operators.documents import FILMS, NEWS, UNCHANGED, DocumentKind
 from newsloom.operators.requests import request_phrases
 from newsloom.operators.stages import with_computed
-from newsloom.plans.inputs import indexed_news, replay_job
+from newsloom.plans.inputs import indexed_news, landed, replay_job
 from newsloom.sources.tables import load_id, read_table, read_texts
 from newsloom.storage.scratch import (
     materialize,
@@ -247,8 +247,8 @@ def _load_index(
     spark: SparkSession, data_dir: str, table: str, kind: DocumentKind, output: str | None
 ) -> DataFrame:
     output = output_folder(spark, output, "index")
-    exports, load = read_texts(spark, data_dir, table), load_id(spark, data_dir, table)
-    indexing.load_exports(exports, kind, output, f"{output}/set_aside", load)
+    exports = landed(spark, data_dir, table).path
+    indexing.load_index(spark, exports, kind, output, load_id(spark, data_dir, table))
     return _index_contents(spark, output, kind).drop("export_id", "writes")
 
 
