@@ -50,6 +50,7 @@ from newsloom.operators.stages import spread
 _COUNTS = Packets(cell=np.uint32, count=np.uint8)
 _STRETCHES = Packets(anchor=np.uint64, doc=np.int64, first=np.int32, length=np.int32, known=bool)
 _WINDOWS = Packets(high=np.uint64, low=np.uint64, doc=np.int64, first=np.int32, known=bool)
+_LATER = Packets(doc=np.int64, first=np.int32)
 
 
 @dataclass(frozen=True)
@@ -186,16 +187,20 @@ def _later_windows(texts: DataFrame, suspects: DataFrame, window: int) -> DataFr
 
     def group(packets: pa.Table) -> pa.Table:
         high, low, doc_ids, firsts, known = _WINDOWS.unpack(packets)
-        later = np.flatnonzero(known | _has_earlier(high, low, doc_ids))
-        later = later[np.argsort(doc_ids[later])]
-        starts, lengths = runs(doc_ids[later])
-        found = [doc_ids[later[starts]], to_lists(firsts[later], lengths)]
+        later = known | _has_earlier(high, low, doc_ids)
+        return pa.table(_LATER.pack(mix(doc_ids[later]) % blocks, doc_ids[later], firsts[later]))
+
+    def by_document(packets: pa.Table) -> pa.Table:
+        doc_ids, firsts = _LATER.unpack(packets)
+        order = np.lexsort((firsts, doc_ids))
+        starts, lengths = runs(doc_ids[order])
+        found = [doc_ids[order[starts]], to_lists(firsts[order], lengths)]
         return pa.table(found, ["doc_id", "firsts"])
 
     suspected = in_fixed_order(texts.join(suspects.hint("merge"), "doc_id"))
     packets = suspected.mapInArrow(send, _WINDOWS.schema)
-    found = packets.groupBy("block").applyInArrow(group, "doc_id long, firsts array<int>")
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("firsts")).alias("firsts"))
+    later = packets.groupBy("block").applyInArrow(group, _LATER.schema)
+    return later.groupBy("block").applyInArrow(by_document, "doc_id long, firsts array<int>")
 
 
 def _has_earlier(high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
