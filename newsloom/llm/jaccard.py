@@ -22,6 +22,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -260,27 +261,39 @@ def _block_pairs(placed: DataFrame, share: Fraction) -> DataFrame:
 def _multiply(placed: DataFrame, share: Fraction) -> DataFrame:
     """The link summaries of all block products."""
 
-    def unpacked(rows: pa.StructArray) -> tuple[Members, np.ndarray, SparseRows]:
-        nodes, copies, sizes, entries = rows.flatten()
-        _, columns, weights = (field.to_numpy() for field in entries.flatten().flatten())
-        matrix = SparseRows(np.diff(entries.offsets), columns, weights)
-        return Members(nodes.to_numpy(), copies.to_numpy()), sizes.to_numpy(), matrix
-
-    def product(left: pa.ListScalar, right: pa.ListScalar) -> pa.RecordBatch:
-        a, a_sizes, a_matrix = unpacked(left.values)
-        b, b_sizes, b_matrix = unpacked(right.values)
+    def product(left: bytes, right: bytes) -> pa.RecordBatch:
+        (a, a_sizes, a_matrix), (b, b_sizes, b_matrix) = _unpacked(left), _unpacked(right)
         linked = _reaches(share, overlaps(a_matrix, b_matrix), a_sizes[:, None], b_sizes)
-        return summarize_links(np.triu(linked, 1) if a.nodes[0] == b.nodes[0] else linked, a, b)
+        return summarize_links(np.triu(linked, 1) if left == right else linked, a, b)
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs in portions(batches, 0, 10_000):
-            yield pa.concat_batches(list(map(product, *pairs.columns)))
+        for pairs in portions(batches, 0):
+            left, right = (side.to_pylist() for side in pairs.columns)
+            yield pa.concat_batches(list(map(product, left, right)))
+
+    def pack(blocks: pa.ListArray) -> list[pa.Array]:
+        return [pa.array([_packed(block.values) for block in blocks], pa.binary())]
 
-    rows = F.sort_array(F.collect_list(F.struct("node", "copies", "size", "entries")))
-    blocks = stored(placed.groupBy("block").agg(rows.alias("rows")), "blocks")
-    pairs = _block_pairs(placed, share)
+    rows = F.collect_list(F.struct("node", "copies", "size", "entries")).alias("rows")
+    blocks = with_derived(placed.groupBy("block").agg(rows), ["rows"], pack, "rows binary")
+    blocks, pairs = stored(blocks, "blocks"), _block_pairs(placed, share)
     for side in "left", "right":
         pairs = pairs.join(blocks.toDF(side, f"{side}_rows").hint("merge"), side)
     # Adaptive execution would size the tasks by their bytes, not by the work in a product.
     dealt = pairs.repartition(task_count(placed.sparkSession), "left", "right")
     return dealt.select("left_rows", "right_rows").mapInArrow(products, LINK_SUMMARY)
+
+
+def _packed(rows: pa.StructArray) -> bytes:
+    """A block travels once per partner. Its rows are near copies, so it compresses very well."""
+    *facts, entries = rows.flatten()
+    _, columns, weights = entries.flatten().flatten()
+    numbers = np.concatenate([[len(rows)], *facts, list_lengths(entries), columns, weights])
+    return zstandard.compress(numbers.tobytes())
+
+
+def _unpacked(block: bytes) -> tuple[Members, np.ndarray, SparseRows]:
+    numbers = np.frombuffer(zstandard.decompress(block), np.int64)
+    by_row, by_entry = np.split(numbers[1:], [4 * numbers[0]])
+    nodes, copies, sizes, lengths = by_row.reshape(4, -1)
+    return Members(nodes, copies), sizes, SparseRows(lengths, *by_entry.reshape(2, -1))
