@@ -1,7 +1,6 @@
 """The tables of a corpus, each stored as ``<folder>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -13,8 +12,5 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table as it is stored, which may be with wider types and further columns."""
-    table = spark.read.parquet(f"{folder}/{name}.parquet")
-    if missing := set(StructType.fromDDL(SCHEMAS[name]).names) - set(table.columns):
-        raise ValueError(f"{name} lacks the columns {sorted(missing)}")
-    return table
+    """A table as it is stored. It needs only those columns of ``SCHEMAS`` that the job uses."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
