@@ -76,10 +76,11 @@ def join_in_one_pass(
 ) -> DataFrame:
     """As ``lookup_join``, for rows that cost too much to compute twice.
 
-    The lookup is stored. If it is too large to broadcast, both sides are then plain shuffles, whose
-    hot keys adaptive execution splits.
+    A lookup too large to broadcast is stored first. Both sides are then plain shuffles, whose hot
+    keys adaptive execution splits.
     """
-    return rows.join(broadcast_if_small(materialize(lookup, "lookup")), list(keys), how)
+    side = F.broadcast(lookup) if fits_broadcast(lookup) else materialize(lookup, "lookup")
+    return rows.join(side, list(keys), how)
 
 
 def with_group_totals(
