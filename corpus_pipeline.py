@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py <folder of tables> <output>
 
 The folder holds ``documents``, ``labels`` and ``benchmark``. Each stage works on what the one
-before it kept, and all but the last return the columns that they were given.
+before it kept, and all but the last return the columns that they were given, whatever their names.
+Every stage reads texts of any length whole, and gives no rows for an empty table.
 """
 
 import sys
@@ -61,7 +62,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its ``ids``, ``n_tokens``, and whether it ``decodes_back``.
 
-    A null text is treated as an empty one.
+    Each row is encoded on its own, and a null text like an empty one. Other columns are kept,
+    unless they have one of these names or are called ``decoded``.
     """
     codec = bpe.BytePairCodec(tokenizer_file(queries.BYTE_TOKENIZER))
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
