@@ -45,7 +45,7 @@ from newsloom.llm.linking import (
     overlaps,
     summarize_links,
 )
-from newsloom.llm.packets import Packets, block_count
+from newsloom.llm.packets import Packets, block_count, by_block
 from newsloom.llm.ragged import list_lengths, offsets_of, owners_of, runs, stable_order, to_lists
 from newsloom.llm.words import mix, shingles
 from newsloom.operators.pairs import bucket_pairs
@@ -134,7 +134,7 @@ def _groups(texts: DataFrame, width: int) -> DataFrame:
 
     packets = in_fixed_order(spread(texts)).mapInArrow(send, _RECORDS.schema)
     schema = ", ".join(f"`{field}` long" for field in _GROUP_FIELDS)
-    return stored(packets.groupBy("block").applyInArrow(receive, schema), "groups")
+    return stored(by_block(packets).applyInArrow(receive, schema), "groups")
 
 
 def _packets(docs: pa.RecordBatch, width: int, blocks: int) -> Iterator[pa.RecordBatch]:

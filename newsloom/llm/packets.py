@@ -6,7 +6,7 @@ at each end of a shuffle. A packet is one row with all that a portion of input s
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from newsloom.llm.ragged import bytes_of, runs, stable_order, to_binaries
 from newsloom.operators.stages import task_count
@@ -20,12 +20,17 @@ def block_count(spark: SparkSession, records: int) -> int:
     return max(task_count(spark), records // _RECORDS_PER_BLOCK)
 
 
+def by_block(packets: DataFrame) -> GroupedData:
+    """Deal the blocks out in turn. Hashing would give some tasks several times their share."""
+    return packets.repartitionById(task_count(packets.sparkSession), "block").groupBy("block")
+
+
 class Packets:
     """A packet layout: the name and numpy type of each field of its records."""
 
     def __init__(self, **fields: type) -> None:
         self._fields = fields
-        self.schema = ", ".join(["block long", *(f"{name} binary" for name in fields)])
+        self.schema = ", ".join(["block int", *(f"{name} binary" for name in fields)])
 
     def pack(self, blocks: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
         """One row per block. Records keep their order, in which they usually compress well."""
@@ -35,7 +40,7 @@ class Packets:
             to_binaries(values[order].astype(kind, copy=False), lengths)
             for values, kind in zip(fields, self._fields.values(), strict=True)
         ]
-        numbers = blocks[order[starts]].astype(np.int64)
+        numbers = blocks[order[starts]].astype(np.int32)
         return pa.record_batch([numbers, *packed], ["block", *self._fields])
 
     def unpack(self, packets: pa.Table) -> list[np.ndarray]:
