@@ -33,7 +33,7 @@ from newsloom.llm.corpus import (
     unused_name,
     with_derived,
 )
-from newsloom.llm.packets import Packets, block_count
+from newsloom.llm.packets import Packets, block_count, by_block
 from newsloom.llm.ragged import (
     bytes_of,
     list_lengths,
@@ -144,11 +144,11 @@ def suspect_windows(texts: DataFrame, window: int, counters_per_key: float) -> D
         return pa.table([field[suspect] for field in stretches], ["doc_id", "first", "length"])
 
     texts = in_fixed_order(spread(texts))
-    merged = texts.mapInArrow(count, _COUNTS.schema).groupBy("block").applyInArrow(
-        lambda partials: sketch.merge(partials), "block long, twice binary"
+    merged = by_block(texts.mapInArrow(count, _COUNTS.schema)).applyInArrow(
+        lambda partials: sketch.merge(partials), "block int, twice binary"
     )
-    questions = texts.mapInArrow(ask, _STRETCHES.schema).groupBy("block")
-    found = questions.cogroup(merged.groupBy("block")).applyInArrow(
+    questions = by_block(texts.mapInArrow(ask, _STRETCHES.schema))
+    found = questions.cogroup(by_block(merged)).applyInArrow(
         answer, "doc_id long, first int, length int"
     )
     return found.groupBy("doc_id").agg(
@@ -199,8 +199,8 @@ def _later_windows(texts: DataFrame, suspects: DataFrame, window: int) -> DataFr
 
     suspected = in_fixed_order(texts.join(suspects.hint("merge"), "doc_id"))
     packets = suspected.mapInArrow(send, _WINDOWS.schema)
-    later = packets.groupBy("block").applyInArrow(group, _LATER.schema)
-    return later.groupBy("block").applyInArrow(by_document, "doc_id long, firsts array<int>")
+    later = by_block(packets).applyInArrow(group, _LATER.schema)
+    return by_block(later).applyInArrow(by_document, "doc_id long, firsts array<int>")
 
 
 def _has_earlier(high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
