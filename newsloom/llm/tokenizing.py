@@ -2,19 +2,27 @@
 
 import os
 import string
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from newsloom.llm.piece_memo import PieceMemo
+from newsloom.llm.ragged import to_lists
 
 # The library keeps about a hundred bytes per token, so it is given little at a time.
-_WORDS_AT_ONCE = 256
+_WORDS_AT_ONCE = 128
 _TEXTS_AT_ONCE = 8
 
+# A rare word of one token, which ends each word when many are encoded as one text.
+_MARK = "~"
+
+_ID_LISTS = pa.list_(pa.int32())
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, which defaults to ``$TOKENIZER_DIR``."""
@@ -35,10 +43,11 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         texts = texts.cast(pa.string()).fill_null("")
         if not self._drops_white_space:
-            return self._encode_each(texts, _TEXTS_AT_ONCE)
+            return _in_groups(self._encode_each, _TEXTS_AT_ONCE, texts)
         words = pc.ascii_split_whitespace(texts)
+        encode_new = partial(_in_groups, self._encode_words, _WORDS_AT_ONCE)
         pieces = words.values.cast(pa.binary())
-        return self._memo.encode(pieces, words.offsets.to_numpy(), self._encode_each)
+        return self._memo.encode(pieces, words.offsets.to_numpy(), encode_new)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -51,15 +60,26 @@ class TextEncoder:
     @cached_property
     def _drops_white_space(self) -> bool:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        words = ["in", "the", "e", "nd", "1", "2", ".", ".", "'", "s", "", *added]
+        words = ["in", "the", "e", "nd", "1", "2", ".", ".", "'", "s", "", _MARK, *added]
         probe = "".join(space + word for space in string.whitespace for word in words)
-        whole, apart = (self._encode_each(pa.array(texts)) for texts in ([probe], probe.split()))
-        return whole.flatten().equals(apart.flatten())
-
-    def _encode_each(self, texts: pa.Array, at_once: int = _WORDS_AT_ONCE) -> pa.ListArray:
-        texts, encode = texts.cast(pa.string()), self._tokenizer.encode_batch_fast
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for start in range(0, len(texts), at_once):
-            encodings = encode(texts.slice(start, at_once).to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-        return pa.concat_arrays(parts)
+        apart = [token for word in probe.split() for token in self._ids(word)]
+        return self._ids(probe) == apart and len(self._ids(_MARK)) == 1
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+        return pa.array(map(self._ids, texts), _ID_LISTS)
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """One call for all words, which costs a third less, unless a word holds the mark itself."""
+        ids = np.array(self._ids(f" {_MARK} ".join([*words, ""])), np.int32)
+        ends = np.flatnonzero(ids == ids[-1])
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return to_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
+
+def _in_groups(encode: Callable[[list[str]], pa.ListArray], size: int, texts: pa.Array) -> pa.Array:
+    groups = (texts.slice(start, size).cast(pa.string()) for start in range(0, len(texts), size))
+    return pa.chunked_array([encode(g.to_pylist()) for g in groups], _ID_LISTS).combine_chunks()

@@ -17,7 +17,7 @@ from newsloom.llm.token_store import PlaneFormat, read_token_store, write_token_
 from newsloom.llm.tokenizing import TextEncoder, tokenizer_file
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, given, prose, with_clashes
 
-FRAGMENTS = [*" '\n\x0bsSJaΣ0.,!=≮̌ \x1c\x00|", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*" '\n\x0bsSJaΣ0.,!=≮̌ \x1c\x00|~", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module", params=[queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
