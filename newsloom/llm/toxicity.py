@@ -9,17 +9,18 @@ by length, so one abusive paragraph weighs the same in a long document as in a s
 penalty leaves most of them without weight, so length alone adds nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.llm.corpus import unused_name, with_derived
-from newsloom.llm.ragged import list_lengths, offsets_of, owners_of, runs, stable_order, to_lists
+from newsloom.llm.ragged import offsets_of, owners_of, runs, stable_order, to_lists
 from newsloom.llm.words import plain_words, split_words, word_hashes
 
 THRESHOLD = 0.5
@@ -33,6 +34,7 @@ _STEM_BYTES = (4, 6)
 _SCREENED_FEATURES = 4096
 _L1, _L2 = 0.3, 0.01
 _SWEEPS = 40
+_ENTRIES_AT_ONCE = 1 << 20
 
 
 class _Incidence(NamedTuple):
@@ -42,6 +44,11 @@ class _Incidence(NamedTuple):
     rows: np.ndarray
     features: np.ndarray
 
+    def slices(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The rows and features in parts, which keeps temporary arrays small."""
+        parts = len(self.rows) // _ENTRIES_AT_ONCE + 1
+        return zip(np.array_split(self.rows, parts), np.array_split(self.features, parts))
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -114,9 +121,9 @@ def train_chain(
     if folds < 2:
         raise ValueError("out-of-fold predictions need at least two folds")
     sample = _labelled_sample(docs, labels, categories, sample_rows, sample_features).toArrow()
-    listed = sample["features"].combine_chunks()
-    rows = np.repeat(np.arange(len(listed), dtype=np.int32), list_lengths(listed))
-    texts = _Incidence(len(listed), rows, listed.flatten().to_numpy())
+    lengths = pc.list_value_length(sample["features"]).to_numpy()
+    rows = np.repeat(np.arange(len(sample), dtype=np.min_scalar_type(len(sample))), lengths)
+    texts = _Incidence(len(sample), rows, pc.list_flatten(sample["features"]).to_numpy())
     fold_of = np.arange(texts.height) % folds
     out_of_fold, models = np.zeros((texts.height, len(categories))), {}
     for number, category in enumerate(categories):
@@ -178,16 +185,22 @@ def _table_of(features: np.ndarray) -> np.ndarray:
 
 def _among(texts: _Incidence, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The entries of some sorted features: their rows, and the features' places in that list."""
-    found = _table_of(features)[texts.features]
-    return texts.rows[found], np.searchsorted(features, texts.features[found])
+    table, found = _table_of(features), []
+    for rows, held in texts.slices():
+        wanted = table[held]
+        found.append((rows[wanted], np.searchsorted(features, held[wanted]).astype(np.int16)))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _screened(texts: _Incidence, positive: np.ndarray, used: np.ndarray) -> np.ndarray:
     """The features whose share of positive rows differs most clearly from chance, sorted."""
-    features, hits = np.unique(texts.features[(used & positive)[texts.rows]], return_counts=True)
-    everywhere = texts.features[used[texts.rows]]
-    everywhere.sort()
-    seen = np.searchsorted(everywhere, features, "right") - np.searchsorted(everywhere, features)
+    chosen = used & positive
+    in_positives = np.concatenate([held[chosen[rows]] for rows, held in texts.slices()])
+    features, hits = np.unique(in_positives, return_counts=True)
+    seen = np.zeros_like(hits)
+    for rows, held in texts.slices():
+        held = np.sort(held[used[rows]])
+        seen += np.searchsorted(held, features, "right") - np.searchsorted(held, features)
     excess = (hits - positive[used].mean() * seen) / np.sqrt(seen)
     return np.sort(features[np.argsort(-np.abs(excess), kind="stable")[:_SCREENED_FEATURES]])
 
