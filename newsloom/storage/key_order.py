@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 KEY_HASH = "key_hash"
 
-# Up to this many keys are written into a scan. More would touch most pages of any table anyway.
-_MOST_PUSHED_KEYS = 1_000
+# Writing a key into a scan costs about as much as reading this many bytes, so a small table is just
+# read. Beyond a thousand keys, the filter takes too long to plan.
+_BYTES_PER_KEY = 1 << 18
+_FEWEST_PUSHED_KEYS, _MOST_PUSHED_KEYS = 30, 1_000
+
+# Parquet would reduce a longer IN list to its lowest and highest value.
+_LONGEST_LIST = 10
 
 
 def in_key_order(rows: DataFrame, keys: Sequence[str], across_files: bool) -> DataFrame:
@@ -22,11 +27,14 @@ def in_key_order(rows: DataFrame, keys: Sequence[str], across_files: bool) -> Da
     return dealt.sortWithinPartitions(KEY_HASH)
 
 
-def key_filter(keys: DataFrame) -> Column | None:
-    """A filter for the scan that every row with one of the keys passes; None if they are many."""
-    hashes = keys.select(F.xxhash64(*keys.columns)).distinct().take(_MOST_PUSHED_KEYS + 1)
-    if len(hashes) > _MOST_PUSHED_KEYS:
+def key_filter(keys: DataFrame, table: DataFrame) -> Column | None:
+    """A filter for the table's scan that all rows with the keys pass; None if they are too many."""
+    stored_bytes = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    most = min(max(stored_bytes // _BYTES_PER_KEY, _FEWEST_PUSHED_KEYS), _MOST_PUSHED_KEYS)
+    hashes = keys.select(F.xxhash64(*keys.columns)).distinct().take(most + 1)
+    if len(hashes) > most:
         return None
-    # Parquet would reduce a long IN list to its lowest and highest value.
-    tests = [f"{KEY_HASH} IS NULL", *(f"{KEY_HASH} = {value}L" for (value,) in hashes)]
+    values = [f"{value}L" for (value,) in hashes]
+    lists = [values[i : i + _LONGEST_LIST] for i in range(0, len(values), _LONGEST_LIST)]
+    tests = [f"{KEY_HASH} IS NULL", *(f"{KEY_HASH} IN ({', '.join(part)})" for part in lists)]
     return F.expr(" OR ".join(tests))

@@ -112,7 +112,9 @@ class KeyedTable:
         return in_key_order(merged, self.looked_up_by, is_snapshot) if self.looked_up_by else merged
 
     def _key_filter(self, keys: DataFrame) -> Column | None:
-        return key_filter(keys.select(*self.looked_up_by)) if self.looked_up_by else None
+        if not self.looked_up_by:
+            return None
+        return key_filter(keys.select(*self.looked_up_by), self.versions(keys.sparkSession))
 
     def _find(
         self, keys: DataFrame, pushed: Column | None, columns: Sequence[Column | str]

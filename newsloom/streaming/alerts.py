@@ -121,7 +121,8 @@ def match_archive(
     def handle(batch: Batch) -> None:
         with cached(batch.rows) as members:
             wanted = members.select("bucket").distinct()
-            near = buckets if (pushed := key_filter(wanted)) is None else buckets.where(pushed)
+            pushed = key_filter(wanted, buckets)
+            near = buckets if pushed is None else buckets.where(pushed)
             with cached(near.join(broadcast_if_small(wanted), "bucket", "left_semi")) as known:
                 matches = (
                     lookup_join(members, known, ["bucket"], "text_id")

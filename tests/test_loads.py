@@ -95,7 +95,8 @@ def test_a_few_keys_are_read_from_a_few_pages_however_large_the_table(spark, tmp
     for size in 100_000, 800_000:
         arranged = in_key_order(spark.range(size), ["id"], across_files=True)
         arranged.write.option("parquet.page.row.count.limit", 500).parquet(f"{tmp_path}/{size}")
-        found = spark.read.parquet(f"{tmp_path}/{size}").where(key_filter(wanted))
+        table = spark.read.parquet(f"{tmp_path}/{size}")
+        found = table.where(key_filter(wanted, table))
         assert len(found.collect()) == 20
         scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
         assert scan.metrics().apply("numOutputRows").value() <= 20 * 500
