@@ -6,8 +6,9 @@ null unless the text is exactly one standard JSON object, with case-sensitive ke
 last occurrence counts.
 
 ``fields`` maps each key to its text: a string as it is, JSON null as null, anything else as its
-JSON text. ``typed_fields`` maps each key to a *value*, a struct of that ``text`` and its JSON
-``type``, at the cost of a second parse.
+JSON text, in which decimal numbers keep the sender's digits. ``typed_fields`` maps each key to a
+*value*, a struct of its ``text`` and its JSON ``type``, at the cost of a second parse; it reads
+decimal numbers as doubles.
 """
 
 from collections.abc import Mapping
@@ -21,6 +22,15 @@ from newsloom.functions.columns import let
 _OBJECT = "map<string,string>"
 _STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A double as Spark writes it, alone or inside an array or object. Most strings fail at once.
+_WRITTEN_DOUBLE = r'(?s)\A(?:[\[{].*?(?<=[:,\[]))?(?:-?\d++\.\d|"-?Infinity")'
+
+# In valid JSON: all up to the next number with a fraction or an exponent, and that number.
+_NEXT_DECIMAL = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)([\d.eE+-]++)'
+
+# Starts a string that stands for a number. Unicode reserves U+FDD0 for such private marks.
+_NUMBER_MARK = chr(0xFDD0) + "number:"
+
 
 def utf8_text(data: Column) -> Column:
     """Bytes as text; null unless they are valid UTF-8."""
@@ -37,7 +47,12 @@ def is_json(text: Column) -> Column:
 
 def fields(text: Column) -> Column:
     """The top-level keys of a JSON object with their texts."""
-    return let(_parse_whole(text, _OBJECT), _without_repeated_keys)
+
+    def exact(parsed: Column) -> Column:
+        again = _unquoted_fields(_quote_decimals(text))
+        return F.when(_may_hold_doubles(parsed), again).otherwise(parsed)
+
+    return let(let(_parse_whole(text, _OBJECT), exact), _without_repeated_keys)
 
 
 def typed_fields(text: Column) -> Column:
@@ -73,14 +88,25 @@ def object_list(text: Column, key: str) -> Column:
     """The array under a top-level key, each object in it as its ``fields``.
 
     Elements that are not objects keep their place as null. The result is null unless the text is a
-    JSON object with such an array. Arrays of nothing but objects take a single parse.
+    JSON object with such an array. Arrays of nothing but objects without decimal numbers take a
+    single parse.
     """
+
+    def exact(objects: Column) -> Column:
+        quoted = F.from_json(_quote_decimals(text), f"`{key}` string")[key]
+        again = F.zip_with(
+            objects,
+            F.from_json(quoted, "array<string>"),
+            lambda parsed, element: F.when(parsed.isNotNull(), _unquoted_fields(element)),
+        )
+        return F.when(F.exists(objects, _may_hold_doubles), again).otherwise(objects)
+
     only_objects = _parse_whole(text, f"struct<`{key}`: array<{_OBJECT}>, seal: string>")[key]
     mixed = F.transform(
         let(typed_fields(text)[key], elements),
         lambda element: F.from_json(text_if(element, "object"), _OBJECT),
     )
-    return F.transform(F.coalesce(only_objects, mixed), _without_repeated_keys)
+    return F.transform(let(F.coalesce(only_objects, mixed), exact), _without_repeated_keys)
 
 
 def encode(values: Mapping[str, Column | str], keep_nulls: bool = True) -> Column:
@@ -102,6 +128,23 @@ def _parse_whole(text: Column, object_type: str) -> Column:
     )
 
 
+def _may_hold_doubles(parsed: Column) -> Column:
+    """Whether to read an object again, because Spark turns 12345678.5 into 1.23456785E7."""
+    return F.exists(F.map_values(parsed), lambda text: text.rlike(_WRITTEN_DOUBLE))
+
+
+def _quote_decimals(text: Column) -> Column:
+    """Make each decimal number a marked string, which the parser leaves as it is."""
+    return F.regexp_replace(text, _NEXT_DECIMAL, f'$1"{_NUMBER_MARK}$2"')
+
+
+def _unquoted_fields(quoted: Column) -> Column:
+    marked = f'"?{_NUMBER_MARK}([^"]++)"?'
+    return F.transform_values(
+        F.from_json(quoted, _OBJECT), lambda _, text: F.regexp_replace(text, marked, "$1")
+    )
+
+
 def _mark_strings(text: Column) -> Column:
     """Put a space after every quote. The JSON stays valid, and strings alone now start with one."""
     return F.array_join(F.split(text, '"'), '" ')

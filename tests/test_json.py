@@ -59,6 +59,28 @@ def test_fields_keep_case_nulls_and_the_last_of_a_repeated_key(spark):
     }
 
 
+def test_decimal_numbers_keep_their_digits(spark):
+    numbers = ["12345678.5", "0.1234567890123456789012", "1e400", "-1E+400", "1e-400", "-0.50"]
+    lookalike = 'say "1.50", [2e3] \\' * 20_000
+    objects, expected = [], []
+    for number in numbers:
+        for value in number, f"[{number}]", f'{{"k":[7,"1.50",{number},{number}],"n":-3}}':
+            objects.append(f'{{"a": 1, "n": null, "s": "1.50", "a": {value}}}')
+            expected.append([("n", None), ("s", "1.50"), ("a", value)])
+    objects.append(f'{{"s": {json.dumps(lookalike)}, "a": 1.50}}')
+    expected.append([("s", lookalike), ("a", "1.50")])
+    assert column_of(spark, objects, json_text.fields) == expected
+
+    bodies = [f'{{"articles": [{text}, {other}]}}' for other in ("{}", "2.5") for text in objects]
+    found = column_of(spark, bodies, lambda text: json_text.object_list(text, "articles"))
+    assert found == [[fields, other] for other in ([], None) for fields in expected]
+
+
+def test_malformed_numbers_are_not_mended(spark):
+    texts = ['{"a": 1.5, "b": 1.}', '{"a": 01.5}', '{"a": 1.5, 2.5: 1}', '{"a": 1.5e}']
+    assert column_of(spark, texts, json_text.fields) == [None] * len(texts)
+
+
 def test_types_of_random_documents_match_the_standard_parser(spark):
     draw = random.Random(5)
     values = [None, True, 0, -12, 1.5, "", " ", "12", "true", "{}", '"', "\\", '\\"', "😀", [], {}]
