@@ -128,10 +128,13 @@ def _splits(members: DataFrame, distance: float, leaf_size: int) -> DataFrame:
     def square(vector: Column | str) -> Column:
         return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
 
+    def divided(vector: Column | str, divisor: Column) -> Column:
+        return let(divisor, lambda divisor: F.transform(vector, lambda x: x / divisor))
+
     sizes = members.groupBy("leaf").count().where(F.col("count") > leaf_size)
     large = lookup_join(members, stored(sizes, "large-leaves"), ["leaf"], "node")
-    length = F.sqrt(square("embedding"))
-    unit = let(length, lambda length: F.transform("embedding", lambda x: x / length))
+    peak = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    unit = let(divided("embedding", peak), lambda scaled: divided(scaled, F.sqrt(square(scaled))))
     centres = large.groupBy("leaf", "count").agg(
         vector_to_array(Summarizer.mean(array_to_vector(unit))).alias("centre")
     )
@@ -222,5 +225,7 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
 
 
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
+    """A power of two, which rounds nothing, first brings each row to where it can be squared."""
     matrix = _matrix(vectors)
+    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

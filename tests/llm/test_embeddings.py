@@ -42,6 +42,15 @@ def test_odd_vectors_link_with_nothing(spark):
     assert by_id(near_duplicate_vectors(vectors), "vec_id") == alone | linked
 
 
+def test_doubles_whose_squares_overflow_or_vanish_still_link(spark):
+    directions = [(1.0, 0.0), (1.0, 0.1), (1.0, -0.1), (0.0, -1.0)]
+    scaled = zip(directions, [1.0, 1e300, 1e-300, 1e-300])
+    rows = [(i, [x * scale, y * scale], 0) for i, ((x, y), scale) in enumerate(scaled)]
+    vectors = spark.createDataFrame(rows, SCHEMA.replace("float", "double"))
+    found = near_duplicate_vectors(vectors, forest=Forest(leaf_size=3)).orderBy("vec_id")
+    assert found.select("n_links", "component_id").collect() == [(2, 0), (2, 0), (2, 0), (0, 3)]
+
+
 def test_recall_right_at_the_threshold_in_loose_and_tight_clusters(spark):
     draw = np.random.default_rng(1)
     loose = unit(draw.normal(size=(1_000, 64)))
