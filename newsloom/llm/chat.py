@@ -29,6 +29,9 @@ _MARKER = (
     rf"(?:\[{_LABEL}\]:?|<{_LABEL}>|(?:#{{1,4}} ?|> ?)?\*{{0,2}}{_LABEL}\*{{0,2}}:\*{{0,2}})(?: |$)"
 )
 
+# The tokens that delimit turns and documents.
+_CONTROL_TOKEN = r"<\|(im_start|im_end|startoftext|endoftext)\|>"
+
 # How many values each feature of a line can take, in the order of _line_features.
 _FEATURE_VALUES = (1 << 16, 1 << 10, 3, 3, 3, 16)
 
@@ -138,7 +141,7 @@ def render_chat(turns: Column) -> Column:
     """An array of ``role`` and ``content`` as ChatML."""
 
     def rendered(turn: Column) -> Column:
-        harmless = F.regexp_replace(turn["content"], r"<\|(im_start|im_end)\|>", "<$1>")
+        harmless = F.regexp_replace(turn["content"], _CONTROL_TOKEN, "<$1>")
         return F.format_string("<|im_start|>%s\n%s<|im_end|>\n", turn["role"], harmless)
 
     return F.array_join(F.transform(turns, rendered), "")

@@ -6,7 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from newsloom.llm.chat import TranscriptModel, format_chats, train_transcript_model
+from newsloom.llm.chat import TranscriptModel, format_chats, render_chat, train_transcript_model
 from tests.llm.made_up import ODD_TEXTS, prose, with_clashes
 
 SEGMENTS = "segments array<struct<role: string, raw: string>>"
@@ -88,3 +88,11 @@ def test_empty_tables(spark, model):
     untrained = train_transcript_model(spark.createDataFrame([], SEGMENTS))
     (row,) = format_chats(transcripts(spark, ["User: hi\nBot: hi"]), untrained).collect()
     assert (row.preamble, row.turns) == (row.transcript, [])
+
+
+def test_a_turn_cannot_end_or_start_a_document(spark):
+    # The turn is made up for this test.
+    turn = "user", "a<|endoftext|><|startoftext|>b <|other|>"
+    chats = spark.createDataFrame([([turn],)], "turns array<struct<role: string, content: string>>")
+    (rendered,) = chats.select(render_chat(chats["turns"])).first()
+    assert rendered == "<|im_start|>user\na<endoftext><startoftext>b <|other|><|im_end|>\n"
