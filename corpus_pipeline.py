@@ -29,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that came before, and the documents of which that leaves nothing.
+    """Delete repeated runs, long lines and boilerplate, and the documents that this leaves blank.
 
     ``n_chars`` follows a changed text. Rows that share an id become one. Rows without an id, and
     texts that were null or blank to begin with, stay as they are.

@@ -6,6 +6,9 @@ The others are joined with their positions and extended both ways, to each windo
 them, and every window is matched with its earliest occurrence. Overlapping matches add up to the
 whole repeated run. Occurrences are never paired, so a run in a billion documents costs a billion
 rows.
+
+A repeat shorter than a window may hold no selected line. For those, every line is a fingerprint,
+and one that recurs is extended to the short runs that it starts. They are matched in the same way.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +22,14 @@ from newsloom.operators.stages import spread, with_computed
 _BLANKS = " \t\r\f\v"
 
 
-def remove_repeated_lines(docs: DataFrame, run_lines: int = 3) -> DataFrame:
-    """Delete each run of at least ``run_lines`` lines that has occurred before.
+def remove_repeated_lines(
+    docs: DataFrame, run_lines: int = 3, run_words: int = 10, common_docs: int = 10
+) -> DataFrame:
+    """Delete each run of one or more lines that has occurred before, unless it may be chance.
+
+    A repeat goes if it has at least ``run_lines`` lines or ``run_words`` words, if it holds a line
+    that at least ``common_docs`` documents have, or if it is a whole document that copies another.
+    Words end at ASCII white space.
 
     Before means in a document with a smaller ``doc_id`` or further up in the same one, judged on
     the input. Lines end at a line feed and are compared without the white space around them. Blank
@@ -32,13 +41,20 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = 3) -> DataFrame:
     ``doc_id`` the one with the greatest text is returned; rows without an id come back unchanged.
     An empty table gives no rows.
     """
-    if run_lines < 1:
-        raise ValueError("run_lines must be positive")
+    if min(run_lines, run_words, common_docs) < 1:
+        raise ValueError("run_lines, run_words and common_docs must be positive")
     docs = one_row_per_id(docs)
-    fingerprints = stored(_fingerprints(spread(named_texts(docs)), run_lines), "fingerprints")
-    windows = stored(_extended(_recurring(fingerprints), run_lines), "line-windows")
+    hashed = stored(_hashed_lines(spread(named_texts(docs)), run_words), "hashed-lines")
+    fingerprints = stored(_fingerprints(hashed, run_lines), "fingerprints")
+    starts = stored(_short_starts(hashed, run_lines), "line-starts")
+    windows = (
+        _extended(_recurring(fingerprints), run_lines)
+        .union(_short_runs(_recurring(starts), run_words))
+        .union(_short_documents(hashed, run_lines))
+    )
     cut = unused_name(docs, "_cut")
-    cuts = stored(_lines_of_later_windows(windows), "line-cuts").toDF("doc_id", cut)
+    cuts = _lines_to_delete(stored(windows, "line-windows"), common_docs)
+    cuts = stored(cuts, "line-cuts").toDF("doc_id", cut)
 
     lines = F.split("text", "\n")
     # The cuts grow with the corpus, and their size on disk says little about that in memory.
@@ -52,28 +68,36 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = 3) -> DataFrame:
     ).drop(cut)
 
 
-def _fingerprints(texts: DataFrame, run_lines: int) -> DataFrame:
+def _hashed_lines(texts: DataFrame, run_words: int) -> DataFrame:
+    """The non-blank ``lines``: each one's ``hash``, number, and ``words`` up to ``run_words``."""
+
+    def described(line: Column, number: Column) -> Column:
+        words = F.size(F.split(line, r"\s+", run_words)).alias("words")
+        facts = F.struct(F.xxhash64(line).alias("hash"), number.alias("no"), words)
+        return F.when(line != "", facts)
+
+    bare = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
+    return with_computed(texts, lines=F.array_compact(F.transform(bare, described))).drop("text")
+
+
+def _between(first: Column, last: Column) -> Column:
+    # Inside a lambda, slice would copy all lines of the document each time.
+    return F.transform(F.sequence(first, last), lambda at: F.col("lines")[at])
+
+
+def _fingerprints(hashed: DataFrame, run_lines: int) -> DataFrame:
     """Each selected line's hash, with the lines ``around`` it that its windows can reach."""
-    numbered = F.transform(
-        F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS))),
-        lambda line, i: F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), i.alias("no"))),
-    )
-    hashed = with_computed(texts, lines=F.array_compact(numbered))
     lines = F.col("lines")
 
-    def between(first: Column, last: Column) -> Column:
-        # Inside a lambda, slice would copy all lines of the document each time.
-        return F.transform(F.sequence(first, last), lambda at: lines[at])
-
     def lowest_from(start: Column) -> Column:
         return let(
-            between(start, start + run_lines - 1)["hash"],
+            _between(start, start + run_lines - 1)["hash"],
             lambda window: start + F.array_position(window, F.array_min(window)).cast("int") - 1,
         )
 
     def described(at: Column) -> Column:
         first = F.greatest(at - run_lines + 1, F.lit(0))
-        around = between(first, F.least(at + run_lines, F.size(lines)) - 1)
+        around = _between(first, F.least(at + run_lines, F.size(lines)) - 1)
         return F.struct(lines[at]["hash"].alias("fingerprint"), around.alias("around"))
 
     starts = F.sequence(F.lit(0), F.size(lines) - run_lines)
@@ -81,6 +105,17 @@ def _fingerprints(texts: DataFrame, run_lines: int) -> DataFrame:
     return hashed.where(F.size(lines) >= run_lines).select("doc_id", F.inline(selected))
 
 
+def _short_starts(hashed: DataFrame, run_lines: int) -> DataFrame:
+    """Every line's hash, with the lines ``ahead``: itself and those that a short run can reach."""
+    lines = F.col("lines")
+
+    def described(line: Column, at: Column) -> Column:
+        ahead = _between(at, F.least(at + max(run_lines - 1, 1), F.size(lines)) - 1)
+        return F.struct(line["hash"].alias("fingerprint"), ahead.alias("ahead"))
+
+    return hashed.select("doc_id", F.inline(F.transform(lines, described)))
+
+
 def _recurring(fingerprints: DataFrame) -> DataFrame:
     counts = fingerprints.groupBy("fingerprint").count()
     recurring = stored(counts.where(F.col("count") > 1).drop("count"), "recurring")
@@ -94,23 +129,61 @@ def _extended(fingerprints: DataFrame, run_lines: int) -> DataFrame:
         lambda start: F.slice("around", start, run_lines),
     )
     own = F.filter(windows, lambda window: F.array_min(window["hash"]) == F.col("fingerprint"))
+    return _as_runs(fingerprints.select("doc_id", F.explode(own).alias("window")), F.lit(True))
+
+
+def _short_runs(starts: DataFrame, run_words: int) -> DataFrame:
+    """Every short run from each start. It is ``telling`` if it has enough words."""
+    lengths = F.sequence(F.lit(1), F.size("ahead"))
+    windows = F.transform(lengths, lambda length: F.slice("ahead", 1, length))
+    words = F.aggregate("window.words", F.lit(0).cast("long"), lambda total, more: total + more)
+    return _as_runs(starts.select("doc_id", F.explode(windows).alias("window")), words >= run_words)
+
+
+def _short_documents(hashed: DataFrame, run_lines: int) -> DataFrame:
+    """Documents shorter than a window. A closing blank line makes them match only each other."""
+    short = hashed.where(F.size("lines").between(1, run_lines - 1))
+    runs = _as_runs(short.withColumnRenamed("lines", "window"), F.lit(True))
+    return runs.withColumn("run", F.array_append("run", F.xxhash64(F.lit(""))))
+
+
+def _as_runs(windows: DataFrame, telling: Column) -> DataFrame:
+    """Each ``window``'s hashes and place. A ``telling`` one does not repeat by chance."""
     window = F.col("window")
-    return fingerprints.select("doc_id", F.explode(own).alias("window")).select(
+    return windows.select(
         window["hash"].alias("run"),
         "doc_id",
         window[0]["no"].alias("first"),
-        window[run_lines - 1]["no"].alias("last"),
+        F.element_at(window, -1)["no"].alias("last"),
+        telling.alias("telling"),
     )
 
 
-def _lines_of_later_windows(windows: DataFrame) -> DataFrame:
+def _lines_to_delete(windows: DataFrame, common_docs: int) -> DataFrame:
     """``doc_id`` and the numbers of the lines to delete, for documents that have any."""
+    later = stored(_later(windows), "later-runs")
+    doubtful = later.where(~F.col("telling")).withColumn("line", F.explode("run"))
+    common = stored(_common_lines(windows, common_docs), "common-lines")
+    boilerplate = lookup_join(doubtful, common, ["line"], "doc_id").drop("line")
+    deleted = later.where("telling").unionByName(boilerplate)
+    numbers = F.flatten(F.collect_list(F.sequence("first", "last")))
+    return deleted.groupBy("doc_id").agg(F.array_distinct(numbers))
+
+
+def _later(windows: DataFrame) -> DataFrame:
+    """The windows whose run has occurred before."""
     place = F.struct("doc_id", "first")
     runs = windows.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
     repeated = stored(runs.where(F.col("count") > 1).drop("count"), "repeated-runs")
     later = lookup_join(windows, repeated, ["run"], "doc_id").where(place > F.col("earliest"))
-    numbers = F.flatten(F.collect_list(F.sequence("first", "last")))
-    return later.groupBy("doc_id").agg(F.array_distinct(numbers))
+    return later.drop("earliest")
+
+
+def _common_lines(windows: DataFrame, common_docs: int) -> DataFrame:
+    """The hash of each ``line`` of few words that at least ``common_docs`` documents have."""
+    single = windows.where(~F.col("telling") & (F.size("run") == 1))
+    holders = single.select(F.col("run")[0].alias("line"), "doc_id").distinct()
+    return holders.groupBy("line").count().where(F.col("count") >= common_docs).drop("count")
 
 
 def _without(lines: Column, numbers: Column) -> Column:

@@ -84,7 +84,7 @@ def bpe_round_trip(
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that came before."""
+    """Each document without the runs, long lines and boilerplate lines that came before."""
     return lines.remove_repeated_lines(read_table(spark, data_dir, "documents"))
 
 

@@ -83,21 +83,31 @@ NEAR_DUPLICATE_DOCUMENTS = f"""
     SELECT id AS doc_id, coalesce(size, 0) AS n_shingles, component_id, n_links
     FROM classes LEFT JOIN (SELECT DISTINCT id, size FROM held) USING (id)"""
 
-REPEATED_LINE_REMOVAL = """
+REPEATED_LINE_REMOVAL = f"""
     WITH placed AS (
         SELECT doc_id, unnest(lines) AS line, unnest(range(len(lines))) AS place
         FROM (SELECT doc_id, string_split(text, chr(10)) AS lines FROM documents)),
-    runs AS (
-        SELECT doc_id, place, max(place) OVER ahead AS last_place, list(bare) OVER ahead AS run
+    filled AS (
+        SELECT doc_id, place, bare, len(regexp_extract_all(bare, '{_WORD}')) AS words,
+               count(DISTINCT doc_id) OVER (PARTITION BY bare) AS holders,
+               row_number() OVER (PARTITION BY doc_id ORDER BY place) AS nth
         FROM (SELECT *, trim(line, concat(' ', chr(9), chr(11), chr(12), chr(13))) AS bare
               FROM placed)
-        WHERE bare <> ''
-        WINDOW ahead AS (
-            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)),
+        WHERE bare <> ''),
+    runs AS (
+        SELECT doc_id, min(place) AS place, max(place) AS last_place,
+               list(bare ORDER BY nth) AS run, false AS whole
+        FROM filled, range(1, 4) AS sizes(size), range(3) AS steps(step)
+        WHERE step < size
+        GROUP BY doc_id, size, nth - step
+        HAVING count(*) = size AND (size = 3 OR sum(words) >= 10 OR max(holders) >= 10)
+        UNION ALL
+        SELECT doc_id, min(place), max(place), list(bare ORDER BY nth), true
+        FROM filled
+        GROUP BY doc_id),
     later AS (
         FROM runs
-        WHERE len(run) = 3
-        QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1),
+        QUALIFY row_number() OVER (PARTITION BY run, whole ORDER BY doc_id, place) > 1),
     cut AS (
         SELECT DISTINCT doc_id, unnest(range(place, last_place + 1)) AS place, true AS removed
         FROM later),

@@ -1,25 +1,40 @@
 import random
+from collections import Counter
 
 import pytest
 
 from newsloom.llm import queries
 from newsloom.llm.lines import remove_repeated_lines
 from newsloom.llm.tables import read_table
-from tests.llm.made_up import ODD_TEXTS, by_id, documents, given, with_clashes, words
+from tests.llm.made_up import ODD_TEXTS, by_id, documents, given, prose, with_clashes, words
 
 
-def brute_force(texts: dict, run_lines: int) -> dict:
-    """Slide over every document in order, remembering every window."""
-    seen, result = set(), {}
+def brute_force(texts: dict, run_lines: int, common_docs: int = 10) -> dict:
+    """Slide over every document in order, remembering every window of every length."""
+    holders = Counter(
+        bare
+        for text in texts.values()
+        for bare in {line.strip(" \t\r\f\v") for line in (text or "").split("\n")}
+    )
+    seen, seen_whole, result = set(), set(), {}
     for doc_id, text in sorted(texts.items()):
         lines = [] if text is None else text.split("\n")
         filled = [(no, bare) for no, line in enumerate(lines) if (bare := line.strip(" \t\r\f\v"))]
         removed = set()
-        for start in range(len(filled) - run_lines + 1):
-            numbers, window = zip(*filled[start : start + run_lines])
-            if window in seen:
-                removed.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(window)
+        for length in range(1, run_lines + 1):
+            for start in range(len(filled) - length + 1):
+                numbers, window = zip(*filled[start : start + length])
+                if window in seen and (
+                    length == run_lines
+                    or len(" ".join(window).encode().split()) >= 10
+                    or any(holders[bare] >= common_docs for bare in window)
+                ):
+                    removed.update(range(numbers[0], numbers[-1] + 1))
+                seen.add(window)
+        whole = tuple(bare for _, bare in filled)
+        if whole and whole in seen_whole:
+            removed.update(range(filled[0][0], filled[-1][0] + 1))
+        seen_whole.add(whole)
         kept = "\n".join(line for no, line in enumerate(lines) if no not in removed)
         result[doc_id] = (doc_id, text and kept, len(lines), len(removed))
     return result
@@ -42,14 +57,39 @@ def test_later_runs_go_and_shorter_repeats_stay(spark):
     }
 
 
-@pytest.mark.parametrize("run_lines", [1, 3, 5])
-def test_winnowing_misses_no_run(spark, no_broadcasts, run_lines):
+def test_a_lone_boilerplate_line_goes_and_a_rarer_short_line_stays(spark):
+    texts = {n: f"top {n}\nShare this\nmiddle {n}\nYes." for n in range(9)}
+    texts |= {9: "top 0\n\nShare this\nend", 8: f"{texts[8]}\nagain\nYes."}
+    found = by_id(remove_repeated_lines(documents(spark, texts)))
+    expected = {n: text.replace("Share this\n", "") for n, text in texts.items()}
+    assert {n: row.text for n, row in found.items()} == expected | {0: texts[0], 9: "end"}
+
+
+def test_long_repeats_of_one_or_two_lines_and_copied_short_documents_go(spark):
+    ten, nine, pair = prose(1, 10), prose(2, 9), f"{prose(3, 5)}\n{prose(4, 5)}"
+    first = f"{ten}\nshort\n{nine}\n{pair}"
+    cases = [
+        (first, first),
+        (ten, ""),
+        (f"a\n{ten}\n\nshort\nb", "a\nb"),
+        (f"c\n{pair}\nd", "c\nd"),
+        (nine, nine),
+        (nine, ""),
+        (f"e\n{nine}", f"e\n{nine}"),
+    ]
+    found = by_id(remove_repeated_lines(documents(spark, enumerate(text for text, _ in cases))))
+    assert [found[number].text for number in range(len(cases))] == [kept for _, kept in cases]
+
+
+# At 10 documents every letter is a common line; at 1,000 none is, and only winnowing finds the runs.
+@pytest.mark.parametrize("run_lines, common_docs", [(1, 1_000), (3, 1_000), (5, 1_000), (3, 10)])
+def test_winnowing_misses_no_run(spark, no_broadcasts, run_lines, common_docs):
     draw = random.Random(run_lines)
     texts = ["\n".join(draw.choices([*"aaabcdef", ""], k=draw.randrange(25))) for _ in range(300)]
     long = words("long", 150_000)
     texts = dict(enumerate([*texts, *ODD_TEXTS, "\n".join(long), "\n".join([*long[9:], "tail"])]))
-    found = by_id(remove_repeated_lines(documents(spark, texts), run_lines))
-    assert found == brute_force(texts, run_lines)
+    found = by_id(remove_repeated_lines(documents(spark, texts), run_lines, 10, common_docs))
+    assert found == brute_force(texts, run_lines, common_docs)
 
 
 def test_repeated_and_missing_ids_and_clashing_columns(spark):

@@ -42,6 +42,10 @@ def tangled(spark, tmp_path_factory) -> str:
     odd = [None, [], [0.0], [1.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     vectors += vectors[:9] + odd * 4
     draw.shuffle(texts)
+    # Lone repeated lines, just below and at the limits on their words and on their documents.
+    for size, holders in (9, 3), (10, 3), (2, 9), (3, 10):
+        line = prose(("lone", size), size)
+        texts += [f"{prose((size, number), 6)}\n{line}" for number in range(holders)]
     rows = {
         "documents": [(3 * i - 20, text, None, "web", None) for i, text in enumerate(texts)],
         "benchmark": list(enumerate([*(f"{line}, and so?" for line in stock[:20]), *ODD_TEXTS])),
