@@ -8,6 +8,9 @@ The trees grow in a few distributed passes, each of which measures the leaves th
 large and splits them several levels further. Equal vectors go through the forest as one. A leaf so
 tight that splitting would only cut links, such as a crowd of near copies, is compared in tiles
 spread over the cluster. A pair counts in the first leaf that it shares, and is never emitted.
+
+How deep a tree gets is known only once it is grown. So each vector adds up, over all passes, its
+chance of being parted from a neighbour, and those left short of the recall get further trees.
 """
 
 import math
@@ -41,6 +44,9 @@ from newsloom.operators.stages import task_count
 
 _DIRECTIONS = 2048
 _MOST_PASSES = 6
+# A tree copies a dense cluster's vectors about as often as so many tiles do.
+_TILES_PER_TREE = 4
+_NORMAL = NormalDist()
 
 
 @dataclass(frozen=True)
@@ -56,12 +62,14 @@ class Forest:
     spill: float = 0.5
     seed: int = DEFAULT_SEED
 
-    def trees(self, distance: float, levels: Column, scatter: Column) -> Column:
-        """Enough trees for a pair at ``distance`` among vectors ``scatter`` from their centre."""
-        normal = NormalDist()
-        beyond_overlap = normal.pdf(self.spill) - self.spill * normal.cdf(-self.spill)
-        parted = F.least(2 * normal.pdf(0) * beyond_overlap * distance / scatter, F.lit(0.5))
-        return F.ceil(math.log1p(-self.recall) / F.log1p(-F.pow(1 - parted, levels + 1)))
+    def exposure(self, distance: float) -> float:
+        """The chance that a plane parts a pair at ``distance``, per unit of the planes' density."""
+        return 2 * (_NORMAL.pdf(self.spill) - self.spill * _NORMAL.cdf(-self.spill)) * distance
+
+    def trees(self, distance: float, levels: Column, scatter: Column, miss: float) -> Column:
+        """Enough trees to ``miss`` so few pairs at ``distance``, ``scatter`` from their centre."""
+        parted = F.least(self.exposure(distance) * _NORMAL.pdf(0) / scatter, F.lit(0.5))
+        return F.ceil(math.log(miss) / F.log1p(-F.pow(1 - parted, levels + 1)))
 
 
 def near_duplicate_vectors(
@@ -105,21 +113,42 @@ def near_duplicate_vectors(
 def forest_leaves(points: DataFrame, threshold: float, forest: Forest) -> DataFrame:
     """``node`` and ``leaf`` for each leaf that a ``node``, ``label`` and ``embedding`` falls in."""
     distance = math.sqrt(2 - 2 * threshold)
-    root = F.xxhash64("label", F.size("embedding")).alias("leaf")
-    growing, settled = points.select("node", "embedding", root), []
+    wanting = points.select("node", "label", "embedding", F.lit(1.0).alias("miss"))
+    allowed, worst, groves = 1 - forest.recall, 1.0, []
+    while worst is not None:
+        grove = stored(_grove(wanting, len(groves), distance, allowed / worst, forest), "grove")
+        groves.append(grove.select("node", "leaf"))
+        by_tree = grove.groupBy("node", "tree").agg(F.avg("together").alias("together"))
+        missed = by_tree.groupBy("node").agg(F.product(1 - F.col("together")).alias("missed"))
+        judged = wanting.join(missed, "node").withColumn("miss", F.col("miss") * F.col("missed"))
+        wanting = stored(judged.where(F.col("miss") > allowed).drop("missed"), "wanting")
+        worst = wanting.agg(F.max("miss")).first()[0]
+    return reduce(DataFrame.union, groves)
+
+
+def _grove(points: DataFrame, name: int, distance: float, miss: float, forest: Forest) -> DataFrame:
+    """Grow trees: each ``node``, ``tree`` and ``leaf``, and a pair's chance to get there whole."""
+    root = F.xxhash64("label", F.size("embedding")).bitwiseXOR(name).alias("leaf")
+    unsplit = F.lit(0).cast("long").alias("tree"), F.lit(1.0).alias("together")
+    growing, settled = points.select("node", "embedding", root, *unsplit), []
+    result = "node", "tree", "leaf", "together"
+    trees = forest.trees(distance, F.col("levels"), F.col("scatter"), miss)
     for number in range(_MOST_PASSES):
-        splits = stored(_splits(growing, distance, forest.leaf_size), "splits")
+        splits = _splits(growing, distance, forest.leaf_size)
+        if name > 0 and number == 0:
+            # Where that is cheaper than further trees, the vectors are compared all with all.
+            splits = splits.where(F.pow(2, F.col("levels") - 3) > _TILES_PER_TREE * trees)
+        splits = stored(splits, "splits")
         if splits.isEmpty():
             break
         planned = lookup_join(growing, splits, ["leaf"], "node", "left")
-        settled.append(planned.where(F.isnull("levels")).select("node", "leaf"))
+        settled.append(planned.where(F.isnull("levels")).select(*result))
         growing = planned.where(F.col("levels").isNotNull())
         if number == 0:
-            trees = F.sequence(F.lit(1), forest.trees(distance, F.col("levels"), F.col("scatter")))
-            roots = F.transform(trees, lambda tree: F.xxhash64("leaf", tree, F.lit(forest.seed)))
-            growing = growing.withColumn("leaf", F.explode(roots))
-        growing = stored(_descend(growing, forest.spill * distance / 2, forest.seed), "leaves")
-    return reduce(DataFrame.union, settled, growing.select("node", "leaf"))
+            growing = growing.withColumn("tree", F.explode(F.sequence(F.lit(1), trees)))
+            growing = growing.withColumn("leaf", F.xxhash64("leaf", "tree", F.lit(forest.seed)))
+        growing = stored(_descend(growing, distance, forest), "leaves")
+    return reduce(DataFrame.union, settled, growing.select(*result))
 
 
 def _splits(members: DataFrame, distance: float, leaf_size: int) -> DataFrame:
@@ -146,13 +175,19 @@ def _splits(members: DataFrame, distance: float, leaf_size: int) -> DataFrame:
     ).where(F.col("scatter") > distance)
 
 
-def _descend(members: DataFrame, margin: float, seed: int) -> DataFrame:
+def _descend(members: DataFrame, distance: float, forest: Forest) -> DataFrame:
     """Send each member down its ``levels``. A tree node's plane follows from the node's name."""
+    margin, exposure, seed = forest.spill * distance / 2, forest.exposure(distance), forest.seed
+    carried = ["node", "embedding", "tree"]
 
     def down(batch: pa.RecordBatch, directions: np.ndarray) -> Iterator[pa.RecordBatch]:
         offsets = _unit_rows(batch["embedding"]) - _matrix(batch["centre"])
         levels, scatter = batch["levels"].to_numpy(), batch["scatter"].to_numpy()
         rows, names = np.arange(len(batch)), batch["leaf"].to_numpy().view(np.uint64)
+        # Planes lie the denser, the nearer the middle of a pair is to the centre.
+        middle = np.sqrt(np.maximum((offsets**2).sum(axis=1) - distance**2 / 4, 0))
+        parted = exposure / np.maximum(math.sqrt(math.tau) * middle, scatter)
+        together = batch["together"].to_numpy() * (1 - parted) ** levels
         for level in range(1, levels.max() + 1):
             # A plane right through the centre would double a crowd that sits there.
             shift = ((names >> 32) / 2**32 - 0.5) * scatter[rows]
@@ -161,7 +196,8 @@ def _descend(members: DataFrame, margin: float, seed: int) -> DataFrame:
             rows = np.concatenate([rows[below], rows[above]])
             names = mix(np.concatenate([names[below], ~names[above]]))
             done = levels[rows] == level
-            arrived = batch.select(["node", "embedding"]).take(rows[done])
+            arrived = batch.select(carried).take(rows[done])
+            arrived = arrived.append_column("together", pa.array(together[rows[done]]))
             yield arrived.append_column("leaf", pa.array(names[done].view(np.int64)))
             rows, names = rows[~done], names[~done]
 
@@ -175,7 +211,7 @@ def _descend(members: DataFrame, margin: float, seed: int) -> DataFrame:
                     directions[length] = draw.normal(size=(_DIRECTIONS, length))
                 yield from down(batch.filter(lengths == length), directions[length])
 
-    return members.mapInArrow(descend, members.select("node", "embedding", "leaf").schema)
+    return members.mapInArrow(descend, members.select(*carried, "together", "leaf").schema)
 
 
 def _compare(points: DataFrame, leaves: DataFrame, threshold: float, tile_size: int) -> DataFrame:

@@ -63,6 +63,18 @@ def test_recall_right_at_the_threshold_in_loose_and_tight_clusters(spark):
     assert (found <= expected).all() and found.sum() >= 0.98 * expected.sum()
 
 
+def test_recall_holds_in_a_dense_cluster_that_later_passes_split(spark):
+    draw, pairs = np.random.default_rng(4), 2_000
+    loose = unit(draw.normal(size=(8_000, 64)))
+    middles = at_cosine(np.repeat(loose[:1], pairs, axis=0), 0.91, draw)
+    step = at_cosine(middles, 0, draw) * ((1 - 0.9301) / (1 + 0.9301)) ** 0.5
+    points = table(spark, np.concatenate([middles + step, middles - step, loose]))
+    leaves = forest_leaves(points.withColumnRenamed("vec_id", "node"), 0.93, Forest(leaf_size=32))
+    planted = leaves.where(F.col("node") < 2 * pairs).withColumn("pair", F.col("node") % pairs)
+    met = planted.groupBy("pair", "leaf").count().where(F.col("count") == 2)
+    assert met.select("pair").distinct().count() >= 0.998 * pairs
+
+
 def test_each_link_of_a_tiled_crowd_counts_once(spark, no_broadcasts):
     draw = np.random.default_rng(2)
     others = unit(draw.normal(size=(500, 32)))
