@@ -3,8 +3,14 @@
 Notices are matched to templates by the cosine of sparse TF-IDF vectors over words and word pairs,
 computed as a join on terms. A term weighs by how few licenses use it, so a file's verdict does not
 depend on what else is scanned. Each different notice is matched once, however many files carry it.
+Only passages with a cue are scored. The cues are words of the templates, so many of each that a
+passage without any cannot reach the threshold. Nor can one with too few terms of any template.
 """
 
+import math
+import re
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,24 +24,33 @@ from newsloom.operators.stages import spread
 UNRECOGNISED = "unrecognised"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[^/.]*)?(\.(txt|md|rst|lesser))?$"
-_CUE = r"(?i)licen[sc]|rights reserved|redistribut|permission|public domain|released under"
 _COMMENT_MARKS = r"(?m)^[ \t]*+(?:[/*#;%!<>-]++[ \t]*+)?"
-_COPYRIGHT = r"(?im)^(?:copyright *+(?:\(c\)|©|\d)|©).*?(?:$|(?=all rights|licen[sc]ed|released))"
+_COPYRIGHT_SIGN = r"(?im)^(?:copyright *+(?:\(c\)|©|\d)|©)"
+_COPYRIGHT = _COPYRIGHT_SIGN + r".*?(?:$|(?=all rights|licen[sc]ed|released))"
+_BETWEEN_CLAUSES = r"[.;]\s|\s[-–—|]\s|[()]"
 _BETWEEN_PARAGRAPHS = r"\n\s*\n(?!\d\. )"
 _WORD = r"\d++(?:\.\d++)?|\p{L}++"
 
+# These would let most prose through, so they become cues only where a template has no better ones.
+_FUNCTION_WORDS = frozenset(
+    "a all an and any are as at be but by can do for from if in into is it its may no nor not of "
+    "on one or so that the this to under was will with you your".split()
+)
+
 
 def scan_licenses(
     files: DataFrame, templates: DataFrame | None = None, threshold: float = 0.6
 ) -> DataFrame:
     """Per row of ``doc_id``, ``path`` and ``text``: its ``license`` and where that comes from.
 
-    Every line and paragraph that speaks of licensing is a notice, wherever it stands, and so is the
-    whole of a license file such as ``LICENSE`` or ``COPYING``. A file's license is that of its best
-    match with a ``similarity`` of at least ``threshold``; a grant beats a mere reservation of
-    rights. A file without one inherits from the license file in the nearest folder at or above it.
-    A license file that matches nothing is ``unrecognised``, which is inherited too. ``origin`` is
-    ``own``, ``inherited`` or ``none``, and ``license_path`` names the file that decided.
+    Every line and paragraph may be a notice, wherever it stands, as may what follows the holder in
+    a copyright line, and the whole of a license file such as ``LICENSE`` or ``COPYING``.
+
+    A file's license is that of its best match with a ``similarity`` of at least ``threshold``; a
+    grant beats a mere reservation of rights. A file without one inherits from the license file in
+    the nearest folder at or above it. A license file that matches nothing is ``unrecognised``,
+    which is inherited too. ``origin`` is ``own``, ``inherited`` or ``none``, and ``license_path``
+    names the file that decided.
 
     Ties go to the first license by name, and then to the first path. A null or empty text has no
     notice, and texts of any length are read whole. A row without a path neither inherits nor passes
@@ -44,6 +59,9 @@ def scan_licenses(
     """
     if templates is None:
         templates = common_templates(files.sparkSession)
+    templates = stored(templates.select("license", "text").dropna().distinct(), "templates")
+    cues = _cues(templates, threshold)
+    known = [term for (term,) in _term_frequencies(templates).select("term").distinct().collect()]
     governs = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     parts = F.array_remove(F.split("path", "/"), "")
     scanned = spread(files.select("doc_id", "path", "text")).select(
@@ -51,7 +69,7 @@ def scan_licenses(
         "path",
         governs.alias("governs"),
         F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))).alias("folder"),
-        _notices(F.coalesce("text", F.lit("")), governs).alias("notices"),
+        _notices(F.coalesce("text", F.lit("")), governs, cues, known, threshold).alias("notices"),
     )
     scanned = stored(scanned.withColumn("wording", wide_hash("notices")), "notices")
     verdicts = stored(_best_matches(scanned, templates, threshold), "license-matches")
@@ -73,16 +91,72 @@ def scan_licenses(
     )
 
 
-def _notices(text: Column, is_license_file: Column) -> Column:
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+
+
+def _cues(templates: DataFrame, threshold: float) -> list[str]:
+    """Words of which every passage that matches a template has one.
+
+    A cosine is at most the share of the template's norm that lies in the common terms. So each
+    template gives up words, long and rare ones first, until the rest is below the ``threshold``.
+    """
+    rows = templates.select("license", _words("text")).collect()
+    known = [(spdx, Counter([*zip(words), *zip(words, words[1:])])) for spdx, words in rows]
+    users = Counter(term for _, term in {(spdx, term) for spdx, terms in known for term in terms})
+    licenses = len({spdx for spdx, _ in rows})
+    idf = {term: math.log((1 + licenses) / (1 + count)) + 1 for term, count in users.items()}
+    cues = set()
+    for _, terms in known:
+        squares = Counter()
+        for term, count in terms.items():
+            rarest = max((w not in _FUNCTION_WORDS, len(w) * idf[(w,)], w) for w in term)
+            squares[rarest] += ((1 + math.log(count)) * idf[term]) ** 2
+        rest, limit = 0.0, (threshold**2 - 1e-9) * squares.total()
+        for (*_, word), square in sorted(squares.items()):
+            rest += square
+            if rest >= limit:
+                cues.add(word)
+    return sorted(cues)
+
+
+def _notices(
+    text: Column, is_license_file: Column, cues: list[str], known: list[int], threshold: float
+) -> Column:
     """The passages to match, without comment marks and the names of copyright holders."""
+    from_cue = rf"(?<!\p{{L}})(?:{'|'.join(map(re.escape, cues))})(?!\p{{L}}).*"
+
+    def has_cue(passage: Column) -> Column:
+        return F.exists(_words(passage), lambda word: word.isin(cues))
+
+    def square(terms: Column) -> Column:
+        return F.aggregate(terms, F.lit(0.0), lambda total, t: total + (1 + F.log(t["count"])) ** 2)
+
+    def familiar(terms: Column) -> Column:
+        # No term has a higher IDF than an unknown one, so this share bounds the squared cosine.
+        shared = square(F.filter(terms, lambda t: t["term"].isin(known)))
+        return shared >= (threshold**2 - 1e-9) * square(terms)
+
+    def may_match(passage: Column) -> Column:
+        terms = value_counts(_terms(passage)).cast("array<struct<term:long,count:long>>")
+        return has_cue(passage) & let(terms, familiar)
+
+    def after_holder(credit: Column) -> Column:
+        clauses = F.array_prepend(F.split(credit, _BETWEEN_CLAUSES), credit)
+        return F.transform(clauses, lambda clause: F.regexp_extract(F.lower(clause), from_cue, 0))
 
     def passages(bare: Column) -> Column:
-        pieces = F.concat(F.split(bare, "\n"), F.split(bare, _BETWEEN_PARAGRAPHS))
+        pieces = F.array_union(F.split(bare, "\n"), F.split(bare, _BETWEEN_PARAGRAPHS))
         whole = F.array_compact(F.array(F.when(is_license_file, bare)))
-        return F.array_union(F.filter(pieces, lambda piece: piece.rlike(_CUE)), whole)
+        return F.array_union(F.filter(pieces, may_match), whole)
+
+    def notices(plain: Column) -> Column:
+        signed = F.regexp_extract_all(plain, F.lit(_COPYRIGHT_SIGN + "(.*)"), 1)
+        beside = F.filter(F.flatten(F.transform(signed, after_holder)), has_cue)
+        return F.array_union(let(F.regexp_replace(plain, _COPYRIGHT, ""), passages), beside)
 
-    bare = F.regexp_replace(F.regexp_replace(text, _COMMENT_MARKS, ""), _COPYRIGHT, "")
-    return F.when(is_license_file | text.rlike(_CUE), let(bare, passages)).otherwise(F.array())
+    plain = F.regexp_replace(text, _COMMENT_MARKS, "")
+    return F.when(is_license_file | has_cue(text), let(plain, notices)).otherwise(F.array())
 
 
 def _match(spdx: Column, cosine: Column, evidence: Column | None = None) -> Column:
@@ -99,14 +173,19 @@ def _match(spdx: Column, cosine: Column, evidence: Column | None = None) -> Colu
     )
 
 
-def _term_frequencies(texts: DataFrame, *keys: Column | str) -> DataFrame:
-    """One row per ``text`` and ``term``, with the logarithmically damped ``tf``."""
+def _terms(text: Column | str) -> Column:
+    """The hashes of a text's words and word pairs."""
 
     def with_pairs(words: Column) -> Column:
         pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
         return F.transform(F.concat(words, F.array_compact(pairs)), lambda term: F.xxhash64(term))
 
-    terms = let(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0), with_pairs)
+    return let(_words(text), with_pairs)
+
+
+def _term_frequencies(texts: DataFrame, *keys: Column | str) -> DataFrame:
+    """One row per ``text`` and ``term``, with the logarithmically damped ``tf``."""
+    terms = _terms("text")
     counted = texts.select(*keys, F.inline(value_counts(terms)).alias("term", "count"))
     return counted.withColumn("tf", 1 + F.log("count")).drop("count")
 
@@ -126,7 +205,6 @@ def _best_matches(scanned: DataFrame, templates: DataFrame, threshold: float) ->
 
 def _cosines(notices: DataFrame, templates: DataFrame) -> DataFrame:
     """``notice``, ``license``, ``cosine`` and dot ``product`` wherever a template shares a term."""
-    templates = stored(templates.select("license", "text").dropna().distinct(), "templates")
     licenses = templates.select("license").distinct().count()
 
     def idf(users: Column) -> Column:

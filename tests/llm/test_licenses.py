@@ -56,6 +56,27 @@ def test_wrapped_commented_and_buried_notices_are_recognised(spark):
     assert [found[number].license for number in range(len(cases))] == [spdx for _, spdx in cases]
 
 
+def test_a_license_name_is_a_notice_on_its_own_or_after_a_copyright_holder(spark):
+    # The copyright holders are made up.
+    cases = {
+        "CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "Creative Commons Attribution 4.0": "CC-BY-4.0",
+        "Distributed under the GNU GPLv3": "GPL-3.0",
+        "Copyright (c) 2020 Example. MIT License": "MIT",
+        "# Copyright 2020 J. R. Example and Sons, Inc., Apache License, Version 2.0": "Apache-2.0",
+        "© 2020 Example Software Works of Wombat Hill (CC BY-SA 4.0)": "CC-BY-SA-4.0",
+        "Copyright 2020 Example Software Foundation": None,
+    }
+    found = by_id(scan_licenses(files(spark, [("f", f"x = 1\n{text}\ny = 2") for text in cases])))
+    assert [found[number].license for number in range(len(cases))] == list(cases.values())
+
+
+def test_own_templates_need_no_licensing_phrase(spark):
+    templates = spark.createDataFrame([("W", "Wombat Terms 1.1")], ["license", "text"])
+    (row,) = scan_licenses(files(spark, [("f", "x = 1\nWOMBAT terms 1.1")]), templates).collect()
+    assert row.license == "W"
+
+
 def test_similarity_is_the_tf_idf_cosine(spark):
     templates = spark.createDataFrame([("A", "license a"), ("B", "license b")], ["license", "text"])
     (row,) = scan_licenses(files(spark, [("f", "license a a")]), templates, 0.1).collect()
