@@ -6,6 +6,7 @@ document is cut into blocks of about that size. If a document holds the share ``
 ``q`` shingles, wherever they stand, then each MinHash value of the item is also that of one of the
 blocks of ``b`` shingles with probability at least ``t * q / (q + b)``. That bound sets the number
 of hash functions. Every candidate is then verified by exact containment in the whole document.
+Items shorter than a shingle are partitioned by their word count, and sought with shingles that long.
 """
 
 import math
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.ids import random_below
 from newsloom.llm.corpus import broadcast, estimated_words, named_texts, portions, stored
 from newsloom.llm.ragged import offsets_of, owners_of, ranges, runs
-from newsloom.llm.words import mix, plain_words, shingles
+from newsloom.llm.words import mix, plain_words, shingles, split_words
 from newsloom.operators.stages import spread
 
 # Each partition's blocks are this many times as long as those of the one before.
@@ -116,9 +117,9 @@ def contained_items(
     missed with a probability of at most ``miss_rate``; none is reported wrongly. The benchmark is
     broadcast in parts of about ``words_per_pass`` words, each with one scan and no shuffle.
 
-    Null and empty texts match nothing, and an item of fewer than ``width`` words only a document
-    that is just those words. Texts of any length are searched whole. Rows without a ``doc_id`` are
-    skipped, while a null ``item_id`` is reported as it is. Repeated rows on either side repeat
+    An item of fewer than ``width`` words is contained wherever all its words stand in a row. Null
+    and empty texts match nothing. Texts of any length are searched whole. Rows without a ``doc_id``
+    are skipped, while a null ``item_id`` is reported as it is. Repeated rows on either side repeat
     their matches. Other columns are ignored. If either table is empty, so is the result.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
@@ -129,8 +130,7 @@ def contained_items(
     found = []
     for number in range(passes):
         part = items.where(random_below(passes, F.struct("item_id", "text")) == number).toArrow()
-        index = ContainmentIndex(part, width, threshold, miss_rate)
-        shared = broadcast(docs.sparkSession, index)
+        shared = broadcast(docs.sparkSession, _indexes(part, width, threshold, miss_rate))
         found.append(stored(_search(texts, shared, id_type), "contained-items"))
         shared.destroy()
     return reduce(DataFrame.union, found)
@@ -159,9 +159,21 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **search) -> DataFrame:
     return docs.join(contained_items(docs, benchmark, **search).select("doc_id"), "doc_id", "anti")
 
 
-def _search(texts: DataFrame, index: Broadcast, id_type: str) -> DataFrame:
+def _indexes(
+    items: pa.Table, width: int, threshold: float, miss_rate: float
+) -> list[ContainmentIndex]:
+    """An index for each shingle width in use: ``width``, or the length of a shorter item."""
+    widths = np.minimum(split_words(plain_words(items["text"].combine_chunks())).counts, width)
+    return [
+        ContainmentIndex(items.filter(widths == own), own, threshold, miss_rate)
+        for own in np.unique(widths[widths > 0]).tolist()
+    ]
+
+
+def _search(texts: DataFrame, indexes: Broadcast, id_type: str) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(index.value.matches, portions(batches, size=1 << 19))
+        for portion in portions(batches, size=1 << 19):
+            yield from (index.matches(portion) for index in indexes.value)
 
     return texts.mapInArrow(search, f"doc_id long, item_id {id_type}, containment double")
 

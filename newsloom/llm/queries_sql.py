@@ -41,7 +41,13 @@ BENCHMARK_CONTAMINATION = f"""
         SELECT held.id AS doc_id, sought.id AS item_id, count(*) / sought.size AS share
         FROM held JOIN sought USING (shingle)
         GROUP BY held.id, sought.id, sought.size
-        HAVING share >= 0.75)
+        HAVING share >= 0.75
+        UNION
+        SELECT doc_id, item_id, 1
+        FROM (SELECT doc_id, array_to_string({_PLAIN_WORDS}, ' ') AS plain FROM documents),
+             (SELECT item_id, {_PLAIN_WORDS} AS words FROM benchmark)
+        WHERE len(words) BETWEEN 1 AND 4
+          AND contains(' ' || plain || ' ', ' ' || array_to_string(words, ' ') || ' '))
     SELECT doc_id, count(share) > 0 AS contaminated,
            coalesce(list(item_id ORDER BY item_id) FILTER (item_id IS NOT NULL), []) AS item_ids,
            coalesce(max(share), 0) AS containment

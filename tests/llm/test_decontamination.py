@@ -13,21 +13,38 @@ def benchmark(spark, rows):
     return documents(spark, rows).toDF("item_id", "text")
 
 
+def plain(text: str | None) -> list[str]:
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+
+
 def shingle_set(text: str | None) -> set:
-    found = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+    found = plain(text)
     return {tuple(found[i : i + 5]) for i in range(max(len(found) - 4, bool(found)))}
 
 
+def phrases(text: str | None) -> set:
+    found = plain(text)
+    return {tuple(found[i : i + width]) for i in range(len(found)) for width in range(1, 6)}
+
+
 def brute_force(texts: dict, items: dict) -> set:
     sought = {item_id: grams for item_id, text in items.items() if (grams := shingle_set(text))}
     return {
         (doc_id, item_id, share)
-        for doc_id, held in zip(texts, map(shingle_set, texts.values()))
+        for doc_id, held in zip(texts, map(phrases, texts.values()))
         for item_id, grams in sought.items()
         if (share := len(grams & held) / len(grams)) >= 0.75
     }
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    items = {size: prose(("short", size), size) for size in range(1, 6)}
+    texts = {size: f"{prose(size, 300)} {item}, {prose(0, 40)}" for size, item in items.items()}
+    texts |= {6: " ".join(items[4].split()[:3]), 7: " and ".join(items[2].split())}
+    found = contained_items(documents(spark, texts), benchmark(spark, items)).collect()
+    assert sorted(found) == [(size, size, 1.0) for size in items]
+
+
 @pytest.mark.parametrize("words_per_pass", [2_000_000, 3_000])
 def test_items_of_all_sizes_are_found_whole_cut_or_scattered(spark, words_per_pass):
     draw, sizes = random.Random(2), [2, 5, 6, 8, 11, 12, 20, 35, 36, 70, 140, 600, 1_500]
