@@ -14,13 +14,22 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.columns import constant
 from newsloom.functions.ids import DEFAULT_SEED
-from newsloom.operators.pairs import bucket_pairs, different_pairs, with_both_texts
+from newsloom.operators.pairs import with_both_texts
+from newsloom.operators.sketches import (
+    BUCKET_RECALL,
+    SKETCH_WORDS,
+    SketchSearch,
+    alike_pairs,
+    tables_for,
+)
 from newsloom.operators.stages import spread, with_computed
 from newsloom.operators.term_vectors import SLOTS, norm, slot_values, used_slots
 from newsloom.storage.scratch import materialize
 
-_SKETCH_WORDS = 4
-_SKETCH_BITS = 64 * _SKETCH_WORDS
+# A bucket holds at most this many texts on average. The tables suffice for keys of this many bits,
+# so only an archive above 2^24 texts needs more of them, and a smaller one loses fewer pairs.
+_BUCKET_SIZE = 2**16
+_COVERED_BITS = 8
 
 # Vectors are projected this many at a time, which bounds the matrices.
 _ROWS_AT_ONCE = 512
@@ -31,27 +40,27 @@ class Hyperplanes:
     """Random hyperplane hashing (Charikar, 2002), sized for an archive and a distance.
 
     A plane separates two vectors with probability angle / pi. ``tables`` keys of ``bits`` planes
-    each bring a pair at the limit together with the wanted probability. A further sketch of 256
-    planes dismisses chance meetings before any vector is fetched.
+    each bring a pair at the limit together with the wanted probability. The keys are short and
+    their buckets large: a further sketch of 256 planes finds the pairs inside a bucket before any
+    vector is fetched.
     """
 
     bits: int
     tables: int
-    most_differing_bits: int
+    separated: float
 
     @classmethod
     def sized(cls, texts: int, distance: float, recall: float) -> "Hyperplanes":
         if not (0 < distance < math.sqrt(2) and 0 < recall < 1):
             raise ValueError("distance lies between 0 and sqrt(2), recall between 0 and 1")
         separated = 2 * math.asin(distance / 2) / math.pi
-        bits = max(8, math.ceil(math.log2(texts + 1)) - 2)
-        tables = math.ceil(math.log(1 - recall) / math.log1p(-((1 - separated) ** bits)))
-        spread_of_bits = math.sqrt(_SKETCH_BITS * separated * (1 - separated))
-        return cls(bits, tables, math.ceil(_SKETCH_BITS * separated + 4 * spread_of_bits))
+        bits = max(1, math.ceil(math.log2((texts + 1) / _BUCKET_SIZE)))
+        chance = BUCKET_RECALL * (1 - separated) ** max(bits, _COVERED_BITS)
+        return cls(bits, tables_for(recall, chance), separated)
 
     def hashes(self, slots: Column, values: Column, seed: int) -> Column:
         """The words of the sketch, followed by one key per table."""
-        widths = [64] * _SKETCH_WORDS + [self.bits] * self.tables
+        widths = [64] * len(SKETCH_WORDS) + [self.bits] * self.tables
         starts = np.cumsum(widths) - widths
         bits = 1 << np.concatenate([np.arange(width) for width in widths])
 
@@ -77,17 +86,16 @@ def close_pairs(
     texts = materialize(vectors.select("text_id", *lists), "vectors")
     planes = Hyperplanes.sized(texts.count(), distance, recall)
     hashes = planes.hashes(F.col("slots"), F.col("values"), seed).alias("hashes")
-    sketch = [f"sketch{word}" for word in range(_SKETCH_WORDS)]
+    keys = F.slice("hashes", len(SKETCH_WORDS) + 1, planes.tables)
     members = materialize(spread(texts).select("text_id", hashes), "hashes").select(
         "text_id",
-        *[F.col("hashes")[word].alias(name) for word, name in enumerate(sketch)],
-        F.posexplode(F.slice("hashes", _SKETCH_WORDS + 1, planes.tables)).alias("table", "key"),
+        *[F.col("hashes")[word].alias(name) for word, name in enumerate(SKETCH_WORDS)],
+        F.posexplode(keys).alias("table", "key"),
     )
     # Spark sorts far faster by one number than by two.
-    members = members.select("text_id", *sketch, F.xxhash64("table", "key").alias("bucket"))
-    differing = sum(F.expr(f"bit_count(a.{name} ^ b.{name})") for name in sketch)
-    met = bucket_pairs(members, ["bucket"], "text_id")
-    likely = different_pairs(met.where(differing <= planes.most_differing_bits))
+    bucket = (F.col("key") * planes.tables + F.col("table")).alias("bucket")
+    members = members.select("text_id", *SKETCH_WORDS, bucket)
+    likely = alike_pairs(members, SketchSearch(planes.separated, seed))
 
     gaps = F.map_zip_with(
         F.map_from_arrays("a.slots", "a.values"),

@@ -90,7 +90,7 @@ def article_keywords(spark: SparkSession, data_dir: str, size: int = 5) -> DataF
 def tfidf_close_pairs(spark: SparkSession, data_dir: str, distance: float = 0.5) -> DataFrame:
     """Pairs of different contents whose TF-IDF vectors lie close: rewrites of one story.
 
-    Candidates come from random hyperplanes, so about 2% of the pairs right at the limit are missed,
+    Candidates come from random hyperplanes, so up to 2% of the pairs right at the limit are missed,
     and fewer of the closer ones. Every listed ``distance`` is exact.
     """
     return rewrites.close_pairs(term_vectors.unit_vectors(article_texts(spark, data_dir)), distance)
