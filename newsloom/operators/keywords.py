@@ -7,23 +7,37 @@ from newsloom.functions.arrays import value_counts
 from newsloom.functions.columns import nine_decimals
 from newsloom.functions.text import terms
 from newsloom.operators.ranking import top_per_group, top_per_small_group
-from newsloom.operators.skew import lookup_join
+from newsloom.operators.skew import fits_broadcast, lookup_join
+from newsloom.operators.stages import ROWS_PER_TASK, tasks_for
 from newsloom.storage.scratch import materialize
 
 
-def top_terms(rows: DataFrame, row_id: str, text: str, size: int) -> DataFrame:
+def top_terms(
+    rows: DataFrame, row_id: str, text: str, size: int, terms_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Each row's terms of highest TF-IDF ``weight``, with their ``term_count`` and ``place``.
 
-    Terms are counted inside their row. While the vocabulary fits a broadcast, nothing but the
-    vocabulary and each row's best terms is shuffled.
+    Terms are counted inside their row. Ranking sorts all the terms of a task, so the tasks are
+    sized by ``terms_per_task`` and not by compressed bytes. While the vocabulary fits a broadcast,
+    a row's terms travel together, and only once.
     """
+
+    def uses(some: DataFrame) -> DataFrame:
+        return some.select(row_id, F.inline("uses").alias("term", "term_count"))
+
     counted = materialize(rows.select(row_id, value_counts(terms(text)).alias("uses")), "terms")
-    uses = counted.select(row_id, F.inline("uses").alias("term", "term_count"))
-    idf = F.log((counted.count() + 1) / (F.count("*") + 1))
-    rarity = materialize(uses.groupBy("term").agg(idf.alias("idf")), "vocabulary")
-    weighted = lookup_join(uses, rarity, ["term"], row_id).withColumn(
-        "weight", F.col("term_count") * F.col("idf")
-    )
+    holders = uses(counted).groupBy("term").agg(F.count("*").alias("holders"))
+    vocabulary = materialize(holders, "vocabulary")
+    idf = F.log((counted.count() + 1) / (F.col("holders") + 1))
+    rarity = vocabulary.select("term", idf.alias("idf"))
+    (total,) = vocabulary.agg(F.sum("holders")).first()
+    tasks = tasks_for(rows.sparkSession, total or 0, terms_per_task)
+    if fits_broadcast(rarity):
+        rated = uses(counted.repartition(tasks, row_id)).join(F.broadcast(rarity), "term")
+    else:
+        rated = lookup_join(uses(counted), rarity, ["term"], row_id, tasks=tasks)
+        rated = rated.repartition(tasks, row_id)
+    weighted = rated.withColumn("weight", F.col("term_count") * F.col("idf"))
     best = top_per_small_group(weighted, [row_id], [nine_decimals("weight").desc(), "term"], size)
     return best.select(row_id, "place", "term", "term_count", "weight")
 

@@ -45,6 +45,13 @@ def test_a_large_lookup_splits_the_hot_key(spark, hot, no_broadcasts, how):
     assert busiest_share(joined.where("key = 0")) < 0.5
 
 
+def test_a_large_lookup_runs_in_the_tasks_asked_for(spark, hot, no_broadcasts):
+    lookup = spark.range(101).select(F.col("id").alias("key"), F.hash("id").alias("found"))
+    joined = lookup_join(hot, lookup, ["key"], "id", tasks=40)
+    assert_same_rows(joined, tuples(hot.join(lookup, "key")))
+    assert joined.rdd.getNumPartitions() == 40 and busiest_share(joined) < 0.1
+
+
 def test_group_totals_equal_a_window_without_its_hot_task(hot, no_broadcasts):
     totals = {"lowest": (F.min, F.col("value")), "size": (F.sum, F.lit(1))}
     found, group = with_group_totals(hot, ["key"], "id", **totals), Window.partitionBy("key")
