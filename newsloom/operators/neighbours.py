@@ -39,9 +39,11 @@ _KMEANS_ROUNDS = 8
 _REGION_SHIFT = 32
 _SHELF_SHIFT = 4
 
-# A task holds at most about this many vectors of either side, and matrices of this many entries.
+# A task holds at most about this many vectors of either side. It gathers the results of this many
+# at a time, and no matrix that it derives from them has more than this many entries.
 _TILE_SIZE = 16_384
-_MATRIX_ENTRIES = 2**22
+_SEEKERS_AT_ONCE = 2_048
+_MATRIX_ENTRIES = 2**17
 
 
 @dataclass(frozen=True)
@@ -197,14 +199,10 @@ def _search_cells(searching: DataFrame, filed: DataFrame, count: int) -> DataFra
     def search(seekers: pa.Table, targets: pa.Table) -> pa.Table:
         if not (len(seekers) and len(targets)):
             return pa.table({})
-        wanted, homes = seekers["cells"].combine_chunks(), targets["cell"].to_numpy()
-        askers, asked = wanted.value_parent_indices().to_numpy(), wanted.flatten().to_numpy()
-        found = pa.Table.from_batches(
-            _nearest(seekers.take(askers[asked == cell]), targets.filter(homes == cell), count)[0]
-            for cell in np.unique(homes)
-        ).sort_by([(name, "ascending") for name in ("vec_id", *_NEAREST_FIRST)])
-        ids = found["vec_id"].to_numpy()
-        return found.filter(np.arange(len(ids)) - np.searchsorted(ids, ids) < count)
+        homes = targets["cell"].to_numpy()
+        shelf = {cell: targets.filter(homes == cell) for cell in np.unique(homes)}
+        blocks = seekers.to_batches(_SEEKERS_AT_ONCE)
+        return pa.concat_tables(_nearest_on_shelf(block, shelf, count) for block in blocks)
 
     shelves = F.array_distinct(F.transform("cells", lambda cell: F.shiftright(cell, _SHELF_SHIFT)))
     on_shelf = F.filter("cells", lambda cell: F.shiftright(cell, _SHELF_SHIFT) == F.col("shelf"))
@@ -214,6 +212,18 @@ def _search_cells(searching: DataFrame, filed: DataFrame, count: int) -> DataFra
     return tiles.applyInArrow(search, _PAIR_SCHEMA)
 
 
+def _nearest_on_shelf(seekers: pa.RecordBatch, shelf: dict[int, pa.Table], count: int) -> pa.Table:
+    """Each seeker's nearest among the vectors that the shelf holds for its ``cells``."""
+    wanted = seekers["cells"]
+    askers, asked = wanted.value_parent_indices().to_numpy(), wanted.flatten().to_numpy()
+    found = pa.Table.from_batches(
+        _nearest(seekers.take(askers[asked == cell]), targets, count)[0]
+        for cell, targets in shelf.items()
+    ).sort_by([(name, "ascending") for name in ("vec_id", *_NEAREST_FIRST)])
+    ids = found["vec_id"].to_numpy()
+    return found.filter(np.arange(len(ids)) - np.searchsorted(ids, ids) < count)
+
+
 def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
     """Lloyd's algorithm, started from the first points. Each centre is nearest to some point."""
     centres = points[:count]
@@ -232,7 +242,7 @@ def _nearest(seekers, targets, count: int) -> tuple[pa.RecordBatch, np.ndarray]:
         points, others = _matrix(seekers["embedding"]), _matrix(targets["embedding"])
         # The spare candidates cover the seeker itself and a group of equal vectors at the cut.
         rows, _ = _smallest(points, others, 2 * (count + 1))
-        exact = np.linalg.norm(others[rows] - points[:, None], axis=2)
+        exact = _distances(points, others, rows)
         exact[target_ids[rows] == seeker_ids[:, None]] = np.inf
         best = np.lexsort((target_ids[rows], exact))[:, :count]
         rows, exact = np.take_along_axis(rows, best, 1), np.take_along_axis(exact, best, 1)
@@ -242,20 +252,40 @@ def _nearest(seekers, targets, count: int) -> tuple[pa.RecordBatch, np.ndarray]:
     return pa.record_batch(columns, ["vec_id", "neighbour_id", "distance"]), target_rows
 
 
+def _distances(points: np.ndarray, others: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The exact distances from each point to the others in its ``rows``."""
+    exact = np.empty(rows.shape)
+    for block in _blocks(len(points), rows.shape[1] * points.shape[1]):
+        exact[block] = np.linalg.norm(others[rows[block]] - points[block, None], axis=2)
+    return exact
+
+
 def _smallest(points: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each point, the row numbers of the nearest others and their closeness, in no order."""
-    count, step = min(count, len(others)), max(1, _MATRIX_ENTRIES // len(others))
+    count, squares = min(count, len(others)), (others**2).sum(axis=1)
     rows, values = [], []
-    for start in range(0, len(points), step):
-        closeness = _closeness(points[start : start + step], others)
+    for block in _blocks(len(points), len(others)):
+        closeness = _closeness(points[block], others, squares)
         rows.append(np.argpartition(closeness, count - 1, axis=1)[:, :count].copy())
         values.append(np.take_along_axis(closeness, rows[-1], 1))
     return np.concatenate(rows), np.concatenate(values)
 
 
-def _closeness(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Squared distances less each point's own squared length, which changes no ranking."""
-    return (others**2).sum(axis=1) - 2 * points @ others.T
+def _blocks(rows: int, width: int) -> list[slice]:
+    """Slices of the rows, each so short that its matrix of that width stays small."""
+    step = max(1, _MATRIX_ENTRIES // width)
+    return [slice(start, start + step) for start in range(0, rows, step)]
+
+
+def _closeness(
+    points: np.ndarray, others: np.ndarray, squares: np.ndarray | None = None
+) -> np.ndarray:
+    """Squared distances less each point's own squared length, which changes no ranking.
+
+    Pass ``squares`` if the others' squared lengths are known.
+    """
+    squares = (others**2).sum(axis=1) if squares is None else squares
+    return squares - 2 * points @ others.T
 
 
 def _matrix(embedding: pa.Array | pa.ChunkedArray) -> np.ndarray:
